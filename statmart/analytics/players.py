@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statmart.functions.metrics import ONE_GAME_MINUTES, impact_score, per_minute_rates
 from statmart.functions.numbers import ratio
 from statmart.operators.joins import null_safe_join, salted_join
-from statmart.operators.ordered import Distribution
+from statmart.operators.ordered import Distribution, exact_quantiles
 from statmart.operators.rows import metric_rows, top_rows
 from statmart.plans.lines import current_lines, first_per_run, latest_per_key, scored, weekly_lines, with_impact
 from statmart.schemas import COUNTS, CREDITS, FACT, LINE_KEY, PLAYERS
@@ -96,7 +96,7 @@ def impact_by_age(fact: DataFrame, players: DataFrame) -> DataFrame:
         F.sum("mins").alias("total_minutes"),
         (F.sum(F.col("impact") * F.col("mins")) / F.sum("mins")).alias("weighted_impact"),
     )
-    return null_safe_join(totals, Distribution.of(lines, ["age_years"], "impact").quantiles(_QUARTILES), ["age_years"])
+    return null_safe_join(totals, exact_quantiles(lines, ["age_years"], "impact", _QUARTILES), ["age_years"])
 
 
 def age_curve(spark: SparkSession, data_dir: str) -> DataFrame:

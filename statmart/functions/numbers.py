@@ -16,7 +16,8 @@ def finite(value: Column) -> Column:
 
 def with_finite_numbers(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every double column."""
-    return df.withColumns({name: finite(F.col(name)) for name, kind in df.dtypes if kind == "double"})
+    cleaned = "if(abs(`{0}`) < double('Infinity'), `{0}`, NULL) AS `{0}`"
+    return df.selectExpr(*(cleaned.format(name) if kind == "double" else f"`{name}`" for name, kind in df.dtypes))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

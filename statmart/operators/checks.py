@@ -1,9 +1,9 @@
 """Data-quality checks. Each can list its violations, and `check_report` counts them for many checks at once."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from statmart.functions.logic import any_negative
 from statmart.functions.times import seconds_between
 from statmart.operators.joins import salted_join
-from statmart.operators.rows import union_batches
+from statmart.operators.rows import stack, union_batches
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 RELATIONSHIP = "relationship"
 MIN_ZERO = "min_zero"
 
+# The violations that one value stands for, given its number of rows in the checked relation and in the parent.
+_VIOLATIONS = {
+    NOT_NULL: "if({value} IS NULL, {rows}, 0)",
+    UNIQUE: "if({value} IS NOT NULL AND {rows} > 1, 1, 0)",
+    RELATIONSHIP: "if({value} IS NOT NULL AND {parent_rows} = 0, {rows}, 0)",
+    MIN_ZERO: "if({value} < 0, {rows}, 0)",
+}
+
 
 @dataclass(frozen=True)
 class Check:
@@ -29,7 +37,7 @@ class Check:
     parent: str | None = None
 
     def __post_init__(self):
-        if self.kind not in (NOT_NULL, UNIQUE, RELATIONSHIP, MIN_ZERO):
+        if self.kind not in _VIOLATIONS:
             raise ValueError(f"Unknown kind of check: {self.kind}")
         if (self.kind == RELATIONSHIP) != (self.parent is not None):
             raise ValueError("A relationship check needs a parent, and no other kind takes one")
@@ -38,6 +46,10 @@ class Check:
         """The `relation` and `column_name` columns that identify the check in a result."""
         return [F.lit(self.relation).alias("relation"), F.lit(self.column).alias("column_name")]
 
+    def violations(self, rows: str) -> str:
+        """SQL for the number of violations among the `rows` rows that hold one value of the column."""
+        return _VIOLATIONS[self.kind].format(value=f"`{self.column}`", rows=rows, parent_rows=f"`{self.parent}`")
+
 
 def null_rows(df: DataFrame, column: str) -> DataFrame:
     """The rows in which the column is null."""
@@ -80,44 +92,35 @@ def with_freshness(df: DataFrame, newest: str, now: Column, warn_after: timedelt
     return df.withColumn("age_seconds", seconds_between(F.col(newest), now)).withColumn("status", status)
 
 
-def check_report(relations: Mapping[str, DataFrame], checks: Iterable[Check], scope: str | None = None) -> DataFrame:
+def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check], scope: str | None = None) -> DataFrame:
     """One row per check: `relation`, `column_name`, `check_name`, `violations` and `status`.
 
-    A relation that has the `scope` column is judged within each of its values. The checks on one key column share a
-    single count per value, which also absorbs hot keys, and a relation's remaining checks share a single scan.
+    A relation that has the `scope` column is judged within each of its values; a child and its parent must both have
+    it or both lack it. All checks on one key column, in whichever relations, share a single count per value. That
+    needs no join and absorbs hot keys. A relation's remaining checks share one scan.
     """
-    checks = list(checks)
-    keyed = {(check.relation, check.column) for check in checks if check.kind in (UNIQUE, RELATIONSHIP)}
-
-    def shared_pass(check: Check) -> tuple[str, str]:
-        return check.relation, check.column if (check.relation, check.column) in keyed else ""
-
-    parts = []
-    for (relation, key), members in groupby(sorted(checks, key=shared_pass), shared_pass):
-        df, members = relations[relation], list(members)
-        if key:
-            keys = [scope, key] if scope in df.columns else [key]
-            df = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-            for parent in sorted({check.parent for check in members if check.parent}):
-                known = relations[parent].select(*keys).distinct().withColumn(f"_in_{parent}", F.lit(True))
-                df = df.join(known, keys, "left")
+    keyed = [check for check in checks if check.kind in (UNIQUE, RELATIONSHIP)]
+    counted = {(name, check.column) for check in keyed for name in (check.relation, check.parent) if name}
+    per_value, per_row = defaultdict(list), defaultdict(list)
+    for number, check in enumerate(checks):
+        if (check.relation, check.column) in counted:
+            per_value[check.column].append(f"{check.violations(f'`{check.relation}`')} AS check_{number}")
         else:
-            df = df.withColumn("_rows", F.lit(1))
-        results = df.agg(F.array(*map(_counted, members)).alias("results"))
-        parts.append(results.select(F.inline("results")))
-    return union_batches(parts).select("*", _status(F.col("violations")))
-
-
-def _counted(check: Check) -> Column:
-    value, rows = F.col(check.column), F.col("_rows")
-    violations = {
-        NOT_NULL: lambda: F.when(value.isNull(), rows),
-        MIN_ZERO: lambda: F.when(value < 0, rows),
-        UNIQUE: lambda: F.when(value.isNotNull() & (rows > 1), 1),
-        RELATIONSHIP: lambda: F.when(value.isNotNull() & F.col(f"_in_{check.parent}").isNull(), rows),
-    }[check.kind]()
-    total = F.coalesce(F.sum(violations), F.lit(0))
-    return F.struct(*check.labels(), F.lit(check.kind).alias("check_name"), total.alias("violations"))
+            per_row[check.relation].append(f"{check.violations('1')} AS check_{number}")
+
+    def value_counts(column: str) -> DataFrame:
+        names = sorted(name for name, key in counted if key == column)
+        keys = {name: [scope, column] if scope in relations[name].columns else [column] for name in names}
+        values = stack({name: relations[name].select(*keys[name]) for name in names}, "_in")
+        counts = (F.count_if(F.col("_in") == name).alias(name) for name in names)
+        return values.groupBy(*values.columns[1:]).agg(*counts)
+
+    parts = [value_counts(column).selectExpr(*terms) for column, terms in per_value.items()]
+    parts += [relations[name].selectExpr(*terms) for name, terms in per_row.items()]
+    totals = F.expr(f"array({', '.join(f'coalesce(sum(check_{number}), 0)' for number in range(len(checks)))})")
+    labels = (F.lit(list(part)) for part in zip(*((check.relation, check.column, check.kind) for check in checks)))
+    report = union_batches(parts).agg(F.arrays_zip(*labels, totals).alias("results")).select(F.inline("results"))
+    return report.toDF("relation", "column_name", "check_name", "violations").select("*", _status(F.col("violations")))
 
 
 def _status(violations: Column) -> Column:

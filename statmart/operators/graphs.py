@@ -55,9 +55,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """The `score` of each `node` under the edges (`node`, `target`, `weight`), within a relative tolerance.
 
     Scores sum to 1, and a node without outgoing edges spreads its score over all nodes. That share and the teleport
-    are the same for everyone, so up to a factor the scores solve `x = base + damping * inflow(x)` for any base. With
-    the base held fixed, a step needs no global sum and several run in one job. Once a step moves no score by more than
-    `e * base`, every score is within a share `e` of the solution; normalising at most doubles that.
+    are the same for everyone, so up to a factor the scores solve `x = 1 + damping * inflow(x)`. In that form a
+    step needs no global sum, and several run in one job. Once a step moves no score by more than `e`, every score is
+    within a share `e` of the solution; normalising at most doubles that.
     """
     out_weights = edges.groupBy("node").agg(F.sum("weight").alias("out_weight"))
     shares = salted_join(edges, out_weights, ["node"])
@@ -76,10 +76,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     hubs = HotKeys.find(flows, ["node"])
     while True:
         base = ((1 - damping) * measured["total"] + damping * measured["stuck"]) / n_nodes
+        scores = scores.withColumn("score", F.col("score") / base)
         for _ in range(_STEPS_PER_WRITE):
-            arriving = hubs.join(flows, scores.select("node", "score")).groupBy(F.col("target").alias("node"))
-            scores = arriving.agg(
-                (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+            # A step leaves the scores partitioned as the next needs them; a broadcast would only add a stage.
+            arriving = hubs.join(flows, scores.select("node", "score").hint("merge"))
+            scores = arriving.groupBy(F.col("target").alias("node")).agg(
+                (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
                 F.sum(F.when(F.isnotnull("dead_end"), F.col("score"))).alias("previous"),
                 F.bool_or("dead_end").alias("dead_end"),
             )
@@ -89,5 +91,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             stuck=F.sum(F.col("score") * F.col("dead_end").cast("int")),
             change=F.max(F.abs(F.col("score") - F.col("previous"))),
         )
-        if measured["change"] <= base * tolerance / (2 + tolerance):
+        if measured["change"] <= tolerance / (2 + tolerance):
             return scores.select("node", (F.col("score") / measured["total"]).alias("score"))

@@ -13,10 +13,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from statmart.operators.joins import null_safe_join
+from statmart.operators.joins import lookup_join, null_safe_join
 from statmart.sources.scratch import materialize
 
 _SLICE = "_slice"
+_SKETCH_ACCURACY = 1_000
 
 
 @dataclass(frozen=True)
@@ -74,52 +75,59 @@ class OrderedGroups:
         return null_safe_join(self.sliced, F.broadcast(at_cuts), [_SLICE, *self.groups], "left")
 
 
-def _counted_values(df: DataFrame, groups: Sequence[str], value: str, weight: Column | None) -> OrderedGroups:
-    rows = df.where(F.col(value).isNotNull())
-    counts = rows.groupBy(*groups, value).agg(F.sum(F.lit(1) if weight is None else weight).alias("n_equal"))
-    return OrderedGroups.of(counts, groups, [value])
-
-
 @dataclass(frozen=True)
 class Distribution:
-    """The exact distribution of a column's non-null values within groups.
+    """The exact distribution of a non-null column within groups.
 
     Equal values are counted before anything is sorted, so a value that fills most of the table costs one row.
     """
 
-    _values: OrderedGroups
+    counts: OrderedGroups
 
     @classmethod
-    def of(cls, df: DataFrame, groups: Sequence[str], value: str, weight: Column | None = None) -> Self:
-        """Count the values. With a `weight`, each row stands for that many rows."""
-        return cls(_counted_values(df, groups, value, weight))
-
-    def counts(self) -> DataFrame:
-        """One row per group and value, with `n_equal`, the number of rows that have the value."""
-        return self._values.rows
+    def of(cls, df: DataFrame, groups: Sequence[str], value: str) -> Self:
+        """Count and order the values."""
+        return cls(OrderedGroups.of(df.groupBy(*groups, value).agg(F.count("*").alias("n_equal")), groups, [value]))
 
     def sizes(self) -> DataFrame:
         """One row per group, with `n_total`, the number of its rows."""
-        return self.counts().groupBy(*self._values.groups).agg(F.sum("n_equal").alias("n_total"))
+        return self.counts.rows.groupBy(*self.counts.groups).agg(F.sum("n_equal").alias("n_total"))
 
     def cumulative(self) -> DataFrame:
-        """`counts`, with `n_up_to`, the number of the group's rows at or below the value."""
-        return self._values.with_running_totals(n_up_to=F.col("n_equal")).rows
+        """One row per group and value, with the number of rows that have it, `n_equal`, or at most it, `n_up_to`."""
+        return self.counts.with_running_totals(n_up_to=F.col("n_equal")).rows
 
-    def quantiles(self, probabilities: Mapping[str, float]) -> DataFrame:
-        """One row per group with each named quantile, interpolated linearly at position p * (n - 1) from 0."""
-        groups, value = self._values.groups, F.col(self._values.order[0])
-        ladder = null_safe_join(self.cumulative(), self.sizes(), groups)
 
-        def value_at(position: Column) -> Column:
-            return F.min(F.when(F.col("n_up_to") > position, value))
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
+    """Per group, each named quantile of the non-null values, interpolated linearly at position p * (n - 1) from 0.
 
-        def quantile(probability: float) -> Column:
-            position = probability * (F.col("n_total") - 1)
-            below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-            return below + (above - below) * F.min(position - F.floor(position))
-
-        return ladder.groupBy(*groups).agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
+    The frame is scanned twice but never sorted. A sketch with a guaranteed rank error first puts a narrow bracket
+    around each quantile. Values outside all brackets are then moved onto the nearest edge below them, which leaves the
+    ranks inside the brackets as they were, and collapses nearly all rows before the shuffle.
+    """
+    rows = df.select(F.struct(*groups).alias("group"), F.col(value).alias("value")).where(F.isnotnull("value"))
+    margin = 3 / _SKETCH_ACCURACY
+    edges = [min(max(p + side, 0.0), 1.0) for p in sorted(probabilities.values()) for side in (-margin, margin)]
+    sketch = F.percentile_approx("value", edges, _SKETCH_ACCURACY)
+    brackets = materialize(rows.groupBy("group").agg(sketch.alias("edges"), F.count("*").alias("n_total")))
+
+    exact, edge = F.col("value"), F.col("edges")
+    reached = (F.when(exact >= edge[low], F.least(exact, edge[low + 1])) for low in range(0, len(edges), 2))
+    # In a small group the margin is less than the one rank that interpolation needs.
+    narrowed = F.when(F.col("n_total") < 2 * _SKETCH_ACCURACY, exact).otherwise(F.greatest(edge[0], *reached))
+    values = lookup_join(rows, brackets, ["group"]).withColumn("value", narrowed)
+    ladder = Distribution.of(values, ["group", "n_total"], "value").cumulative()
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("n_up_to") > position, exact))
+
+    def quantile(probability: float) -> Column:
+        position = probability * (F.col("n_total") - 1)
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        return below + (above - below) * F.min(position - F.floor(position))
+
+    quantiles = ladder.groupBy("group").agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
+    return quantiles.select("group.*", *probabilities)
 
 
 def rank_rounded(df: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:

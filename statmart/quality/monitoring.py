@@ -11,7 +11,7 @@ from statmart.functions.metrics import ONE_GAME_MINUTES, impact_score, per_minut
 from statmart.functions.numbers import finite, ratio
 from statmart.operators.incremental import MARK, high_water_mark, with_batch_marks
 from statmart.operators.joins import null_safe_join
-from statmart.operators.ordered import Distribution, OrderedGroups
+from statmart.operators.ordered import OrderedGroups, exact_quantiles
 from statmart.operators.rows import literal_rows, metric_rows
 from statmart.plans.enrichment import NAME_COLUMNS, merge_candidates, merged_in_one_pass
 from statmart.plans.lines import weekly_lines
@@ -133,13 +133,11 @@ def rate_outliers(fact: DataFrame, deviations: float = _OUTLIER_DEVIATIONS) -> D
     lines = weekly_lines(fact).where(F.col("mins") >= ONE_GAME_MINUTES)
     lines = materialize(lines.select("run_date", *LINE_KEY, "mins", *COUNTS))
     rates = metric_rows(lines, ["run_date", *LINE_KEY], per_minute_rates(COUNTS)).withColumnRenamed("value", "rate")
-    distribution = Distribution.of(rates, _RUN_METRIC, "rate")
-    # Both broadcast tables have one row per run and metric.
-    medians = F.broadcast(materialize(distribution.quantiles({"median_rate": 0.5})))
     offset = F.col("rate") - F.col("median_rate")
-    distances = distribution.counts().join(medians, _RUN_METRIC).withColumn("distance", F.abs(offset))
-    spreads = Distribution.of(distances, _RUN_METRIC, "distance", F.col("n_equal")).quantiles({"mad": 0.5})
-    judged = rates.join(medians, _RUN_METRIC).join(F.broadcast(spreads), _RUN_METRIC)
+    # Both broadcast tables have one row per run and metric.
+    medians = materialize(exact_quantiles(rates, _RUN_METRIC, "rate", {"median_rate": 0.5}))
+    centred = rates.join(F.broadcast(medians), _RUN_METRIC).withColumn("distance", F.abs(offset))
+    judged = centred.join(F.broadcast(exact_quantiles(centred, _RUN_METRIC, "distance", {"mad": 0.5})), _RUN_METRIC)
     judged = judged.select(*rates.columns, "median_rate", "mad", ratio(offset, F.col("mad")).alias("deviation"))
     return judged.where(F.abs("deviation") > deviations)
 

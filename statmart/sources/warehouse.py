@@ -146,7 +146,7 @@ class StoredTable:
         schema = StructType.fromJson(commit.schema)
         paths = [f"{self.path}/{folder}" for folder in commit.folders]
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **self.read_options)
-        return rows.select(*schema.names)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 class CsvTable(StoredTable):
