@@ -22,7 +22,7 @@ from statmart.plans.marts import (
     player_team_shared,
     ranked_team_summary,
 )
-from statmart.schemas import LINE_KEY, TEAM_NAMES
+from statmart.schemas import COUNTS, LINE_KEY, STAGED_NAMES, TEAM_NAMES
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import RawTables, read_table
 from statmart.sources.warehouse import Warehouse
@@ -32,6 +32,14 @@ PLAYER_TEAM = "player_team"
 MART = "team_mart"
 WEEKLY_MARTS = "weekly_team_marts"
 
+MART_LAYOUT = {
+    **dict.fromkeys(MART_KEY, "string"),
+    "total_players": "bigint",
+    **dict.fromkeys(["win_pct", "avg_player_impact", *(f"avg_total_{STAGED_NAMES[name]}" for name in COUNTS)], "double"),
+    "impact_rank": "bigint",
+    "loaded_at": "timestamp_ntz",
+}
+
 _ROW_IDS = (*LINE_KEY, "team_abbreviation")
 
 

@@ -19,13 +19,13 @@ from statmart.history.snapshots import STATS_HISTORY, record_changes
 from statmart.ingest.extract import extract_runs, read_landed_run
 from statmart.ingest.load import DELIVERIES, check_deliveries
 from statmart.models.incremental import INCREMENTAL, merge_runs
-from statmart.models.marts import MART, publish_marts
+from statmart.models.marts import MART, MART_LAYOUT, publish_marts
 from statmart.operators.joins import null_safe_join
 from statmart.operators.rows import literal_rows, union_batches
 from statmart.plans.marts import order_by_impact
 from statmart.plans.runs import run_dates
 from statmart.quality.report import run_declared_checks
-from statmart.schemas import FACT, LANDING_FILES, MERGE_KEY, ROSTER_RESPONSES, STATS_RESPONSES, TEAM_NAMES
+from statmart.schemas import FACT, LANDING_FILES, MERGE_KEY, ROSTER_RESPONSES, STATS_RESPONSES, TEAM_NAMES, Layout
 from statmart.session import side_by_side
 from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
 from statmart.sources.warehouse import Warehouse
@@ -73,6 +73,18 @@ class Refresh:
             raw = check_deliveries(self.warehouse, uploads.where(F.col("run_date") >= runs[0])).raw_tables()
             self._work_through(runs, raw.of_run)
 
+    def mart(self) -> DataFrame:
+        """The published mart in display order; empty before the first run."""
+        return order_by_impact(self._stored_or_empty(MART, MART_LAYOUT))
+
+    def ledger(self) -> DataFrame:
+        """One row of counts per finished run. Runs that came from responses have no deliveries to count."""
+        return self._stored_or_empty(LEDGER, LEDGER_LAYOUT)
+
+    def _stored_or_empty(self, name: str, layout: Layout) -> DataFrame:
+        rows = self.warehouse.table(name).read_if_exists()
+        return literal_rows(self.warehouse.spark, [], layout) if rows is None else rows
+
     def _unfinished(self, source: DataFrame) -> list[date]:
         return self.warehouse.table(LEDGER).pending(run_dates(source))
 
@@ -138,14 +150,14 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole weekly job for every run of the service responses, and return the mart published last."""
     job = Refresh(Warehouse.scratch(spark), read_table(spark, data_dir, TEAM_NAMES))
     job.from_responses(read_table(spark, data_dir, STATS_RESPONSES), read_table(spark, data_dir, ROSTER_RESPONSES))
-    return order_by_impact(job.warehouse.table(MART).read())
+    return job.mart()
 
 
 def landing_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed deliveries, week by week, through raw tables, history and merge; return the last mart."""
     job = Refresh(Warehouse.scratch(spark), read_table(spark, data_dir, TEAM_NAMES))
     job.from_uploads(read_table(spark, data_dir, LANDING_FILES))
-    return order_by_impact(job.warehouse.table(MART).read())
+    return job.mart()
 
 
 def refresh_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,5 +165,6 @@ def refresh_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     uploads, team_names = read_table(spark, data_dir, LANDING_FILES), read_table(spark, data_dir, TEAM_NAMES)
     Refresh(warehouse, team_names, hold_at=max(run_dates(uploads), default=None)).from_uploads(uploads)
-    Refresh(warehouse, team_names).from_uploads(uploads)
-    return warehouse.table(LEDGER).read()
+    restarted = Refresh(warehouse, team_names)
+    restarted.from_uploads(uploads)
+    return restarted.ledger()

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmart.operators.rows import literal_rows
+from statmart.schemas import LANDING_FILES, TABLE_LAYOUTS
 from statmart.sources import storage
 
-_FILES = "path string, modificationTime timestamp, length bigint, content binary, league_id bigint, run_date date"
-
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under `<root>/league_id=<id>/run_date=<date>/`, in the layout of the `landing_files` table.
 
-    Every job that takes uploads accepts the result. A root that doesn't exist yet holds no uploads.
+    Every job that takes uploads accepts the result. A root that is empty or missing holds no uploads.
     """
-    files = spark.read.load([root] if storage.exists(spark, root) else [], "binaryFile", _FILES)
+    files = spark.read.load([root] if storage.exists(spark, root) else [], "binaryFile")
+    if "run_date" not in files.columns:
+        return literal_rows(spark, [], TABLE_LAYOUTS[LANDING_FILES])
     since_epoch = F.make_dt_interval(secs=F.unix_micros("modificationTime").cast("decimal(18,0)") / 1_000_000)
     return files.select(
         F.xxhash64("path").alias("file_id"),
-        "run_date",
-        "league_id",
+        F.col("run_date").cast("date"),
+        F.col("league_id").cast("bigint"),
         F.substring_index("path", "/", -1).alias("file_name"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("modified_at"),
         F.col("content").cast("string").alias("csv_text"),

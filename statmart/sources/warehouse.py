@@ -137,7 +137,8 @@ class StoredTable:
         return folder
 
     def _commit(self, base: _Commit | None, df: DataFrame, folders: list[str], step: Step | None) -> DataFrame:
-        progress = _as_progress(step) if step is not None else base and base.progress
+        marks = (base and base.progress, None if step is None else _as_progress(step))
+        progress = max((mark for mark in marks if mark is not None), default=None)
         commit = _Commit(base.number + 1 if base else 1, df.schema.toNullable().jsonValue(), folders, progress)
         storage.create_text(self.spark, f"{self.path}/_commits/{commit.number:08d}.json", json.dumps(asdict(commit)))
         return self._scan(commit)

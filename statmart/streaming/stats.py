@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statmart.functions.logic import all_present, any_negative
 from statmart.functions.numbers import with_finite_numbers
 from statmart.functions.times import run_start
-from statmart.ingest.responses import QUARANTINE, decode_stats, player_lines, unusable
+from statmart.ingest.responses import decode_stats, player_lines, unusable
 from statmart.operators.rows import keep_first
 from statmart.plans.lines import current_lines, identified, with_impact
 from statmart.plans.runs import run_dates
@@ -22,6 +22,7 @@ from statmart.sources.warehouse import StoredTable, Warehouse
 from statmart.streaming.runner import drain, replay
 
 LATEST_STATS = "latest_player_stats"
+STREAM_QUARANTINE = "quarantined_stream_responses"
 UNIQUE_LINES = "unique_fact_lines"
 LOAD_WINDOWS = "load_windows"
 CURRENT_LINES = "current_lines"
@@ -46,7 +47,7 @@ def keep_latest_stats(warehouse: Warehouse, responses: DataFrame) -> None:
         lines = _with_stored(identified(player_lines(decoded)).select(*columns), table)
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.table(QUARANTINE).append(unusable(decoded), batch_id),
+            lambda: warehouse.table(STREAM_QUARANTINE).append(unusable(decoded), batch_id),
             lambda: table.replace(keep_first(lines, LINE_KEY, [F.desc("run_date"), "response_id", "row_no"])),
         )
 
