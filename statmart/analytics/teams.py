@@ -44,7 +44,7 @@ def tenures(coaches: DataFrame) -> DataFrame:
     pair = ["team_id", "coach_id"]
     return stretches(first_per_run(coaches, *pair), pair, "run_date", previous_run(runs)).select(
         *pair,
-        coach_name().alias("coach_name"),
+        coach_name(),
         F.col("first_batch").alias("first_run"),
         F.col("run_date").alias("last_run"),
         F.col("n_batches").alias("runs"),

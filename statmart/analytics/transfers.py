@@ -17,12 +17,12 @@ def moves(fact: DataFrame) -> DataFrame:
     """One row per step from one of a player's teams to the next, in order of first appearance.
 
     Each team comes with the impact of the player's current line there. A placeholder id may have been seen with every
-    team, so the order is taken in slices.
+    team, in which case the order is taken in slices.
     """
     newest_line = F.struct("run_date", F.bitwise_not("line_id"))
     spells = identified(fact).groupBy(*LINE_KEY)
     spells = spells.agg(F.min("run_date").alias("joined"), F.max_by(impact_score(), newest_line).alias("impact"))
-    careers = OrderedGroups.of(spells, ["player_id"], ["joined", "team_id"])
+    careers = OrderedGroups.of(spells, ["player_id"], ["joined", "team_id"], sized_by=identified(fact))
     steps = careers.with_running_totals(move_no=F.lit(1)).with_next("to", ["team_id", "joined", "impact"]).rows
     return steps.where(F.isnotnull("to")).select(
         "player_id",

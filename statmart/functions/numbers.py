@@ -1,13 +1,10 @@
-"""Cleaning, parsing, dividing and rounding numbers."""
+"""Cleaning, dividing and rounding numbers."""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER = r"\A-?[0-9]++\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-
 
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities. Spark sorts NaN above infinity, so one test covers all."""
@@ -38,17 +35,3 @@ def rounded(value: Column) -> Column:
     """
     hair = F.least(F.greatest(F.abs(value) * 1e-12, F.lit(1e-11)), F.lit(1e-5))
     return F.round(value + F.signum(value) * hair, 2)
-
-
-def parse_text(text: Column, kind: str) -> Column:
-    """Read text as `string`, `bigint` or `double`; null where it isn't one.
-
-    This is stricter than a cast, which would also take padded values, `NaN`, `1d` or hexadecimal floats.
-    """
-    if kind == "bigint":
-        return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
-    if kind == "double":
-        return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
-    if kind == "string":
-        return text
-    raise ValueError(f"Cannot parse text as {kind}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statmart.functions.logic import all_present
 from statmart.operators.rows import keep_first
 from statmart.operators.versions import scd2_snapshot, stretches, versions_by_stamp
-from statmart.plans.lines import first_per_run, latest_per_key, weekly_lines
+from statmart.plans.lines import first_per_run, identified, latest_per_key, weekly_lines
 from statmart.plans.runs import each_run, next_run, previous_run, run_dates
 from statmart.schemas import FACT, LINE_KEY, MEASURES, PLAYERS
 from statmart.sources.tables import read_table
@@ -84,7 +84,8 @@ def stats_snapshot_by_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_by_stamp(fact: DataFrame) -> DataFrame:
     """History per player and team in the order of the load stamps, whichever run brought each row."""
     key = (*LINE_KEY, "loaded_at")
-    return versions_by_stamp(latest_per_key(fact.where(all_present(key)), *key), LINE_KEY, "loaded_at", MEASURES)
+    loads = latest_per_key(fact.where(all_present(key)), *key)
+    return versions_by_stamp(loads, LINE_KEY, "loaded_at", MEASURES, sized_by=identified(fact))
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.ingest.extract import stamp_load_time
-from statmart.ingest.uploads import DELIVERY_KEY, file_name, is_stale, uploads_in_force
+from statmart.ingest.uploads import DELIVERY_KEY, file_name, is_stale, uploaded_records, uploads_in_force
 from statmart.operators.incremental import upsert
 from statmart.operators.joins import HotKeys, salted_join
 from statmart.operators.rows import stack
 from statmart.schemas import FACT, FILE_LAYOUTS, LANDING_FILES, STAR_COLUMNS
 from statmart.session import side_by_side
-from statmart.sources.csv_records import parse_records
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
 from statmart.sources.warehouse import Warehouse
@@ -63,7 +62,7 @@ def delivery_verdicts(uploads: DataFrame, records: DataFrame) -> DataFrame:
 
 def check_deliveries(warehouse: Warehouse, uploads: DataFrame) -> CheckedDeliveries:
     """Validate every field of the uploads in force, in one pass, and record the verdict on each delivery."""
-    records = materialize(parse_records(uploads_in_force(uploads), FILE_LAYOUTS), partition_by="table_name")
+    records = materialize(uploaded_records(uploads_in_force(uploads)), partition_by="table_name")
     log = warehouse.table(DELIVERIES)
     verdicts = log.replace(upsert(log.read_if_exists(), delivery_verdicts(uploads, records), DELIVERY_KEY))
     return CheckedDeliveries(records, verdicts)

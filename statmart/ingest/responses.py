@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statmart.operators.rows import union_batches
+from statmart.operators.rows import on_all_cores, union_batches
 from statmart.schemas import PLAYER_LINE_LAYOUT, ROSTER_RESPONSES, STAFF_LAYOUT, STATS_RESPONSES, Layout
 from statmart.sources.result_sets import decoded_rows, resultset_by_index, resultset_by_name, with_result_sets
 from statmart.sources.scratch import materialize
@@ -22,32 +22,35 @@ def service_headers(layout: Layout) -> dict[str, str]:
 
 
 def decode_stats(responses: DataFrame) -> DataFrame:
-    """Each statistics response with the typed `rows` of its first result set, or the `reason` why it has none."""
+    """The typed rows of each statistics response's first result set, or one row with the `reason` why it has none."""
+    responses = on_all_cores(responses, "response_id")
     decoded = resultset_by_index(responses, 0, PLAYER_LINE_LAYOUT, service_headers(PLAYER_LINE_LAYOUT))
     return decoded.withColumn("source", F.lit("stats"))
 
 
 def decode_staff(answers: DataFrame) -> DataFrame:
-    """Each roster payload with the typed `rows` of its coaching staff, or the `reason` why it is unusable."""
+    """The typed rows of each roster's coaching staff, or one row with the `reason` why it is unusable.
+
+    The staff rows name their own `team_id`, so the team of the request becomes `asked_for`.
+    """
+    answers = answers.withColumnRenamed("team_id", "asked_for")
     decoded = resultset_by_name(answers, _STAFF_SET, STAFF_LAYOUT, service_headers(STAFF_LAYOUT))
     return decoded.withColumn("source", F.lit("roster"))
 
 
 def decode_rosters(attempts: DataFrame) -> DataFrame:
     """`decode_staff` for the roster requests that succeeded."""
-    return decode_staff(attempts.where(F.col("outcome") == "ok"))
+    return decode_staff(on_all_cores(attempts.where(F.col("outcome") == "ok"), "response_id"))
 
 
 def player_lines(decoded_stats: DataFrame) -> DataFrame:
     """One row per player line of the usable statistics responses."""
-    rows = decoded_rows(decoded_stats, "response_id", "run_date")
-    return rows.select("response_id", "row_no", "run_date", *PLAYER_LINE_LAYOUT)
+    return decoded_rows(decoded_stats).select("response_id", "row_no", "run_date", *PLAYER_LINE_LAYOUT)
 
 
 def staff_lines(decoded_rosters: DataFrame) -> DataFrame:
     """One row per staff member, in any role, of the usable roster responses."""
-    rows = decoded_rows(decoded_rosters, "response_id", "run_date")
-    return rows.select("response_id", "set_no", "row_no", "run_date", *STAFF_LAYOUT)
+    return decoded_rows(decoded_rosters).select("response_id", "set_no", "row_no", "run_date", *STAFF_LAYOUT)
 
 
 def unusable(*decoded: DataFrame) -> DataFrame:
@@ -84,7 +87,8 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(responses: DataFrame) -> DataFrame:
     """Per run and header ever seen in a first result set: how many responses have it, and at how many places."""
-    headers = with_result_sets(responses).select("run_date", F.get("sets", 0)["headers"].alias("headers"))
+    parsed = with_result_sets(on_all_cores(responses, "response_id"))
+    headers = parsed.select("run_date", F.get("sets", 0)["headers"].alias("headers"))
     # Nearly all responses share a few layouts, so the layouts are counted before they are taken apart.
     layouts = materialize(headers.where(F.col("headers").isNotNull()).groupBy("run_date", "headers").count())
     present = (

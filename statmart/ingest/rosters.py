@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.ingest.extract import head_coaches
-from statmart.ingest.responses import decode_staff, decode_stats, player_lines
-from statmart.operators.rows import top_rows
+from statmart.ingest.responses import decode_rosters, decode_staff, decode_stats, player_lines
+from statmart.operators.rows import top_rows, union_batches
 from statmart.schemas import ROSTER_RESPONSES, STATS_RESPONSES
 from statmart.sources.fetch import Fetch, RetryPolicy, fetch_per_key, replay_recorded
 from statmart.sources.result_sets import decoded_rows
@@ -68,28 +68,26 @@ def fetched_head_coaches(
     log = recorded_attempts(read_table(spark, data_dir, ROSTER_RESPONSES), policy)
     requests = needed_teams(read_table(spark, data_dir, STATS_RESPONSES)).join(log, REQUEST_KEY, "left")
     fetched = fetch_rosters(Warehouse.scratch(spark), requests, fetch, policy)
-    answers = fetched.where(F.col("error_kind").isNull()).withColumnRenamed("team_id", "asked_for")
-    staff = decoded_rows(decode_staff(answers), "run_date", "asked_for")
+    staff = decoded_rows(decode_staff(fetched.where(F.col("error_kind").isNull())))
     return head_coaches(staff, ["asked_for", "set_no", "row_no"])
 
 
 def request_gaps(stats_responses: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per (run, team) that is needed or was requested: the number of attempts, and where the request stands."""
-    succeeded = F.col("outcome") == "ok"
-    requested = decode_staff(attempts).groupBy(*REQUEST_KEY).agg(
-        F.count("*").alias("attempts"),
-        F.bool_or(succeeded).alias("succeeded"),
-        F.bool_or(succeeded & F.col("reason").isNull()).alias("usable"),
-    )
+    evidence = [
+        needed_teams(stats_responses).withColumn("needed", F.lit(True)),
+        attempts.select(*REQUEST_KEY, "outcome"),
+        decode_rosters(attempts).selectExpr("run_date", "asked_for AS team_id", "reason IS NULL AS usable"),
+    ]
     status = (
-        F.when(F.col("needed").isNull(), "not_needed")
-        .when(F.col("attempts").isNull(), "not_requested")
-        .when(~F.col("succeeded"), "failed")
-        .when(~F.col("usable"), "unusable")
+        F.when(F.count("needed") == 0, "not_needed")
+        .when(F.count("outcome") == 0, "not_requested")
+        .when(F.count("usable") == 0, "failed")
+        .when(~F.bool_or("usable"), "unusable")
         .otherwise("answered")
     )
-    pairs = needed_teams(stats_responses).withColumn("needed", F.lit(True)).join(requested, REQUEST_KEY, "full")
-    return pairs.select(*REQUEST_KEY, F.coalesce("attempts", F.lit(0)).alias("attempts"), status.alias("status"))
+    pairs = union_batches(evidence).groupBy(*REQUEST_KEY)
+    return pairs.agg(F.count("outcome").alias("attempts"), status.alias("status"))
 
 
 def roster_request_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

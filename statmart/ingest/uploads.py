@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from statmart.functions.times import run_start
 from statmart.ingest.extract import stamp_load_time
-from statmart.operators.rows import keep_first
+from statmart.operators.rows import keep_first, on_all_cores
 from statmart.plans.runs import run_dates
 from statmart.schemas import FACT, FILE_LAYOUTS, LANDING_FILES
 from statmart.session import side_by_side
-from statmart.sources.csv_records import parse_records
+from statmart.sources.csv_records import parse_records, split_records
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import RAW_TABLE_NAMES, read_table
 from statmart.sources.warehouse import Warehouse
@@ -43,6 +43,12 @@ def uploads_in_force(uploads: DataFrame, tables: Sequence[str] = RAW_TABLE_NAMES
     return keep_first(expected_uploads(uploads, tables), [*DELIVERY_KEY, "table_name"], latest_first)
 
 
+def uploaded_records(files: DataFrame, tables: Sequence[str] = RAW_TABLE_NAMES) -> DataFrame:
+    """The parsed and validated records of uploads of these tables."""
+    records = on_all_cores(split_records(files), "file_id", "line_no")
+    return parse_records(records, {table: FILE_LAYOUTS[table] for table in tables})
+
+
 def rejected(records: DataFrame) -> DataFrame:
     """The bad ones among parsed records, with their origin, reason and text."""
     bad = records.where(F.col("reason").isNotNull())
@@ -72,7 +78,7 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list every landed record that would abort a load, also those of stale and superseded uploads."""
-    records = parse_records(expected_uploads(read_table(spark, data_dir, LANDING_FILES)), FILE_LAYOUTS)
+    records = uploaded_records(expected_uploads(read_table(spark, data_dir, LANDING_FILES)))
     return Warehouse.scratch(spark).table(REJECTED_RECORDS).replace(rejected(records)).drop(*DELIVERY_KEY)
 
 
@@ -81,7 +87,7 @@ def archive_fact_files(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
 
     A bad record costs only itself and is set aside. Only the runs among these uploads are replaced.
     """
-    parsed = parse_records(uploads_in_force(uploads, [FACT]), {FACT: FILE_LAYOUTS[FACT]})
+    parsed = uploaded_records(uploads_in_force(uploads, [FACT]), [FACT])
     records, runs = side_by_side(warehouse.spark, lambda: materialize(parsed), lambda: run_dates(uploads))
     valid = stamp_load_time(records.where(F.col("reason").isNull()))
     valid = valid.select("file_id", "line_no", *DELIVERY_KEY, *FILE_LAYOUTS[FACT])

@@ -89,28 +89,34 @@ class Refresh:
         return self.warehouse.table(LEDGER).pending(run_dates(source))
 
     def _work_through(self, runs: list[date], delivered: Callable[[date], RawTables]) -> None:
+        """Publishing a run reads the tables as that run left them, so the next one can be merged in the meantime."""
+        publications = []
         for run in runs:
-            raw = self._replace_raw_tables(run, delivered(run))
-            _, team_names, stats = side_by_side(
-                self.warehouse.spark,
-                partial(record_changes, self.warehouse.table(STATS_HISTORY), raw.fact, [run]),
-                partial(self.warehouse.table(TEAM_NAMES).replace, self.team_names),
-                partial(merge_runs, self.warehouse.table(INCREMENTAL), raw, [run]),
-            )
+            side_by_side(self.warehouse.spark, partial(self._load_and_merge, run, delivered), *publications)
             if run == self.hold_at:
                 _log.warning("The run of %s is merged but not published", run)
                 return
-            self._publish(run, raw, team_names, stats)
-
-    def _replace_raw_tables(self, run: date, delivered: RawTables) -> RawTables:
-        def full_refresh(name: str, rows: DataFrame) -> DataFrame:
-            table = self.warehouse.table(name)
-            return table.read() if table.has_reached(run) else table.replace(rows, run)
+            publications = [partial(self._publish, run)]
+        side_by_side(self.warehouse.spark, *publications)
+
+    def _load_and_merge(self, run: date, delivered: Callable[[date], RawTables]) -> None:
+        spark, table = self.warehouse.spark, self.warehouse.table
+        unloaded = {name: rows for name, rows in delivered(run).by_name().items() if not table(name).has_reached(run)}
+        side_by_side(spark, *(partial(table(name).replace, rows, run) for name, rows in unloaded.items()))
+        raw = self._raw_tables(run)
+        side_by_side(
+            spark,
+            partial(record_changes, table(STATS_HISTORY), raw.fact, [run]),
+            partial(table(TEAM_NAMES).replace, self.team_names),
+            partial(merge_runs, table(INCREMENTAL), raw, [run]),
+        )
 
-        loads = (partial(full_refresh, *table) for table in delivered.by_name().items())
-        return RawTables(*side_by_side(self.warehouse.spark, *loads))
+    def _raw_tables(self, run: date) -> RawTables:
+        return RawTables(*(self.warehouse.table(name).read_after(run) for name in RAW_TABLE_NAMES))
 
-    def _publish(self, run: date, raw: RawTables, team_names: DataFrame, stats: DataFrame) -> None:
+    def _publish(self, run: date) -> None:
+        raw, team_names = self._raw_tables(run), self.warehouse.table(TEAM_NAMES).read()
+        stats = self.warehouse.table(INCREMENTAL).read_after(run)
         mart = publish_marts(self.warehouse, stats, team_names, self.run_time)
         outcome, entry = side_by_side(
             self.warehouse.spark,
@@ -124,11 +130,11 @@ class Refresh:
     def _ledger_entry(self, run: date) -> DataFrame:
         """Count what the run did from the stored tables alone, so that a restart gives the same figures."""
         table, incremental = self.warehouse.table, self.warehouse.table(INCREMENTAL)
-        keys = incremental.read().select(*MERGE_KEY, "run_date")
+        keys = incremental.read_after(run).select(*MERGE_KEY, "run_date")
         before = incremental.read_before(run)
         known = (keys.limit(0) if before is None else before).select(*MERGE_KEY, F.lit(True).alias("known"))
         tallies = [
-            table(FACT).read().select(F.lit(True).alias("fact_rows")),
+            table(FACT).read_after(run).select(F.lit(True).alias("fact_rows")),
             table(MART).read().select(F.lit(True).alias("mart_rows")),
             null_safe_join(keys, known, MERGE_KEY, "left").select(
                 F.col("known").isNull().alias("keys_inserted"),

@@ -4,14 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.functions.logic import all_of
-from statmart.sources.storage import reads_at_most
+from statmart.sources.storage import input_bytes
 
 ROWS_PER_KEY_SETTING = "spark.statmart.join.rowsPerKey"
-SALT = "_salt"
 
 _DEFAULT_ROWS_PER_KEY = 200_000
 _SAMPLED_ROWS_PER_KEY = 50
@@ -23,7 +21,7 @@ _LOOKUP_BYTES = 4 << 20
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The key columns appear once, as in a join on names."""
     twins = {key: f"_right_{key}" for key in keys}
-    condition = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), condition, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
@@ -44,6 +42,7 @@ class HotKeys:
 
     keys: Sequence[str]
     pieces: DataFrame | None
+    salt: str = "_salt"
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], limit: int | None = None) -> Self:
@@ -54,7 +53,7 @@ class HotKeys:
         """
         spark = df.sparkSession
         limit = limit or rows_per_key(spark)
-        if reads_at_most(df, limit * _TYPICAL_ROW_BYTES):
+        if input_bytes(df) <= limit * _TYPICAL_ROW_BYTES:
             return cls(keys, None)
         fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / limit)
         sizes = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
@@ -62,28 +61,56 @@ class HotKeys:
         found = hot.orderBy(F.desc("_pieces")).limit(_MOST_HOT_KEYS).toArrow()
         return cls(keys, spark.createDataFrame(found, hot.schema) if found.num_rows else None)
 
-    def salt(self, rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Spread each hot key's rows over its pieces and copy its partners to all of them.
+    @property
+    def columns(self) -> list[str]:
+        """The columns on which spread rows meet their copied partners."""
+        return [*self.keys] if self.pieces is None else [*self.keys, self.salt]
 
-        Returns both frames and the columns on which they now meet. A row's piece is a hash of its values, so a task
-        that is run again sends it to the same place.
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row of a hot key one of its pieces, numbered from 1, and all other rows piece 0.
+
+        The piece is a hash of the row's values and of its input partition. The latter splits even a flood of exact
+        copies, and unlike a random number it sends a row to the same place when a lost task is run again.
         """
         if self.pieces is None:
-            return rows, partners, list(self.keys)
-        pieces = F.coalesce("_pieces", F.lit(1))
-        spread = self._with_pieces(rows).withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), pieces))
-        copied = self._with_pieces(partners).withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return spread.drop("_pieces"), copied.drop("_pieces"), [*self.keys, SALT]
+            return rows
+        piece = 1 + F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_pieces")
+        return self._with_salt(rows, F.when(F.isnotnull("_pieces"), piece).otherwise(0))
+
+    def copy(self, partners: DataFrame) -> DataFrame:
+        """Repeat each row of a hot key once for each of its pieces."""
+        if self.pieces is None:
+            return partners
+        return self._with_salt(partners, F.expr("explode(nvl(sequence(1, _pieces), array(0)))"))
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, with the left side's hot keys split. `how` is inner, left, left_semi or left_anti."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join would repeat the copied rows of the right side")
-        left, right, keys = self.salt(left, right)
-        return left.join(right, keys, how).drop(SALT)
+        return self.spread(left).join(self.copy(right), self.columns, how).drop(self.salt)
 
-    def _with_pieces(self, df: DataFrame) -> DataFrame:
-        return null_safe_join(df, F.broadcast(self.pieces), self.keys, "left")
+    def attach(self, rows: DataFrame, *dimensions: DataFrame, may_repeat: bool = False) -> DataFrame:
+        """Left join several dimensions on the keys, with a single shuffle of the rows.
+
+        With `may_repeat`, a key that floods a dimension is split as well, and the rows visit each of its pieces.
+        """
+        rows = self.spread(rows)
+        for dimension in dimensions:
+            dimension = dimension.dropna(subset=list(self.keys))
+            floods = HotKeys.find(dimension, self.keys).pieces if may_repeat else None
+            if floods is None:
+                rows = rows.join(self.copy(dimension), self.columns, "left")
+                continue
+            theirs = HotKeys(self.keys, floods, "_dimension_salt")
+            partners = self.copy(theirs.spread(dimension)).withColumn("_matched", F.lit(True))
+            rows = theirs.copy(rows).join(partners, [*self.columns, theirs.salt], "left")
+            # A flooded key certainly has partners, so a piece without any doesn't make a row unmatched.
+            rows = rows.where(F.col("_matched") | (F.col(theirs.salt) == 0)).drop("_matched", theirs.salt)
+        return rows.drop(self.salt)
+
+    def _with_salt(self, df: DataFrame, piece: Column) -> DataFrame:
+        with_pieces = null_safe_join(df, F.broadcast(self.pieces), self.keys, "left")
+        return with_pieces.withColumn(self.salt, piece).drop("_pieces")
 
 
 def salted_join(
@@ -97,8 +124,10 @@ def salted_join(
     return HotKeys.find(left if sized_by is None else sized_by, keys).join(left, right, how)
 
 
-def lookup_join(left: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    left: DataFrame, lookup: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
     """Left join to a stored lookup table: broadcast if its files hold at most 4 MiB, salted otherwise."""
-    if reads_at_most(lookup, _LOOKUP_BYTES):
+    if input_bytes(lookup) <= _LOOKUP_BYTES:
         return left.join(F.broadcast(lookup), list(keys), "left")
-    return salted_join(left, lookup, keys, "left")
+    return salted_join(left, lookup, keys, "left", sized_by)

@@ -25,6 +25,7 @@ _CUTS = [0.25, 0.5, 0.75]
 _SKETCH_ACCURACY = 100
 _QUERIES_PER_BLOCK = 64
 _ROUNDING_MARGIN = 1 + 1e-9
+_LOCATED = "id bigint, vector array<double>, cell string, radius double"
 _FOUND = "neighbours array<bigint>, distances array<double>"
 
 
@@ -46,11 +47,12 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
         return pa.table([visitors["id"], *_search(visitors, cell, k)], ["id", "neighbours", "distances"])
 
     at_home = located.select("id", "vector", "cell", "radius").groupBy("cell")
-    at_home = at_home.applyInArrow(search_home, f"id bigint, vector array<double>, cell string, radius double, {_FOUND}")
+    at_home = at_home.applyInArrow(search_home, f"{_LOCATED}, {_FOUND}")
     at_home = materialize(at_home.withColumn("radius", F.coalesce(F.get("distances", k - 1), "radius")))
     visitors = _route(at_home, levels, dimensions)
-    visitors, hosts, keys = HotKeys.find(visitors, ["cell"]).salt(visitors, located.select("id", "vector", "cell"))
-    away = visitors.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInArrow(search_away, f"id bigint, {_FOUND}")
+    busy = HotKeys.find(visitors, ["cell"])
+    hosts = busy.copy(located.select("id", "vector", "cell")).groupBy(*busy.columns)
+    away = busy.spread(visitors).groupBy(*busy.columns).cogroup(hosts).applyInArrow(search_away, f"id bigint, {_FOUND}")
     found = at_home.select(*away.columns).union(away)
     pairs = found.select("id", F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance"))
     nearest = top_rows(pairs, ["id"], ["distance", "neighbour"], k)

@@ -6,14 +6,14 @@ into the next is worked out from one summary row per slice. Each cut divides at
 carried rows than slices, which makes them safe to broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from statmart.operators.joins import lookup_join, null_safe_join
+from statmart.operators.joins import HotKeys, lookup_join, null_safe_join
 from statmart.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -24,55 +24,76 @@ _SKETCH_ACCURACY = 1_000
 class OrderedGroups:
     """Rows in ascending order within their groups. The order columns must be unique within a group, and not null."""
 
-    sliced: DataFrame
+    frame: DataFrame
     groups: Sequence[str]
     order: Sequence[str]
 
-    @classmethod
-    def of(cls, df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Self:
-        """Slice the rows. The cuts come from a sample, so the slices are written down before anything uses them."""
+    @staticmethod
+    def of(
+        df: DataFrame, groups: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    ) -> "OrderedGroups":
+        """Slice the rows. The cuts come from a sample, so the slices are written down before anything uses them.
+
+        Where groups are usually small, name in `sized_by` a table with at least as many rows per group. If it has no
+        hot group, plain windows do the job and nothing is sliced or written.
+        """
+        if sized_by is not None and HotKeys.find(sized_by, groups).pieces is None:
+            return OrderedGroups(df, groups, order)
         sliced = df.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), groups, order)
+        return _SlicedGroups(materialize(sliced), groups, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with all columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.frame.drop(_SLICE)
 
     def with_running_totals(self, **weights: Column) -> Self:
         """Add, under each name, the sum of a non-null weight over the group's rows up to and including this one."""
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = {name: F.sum(weight).over(so_far) for name, weight in weights.items()}
+        return replace(self, frame=self.frame.withColumns(totals))
+
+    def with_next(self, name: str, columns: Sequence[str]) -> Self:
+        """Add these columns of the group's following row as a struct, which is null in the group's last row."""
+        return replace(self, frame=self.frame.withColumn(name, F.lead(F.struct(*columns)).over(self._window())))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.groups).orderBy(*self.order)
+
+
+class _SlicedGroups(OrderedGroups):
+    """Works within each slice, then adds what crosses the cuts."""
+
+    def with_running_totals(self, **weights: Column) -> Self:
         totals = self._per_slice(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._with_carried(totals, F.struct(*(F.sum(name).over(earlier).alias(name) for name in weights)))
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = {
-            name: F.sum(weight).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0))
-            for name, weight in weights.items()
-        }
-        return replace(self, sliced=rows.withColumns(running).drop("_carried"))
+        carried = self._at_cuts(totals, F.struct(*(F.sum(name).over(earlier).alias(name) for name in weights)), F.lag)
+        completed = {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in weights}
+        return super().with_running_totals(**weights)._completed(carried, completed)
 
     def with_next(self, name: str, columns: Sequence[str]) -> Self:
-        """Add these columns of the group's following row as a struct, which is null in the group's last row."""
-        value = F.struct(*columns)
-        heads = self._per_slice(F.min_by(value, F.struct(*self.order)).alias("head"))
-        rows = self._with_carried(heads, F.lead("head").over(self._across_slices()), backwards=True)
-        following = F.coalesce(F.lead(value).over(self._within_slice()), "_carried")
-        return replace(self, sliced=rows.withColumn(name, following).drop("_carried"))
+        heads = self._per_slice(F.min_by(F.struct(*columns), F.struct(*self.order)).alias("head"))
+        carried = self._at_cuts(heads, F.lead("head").over(self._across_slices()), F.lead)
+        return super().with_next(name, columns)._completed(carried, {name: F.coalesce(name, "_carried")})
 
-    def _within_slice(self) -> WindowSpec:
+    def _window(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.groups).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(_SLICE)
 
     def _per_slice(self, *aggregates: Column) -> DataFrame:
-        return self.sliced.groupBy(_SLICE, *self.groups).agg(*aggregates)
+        return self.frame.groupBy(_SLICE, *self.groups).agg(*aggregates)
+
+    def _at_cuts(self, summaries: DataFrame, carried: Column, neighbour: Callable[[str], Column]) -> DataFrame:
+        """The carried value for just those slices and groups that continue in the neighbouring slice."""
+        continues = neighbour(_SLICE).over(self._across_slices()).isNotNull()
+        rows = summaries.select(_SLICE, *self.groups, carried.alias("_carried"), continues.alias("_continues"))
+        return rows.where("_continues").drop("_continues")
 
-    def _with_carried(self, summaries: DataFrame, carried: Column, backwards: bool = False) -> DataFrame:
-        source_slice = (F.lead if backwards else F.lag)(_SLICE).over(self._across_slices())
-        at_cuts = summaries.select(_SLICE, *self.groups, carried.alias("_carried"), source_slice.alias("_source"))
-        at_cuts = at_cuts.where(F.col("_source").isNotNull()).drop("_source")
-        return null_safe_join(self.sliced, F.broadcast(at_cuts), [_SLICE, *self.groups], "left")
+    def _completed(self, carried: DataFrame, columns: dict[str, Column]) -> Self:
+        rows = null_safe_join(self.frame, F.broadcast(carried), [_SLICE, *self.groups], "left")
+        return replace(self, frame=rows.withColumns(columns).drop("_carried"))
 
 
 @dataclass(frozen=True)

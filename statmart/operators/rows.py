@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statmart.schemas import Layout, ddl
+from statmart.sources.storage import input_bytes
 
 Order = Sequence[Column | str]
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int, place: str = "place") -> DataFrame:
     """The first `n` rows per key, numbered from 1 in `place`. Null keys equal each other.
@@ -53,6 +56,15 @@ def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(row)))
 
 
+def on_all_cores(df: DataFrame, *ids: str) -> DataFrame:
+    """Deal out rows that are costly to process by their ids, unless the scan is large enough to occupy every core.
+
+    A Parquet row group cannot be split, so without this a modest table of well-compressed text is parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *ids) if input_bytes(df) < cores * _ROW_GROUP_BYTES else df
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
     """A few rows of plain values, such as fitted weights, as a frame that needs no Python worker to be read."""
     records = F.lit(json.dumps([dict(zip(layout, row)) for row in rows], default=str))

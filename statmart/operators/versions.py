@@ -62,12 +62,15 @@ def stretches(
     return described.where("_ends").drop("_starts", "_position", "_ends")
 
 
-def versions_by_stamp(df: DataFrame, keys: Sequence[str], stamp: str, compared: Sequence[str]) -> DataFrame:
+def versions_by_stamp(
+    df: DataFrame, keys: Sequence[str], stamp: str, compared: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
     """Rebuild history from rows that are unique per key and stamp; a key may have any number of stamps.
 
-    A version is a longest stretch of rows with equal compared columns, and `loads` counts its rows.
+    A version is a longest stretch of rows with equal compared columns, and `loads` counts its rows. For `sized_by`,
+    see `OrderedGroups.of`.
     """
-    ordered = OrderedGroups.of(df.select(*keys, stamp, F.struct(*compared).alias("state")), keys, [stamp])
+    ordered = OrderedGroups.of(df.select(*keys, stamp, F.struct(*compared).alias("state")), keys, [stamp], sized_by)
     ends = differs(F.col("state"), F.col("following.state"))
     counted = ordered.with_next("following", [stamp, "state"]).with_running_totals(ended=ends.cast("int")).rows
     versions = counted.groupBy(*keys, (F.col("ended") - ends.cast("int")).alias("version"), "state").agg(

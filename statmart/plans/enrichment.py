@@ -1,14 +1,18 @@
-"""Fact rows joined to their run's player, team and head coaches."""
+"""Fact rows joined to their run's player, team and head coaches.
 
-from pyspark.sql import DataFrame
+All three dimensions grow with the fact, so none is broadcast by hand.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.operators.incremental import above_mark, with_batch_marks
-from statmart.operators.joins import salted_join
+from statmart.operators.joins import HotKeys, lookup_join
 from statmart.operators.rows import keep_first
 from statmart.plans.lines import first_per_run
-from statmart.plans.staging import stage_coaches, stage_fact
+from statmart.plans.staging import coach_name, stage_fact
 from statmart.schemas import MERGE_KEY, STAGED_MEASURES
+from statmart.sources.scratch import materialize
 from statmart.sources.tables import RawTables
 
 NAME_COLUMNS = ("player_name", "team_abbreviation", "coach_name")
@@ -22,47 +26,45 @@ _PLAYER_IN_RUN = ("run_date", "player_id")
 _TEAM_IN_RUN = ("run_date", "team_id")
 
 
-def _attach(rows: DataFrame, dimension: DataFrame, keys: tuple[str, str], fact: DataFrame, *columns: str) -> DataFrame:
-    """Left join a dimension. All of them grow with the fact, so none is broadcast by hand."""
-    return salted_join(rows, dimension.select(*keys, *columns), keys, "left", sized_by=fact)
-
-
 def enrich_player_stats(raw: RawTables) -> DataFrame:
     """Every combination of a fact row with its run's matching dimension rows. Facts without a match stay."""
-    rows = _attach(stage_fact(raw.fact), raw.players, _PLAYER_IN_RUN, raw.fact, "player_name")
-    rows = _attach(rows, raw.teams, _TEAM_IN_RUN, raw.fact, "team_abbreviation")
-    rows = _attach(rows, stage_coaches(raw.coaches), _TEAM_IN_RUN, raw.fact, "coach_id", "coach_name")
+    players = raw.players.select(*_PLAYER_IN_RUN, "player_name")
+    teams = raw.teams.select(*_TEAM_IN_RUN, "team_abbreviation")
+    coaches = raw.coaches.select(*_TEAM_IN_RUN, "coach_id", coach_name())
+    rows = HotKeys.find(raw.fact, _PLAYER_IN_RUN).attach(stage_fact(raw.fact), players, may_repeat=True)
+    rows = HotKeys.find(raw.fact, _TEAM_IN_RUN).attach(rows, teams, coaches, may_repeat=True)
     return rows.select("line_id", "run_date", *ENRICHED_COLUMNS)
 
 
 def enrich_with_copies(raw: RawTables) -> DataFrame:
     """What the marts need of `enrich_player_stats`, with repeated combinations counted in `copies`, not listed."""
 
-    def counted(dimension: DataFrame, name: str, *columns: str) -> DataFrame:
+    def counted(dimension: DataFrame, name: str, *columns: Column | str) -> DataFrame:
         return dimension.groupBy(*columns).agg(F.count("*").alias(name))
 
     players = counted(raw.players, "n_players", *_PLAYER_IN_RUN)
     teams = counted(raw.teams, "n_teams", *_TEAM_IN_RUN, "team_abbreviation")
-    coaches = counted(stage_coaches(raw.coaches), "n_coaches", *_TEAM_IN_RUN, "coach_name")
-    rows = _attach(stage_fact(raw.fact), teams, _TEAM_IN_RUN, raw.fact, "team_abbreviation", "n_teams")
-    rows = _attach(rows, coaches, _TEAM_IN_RUN, raw.fact, "coach_name", "n_coaches")
-    rows = _attach(rows, players, _PLAYER_IN_RUN, raw.fact, "n_players")
-    n_players, n_teams, n_coaches = (F.coalesce(name, F.lit(1)) for name in ("n_players", "n_teams", "n_coaches"))
-    return rows.withColumn("copies", n_players * n_teams * n_coaches).drop("n_players", "n_teams", "n_coaches")
+    coaches = counted(raw.coaches, "n_coaches", *_TEAM_IN_RUN, coach_name())
+    rows = HotKeys.find(raw.fact, _TEAM_IN_RUN).attach(stage_fact(raw.fact), teams, coaches)
+    # A player who is listed once multiplies nothing, which leaves few to join.
+    rows = lookup_join(rows, materialize(players.where("n_players > 1")), _PLAYER_IN_RUN, sized_by=raw.fact)
+    copies = F.expr("nvl(n_players, 1) * nvl(n_teams, 1) * nvl(n_coaches, 1)")
+    return rows.withColumn("copies", copies).drop("n_players", "n_teams", "n_coaches")
 
 
 def _winners(raw: RawTables, fact: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One enriched row per key: latest run, latest stamp, then the first delivered fact, player, team and coach row.
 
     Those four choices don't depend on each other, so each table is reduced before it is joined, repeated rows never
-    multiply, and names are looked up for the winners only.
+    multiply, and player names are looked up for the winners only.
     """
-    coaches = keep_first(stage_coaches(raw.coaches), [*_TEAM_IN_RUN, "coach_id"], ["line_id"])
-    rows = _attach(stage_fact(fact), coaches, _TEAM_IN_RUN, raw.fact, "coach_id", "coach_name")
+    players = first_per_run(raw.players, "player_id").select(*_PLAYER_IN_RUN, "player_name")
+    teams = first_per_run(raw.teams, "team_id").select(*_TEAM_IN_RUN, "team_abbreviation")
+    coaches = keep_first(raw.coaches, [*_TEAM_IN_RUN, "coach_id"], ["line_id"])
+    coaches = coaches.select(*_TEAM_IN_RUN, "coach_id", coach_name())
+    rows = HotKeys.find(raw.fact, _TEAM_IN_RUN).attach(stage_fact(fact), teams, coaches)
     rows = keep_first(rows, keys, [F.desc("run_date"), F.desc_nulls_last("loaded_at"), "line_id"])
-    rows = _attach(rows, first_per_run(raw.players, "player_id"), _PLAYER_IN_RUN, raw.fact, "player_name")
-    rows = _attach(rows, first_per_run(raw.teams, "team_id"), _TEAM_IN_RUN, raw.fact, "team_abbreviation")
-    return rows.select(*ENRICHED_COLUMNS, "run_date")
+    return HotKeys.find(raw.fact, _PLAYER_IN_RUN).attach(rows, players).select(*ENRICHED_COLUMNS, "run_date")
 
 
 def merge_candidates(raw: RawTables) -> DataFrame:

@@ -12,7 +12,7 @@ from statmart.sources.tables import RawTables
 
 def coach_name() -> Column:
     """First name, one space, last name; null if either is null."""
-    return F.concat("first_name", F.lit(" "), "last_name")
+    return F.concat("first_name", F.lit(" "), "last_name").alias("coach_name")
 
 
 def stage_fact(fact: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def stage_dimension(dimension: DataFrame, run_time: datetime | None = None) -> D
 
 def stage_coaches(coaches: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Coaches under their full name, stamped with the job's time."""
-    return stage_dimension(coaches.withColumn("coach_name", coach_name()).drop("first_name", "last_name"), run_time)
+    return stage_dimension(coaches.select("*", coach_name()).drop("first_name", "last_name"), run_time)
 
 
 def staging_views(raw: RawTables, run_time: datetime | None = None) -> dict[str, DataFrame]:

@@ -1,13 +1,15 @@
 """Keeping bad rows out: deduplication, quarantine, and checks before publication."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.logic import all_present, any_negative, differs
-from statmart.operators.joins import salted_join
-from statmart.operators.rows import stack
+from statmart.operators.joins import HotKeys, salted_join
+from statmart.operators.rows import keep_first, stack, union_batches
+from statmart.plans.lines import identified
 from statmart.plans.runs import run_dates
 from statmart.schemas import COUNTS, FACT, LINE_KEY, MEASURES
 from statmart.session import side_by_side
@@ -22,6 +24,7 @@ BATCH_VERDICTS = "team_batches"
 
 _GRAIN = ["run_date", *LINE_KEY]
 _BATCH = ["run_date", "team_id"]
+_NULL_KEY = "null_key"
 
 
 def first_lines_with_copies(fact: DataFrame) -> DataFrame:
@@ -43,38 +46,55 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_lines_with_copies(read_table(spark, data_dir, FACT))
 
 
-def lines_with_faults(raw: RawTables) -> DataFrame:
-    """Each distinct fact line with the first `reason` that speaks against it on its own, or null."""
+def _judged_keys(raw: RawTables) -> DataFrame:
+    """One narrow row per run, player and team, with the first `fault` of any of its lines, or null.
 
-    def with_flag(lines: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
-        listed = dimension.select("run_date", key).distinct().withColumn(flag, F.lit(True))
-        return salted_join(lines, listed, ["run_date", key], "left", sized_by=raw.fact)
+    A `key_fault` is one that all its lines share. Copies and hot keys are absorbed before anything is shuffled.
+    """
 
-    lines = with_flag(raw.fact.dropDuplicates(["line_id"]), raw.players, "player_id", "player_known")
-    lines = with_flag(lines, raw.teams, "team_id", "team_known")
-    reason = (
-        F.when(~all_present(LINE_KEY), "null_key")
+    def with_flag(keys: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+        listed = dimension.select("run_date", key).distinct().withColumn(flag, F.lit(True))
+        return salted_join(keys, listed, ["run_date", key], "left", sized_by=raw.fact)
+
+    lines = raw.fact.withColumn("negative", any_negative(COUNTS))
+    keys = lines.groupBy(*_GRAIN).agg(
+        F.count("*").alias("n_rows"),
+        F.bool_or("negative").alias("any_negative"),
+        (F.min("line_id") < F.max("line_id")).alias("repeated"),
+        F.min(F.when(~F.col("negative"), F.col("line_id"))).alias("first_sound_line"),
+    )
+    keys = with_flag(with_flag(keys, raw.players, "player_id", "player_known"), raw.teams, "team_id", "team_known")
+    key_fault = (
+        F.when(~all_present(LINE_KEY), _NULL_KEY)
         .when(F.isnull("player_known"), "unknown_player")
         .when(F.isnull("team_known"), "unknown_team")
-        .when(any_negative(COUNTS), "negative_measure")
     )
-    return lines.select(*raw.fact.columns, reason.alias("reason"))
+    fault = _first_fault(F.col("any_negative"), F.col("repeated"))
+    return keys.withColumn("key_fault", key_fault).select(*_GRAIN, "n_rows", "first_sound_line", "key_fault", fault)
+
+
+def _first_fault(negative: Column, repeated: Column) -> Column:
+    return F.coalesce("key_fault", F.when(negative, "negative_measure").when(repeated, "repeated_key")).alias("fault")
 
 
 def route_fact(warehouse: Warehouse, raw: RawTables) -> tuple[DataFrame, DataFrame]:
     """Write every distinct fact line to either the clean table or the quarantine table, and return both.
 
-    Of the sound lines that share a run, player and team, only the first is clean.
+    Of the sound lines that share a run, player and team, only the first is clean. Nearly every key has a single sound
+    line, which passes straight through; only the lines of the other keys are deduplicated and judged one by one.
     """
-    lines = materialize(lines_with_faults(raw))
-    sound = lines.where(F.isnull("reason")).groupBy(*_GRAIN)
-    repeated = sound.agg(F.min("line_id").alias("first_line"), F.count("*").alias("n")).where("n > 1").drop("n")
-    reason = F.coalesce("reason", F.when(F.col("line_id") > F.col("first_line"), "repeated_key"))
-    routed = salted_join(lines, materialize(repeated), _GRAIN, "left").select(*raw.fact.columns, reason.alias("reason"))
+    fact, hot = raw.fact, HotKeys.find(raw.fact, _GRAIN)
+    doubtful_keys = materialize(_judged_keys(raw).where("n_rows > 1 OR fault IS NOT NULL").drop("n_rows", "fault"))
+    unidentified = fact.where(~all_present(LINE_KEY)).withColumn("key_fault", F.lit(_NULL_KEY))
+    doubtful = keep_first(union_batches([hot.join(fact, doubtful_keys), unidentified]), ["line_id"], ["run_date"])
+    reason = _first_fault(any_negative(COUNTS), F.col("line_id") > F.col("first_sound_line")).alias("reason")
+    judged = materialize(doubtful.select(*fact.columns, reason))
+    cleared = judged.where(F.isnull("reason")).drop("reason")
+    undoubted = hot.join(identified(fact), doubtful_keys.select(*_GRAIN), "left_anti")
     clean, quarantined = side_by_side(
         warehouse.spark,
-        lambda: warehouse.table(CLEAN_FACT).replace(routed.where(F.isnull("reason")).drop("reason")),
-        lambda: warehouse.table(QUARANTINED_FACT).replace(routed.where(F.isnotnull("reason"))),
+        lambda: warehouse.table(CLEAN_FACT).replace(cleared.unionByName(undoubted)),
+        lambda: warehouse.table(QUARANTINED_FACT).replace(judged.where(F.isnotnull("reason"))),
     )
     return clean, quarantined
 
@@ -86,14 +106,7 @@ def clean_fact_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", *_GRAIN, "destination", "reason")
 
 
-def _batch_verdicts(lines: DataFrame) -> DataFrame:
-    per_player = lines.groupBy(*_GRAIN).agg(
-        F.coalesce(F.min("reason"), F.when(F.count("*") > 1, "repeated_key")).alias("reason")
-    )
-    return per_player.groupBy(*_BATCH).agg(F.min("reason").alias("refusal"))
-
-
-def publish_team_batches(warehouse: Warehouse, raw: RawTables, runs: Sequence | None = None) -> None:
+def publish_team_batches(warehouse: Warehouse, raw: RawTables, runs: Sequence[date] | None = None) -> None:
     """Check each team's rows of the runs not seen yet, record the verdicts, and publish its latest passing batch.
 
     A batch passes if none of its lines has a fault and no player occurs twice. A team without a new passing batch
@@ -104,11 +117,11 @@ def publish_team_batches(warehouse: Warehouse, raw: RawTables, runs: Sequence |
     if published.exists() and not pending:
         return
     new_rows = raw.fact.where(F.col("run_date").isin(pending) & F.isnotnull("team_id"))
-    lines = materialize(lines_with_faults(raw._replace(fact=new_rows)))
-    verdicts = warehouse.table(BATCH_VERDICTS).replace_partitions(_batch_verdicts(lines), "run_date", pending)
+    verdicts = _judged_keys(raw._replace(fact=new_rows)).groupBy(*_BATCH).agg(F.min("fault").alias("refusal"))
+    verdicts = warehouse.table(BATCH_VERDICTS).replace_partitions(verdicts, "run_date", pending)
     passed = verdicts.where(F.col("run_date").isin(pending) & F.isnull("refusal"))
     latest = passed.groupBy("team_id").agg(F.max("run_date").alias("run_date"))
-    rows = salted_join(lines, latest, _BATCH, "left_semi").select(*raw.fact.columns)
+    rows = salted_join(new_rows, latest, _BATCH, "left_semi").dropDuplicates(["line_id"]).select(*raw.fact.columns)
     if published.exists():
         rows = rows.unionByName(salted_join(published.read(), latest.select("team_id"), ["team_id"], "left_anti"))
     published.replace(rows, max(pending, default=None))

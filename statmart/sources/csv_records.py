@@ -4,19 +4,18 @@ Spark's CSV reader can neither number lines nor say why one is bad, and it accep
 one record per line, so they are split and checked here with built-in string functions instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.logic import any_of
-from statmart.functions.numbers import parse_text
+from statmart.functions.parsing import PLAIN_NUMBER, has_bad_number
 from statmart.operators.rows import with_computed_once
 from statmart.schemas import Layout
 
 # A quote opens a field only at its start. Possessive quantifiers keep long fields off the regex engine's stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
-_PARSED_TYPES = ("string", "bigint", "double")
+_PARSED_TYPES = ("string", *PLAIN_NUMBER)
 
 
 def split_fields(record: Column) -> Column:
@@ -32,39 +31,52 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def parse_records(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """One row per record of each file's `csv_text`, read by position with the layout of its `table_name`.
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per record of each file's `csv_text`, with the file's other columns, `line_no` and `record_text`.
 
-    Lines end with LF or CRLF and `line_no` counts from 1; the header and empty lines are numbered but give no row.
-    The result has the columns of all layouts, null where a field is empty or belongs to another table. A bad record
-    has a `reason`, `field_count` or `bad_value`, and keeps its `record_text`. Fields that are neither text nor numbers
-    are placeholders for the loader to fill: they must be there, may hold anything, and give no column.
+    Lines end with LF or CRLF and are counted from 1; the header and empty lines are numbered but give no row.
     """
     kept = [name for name in files.columns if name != "csv_text"]
     text = F.replace(F.col("csv_text"), F.lit("\r\n"), F.lit("\n"))
-    lines = files.select(*kept, F.posexplode(F.split(text, "\n")).alias("_index", "_record"))
-    records = lines.where((F.col("_index") > 0) & (F.col("_record") != ""))
-    records = with_computed_once(records, _fields=split_fields(F.col("_record")))
+    lines = files.select(*kept, F.posexplode(F.split(text, "\n")).alias("line_no", "record_text"))
+    return lines.where("line_no > 0 AND record_text != ''").withColumn("line_no", F.col("line_no") + 1)
+
+
+def parse_records(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Read each `record_text` by position, with the layout of its `table_name`.
+
+    The result has the columns of all layouts, null where a field is empty or belongs to another table. A bad record
+    has no values but a `reason`, `field_count` or `bad_value`, and only then keeps its text. Fields that are neither
+    text nor numbers are placeholders for the loader to fill: they must be there, may hold anything, and give no column.
+    """
+    record = F.col("record_text")
 
-    def per_table(values: Mapping[str, Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("table_name") == table, value) for table, value in values.items()))
+    def per_table(value: Callable[[Layout], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("table_name") == table, value(layout)) for table, layout in layouts.items()))
 
-    def field(name: str) -> Column:
-        places = {table: F.lit(list(layout).index(name)) for table, layout in layouts.items() if name in layout}
-        return F.get("_fields", per_table(places))
+    def typed(name: str, kind: str) -> str:
+        places = {table: list(layout).index(name) for table, layout in layouts.items() if name in layout}
+        fields = " ".join(f"WHEN '{table}' THEN _values[{place}]" for table, place in places.items())
+        return f"CAST(CASE table_name {fields} END AS {kind}) AS `{name}`"
 
-    kinds = {name: kind for layout in layouts.values() for name, kind in layout.items() if kind in _PARSED_TYPES}
-    texts = {name: F.col(f"_text_{name}") for name in kinds}
-    typed = records.withColumns({f"_text_{name}": field(name) for name in kinds}).withColumns(
-        {name: F.when(texts[name] != "", parse_text(texts[name], kind)) for name, kind in kinds.items()}
+    kinds = F.split(per_table(lambda layout: F.lit(" ".join(layout.values()))), " ")
+    values = F.transform("_fields", lambda field: F.when(field != "", field))
+    reason = (
+        F.when(per_table(lambda layout: record.rlike(_plain_record(layout))), None)
+        .when(~F.array_size("_fields").eqNullSafe(F.size(kinds)), "field_count")
+        .when(has_bad_number(values, kinds), "bad_value")
     )
-    width = per_table({table: F.lit(len(layout)) for table, layout in layouts.items()})
-    unparsed = any_of(F.col(name).isNull() & (texts[name] != "") for name in kinds)
-    reason = F.when(~F.array_size("_fields").eqNullSafe(width), "field_count").when(unparsed, "bad_value")
-    return typed.withColumn("reason", reason).select(
-        *kept,
-        (F.col("_index") + 1).alias("line_no"),
-        *kinds,
+    judged = with_computed_once(with_computed_once(records, _fields=split_fields(record)), reason=reason)
+    columns = {name: kind for layout in layouts.values() for name, kind in layout.items() if kind in _PARSED_TYPES}
+    return judged.withColumn("_values", F.when(F.isnull("reason"), values)).selectExpr(
+        *(f"`{name}`" for name in records.columns if name != "record_text"),
+        *(typed(name, kind) for name, kind in columns.items()),
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("_record")).alias("record_text"),
+        "nvl2(reason, record_text, NULL) AS record_text",
     )
+
+
+def _plain_record(layout: Layout) -> str:
+    """A pattern for the records that are valid beyond doubt, so that only the others are checked field by field."""
+    fields = (f"(?:{PLAIN_NUMBER[kind]})?+" if kind in PLAIN_NUMBER else _FIELD for kind in layout.values())
+    return rf"\A{','.join(fields)}\z"

@@ -1,6 +1,7 @@
 """Validating and decoding JSON of the form `{"resultSets": [{"name", "headers", "rowSet"}]}`.
 
-Everything happens inside the payload's own row, with built-in functions: there is no shuffle and no Python.
+A response is judged inside its own row, before it is taken apart, so decoding needs no shuffle and no Python. Cells
+are converted last, in generated code, and only in the columns that the caller reads.
 """
 
 from collections.abc import Callable, Mapping
@@ -8,8 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.logic import any_of
-from statmart.functions.numbers import parse_text
+from statmart.functions.parsing import PLAIN_NUMBER, has_bad_number
 from statmart.operators.rows import with_computed_once
 from statmart.schemas import Layout
 
@@ -37,67 +37,66 @@ def with_result_sets(responses: DataFrame) -> DataFrame:
 
 
 def resultset_by_index(responses: DataFrame, index: int, layout: Layout, headers: Mapping[str, str]) -> DataFrame:
-    """Decode the set at a position, counted from 0. A payload that lacks it is unusable. See `_decode`."""
+    """Decode the set at a position, counted from 0. A payload that lacks it is unusable.
+
+    `headers` names the header of each column of the layout. Headers are resolved per set, and a repeated one counts
+    at its first place. Each decoded row has its response's columns, `set_no` and `row_no`, both counted from 1, and
+    the layout's columns. So that no response goes missing, one that is unusable or has an empty set or none gives a
+    row without a `row_no`. Only an unusable one has a `reason` and keeps its `payload`.
+    """
     return _decode(responses, lambda result_set: result_set["set_no"] == index + 1, True, layout, headers)
 
 
 def resultset_by_name(responses: DataFrame, name: str, layout: Layout, headers: Mapping[str, str]) -> DataFrame:
-    """Decode every set with exactly this name. A payload may have none or several. See `_decode`."""
+    """As `resultset_by_index`, for every set with exactly this name. A payload may have none or several."""
     return _decode(responses, lambda result_set: result_set["name"] == name, False, layout, headers)
 
 
-def decoded_rows(decoded: DataFrame, *kept: str) -> DataFrame:
-    """One row per decoded row: the kept columns of its response, `set_no`, `row_no` and the layout's columns."""
-    return decoded.select(*kept, F.inline("rows"))
+def decoded_rows(decoded: DataFrame) -> DataFrame:
+    """The rows that came out of a result set, without those that stand for a whole response."""
+    return decoded.where(F.isnotnull("row_no")).drop("reason", "payload")
 
 
 def _decode(
     responses: DataFrame, wanted: Callable[[Column], Column], required: bool, layout: Layout, headers: Mapping[str, str]
 ) -> DataFrame:
-    """Give each response either its typed `rows` or the `reason` why it is unusable.
-
-    `headers` names the header of each column of the layout. Headers are resolved per set, and a repeated one counts
-    at its first place. Only unusable responses keep their `payload`.
-    """
+    needed = F.lit([headers[name] for name in layout])
 
     def located(result_set: Column, index: Column) -> Column:
-        places = (F.array_position(result_set["headers"], headers[name]).cast("int") - 1 for name in layout)
-        return result_set.withField("set_no", index + 1).withField("places", F.array(*places))
+        places = F.transform(needed, lambda header: F.array_position(result_set["headers"], header).cast("int") - 1)
+        return result_set.withField("set_no", index + 1).withField("places", places)
+
+    chosen = with_computed_once(with_result_sets(responses), _chosen=F.filter(F.transform("sets", located), wanted))
+    judged = with_computed_once(chosen, reason=_reason(F.col("_chosen"), required, layout))
+    kept = [*(f"`{name}`" for name in responses.columns if name != "payload"), "reason"]
+    cells = (f"CAST(_row[places[{n}]] AS {kind}) AS `{name}`" for n, (name, kind) in enumerate(layout.items()))
+    return (
+        judged.selectExpr(*kept, "nvl2(reason, payload, NULL) AS payload", "inline_outer(nvl2(reason, NULL, _chosen))")
+        .selectExpr(*kept, "payload", "set_no", "places", "posexplode_outer(rowSet) AS (_index, _row)")
+        .selectExpr(*kept, "payload", "set_no", "_index + 1 AS row_no", *cells)
+    )
 
-    def typed_rows(result_set: Column) -> Column:
-        def typed(row: Column, index: Column) -> Column:
-            cells = (F.get(row, result_set["places"][place]) for place in range(len(layout)))
-            values = (parse_text(cell, kind).alias(name) for cell, (name, kind) in zip(cells, layout.items()))
-            return F.struct(result_set["set_no"].alias("set_no"), (index + 1).alias("row_no"), *values)
 
-        return F.transform(result_set["rowSet"], typed)
+def _reason(sets: Column, required: bool, layout: Layout) -> Column:
+    """The first reason why a response with these chosen sets is unusable, or null."""
+    numbers = {n: kind for n, kind in enumerate(layout.values()) if kind in PLAIN_NUMBER}
+    all_plain = rf"\A{','.join(PLAIN_NUMBER[kind] for kind in numbers.values())}\z"
+    columns, kinds = F.lit(list(numbers)), F.lit(list(numbers.values()))
 
     def ragged(result_set: Column) -> Column:
         return F.exists(result_set["rowSet"], lambda row: F.size(row) != F.size(result_set["headers"]))
 
-    def lost_a_cell(result_set: Column, typed: Column) -> Column:
-        def lost(row: Column, values: Column) -> Column:
-            return any_of(
-                values[name].isNull() & F.get(row, result_set["places"][place]).isNotNull()
-                for place, (name, kind) in enumerate(layout.items())
-                if kind != "string"
-            )
+    def bad_value(result_set: Column) -> Column:
+        def bad_row(row: Column) -> Column:
+            cells = F.transform(columns, lambda column: row[result_set["places"][column]])
+            return ~F.array_join(cells, ",", "0").rlike(all_plain) & has_bad_number(cells, kinds)
 
-        return F.array_contains(F.zip_with(result_set["rowSet"], typed, lost), True)
+        return F.exists(result_set["rowSet"], bad_row) if numbers else F.lit(False)
 
-    chosen = with_computed_once(with_result_sets(responses), _chosen=F.filter(F.transform("sets", located), wanted))
-    converted = with_computed_once(chosen, _typed=F.transform("_chosen", typed_rows))
-    reason = (
-        F.when(F.col("_chosen").isNull(), "unreadable")
-        .when(F.lit(required) & (F.size("_chosen") == 0), "no_result_set")
-        .when(F.exists("_chosen", lambda result_set: F.array_min(result_set["places"]) < 0), "missing_header")
-        .when(F.exists("_chosen", ragged), "ragged_row")
-        .when(F.array_contains(F.zip_with("_chosen", "_typed", lost_a_cell), True), "bad_value")
-    )
-    usable = F.col("reason").isNull()
-    return with_computed_once(converted, reason=reason).select(
-        *(name for name in responses.columns if name != "payload"),
-        "reason",
-        F.when(~usable, F.col("payload")).alias("payload"),
-        F.when(usable, F.flatten("_typed")).alias("rows"),
+    return (
+        F.when(sets.isNull(), "unreadable")
+        .when(F.lit(required) & (F.size(sets) == 0), "no_result_set")
+        .when(F.exists(sets, lambda result_set: F.array_min(result_set["places"]) < 0), "missing_header")
+        .when(F.exists(sets, ragged), "ragged_row")
+        .when(F.exists(sets, bad_value), "bad_value")
     )

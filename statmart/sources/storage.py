@@ -4,8 +4,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MOST_FILES_TO_MEASURE = 128
-
 
 def _locate(spark: SparkSession, path):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -49,16 +47,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Could not create {path}; is another job writing here?")
 
 
-def reads_at_most(df: DataFrame, limit_bytes: int) -> bool:
-    """True if the frame reads files and they are known to hold no more than this many bytes in all."""
-    files = df.inputFiles()
-    if not 0 < len(files) <= _MOST_FILES_TO_MEASURE:
-        return False
-    spark = df.sparkSession
-    uri = getattr(spark._jvm, "java.net.URI")
-    for file in files:
-        system, location = _locate(spark, uri(file))
-        limit_bytes -= system.getFileStatus(location).getLen()
-        if limit_bytes < 0:
-            return False
-    return True
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of all that the frame reads, from the listings that Spark holds; huge where that is unknown."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))

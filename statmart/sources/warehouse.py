@@ -12,7 +12,7 @@ what lets a restarted job skip exactly the finished work. A table has one writer
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Self
@@ -83,10 +83,11 @@ class StoredTable:
 
     def read_before(self, step: Step) -> DataFrame | None:
         """The rows as they were before this run or micro-batch, or None if there was no table yet."""
-        for commit in self._commits():
-            if commit.progress is None or commit.progress < _as_progress(step):
-                return self._scan(commit)
-        return None
+        return self._read_latest(lambda progress: progress < _as_progress(step))
+
+    def read_after(self, step: Step) -> DataFrame | None:
+        """The rows as this run or micro-batch left them, whatever later ones did."""
+        return self._read_latest(lambda progress: progress <= _as_progress(step))
 
     def replace(self, df: DataFrame, step: Step | None = None) -> DataFrame:
         """Make these rows the table, and return it."""
@@ -131,6 +132,12 @@ class StoredTable:
     def _latest(self) -> _Commit | None:
         return next(self._commits(), None)
 
+    def _read_latest(self, early_enough: Callable[[str | int], bool]) -> DataFrame | None:
+        for commit in self._commits():
+            if commit.progress is None or early_enough(commit.progress):
+                return self._scan(commit)
+        return None
+
     def _write(self, df: DataFrame, partition_by: str | None = None) -> str:
         folder = f"write=w{uuid4().hex}"
         df.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=partition_by, **self.write_options)

@@ -71,4 +71,5 @@ def watch_deliveries(warehouse: Warehouse, uploads: DataFrame) -> None:
 
 def stream_delivery_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from the stream of uploads when each delivery became complete, and whether within eight minutes."""
-    return replay(watch_deliveries, (table_scan(spark, data_dir, LANDING_FILES), "modified_at")).table(READINESS).read()
+    uploads = table_scan(spark, data_dir, LANDING_FILES).drop("csv_text")
+    return replay(watch_deliveries, (uploads, "modified_at")).table(READINESS).read()

@@ -100,7 +100,8 @@ def monitor_loads(warehouse: Warehouse, fact: DataFrame) -> None:
 
 def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor load volume and check failures continuously, over sliding two-week windows of the load stamp."""
-    return replay(monitor_loads, (table_scan(spark, data_dir, FACT), "run_date")).table(LOAD_WINDOWS).read()
+    fact = table_scan(spark, data_dir, FACT).select("run_date", *LINE_KEY, *COUNTS, "loaded_at")
+    return replay(monitor_loads, (fact, "run_date")).table(LOAD_WINDOWS).read()
 
 
 def summarise_teams(warehouse: Warehouse, fact: DataFrame) -> None:
@@ -126,4 +127,5 @@ def summarise_teams(warehouse: Warehouse, fact: DataFrame) -> None:
 
 def stream_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live team summary in which each player's newer totals replace the older ones instead of adding to them."""
-    return replay(summarise_teams, (table_scan(spark, data_dir, FACT), "run_date")).table(TEAM_SUMMARY).read()
+    fact = table_scan(spark, data_dir, FACT).select("line_id", "run_date", *LINE_KEY, "w_pct", "mins", *COUNTS)
+    return replay(summarise_teams, (fact, "run_date")).table(TEAM_SUMMARY).read()

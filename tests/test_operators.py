@@ -61,9 +61,23 @@ def test_salting_changes_no_row(spark, as_if_large, how):
 def test_hot_keys_are_spread_and_others_left_alone(spark):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
     rows, partners = spark.range(30_000).withColumn("k", key), spark.range(-1, 100).toDF("k")
-    spread, copied, keys = HotKeys.find(rows, ["k"], limit=1_000).salt(rows, partners)
-    assert spread.groupBy(*keys).count().agg(F.max("count")).first()[0] < 1_300
-    assert copied.where("k >= 0").count() == 100
+    hot = HotKeys.find(rows, ["k"], limit=1_000)
+    assert hot.spread(rows).groupBy(*hot.columns).count().agg(F.max("count")).first()[0] < 1_300
+    assert hot.copy(partners).where("k >= 0").count() == 100
+
+
+def test_exact_copies_are_spread_too(spark):
+    copies = spark.range(40_000, numPartitions=40).selectExpr("1 AS k", "'same' AS v")
+    hot = HotKeys.find(copies, ["k"], limit=1_000)
+    assert hot.spread(copies).groupBy(*hot.columns).count().agg(F.max("count")).first()[0] <= 5_000
+
+
+def test_keys_that_flood_either_side_change_no_row(spark, as_if_large):
+    rows = table(spark, [(key, n) for n, key in enumerate([1] * 30 + [None] * 9 + [9] * 9 + [2, 3])], k="int", a="int")
+    first = table(spark, [(1, 0)] * 20 + [(2, n) for n in range(20)] + [(None, 1)] * 9 + [(3, 1)], k="int", b="int")
+    second = table(spark, [(1, 1), (1, 2)] + [(3, 7)] * 30 + [(4, 4)] * 9, k="int", c="int")
+    attached = HotKeys.find(rows, ["k"]).attach(rows, first, second, may_repeat=True)
+    assert tuples(attached) == tuples(rows.join(first, "k", "left").join(second, "k", "left"))
 
 
 def test_running_totals_and_next_rows_cross_slices(spark, as_if_large):
@@ -75,7 +89,7 @@ def test_running_totals_and_next_rows_cross_slices(spark, as_if_large):
         numbers, weights = zip(*members)
         expected += zip(numbers, [*numbers[1:], None], accumulate(weights))
     assert tuples(result, "n", "next.n", "total") == sorted(expected)
-    assert ordered.sliced.where("g = 1").select("_slice").distinct().count() > 1
+    assert ordered.frame.where("g = 1").select("_slice").distinct().count() > 1
 
 
 def test_quantiles_are_exact(spark, as_if_large):

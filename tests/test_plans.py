@@ -3,17 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from statmart.ingest.responses import decode_stats, player_lines, unusable
-from statmart.ingest.uploads import expected_uploads, rejected
+from statmart.ingest.uploads import expected_uploads, rejected, uploaded_records
 from statmart.models.views import enriched_player_stats
+from statmart.operators import rows as row_operators
 from statmart.operators.joins import lookup_join
 from statmart.plans.enrichment import merged_in_one_pass
 from statmart.plans.lines import current_lines, weekly_lines
 from statmart.plans.marts import per_minute_stats, player_team_shared, team_summary
 from statmart.quality.declared import check_not_null
-from statmart.schemas import FACT, FILE_LAYOUTS, LANDING_FILES, STAGED_MEASURES, STATS_RESPONSES, TEAM_NAMES
-from statmart.sources.csv_records import parse_records
+from statmart.schemas import FACT, LANDING_FILES, STAGED_MEASURES, STATS_RESPONSES, TEAM_NAMES
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import RawTables, read_table
 from tests.support import week
@@ -29,6 +30,11 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def as_if_many_files(monkeypatch):
+    monkeypatch.setattr(row_operators, "input_bytes", lambda df: 100 << 40)
+
+
 @pytest.mark.parametrize("reduce", [weekly_lines, current_lines])
 def test_repeated_keys_are_dropped_before_the_shuffle(spark, season, plan, reduce):
     text = plan(reduce(read_table(spark, season, FACT)).select("player_id", "pts"))
@@ -43,17 +49,22 @@ def test_filters_reach_the_scans(spark, season, plan):
 
 
 @pytest.mark.parametrize("use", [player_lines, unusable])
-def test_a_response_is_parsed_once_without_shuffle_or_python(spark, season, plan, use):
+def test_a_response_is_parsed_once_without_shuffle_or_python(spark, season, as_if_many_files, plan, use):
     text = plan(use(decode_stats(read_table(spark, season, STATS_RESPONSES))))
     assert text.count("from_json(") == 1
     assert not re.search("Exchange|Python", text)
 
 
-def test_records_are_validated_without_shuffle_or_python(spark, season, plan):
-    records = parse_records(expected_uploads(read_table(spark, season, LANDING_FILES)), FILE_LAYOUTS)
+def test_records_are_validated_without_shuffle_or_python(spark, season, as_if_many_files, plan):
+    records = uploaded_records(expected_uploads(read_table(spark, season, LANDING_FILES)))
     assert not re.search("Exchange|Python", plan(rejected(records)))
 
 
+def test_a_single_file_of_responses_is_parsed_on_all_cores(spark, season):
+    lines = player_lines(decode_stats(read_table(spark, season, STATS_RESPONSES)))
+    assert lines.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_the_pool_team_is_split_in_the_joins(spark, season, as_if_large, plan):
     text = plan(enriched_player_stats(spark, season))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", text)

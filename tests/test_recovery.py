@@ -85,6 +85,16 @@ def test_the_refresh_survives_a_crash_at_every_commit(spark, warehouse, awkward,
     job.from_uploads(uploads)
 
 
+def test_a_run_is_still_published_after_the_next_has_been_merged(spark, warehouse, awkward, doomed):
+    uploads, job = read_table(spark, awkward, LANDING_FILES), Refresh(warehouse, read_table(spark, awkward, TEAM_NAMES))
+    doomed.add("team_mart/1")
+    with pytest.raises(Crash):
+        job.from_uploads(uploads)
+    assert warehouse.table(INCREMENTAL).has_reached(LATER_RUNS[1]) and job.ledger().isEmpty()
+    job.from_uploads(uploads)
+    assert_matches_sql(job.ledger(), awkward, "refresh_restart_ledger")
+
+
 def test_a_held_run_is_merged_but_not_published(spark, warehouse, awkward):
     job = Refresh(warehouse, read_table(spark, awkward, TEAM_NAMES), hold_at=LATER_RUNS[0])
     job.from_uploads(read_table(spark, awkward, LANDING_FILES))

@@ -1,5 +1,6 @@
 """Decoding, CSV handling, fetching and stored tables. All payloads and files are made up, and many broken on purpose."""
 
+import json
 import os
 import time
 from datetime import UTC
@@ -14,7 +15,7 @@ from statmart.ingest.uploads import audit_uploads
 from statmart.schemas import LANDING_FILES, TABLE_LAYOUTS
 from statmart.sources import storage
 from statmart.sources.csv_files import csv_export, csv_load, csv_select_files
-from statmart.sources.csv_records import parse_records
+from statmart.sources.csv_records import parse_records, split_records
 from statmart.sources.fetch import RetryPolicy, fetch_per_key
 from statmart.sources.landing_folder import read_landing_folder
 from statmart.sources.result_sets import decoded_rows, resultset_by_index, resultset_by_name
@@ -59,11 +60,14 @@ def test_reasons_for_unusable_responses(spark):
         (one_set([1, "a", 1, 1]), "ragged_row"),
         *((one_set([cell, "a", 1]), "bad_value") for cell in (1.0, "1.0", " 1", "1\n", "", 2**63, True, "٣")),
         *((one_set([1, "a", cell]), "bad_value") for cell in ("NaN", "Infinity", "1e999", "1d", "0x1p3", "", [1])),
+        *((one_set([None, "a", cell]), "bad_value") for cell in ("1,2", "9" * 400)),
     ]
     decoded = resultset_by_index(responses(spark, [text for text, _ in cases]), 0, LAYOUT, HEADERS)
-    for (text, reason), row in zip(cases, decoded.orderBy("n").collect(), strict=True):
+    verdicts = decoded.groupBy("n", "reason", "payload").agg(F.count("row_no").alias("rows")).orderBy("n")
+    for (text, reason), row in zip(cases, verdicts.collect(), strict=True):
         assert row.reason == reason, text
-        assert (row.rows is None, row.payload) == ((True, text) if reason else (False, None))
+        expected = (0, text) if reason else (len(json.loads(text)["resultSets"][0]["rowSet"]), None)
+        assert (row.rows, row.payload) == expected
 
 
 def test_headers_are_resolved_per_set(spark):
@@ -73,8 +77,8 @@ def test_headers_are_resolved_per_set(spark):
         ("Scores", ["SCORE", None, "NAME", "ID", "ID"], [[4, 0, " b ", "9007199254740993", "second"]]),
     )
     decoded = resultset_by_name(responses(spark, [text, payload()]), "Scores", LAYOUT, HEADERS)
-    assert tuples(decoded, "reason") == [(None,), (None,)]
-    assert tuples(decoded_rows(decoded)) == [
+    assert set(tuples(decoded, "n", "reason")) == {(0, None), (1, None)}
+    assert tuples(decoded_rows(decoded).drop("n")) == [
         (1, 1, 1, 'Žoë "Z"\n', 2.5),
         (1, 2, None, "", None),
         (3, 1, 9007199254740993, " b ", 4.0),
@@ -98,7 +102,8 @@ def test_records_are_numbered_split_and_judged(spark):
         "9,a,NaN",
     ]
     files = [{"table_name": "t", "csv_text": text} for text in ("\n".join(lines), "", "header only\r\n")]
-    records = parse_records(frame(spark, {"table_name": "string", "csv_text": "string"}, files), {"t": LAYOUT})
+    files = frame(spark, {"table_name": "string", "csv_text": "string"}, files)
+    records = parse_records(split_records(files), {"t": LAYOUT})
     assert tuples(records.where("reason IS NULL"), "line_no", *LAYOUT) == [
         (2, 1, 'a, "b"', 2.5),
         (4, 2, " 5'11\" \\ ", None),
