@@ -41,7 +41,8 @@ def correlations(fact: DataFrame) -> DataFrame:
         lambda: Moments.of(lines, names),
         lambda: Moments.of(materialize(mean_ranks(lines, LINE_KEY, names)), names),
     )
-    rows = [(*pair, values.n_rows, values.correlation(*pair), ranks.correlation(*pair)) for pair in combinations(names, 2)]
+    pairs = combinations(names, 2)
+    rows = [(*pair, values.n_rows, values.correlation(*pair), ranks.correlation(*pair)) for pair in pairs]
     return literal_rows(fact.sparkSession, rows, _LAYOUT)
 
 

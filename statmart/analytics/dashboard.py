@@ -33,18 +33,19 @@ def kpi_cube(raw: RawTables) -> DataFrame:
     lines = salted_join(lines, ages, ["run_date", "player_id"], "left", sized_by=raw.fact)
     age = F.col("age")
     age_band = F.when(age < 25, "under_25").when(age < 30, "25_to_29").when(age >= 30, "30_plus")
-    grains = {"team_age": ["team_abbreviation", "age_band"], "team": ["team_abbreviation"], "age": ["age_band"], "all": []}
-    keys = ["run_date", *grains["team_age"]]
+    code, band = "team_abbreviation", "age_band"
+    grains = {"team_age": [code, band], "team": [code], "age": [band], "all": []}
+    keys = ["run_date", code, band]
     figures = {
         "total_players": F.count_distinct("player_id"),
         "win_pct": 100 * F.avg("w_pct"),
         "avg_player_impact": F.avg("impact"),
         "total_points": F.sum("pts"),
     }
-    cells = lines.withColumn("age_band", age_band).groupingSets([["run_date", *by] for by in grains.values()], *keys)
+    cells = lines.withColumn(band, age_band).groupingSets([["run_date", *by] for by in grains.values()], *keys)
     grain = F.get(F.lit(list(grains)), F.grouping_id().cast("int")).alias("grain")
     cube = cells.agg(grain, *(figure.alias(name) for name, figure in figures.items()))
-    return cube.select("run_date", "grain", *grains["team_age"], *figures)
+    return cube.select("run_date", "grain", code, band, *figures)
 
 
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:

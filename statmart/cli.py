@@ -2,26 +2,33 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmart.functions.times import utc_now
 from statmart.history.snapshots import STATS_HISTORY, record_changes
 from statmart.ingest.csv_tables import load_team_names
 from statmart.ingest.extract import extract_runs
 from statmart.ingest.load import load_deliveries
 from statmart.models.incremental import INCREMENTAL
-from statmart.models.marts import build_models
+from statmart.models.marts import MART, build_models, publish_marts
 from statmart.models.refresh import Refresh
 from statmart.plans.runs import run_dates
+from statmart.quality.catalog import write_catalog
+from statmart.quality.declared import fact_freshness
 from statmart.quality.report import REPORT, run_declared_checks
 from statmart.schemas import FACT, LANDING_FILES, ROSTER_RESPONSES, STATS_RESPONSES, TEAM_NAMES
 from statmart.session import build_session
-from statmart.sources.landing_folder import read_landing_folder
-from statmart.sources.tables import RawTables, read_table
+from statmart.sources.landing_folder import read_landing_folder, stream_landing_folder
+from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
 from statmart.sources.warehouse import Warehouse
+from statmart.streaming.deliveries import merge_deliveries
+
+FRESHNESS = "freshness"
 
 _log = logging.getLogger(__name__)
 
@@ -32,7 +39,11 @@ class _Inputs:
     options: argparse.Namespace
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.warehouse.spark, self.options.tables, name)
+        folder = self.options.tables
+        return read_table(self.warehouse.spark, folder, name) if folder else self.warehouse.table(name).read()
+
+    def raw(self) -> RawTables:
+        return RawTables(*map(self.table, RAW_TABLE_NAMES))
 
     def uploads(self) -> DataFrame:
         folder = self.options.landing_folder
@@ -43,15 +54,33 @@ class _Inputs:
         return load_team_names(self.warehouse, path) if path else self.table(TEAM_NAMES)
 
 
-def _refresh(inputs: _Inputs) -> None:
+def _failed_checks(warehouse: Warehouse) -> int:
+    report = warehouse.table(REPORT).read_if_exists()
+    failures = [] if report is None else report.where(F.col("violations") > 0).collect()
+    for check in failures:
+        _log.error("%s on %s.%s: %d violations", check.check_name, check.relation, check.column_name, check.violations)
+    return len(failures)
+
+
+def _refresh(inputs: _Inputs) -> int:
     """Take every unfinished run from the service responses to the checked mart."""
     job = Refresh(inputs.warehouse, inputs.team_names())
     job.from_responses(inputs.table(STATS_RESPONSES), inputs.table(ROSTER_RESPONSES))
+    return _failed_checks(inputs.warehouse)
 
 
-def _refresh_from_uploads(inputs: _Inputs) -> None:
+def _refresh_from_uploads(inputs: _Inputs) -> int:
     """Take every unfinished run from the uploaded CSV files to the checked mart."""
     Refresh(inputs.warehouse, inputs.team_names()).from_uploads(inputs.uploads())
+    return _failed_checks(inputs.warehouse)
+
+
+def _stream(inputs: _Inputs) -> None:
+    """Merge the files that are new in the landing folder, and publish the marts."""
+    warehouse = inputs.warehouse
+    merge_deliveries(warehouse, stream_landing_folder(warehouse.spark, inputs.options.landing_folder))
+    if warehouse.table(INCREMENTAL).exists():
+        publish_marts(warehouse, warehouse.table(INCREMENTAL).read(), inputs.team_names())
 
 
 def _extract(inputs: _Inputs) -> None:
@@ -65,54 +94,88 @@ def _load(inputs: _Inputs) -> None:
     load_deliveries(inputs.warehouse, inputs.uploads())
 
 
+def _seed(inputs: _Inputs) -> None:
+    """Replace the team-name lookup by the contents of a CSV file."""
+    load_team_names(inputs.warehouse, inputs.options.team_names_csv)
+
+
 def _snapshot(inputs: _Inputs) -> None:
     """Add the new runs of the raw fact to its Type 2 history."""
     record_changes(inputs.warehouse.table(STATS_HISTORY), inputs.table(FACT))
 
 
-def _build(inputs: _Inputs) -> None:
+def _build(inputs: _Inputs) -> int:
     """Merge the new runs of the raw tables, publish the marts and run the declared checks."""
-    warehouse, team_names = inputs.warehouse, inputs.team_names()
-    raw = RawTables.read(warehouse.spark, inputs.options.tables)
-    mart = build_models(warehouse, raw, team_names)
-    run_declared_checks(warehouse, raw, team_names, warehouse.table(INCREMENTAL).read(), mart)
-
-
-_JOBS: dict[str, Callable[[_Inputs], None]] = {
-    "refresh": _refresh,
-    "refresh-from-uploads": _refresh_from_uploads,
-    "extract": _extract,
-    "load": _load,
-    "snapshot": _snapshot,
-    "build": _build,
+    build_models(inputs.warehouse, inputs.raw(), inputs.team_names())
+    return _check(inputs)
+
+
+def _check(inputs: _Inputs) -> int:
+    """Run the declared checks on the raw tables and the built models."""
+    models = (inputs.warehouse.table(name).read() for name in (INCREMENTAL, MART))
+    run_declared_checks(inputs.warehouse, inputs.raw(), inputs.team_names(), *models)
+    return _failed_checks(inputs.warehouse)
+
+
+def _freshness(inputs: _Inputs) -> int:
+    """Record how old the newest fact load is by now. The check fails if that is over seven days."""
+    ages = inputs.warehouse.table(FRESHNESS).replace(fact_freshness(inputs.table(FACT), utc_now()))
+    overall = ages.where(F.col("scope") == "table").first()
+    if overall.status != "pass":
+        _log.warning("Freshness is at %s; the newest load is from %s", overall.status, overall.max_loaded_at)
+    return int(overall.status == "error")
+
+
+def _catalog(inputs: _Inputs) -> None:
+    """Document every column of the raw tables and the built models."""
+    write_catalog(inputs.warehouse, inputs.raw(), inputs.team_names())
+
+
+def _query(inputs: _Inputs) -> None:
+    """Run any query on the input tables, and store its result as the table result_<function>."""
+    query = pkgutil.resolve_name(f"statmart.{inputs.options.name}")
+    inputs.warehouse.table(f"result_{query.__name__}").replace(query(inputs.warehouse.spark, inputs.options.tables))
+
+
+# Each job, which returns its number of failed checks if it has any, and the options that it cannot do without.
+_JOBS: dict[str, tuple[Callable[[_Inputs], int | None], Sequence[str]]] = {
+    "refresh": (_refresh, ["--tables"]),
+    "refresh-from-uploads": (_refresh_from_uploads, []),
+    "stream": (_stream, ["--landing-folder"]),
+    "extract": (_extract, ["--tables"]),
+    "load": (_load, []),
+    "seed": (_seed, ["--team-names-csv"]),
+    "snapshot": (_snapshot, []),
+    "build": (_build, []),
+    "check": (_check, []),
+    "freshness": (_freshness, []),
+    "catalog": (_catalog, []),
+    "query": (_query, ["--tables"]),
+}
+_SOURCES = {
+    "--tables": "folder that holds the input tables as <name>.parquet; without it, they are read from the warehouse",
+    "--landing-folder": "read uploads from <folder>/league_id=<id>/run_date=<date>/",
+    "--team-names-csv": "load the team-name lookup from this CSV file",
 }
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--warehouse", required=True, help="folder that holds the stored tables")
-    shared.add_argument("--tables", default=".", help="folder that holds the input tables as <name>.parquet")
-    shared.add_argument("--landing-folder", help="read uploads from <folder>/league_id=<id>/run_date=<date>/")
-    shared.add_argument("--team-names-csv", help="load the team-name lookup from this CSV file")
-    shared.add_argument("--strict", action="store_true", help="exit with 1 if the latest report has a failed check")
     parser = argparse.ArgumentParser(prog="statmart", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", required=True)
-    for name, job in _JOBS.items():
-        jobs.add_parser(name, parents=[shared], help=job.__doc__, description=job.__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (job, needed) in _JOBS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        command.add_argument("--warehouse", required=True, help="folder that holds the stored tables")
+        for option, meaning in _SOURCES.items():
+            command.add_argument(option, required=option in needed, help=meaning)
+        command.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
+    commands.choices["query"].add_argument("name", help="module and function, such as analytics.players.age_curve")
     return parser
 
 
-def _failed_checks(warehouse: Warehouse) -> int:
-    report = warehouse.table(REPORT).read_if_exists()
-    failures = [] if report is None else report.where(F.col("violations") > 0).collect()
-    for check in failures:
-        _log.error("%s on %s.%s: %d violations", check.check_name, check.relation, check.column_name, check.violations)
-    return len(failures)
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = _parser().parse_args(arguments)
-    warehouse = Warehouse(build_session(f"statmart {options.job}"), options.warehouse)
-    _JOBS[options.job](_Inputs(warehouse, options))
-    return 1 if options.strict and _failed_checks(warehouse) else 0
+    warehouse = Warehouse(build_session(f"statmart {options.command}"), options.warehouse)
+    failed_checks = options.job(_Inputs(warehouse, options))
+    return 1 if options.strict and failed_checks else 0

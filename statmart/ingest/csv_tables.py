@@ -33,6 +33,33 @@ def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_team_names(load_team_names(Warehouse.scratch(spark), path), read_table(spark, data_dir, TEAMS))
 
 
+def unnamed_codes(team_names: DataFrame, teams: DataFrame) -> DataFrame:
+    """The codes in use for which the lookup has no name, with their teams and their first and last run.
+
+    `suggested_name` is the lookup's name for the code when case and padding are ignored, if there is exactly one.
+    """
+    tidy_code = F.upper(F.trim(_CODE)).alias("tidy_code")
+    named = team_names.where(F.col("team_name") != "")
+    only_name = F.when(F.min("team_name") == F.max("team_name"), F.min("team_name"))
+    suggestions = named.groupBy(tidy_code).agg(only_name.alias("suggested_name"))
+    used = (
+        teams.where(F.isnotnull(_CODE))
+        .groupBy(_CODE)
+        .agg(
+            F.count_distinct("team_id").alias("teams"),
+            F.min("run_date").alias("first_run"),
+            F.max("run_date").alias("last_run"),
+        )
+    )
+    gaps = used.join(named, _CODE, "left_anti").select("*", tidy_code)
+    return gaps.join(suggestions, "tidy_code", "left").drop("tidy_code")
+
+
+def team_name_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the team codes that end up nameless in the mart, for whoever maintains the lookup."""
+    return unnamed_codes(read_table(spark, data_dir, TEAM_NAMES), read_table(spark, data_dir, TEAMS))
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the players as CSV and load them again. All values survive, except that empty text becomes null."""
     players, path = read_table(spark, data_dir, PLAYERS), scratch_folder(spark, PLAYERS)

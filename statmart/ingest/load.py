@@ -33,10 +33,10 @@ class CheckedDeliveries(NamedTuple):
     def raw_tables(self, deliveries: DataFrame | None = None) -> RawTables:
         """The records of the given deliveries, by default all accepted ones. A `line_id` is a file and a line."""
         deliveries = self.accepted() if deliveries is None else deliveries
-        records = HotKeys.find(self.records, DELIVERY_KEY).join(self.records, deliveries, "left_semi")
+        large = HotKeys.find(self.records, DELIVERY_KEY)
 
         def table(name: str) -> DataFrame:
-            rows = records.where(F.col("table_name") == name)
+            rows = large.join(self.records.where(F.col("table_name") == name), deliveries, "left_semi")
             rows = stamp_load_time(rows) if name == FACT else rows
             return rows.select(F.struct("file_id", "line_no").alias("line_id"), *DELIVERY_KEY, *FILE_LAYOUTS[name])
 

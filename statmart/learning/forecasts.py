@@ -76,7 +76,7 @@ def next_run_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _player_weeks(fact: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per run and player of the fact: minutes and impact over all teams, age, and whether the run lists them."""
+    """One row per run and player: minutes and impact over all teams, age, and whether the run lists them."""
     lines = keep_first(fact.where(F.isnotnull("player_id")), ["run_date", *LINE_KEY], ["line_id"])
     weeks = lines.groupBy("run_date", "player_id").agg(
         F.sum(F.when(F.col("mins") >= 0, F.col("mins"))).alias("mins"),

@@ -18,7 +18,8 @@ def choose_players(fact: DataFrame, one_in: int = 10, seed: int = 0) -> DataFram
     The players are put in the order of a hash of their id, which gives all the same chance and is repeatable.
     """
     stratum = "stratum_team_id"
-    players = identified(fact).groupBy("player_id").agg(F.min("team_id").alias(stratum), F.count("*").alias("fact_rows"))
+    careers = identified(fact).groupBy("player_id")
+    players = careers.agg(F.min("team_id").alias(stratum), F.count("*").alias("fact_rows"))
     drawn = players.withColumn("draw", F.xxhash64(F.lit(seed), "player_id"))
     queue = OrderedGroups.of(drawn, [stratum], ["draw", "player_id"])
     sizes = queue.rows.groupBy(stratum).agg(F.count("*").alias("stratum_players"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.operators.incremental import high_water_mark, incremental_build, upsert, upsert_with_actions
@@ -30,7 +30,7 @@ def merge_runs(
     stored = table.read_if_exists()
     if not pending:
         return table.replace(merge_candidates(raw)) if stored is None else stored
-    for run, candidates in each_run(merge_candidates(raw.since(pending[0])), pending):
+    for run, candidates in each_run(merge_candidates(raw.since(pending[0])), pending, reread=stored is not None):
         stored = table.replace(incremental_build(stored, candidates, MERGE_KEY, "loaded_at", null_safe), run)
     return stored
 
@@ -59,16 +59,16 @@ def incremental_null_keys_unmatched(spark: SparkSession, data_dir: str) -> DataF
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest run into a table of all earlier runs, and tell what happened to each row."""
     raw = RawTables.read(spark, data_dir)
-    coaches = raw.coaches.select("run_date", "team_id", "coach_id").distinct()
-    lines = salted_join(raw.fact, coaches, ["run_date", "team_id"], "left")
     is_latest = F.col("run_date") == F.lit(high_water_mark(raw.fact, "run_date").first()[0])
 
-    def reduced(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, *MERGE_KEY).select(*MERGE_KEY, *MEASURES, "loaded_at")
+    def reduced(runs: Column) -> DataFrame:
+        coaches = raw.coaches.where(runs).select("run_date", "team_id", "coach_id").distinct()
+        lines = salted_join(raw.fact.where(runs), coaches, ["run_date", "team_id"], "left")
+        return latest_per_key(lines, *MERGE_KEY).select(*MERGE_KEY, *MEASURES, "loaded_at")
 
     table = Warehouse.scratch(spark).table("player_stats")
-    target = table.replace(reduced(lines.where(~is_latest)))
-    return table.replace(upsert_with_actions(target, reduced(lines.where(is_latest)), MERGE_KEY, MEASURES))
+    target = table.replace(reduced(~is_latest))
+    return table.replace(upsert_with_actions(target, reduced(is_latest), MERGE_KEY, MEASURES))
 
 
 def schema_sync_merge(spark: SparkSession, data_dir: str) -> DataFrame:

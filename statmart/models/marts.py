@@ -35,7 +35,9 @@ WEEKLY_MARTS = "weekly_team_marts"
 MART_LAYOUT = {
     **dict.fromkeys(MART_KEY, "string"),
     "total_players": "bigint",
-    **dict.fromkeys(["win_pct", "avg_player_impact", *(f"avg_total_{STAGED_NAMES[name]}" for name in COUNTS)], "double"),
+    "win_pct": "double",
+    "avg_player_impact": "double",
+    **{f"avg_total_{STAGED_NAMES[name]}": "double" for name in COUNTS},
     "impact_rank": "bigint",
     "loaded_at": "timestamp_ntz",
 }

@@ -92,12 +92,16 @@ def with_freshness(df: DataFrame, newest: str, now: Column, warn_after: timedelt
     return df.withColumn("age_seconds", seconds_between(F.col(newest), now)).withColumn("status", status)
 
 
-def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check], scope: str | None = None) -> DataFrame:
+def check_report(
+    relations: Mapping[str, DataFrame], checks: Sequence[Check], scope: str | None = None, per_scope: bool = False
+) -> DataFrame:
     """One row per check: `relation`, `column_name`, `check_name`, `violations` and `status`.
 
     A relation that has the `scope` column is judged within each of its values; a child and its parent must both have
-    it or both lack it. All checks on one key column, in whichever relations, share a single count per value. That
-    needs no join and absorbs hot keys. A relation's remaining checks share one scan.
+    it or both lack it. With `per_scope`, each of those values gets its own rows instead of being summed.
+
+    All checks on one key column, in whichever relations, share a single count per value. That needs no join and
+    absorbs hot keys. A frame that goes by several names is counted once. A relation's other checks share one scan.
     """
     keyed = [check for check in checks if check.kind in (UNIQUE, RELATIONSHIP)]
     counted = {(name, check.column) for check in keyed for name in (check.relation, check.parent) if name}
@@ -110,17 +114,20 @@ def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check], sc
 
     def value_counts(column: str) -> DataFrame:
         names = sorted(name for name, key in counted if key == column)
-        keys = {name: [scope, column] if scope in relations[name].columns else [column] for name in names}
-        values = stack({name: relations[name].select(*keys[name]) for name in names}, "_in")
-        counts = (F.count_if(F.col("_in") == name).alias(name) for name in names)
+        read_as = {name: next(first for first in names if relations[first] is relations[name]) for name in names}
+        keys = {name: [scope, column] if scope in relations[name].columns else [column] for name in read_as.values()}
+        values = stack({name: relations[name].select(*keys[name]) for name in keys}, "_in")
+        counts = (F.count_if(F.col("_in") == read_as[name]).alias(name) for name in names)
         return values.groupBy(*values.columns[1:]).agg(*counts)
 
-    parts = [value_counts(column).selectExpr(*terms) for column, terms in per_value.items()]
-    parts += [relations[name].selectExpr(*terms) for name, terms in per_row.items()]
+    by = [scope] if per_scope else []
+    parts = [value_counts(column).selectExpr(*by, *terms) for column, terms in per_value.items()]
+    parts += [relations[name].selectExpr(*by, *terms) for name, terms in per_row.items()]
     totals = F.expr(f"array({', '.join(f'coalesce(sum(check_{number}), 0)' for number in range(len(checks)))})")
     labels = (F.lit(list(part)) for part in zip(*((check.relation, check.column, check.kind) for check in checks)))
-    report = union_batches(parts).agg(F.arrays_zip(*labels, totals).alias("results")).select(F.inline("results"))
-    return report.toDF("relation", "column_name", "check_name", "violations").select("*", _status(F.col("violations")))
+    results = union_batches(parts).groupBy(*by).agg(F.arrays_zip(*labels, totals).alias("results"))
+    report = results.select(*by, F.inline("results").alias("relation", "column_name", "check_name", "violations"))
+    return report.select("*", _status(F.col("violations")))
 
 
 def _status(violations: Column) -> Column:

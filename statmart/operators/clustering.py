@@ -58,7 +58,9 @@ def nearest_centre(centres: np.ndarray) -> Column:
     return F.array_position(squares, F.array_min(squares)).cast("int") - 1
 
 
-def kmeans(points: DataFrame, ids: Sequence[str], k: int, unsettled_share: float = 0.005) -> tuple[DataFrame, np.ndarray]:
+def kmeans(
+    points: DataFrame, ids: Sequence[str], k: int, unsettled_share: float = 0.005
+) -> tuple[DataFrame, np.ndarray]:
     """Group standardised points; return them with their `cluster` and `distance` to its mean, and the means.
 
     A small sample proposes starting centres. Lloyd's passes over all points follow, one aggregation each, until at
@@ -84,7 +86,7 @@ def kmeans(points: DataFrame, ids: Sequence[str], k: int, unsettled_share: float
 def _lloyd_pass(
     points: DataFrame, centres: np.ndarray, previous: np.ndarray | None
 ) -> tuple[np.ndarray, float, list[float] | None]:
-    """The means of the centres' non-empty groups, the share of points that changed group, and the worst-served point."""
+    """The means of the non-empty groups, the share of points that changed group, and the worst-served point."""
     moved = F.lit(True) if previous is None else nearest_centre(previous) != F.col("cluster")
     assigned = points.withColumns({"cluster": nearest_centre(centres), "gap": F.array_min(squared_distances(centres))})
     summary = assigned.groupBy("cluster").agg(
@@ -109,7 +111,9 @@ def _starting_centres(points: DataFrame, ids: Sequence[str], k: int) -> np.ndarr
     importance = 1 + F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value) / F.size("vector")
     uniform = (F.pmod(F.xxhash64(*ids), F.lit(2**52)) + 1) / 2**52
     drawn = points.select("vector", importance.alias("importance"), (importance / uniform).alias("priority"))
-    sample = drawn.orderBy(F.desc("priority")).limit(_SEED_SAMPLE).collect()
+    # A few times the sample's size clear this bar, so the tasks together send little however many they are.
+    likely = drawn.where(F.col("priority") >= points.count() / (2 * _SEED_SAMPLE))
+    sample = likely.orderBy(F.desc("priority")).limit(_SEED_SAMPLE).collect()
     if not sample:
         return np.empty((0, 0))
     threshold = sample[-1].priority if len(sample) == _SEED_SAMPLE else 0.0

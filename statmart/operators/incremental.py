@@ -65,7 +65,8 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], nul
     """The source's rows, plus the target's rows under all other keys, in the source's layout.
 
     A key that repeats in the source keeps all its rows, so reduce the source first where the key is to be unique.
-    With `null_safe=False` a key with a null in it matches nothing, as in SQL's MERGE.
+    With `null_safe=False` a key with a null in it matches nothing, as in SQL's MERGE. The source is read twice, but
+    only its keys are shuffled.
     """
     if target is None:
         return source

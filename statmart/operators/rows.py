@@ -1,6 +1,7 @@
 """Choosing, stacking and reshaping rows."""
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +14,7 @@ from statmart.sources.storage import input_bytes
 Order = Sequence[Column | str]
 
 _ROW_GROUP_BYTES = 128 << 20
+_LEAST_BYTES_PER_TASK = 384 << 10
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int, place: str = "place") -> DataFrame:
@@ -61,8 +63,10 @@ def on_all_cores(df: DataFrame, *ids: str) -> DataFrame:
 
     A Parquet row group cannot be split, so without this a modest table of well-compressed text is parsed by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *ids) if input_bytes(df) < cores * _ROW_GROUP_BYTES else df
+    size, cores = input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    if not _LEAST_BYTES_PER_TASK < size < cores * _ROW_GROUP_BYTES:
+        return df
+    return df.repartition(min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK)), *ids)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:

@@ -32,10 +32,13 @@ def next_run(runs: Sequence[date], column: str = "run_date") -> Column:
     return _lookup(list(pairwise(runs)), column)
 
 
-def each_run(df: DataFrame, runs: Sequence[date]) -> Iterator[tuple[date, DataFrame]]:
-    """Yield each run with its rows. Several runs are computed in one pass, so that each step reads only its own."""
+def each_run(df: DataFrame, runs: Sequence[date], reread: bool = False) -> Iterator[tuple[date, DataFrame]]:
+    """Yield each run with its rows.
+
+    Several runs are computed in one pass, so that each step reads only its own. So is one that is to be `reread`.
+    """
     rows = df.where(F.col("run_date").isin(list(runs)))
-    if len(runs) > 1:
+    if len(runs) > 1 or reread:
         rows = materialize(rows, partition_by="run_date").select(*df.columns)
     for run in runs:
         yield run, rows.where(F.col("run_date") == run)

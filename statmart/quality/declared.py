@@ -1,16 +1,18 @@
 """The checks declared on the warehouse, and queries that list what violates them."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statmart.functions.times import job_time
 from statmart.operators.checks import (
     MIN_ZERO,
     NOT_NULL,
     RELATIONSHIP,
     UNIQUE,
     Check,
+    check_report,
     negative_counts,
     null_rows,
     orphan_rows,
@@ -19,9 +21,9 @@ from statmart.operators.checks import (
     with_freshness,
 )
 from statmart.operators.incremental import high_water_mark
-from statmart.operators.rows import union_batches
+from statmart.operators.rows import stack, union_batches
 from statmart.schemas import COACHES, COUNTS, FACT, PLAYERS, SHARES, TEAM_NAMES, TEAMS
-from statmart.sources.tables import RAW_TABLE_NAMES, read_table
+from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
 
 
 def _key(relation: str, column: str) -> tuple[Check, Check]:
@@ -116,13 +118,30 @@ def check_not_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     return negative_counts(read_table(spark, data_dir, FACT), COUNTS, ["run_date"])
 
 
-def fact_freshness(fact: DataFrame) -> DataFrame:
-    """The age and status of the newest load stamp, overall and per team, at 00:00 on the day after the latest run."""
-    scope = F.when(F.grouping("team_id") == 1, "table").otherwise("team")
-    newest = fact.rollup("team_id").agg(scope.alias("scope"), F.max("loaded_at").alias("max_loaded_at"))
-    newest = newest.where((F.col("scope") == "table") | F.isnotnull("team_id"))
-    now = F.date_add(high_water_mark(fact, "run_date").scalar(), 1).cast("timestamp_ntz")
-    stamps = newest.select("scope", "team_id", "max_loaded_at")
+def violations_by_run(raw: RawTables) -> DataFrame:
+    """Per run and key check on the raw tables: its violations, and their `change` since the run before."""
+    kinds = (NOT_NULL, UNIQUE, RELATIONSHIP)
+    checks = [check for kind in kinds for check in _on_input_tables(kind) if check.relation in RAW_TABLE_NAMES]
+    report = check_report(raw.by_name(), checks, scope="run_date", per_scope=True)
+    over_time = Window.partitionBy("relation", "column_name", "check_name").orderBy("run_date")
+    return report.withColumn("change", F.col("violations") - F.lag("violations").over(over_time))
+
+
+def check_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the key checks from run to run, to see which week brought a failure and whether it is growing."""
+    return violations_by_run(RawTables.read(spark, data_dir))
+
+
+def fact_freshness(fact: DataFrame, check_time: datetime | None = None) -> DataFrame:
+    """The age and status of the newest load stamp, overall and per team.
+
+    Without a `check_time`, ages are taken at 00:00 on the day after the latest run.
+    """
+    newest = F.max("loaded_at").alias("max_loaded_at")
+    teams = fact.where(F.isnotnull("team_id")).groupBy("team_id")
+    stamps = stack({"team": teams.agg(newest), "table": fact.agg(newest)}, "scope")
+    after_latest_run = F.date_add(high_water_mark(fact, "run_date").scalar(), 1).cast("timestamp_ntz")
+    now = job_time(check_time) if check_time else after_latest_run
     return with_freshness(stamps, "max_loaded_at", now, WARN_AFTER, ERROR_AFTER)
 
 

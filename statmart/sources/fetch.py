@@ -59,7 +59,7 @@ def fetch_per_key(
     policy: RetryPolicy = RetryPolicy(),
     concurrency: int | None = None,
 ) -> DataFrame:
-    """Call `fetch(request, attempt)` for each row; return its keys, `attempts`, `payload`, `error_kind`, `wait_seconds`.
+    """Call `fetch(request, attempt)` per row; return its keys, `attempts`, `payload`, `error_kind`, `wait_seconds`.
 
     The function gets the row as a dict and the attempt's number, from 1. It raises `TimeoutError` for a timeout; any
     other exception is an error. Neither fails the job. `concurrency` caps the calls in flight. Spark may run a task

@@ -1,4 +1,8 @@
-"""A landing folder on storage, seen as a table of uploads."""
+"""A landing folder on storage, seen as a table or a stream of uploads.
+
+The files lie under `<root>/league_id=<id>/run_date=<date>/`, and come out in the layout of the `landing_files` table,
+so every job that takes uploads accepts them. Spark doesn't read files of zero bytes, which therefore count as missing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,15 +11,21 @@ from statmart.operators.rows import literal_rows
 from statmart.schemas import LANDING_FILES, TABLE_LAYOUTS
 from statmart.sources import storage
 
+_FILES = "path string, modificationTime timestamp, length bigint, content binary, league_id bigint, run_date date"
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files under `<root>/league_id=<id>/run_date=<date>/`, in the layout of the `landing_files` table.
 
-    Every job that takes uploads accepts the result. A root that is empty or missing holds no uploads.
-    """
+def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """All uploads in the folder. A root that is empty or missing holds none."""
     files = spark.read.load([root] if storage.exists(spark, root) else [], "binaryFile")
-    if "run_date" not in files.columns:
-        return literal_rows(spark, [], TABLE_LAYOUTS[LANDING_FILES])
+    return _as_uploads(files) if "run_date" in files.columns else literal_rows(spark, [], TABLE_LAYOUTS[LANDING_FILES])
+
+
+def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The uploads as a stream, in which each path appears once. The root must exist."""
+    return _as_uploads(spark.readStream.load(root, "binaryFile", _FILES))
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
     since_epoch = F.make_dt_interval(secs=F.unix_micros("modificationTime").cast("decimal(18,0)") / 1_000_000)
     return files.select(
         F.xxhash64("path").alias("file_id"),

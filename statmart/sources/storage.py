@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = _locate(spark, path)

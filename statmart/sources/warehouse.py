@@ -116,6 +116,11 @@ class StoredTable:
         kept = [folder for folder in (base.folders if base else []) if _partition_value(folder) not in replaced]
         return self._commit(base, df, kept + written, step)
 
+    def folder_bytes(self) -> list[int]:
+        """The sizes of the folders that make up the table, oldest first."""
+        commit = self._latest()
+        return [storage.folder_bytes(self.spark, f"{self.path}/{name}") for name in (commit.folders if commit else [])]
+
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed writes, for a retention job to remove while no other job runs."""
         commit = self._latest()

@@ -7,7 +7,6 @@ from statmart.functions.times import seconds_between
 from statmart.ingest.load import check_deliveries
 from statmart.ingest.uploads import DELIVERY_KEY, file_name, is_stale
 from statmart.models.incremental import INCREMENTAL, merge_runs
-from statmart.operators.incremental import upsert
 from statmart.plans.enrichment import ENRICHED_COLUMNS
 from statmart.plans.runs import run_dates
 from statmart.schemas import LANDING_FILES
@@ -15,6 +14,7 @@ from statmart.sources.scratch import materialize
 from statmart.sources.tables import RAW_TABLE_NAMES, table_scan
 from statmart.sources.warehouse import Warehouse
 from statmart.streaming.runner import drain, replay
+from statmart.streaming.state import KeyedTable
 
 READINESS = "delivery_readiness"
 
@@ -59,17 +59,26 @@ def readiness(uploads: DataFrame) -> DataFrame:
     return timed.withColumn("status", status)
 
 
+def _readiness_table(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.table(READINESS), DELIVERY_KEY, [F.desc("batch")])
+
+
 def watch_deliveries(warehouse: Warehouse, uploads: DataFrame) -> None:
     """Keep the `readiness` of every delivery in an upload stream up to date."""
-    table = warehouse.table(READINESS)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        table.replace(upsert(table.read_if_exists(), materialize(changed), DELIVERY_KEY), batch_id)
+        # Spark commits its own state only if the batch is computed, which a replay would otherwise skip.
+        _readiness_table(warehouse).upsert(materialize(changed).withColumn("batch", F.lit(batch_id)), batch_id)
 
     drain(readiness(uploads), warehouse, READINESS, on_batch, "update")
 
 
+def read_readiness(warehouse: Warehouse) -> DataFrame:
+    """The latest `readiness` of every delivery seen so far."""
+    return _readiness_table(warehouse).read().drop("batch")
+
+
 def stream_delivery_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from the stream of uploads when each delivery became complete, and whether within eight minutes."""
     uploads = table_scan(spark, data_dir, LANDING_FILES).drop("csv_text")
-    return replay(watch_deliveries, (uploads, "modified_at")).table(READINESS).read()
+    return read_readiness(replay(watch_deliveries, (uploads, "modified_at")))

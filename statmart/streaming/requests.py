@@ -75,12 +75,13 @@ def outages(slots: DataFrame) -> DataFrame:
 def track_outages(warehouse: Warehouse, attempts: DataFrame) -> None:
     """Keep the outages in a stream of attempts up to date.
 
-    A late failure can join two outages into one, so the leagues that a batch touches are chained again from their slots.
+    A late failure can join two outages into one, so the leagues that a batch touches are chained again.
     """
     table = warehouse.table(OUTAGES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        slots = warehouse.table(FAILURE_SLOTS).append(failure_slots(batch).withColumn("batch", F.lit(batch_id)), batch_id)
+        new_slots = failure_slots(batch).withColumn("batch", F.lit(batch_id))
+        slots = warehouse.table(FAILURE_SLOTS).append(new_slots, batch_id)
         touched = slots.where(F.col("batch") == batch_id).select("league_id").distinct()
         renewed = materialize(outages(salted_join(slots, touched, ["league_id"], "left_semi")))
         table.replace(upsert(table.read_if_exists(), renewed, ["league_id"]), batch_id)
@@ -114,7 +115,8 @@ def match_responses(
     asked = asked.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
     answered = timed(rosters.where(F.col("outcome") == "ok"), "requested_at", "roster_time")
     answered = answered.withColumn("salt", F.pmod(F.hash("response_id"), F.lit(salts)))
-    soon_after = F.col("roster_time").between(F.col("stats_time"), F.col("stats_time") + timedelta(seconds=_MATCH_SECONDS))
+    deadline = F.col("stats_time") + timedelta(seconds=_MATCH_SECONDS)
+    soon_after = F.col("roster_time").between(F.col("stats_time"), deadline)
     same_key = all_of(asked[name] == answered[name] for name in ("league_id", "run_date", "slot", "salt"))
     pairs = asked.join(answered, same_key & soon_after).select(
         "stats_response_id",

@@ -11,15 +11,17 @@ from statmart.functions.logic import all_present, any_negative
 from statmart.functions.numbers import with_finite_numbers
 from statmart.functions.times import run_start
 from statmart.ingest.responses import decode_stats, player_lines, unusable
+from statmart.operators.incremental import upsert
 from statmart.operators.rows import keep_first
-from statmart.plans.lines import current_lines, identified, with_impact
+from statmart.plans.lines import identified, with_impact
 from statmart.plans.runs import run_dates
 from statmart.schemas import COUNTS, FACT, LINE_KEY, MEASURES, STATS_RESPONSES
 from statmart.session import side_by_side
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import table_scan
-from statmart.sources.warehouse import StoredTable, Warehouse
+from statmart.sources.warehouse import Warehouse
 from statmart.streaming.runner import drain, replay
+from statmart.streaming.state import KeyedTable
 
 LATEST_STATS = "latest_player_stats"
 STREAM_QUARANTINE = "quarantined_stream_responses"
@@ -32,32 +34,33 @@ TEAM_SUMMARY = "live_team_summary"
 _THURSDAY_TO_SUNDAY = "3 days"
 
 
-def _with_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
-    stored = table.read_if_exists()
-    return rows if stored is None else rows.unionByName(stored)
+def _latest_stats(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.table(LATEST_STATS), LINE_KEY, [F.desc("run_date"), "response_id", "row_no"])
 
 
 def keep_latest_stats(warehouse: Warehouse, responses: DataFrame) -> None:
     """Decode a stream of responses, keeping per player and team the first answer of the latest run."""
-    table = warehouse.table(LATEST_STATS)
     columns = (*LINE_KEY, "run_date", "response_id", "row_no", "player_name", "team_abbreviation", *MEASURES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(decode_stats(batch))
-        lines = _with_stored(identified(player_lines(decoded)).select(*columns), table)
         side_by_side(
             warehouse.spark,
             lambda: warehouse.table(STREAM_QUARANTINE).append(unusable(decoded), batch_id),
-            lambda: table.replace(keep_first(lines, LINE_KEY, [F.desc("run_date"), "response_id", "row_no"])),
+            lambda: _latest_stats(warehouse).upsert(identified(player_lines(decoded)).select(*columns), batch_id),
         )
 
     drain(responses, warehouse, LATEST_STATS, on_batch)
 
 
+def read_latest_stats(warehouse: Warehouse) -> DataFrame:
+    """The newest decoded line per player and team."""
+    return _latest_stats(warehouse).read().drop("row_no")
+
+
 def stream_decode_latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode statistics responses as they arrive, and keep a table of the newest line per player and team."""
-    warehouse = replay(keep_latest_stats, (table_scan(spark, data_dir, STATS_RESPONSES), "fetched_at"))
-    return warehouse.table(LATEST_STATS).read().drop("row_no")
+    return read_latest_stats(replay(keep_latest_stats, (table_scan(spark, data_dir, STATS_RESPONSES), "fetched_at")))
 
 
 def append_lines_once(warehouse: Warehouse, fact: DataFrame) -> None:
@@ -104,22 +107,34 @@ def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(monitor_loads, (fact, "run_date")).table(LOAD_WINDOWS).read()
 
 
+def team_figures(lines: DataFrame) -> DataFrame:
+    """Per team: its players, means, totals and latest run, over lines that have an `impact` column."""
+    return lines.groupBy("team_id").agg(
+        F.count("*").alias("total_players"),
+        (100 * F.avg("w_pct")).alias("win_pct"),
+        F.avg("impact").alias("avg_player_impact"),
+        F.sum("pts").alias("total_points"),
+        F.sum("reb").alias("total_rebounds"),
+        F.sum("ast").alias("total_assists"),
+        F.max("run_date").alias("last_run_date"),
+    )
+
+
 def summarise_teams(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Keep the current line of each player and team from a fact stream, and each team's summary of those lines."""
-    table = warehouse.table(CURRENT_LINES)
+    """Keep the current line of each player and team from a fact stream, and each team's summary of those lines.
+
+    After a small batch, only the teams in it are summed again.
+    """
+    lines = KeyedTable(warehouse.table(CURRENT_LINES), LINE_KEY, [F.desc("run_date"), "line_id"])
+    summary = warehouse.table(TEAM_SUMMARY)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = table.replace(current_lines(_with_stored(batch, table)), batch_id)
-        summary = lines.groupBy("team_id").agg(
-            F.count("*").alias("total_players"),
-            (100 * F.avg("w_pct")).alias("win_pct"),
-            F.avg("impact").alias("avg_player_impact"),
-            F.sum("pts").alias("total_points"),
-            F.sum("reb").alias("total_rebounds"),
-            F.sum("ast").alias("total_assists"),
-            F.max("run_date").alias("last_run_date"),
-        )
-        warehouse.table(TEAM_SUMMARY).replace(summary, batch_id)
+        lines.upsert(identified(batch), batch_id)
+        if lines.is_compact():
+            summary.replace(team_figures(lines.read()), batch_id)
+        else:
+            renewed = materialize(team_figures(lines.read(matching=batch.select("team_id"))))
+            summary.replace(upsert(summary.read(), renewed, ["team_id"]), batch_id)
 
     needed = ("line_id", "run_date", *LINE_KEY, "w_pct", "impact", "pts", "reb", "ast")
     drain(with_impact(with_finite_numbers(fact)).select(*needed), warehouse, TEAM_SUMMARY, on_batch)

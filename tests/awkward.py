@@ -133,7 +133,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of all input tables."""
     make = _Maker(seed)
     deliveries = [(run, league) for run in LATER_RUNS for league in (1, 2, 3)]
-    names = [("AAA", "Ants"), ("AAA", "Ants"), ("AAA", "Apes"), ("BBB", ""), ("CCC", None), (None, "None"), ("aaa", "Ants")]
+    names = [("AAA", "Ants"), ("AAA", "Ants"), ("AAA", "Apes"), ("BBB", "")]
+    names += [("CCC", None), (None, "None"), ("aaa", "Ants")]
     return {
         FACT: make.raw_table(60),
         PLAYERS: make.raw_table(40),

@@ -86,10 +86,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order. Doubles may differ by the order in which they were added up."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     doubles = [field.name for field in actual.schema if field.type == pa.float64()]
     others = [name for name in actual.column_names if name not in doubles]
-    actual, expected = (table.sort_by([(name, "ascending") for name in others + doubles]) for table in (actual, expected))
+    order = [(name, "ascending") for name in others + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(actual.select(others).to_pylist(), expected.select(others).to_pylist()):
         assert ours == theirs

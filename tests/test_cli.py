@@ -1,5 +1,7 @@
 """The command line, from folders on disk to stored tables."""
 
+from pathlib import Path
+
 import pytest
 
 from statmart import cli
@@ -23,16 +25,57 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
 
-def test_refresh_from_a_landing_folder(warehouse, tmp_path):
-    folder = tmp_path / "landing" / "league_id=1" / "run_date=2020-01-05"
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    deliver(tmp_path / "landing", "2020-01-05", FILES)
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def names(tmp_path) -> Path:
+    (tmp_path / "names.csv").write_text('code,name\nAAA,"Ants, Alder"\n')
+    return tmp_path / "names.csv"
+
+
+@pytest.fixture
+def run(warehouse):
+    return lambda *arguments: cli.main([*map(str, arguments), "--warehouse", warehouse.root])
+
+
+def deliver(root: Path, run_date: str, files: dict[str, str]) -> None:
+    folder = root / "league_id=1" / f"run_date={run_date}"
     folder.mkdir(parents=True)
-    for name, text in FILES.items():
+    for name, text in files.items():
         (folder / name).write_text(text)
-    (tmp_path / "names.csv").write_text('code,name\nAAA,"Ants, Alder"\n')
-    sources = ["--landing-folder", str(tmp_path / "landing"), "--team-names-csv", str(tmp_path / "names.csv")]
-    assert cli.main(["refresh-from-uploads", "--warehouse", warehouse.root, "--strict", *sources]) == 0
-    mart = warehouse.table(MART).read()
-    assert tuples(mart, "team_name", "coach_name", "avg_player_impact") == [("Ants, Alder", "Gil Gray", 1.0)]
+
+
+def published(warehouse) -> list[tuple]:
+    return tuples(warehouse.table(MART).read(), "team_name", "coach_name", "avg_player_impact")
+
+
+def test_refresh_from_a_landing_folder(run, warehouse, landing, names):
+    assert run("refresh-from-uploads", "--strict", "--landing-folder", landing, "--team-names-csv", names) == 0
+    assert published(warehouse) == [("Ants, Alder", "Gil Gray", 1.0)]
+
+
+def test_each_step_builds_on_the_tables_of_the_one_before(run, warehouse, landing, names):
+    assert run("load", "--landing-folder", landing) == run("seed", "--team-names-csv", names) == 0
+    assert [run(step, "--strict") for step in ("snapshot", "build", "check", "catalog", "freshness")] == [0, 0, 0, 0, 1]
+    assert published(warehouse) == [("Ants, Alder", "Gil Gray", 1.0)]
+    assert tuples(warehouse.table(cli.FRESHNESS).read(), "scope", "status") == [("table", "error"), ("team", "error")]
+
+
+def test_the_stream_picks_up_new_files(run, warehouse, landing, names):
+    assert run("stream", "--landing-folder", landing, "--team-names-csv", names) == 0
+    assert published(warehouse) == [("Ants, Alder", "Gil Gray", 1.0)]
+    deliver(landing, "2020-01-12", {**FILES, "fact_player_stats.csv": "header\n1,10,0.5,40,,,,6,4,1,1,2,10,0,\n"})
+    assert run("stream", "--landing-folder", landing) == 0
+    assert published(warehouse) == [("Ants, Alder", "Gil Gray", 0.5)]
+
+
+def test_any_query_can_be_stored(run, warehouse, awkward):
+    assert run("query", "analytics.teams.coach_tenures", "--tables", awkward) == 0
+    assert_matches_sql(warehouse.table("result_coach_tenures").read(), awkward, "coach_tenures")
 
 
 def test_a_strict_build_publishes_and_then_reports_failure(warehouse, awkward):

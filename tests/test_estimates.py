@@ -11,7 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from statmart.analytics.dashboard import dashboard_charts
-from statmart.analytics.sketches import approx_distinct_players, approx_hot_keys, approx_impact_quantiles, dominant_values
+from statmart.analytics.sketches import (
+    approx_distinct_players,
+    approx_hot_keys,
+    approx_impact_quantiles,
+    dominant_values,
+)
 from statmart.analytics.transfers import team_transfer_rank
 from statmart.learning.forecasts import dropout_risks, forecast_points, next_run_points_forecast, player_dropout_risk
 from statmart.learning.impact import adjusted_player_impact, impact_weight_fit
@@ -19,6 +24,7 @@ from statmart.learning.profiles import assign_archetypes, learn_archetypes, play
 from statmart.learning.sampling import stratified_player_sample, write_sample
 from statmart.learning.wins import expected_wins, team_win_model
 from statmart.plain_sql import plain_sql
+from statmart.quality.catalog import warehouse_catalog
 from statmart.quality.identities import player_identity_clusters
 from statmart.schemas import COUNTS, CREDITS, FACT, LINE_KEY, PLAYERS
 from statmart.sources.tables import read_table
@@ -98,9 +104,13 @@ def test_identity_clusters_miss_no_link(spark, as_if_large, tmp_path):
     names = ["".join(random.choices("aBbé🏀", k=random.randint(1, 4))) for _ in range(110)]
     names += [" Ann Ash "] * 40 + ["ann ash", "an ash", "\tann ash", "nan ash", "", "  ", None] * 3
     ages = [20, 20.5, 21, 21.9, 22.9, 23.95, 30, 31, None, math.nan]
-    people = {n: (name, random.choice(ages), set(random.choices([1, 1, 2, 3, None], k=2))) for n, name in enumerate(names)}
+    people = {
+        n: (name, random.choice(ages), set(random.choices([1, 1, 2, 3, None], k=2))) for n, name in enumerate(names)
+    }
     outdated = [{"player_id": n, "player_name": "same", "age": 20} for n in people]
-    latest = [{"player_id": n, "player_name": name, "age": age, "run_date": week(1)} for n, (name, age, _) in people.items()]
+    latest = [
+        {"player_id": n, "player_name": name, "age": age, "run_date": week(1)} for n, (name, age, _) in people.items()
+    ]
     fact = [{"player_id": n, "team_id": team} for n, (_, _, teams) in people.items() for team in teams]
     data_dir = write_tables(tmp_path, dim_players=outdated + latest, fact_player_stats=fact * 2)
 
@@ -179,7 +189,8 @@ def test_distinct_players(spark, data_dir):
 
 def test_quantile_bands(spark, data_dir):
     fact = relation(data_dir, "finite_fact")
-    bands = approx_impact_quantiles(spark, data_dir).toPandas().sort_values("percentile").groupby(["run_date", "metric"])
+    bands = approx_impact_quantiles(spark, data_dir).toPandas().sort_values("percentile")
+    bands = bands.groupby(["run_date", "metric"])
     assert len(bands) == 2 * fact.run_date.nunique()
     for (run, metric), band in bands:
         values = fact.loc[fact.run_date == run, metric].dropna()
@@ -224,6 +235,16 @@ def test_dashboard_agrees_with_the_mart(spark, data_dir):
     assert list(panels["players_by_points"].position) == list(range(1, 11))
 
 
+def test_the_catalog_describes_every_column(spark, awkward):
+    catalog = warehouse_catalog(spark, awkward).toPandas().sort_values("position")
+    assert catalog.relation.nunique() == 13 and catalog.meaning.notna().all()
+    assert catalog.checks.dropna().str.split(",").str.len().sum() == 27
+    for name, statement in {"stg_fact_player_stats": "stage_player_stats", "team_mart": "build_marts"}.items():
+        expected, listed = relation(awkward, statement), catalog[catalog.relation == name]
+        assert set(listed.row_count) == {len(expected)}
+        assert dict(zip(listed.column_name, listed.null_count)).items() >= expected.isna().sum().to_dict().items()
+
+
 def test_win_model_beats_the_mean_on_held_out_teams(spark, season):
     teams = team_win_model(spark, season).toPandas()
     assert len(teams) >= 100
@@ -276,7 +297,8 @@ def test_dropout_risk_never_sees_later_runs(spark, warehouse, awkward):
     assert tuples(risks.drop("risk")) == sorted(expected)
     assert risks.where("risk BETWEEN 0 AND 1").count() == len(expected)
     kept = (F.col("run_date") <= RUNS[-4]) | (F.col("player_id") % 2 == 0)
-    again = dropout_risks(warehouse.table("model"), *(read_table(spark, awkward, name).where(kept) for name in (FACT, PLAYERS)))
+    fact, players = (read_table(spark, awkward, name).where(kept) for name in (FACT, PLAYERS))
+    again = dropout_risks(warehouse.table("model"), fact, players)
     assert_same_rows(*(df.where(F.col("run_date") == RUNS[-4]).drop("dropped").toArrow() for df in (risks, again)))
 
 

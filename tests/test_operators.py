@@ -33,14 +33,18 @@ def table(spark, rows, **layout):
 
 
 def points(spark, vectors):
-    rows = table(spark, [(n, *vector) for n, vector in enumerate(vectors)], id="bigint", x="double", y="double", z="double")
+    numbered = [(n, *vector) for n, vector in enumerate(vectors)]
+    rows = table(spark, numbered, id="bigint", x="double", y="double", z="double")
     return rows.select("id", F.array("x", "y", "z").alias("vector"))
 
 
 def test_means_round_as_in_decimal_arithmetic(spark):
     random = Random(0)
-    groups = [[Decimal(random.randint(-999, 999)) / 1000 for _ in range(random.choice([4, 20, 40]))] for _ in range(600)]
-    rows = table(spark, [(n, float(value)) for n, group in enumerate(groups) for value in group], n="int", value="double")
+    groups = [
+        [Decimal(random.randint(-999, 999)) / 1000 for _ in range(random.choice([4, 20, 40]))] for _ in range(600)
+    ]
+    values = [(n, float(value)) for n, group in enumerate(groups) for value in group]
+    rows = table(spark, values, n="int", value="double")
     expected = [float((100 * sum(group) / len(group)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for group in groups]
     assert tuples(rows.groupBy("n").agg(rounded(100 * F.avg("value")))) == list(enumerate(expected))
 
@@ -53,7 +57,8 @@ def test_time_slots_are_exact_to_the_microsecond(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(spark, as_if_large, how):
-    left = table(spark, [(key, n % 25) for n, key in enumerate([1] * 60 + [None] * 30 + [9] * 20 + [2, 3])], k="int", a="int")
+    keys = [1] * 60 + [None] * 30 + [9] * 20 + [2, 3]
+    left = table(spark, [(key, n % 25) for n, key in enumerate(keys)], k="int", a="int")
     right = table(spark, [(1, 1), (1, 2), (2, 3), (None, 4), (4, 5)], k="int", b="int")
     assert tuples(salted_join(left, right, ["k"], how)) == tuples(left.join(right, "k", how))
 
@@ -107,7 +112,8 @@ def test_quantiles_are_exact(spark, as_if_large):
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     result = exact_quantiles(table(spark, rows, g="int", x="double").repartition(7), ["g"], "x", probabilities)
     assert {row[0]: list(row[1:]) for row in result.collect()} == {
-        group: pytest.approx(np.quantile(values, list(probabilities.values())), rel=1e-11) for group, values in groups.items()
+        group: pytest.approx(np.quantile(values, list(probabilities.values())), rel=1e-11)
+        for group, values in groups.items()
     }
 
 
@@ -125,9 +131,8 @@ def test_pagerank_with_a_hub_a_cycle_and_dead_ends(spark, as_if_large):
     nodes = list(range(30))
     edges = [(0, n) for n in range(1, 20)] + [(n, 0) for n in range(1, 12)] + [(3, 0), (20, 21), (21, 20), (22, 20)]
     weighted = [(*edge, weight) for edge, weight in Counter(edges).items()]
-    result = pagerank(
-        spark.range(30).toDF("node"), table(spark, weighted, node="bigint", target="bigint", weight="bigint"), damping=0.6
-    )
+    routes = table(spark, weighted, node="bigint", target="bigint", weight="bigint")
+    result = pagerank(spark.range(30).toDF("node"), routes, damping=0.6)
     assert [score for _, score in tuples(result)] == pytest.approx(brute_force.pagerank(nodes, edges, 0.6), rel=1e-3)
 
 
@@ -198,7 +203,8 @@ def test_a_fit_that_is_not_unique_gives_no_model(spark, b):
 
 
 def test_columns_follow_the_new_layout(spark):
-    old = table(spark, [(n, x, "gone") for n, x in enumerate([2.9, -2.9, 2.0**63, -1e30, None])], n="int", x="double", y="string")
+    values = [2.9, -2.9, 2.0**63, -1e30, None]
+    old = table(spark, [(n, x, "gone") for n, x in enumerate(values)], n="int", x="double", y="string")
     synced = sync_columns(old, table(spark, [], n="int", added="date", x="bigint").schema)
     assert synced.dtypes == [("n", "int"), ("added", "date"), ("x", "bigint")]
     assert tuples(synced) == [(0, None, 2), (1, None, -2), (2, None, None), (3, None, None), (4, None, None)]
@@ -238,7 +244,8 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 @given(stored=keyed_rows, arriving=keyed_rows)
 def test_upsert_is_a_dictionary_update_and_can_be_repeated(spark, stored, arriving):
     target, source = (
-        table(spark, [(*key, value) for key, value in rows.items()], a="int", b="int", v="int") for rows in (stored, arriving)
+        table(spark, [(*key, value) for key, value in rows.items()], a="int", b="int", v="int")
+        for rows in (stored, arriving)
     )
     twice = upsert(upsert(target, source, ["a", "b"]), source, ["a", "b"])
     assert Counter(tuples(twice)) == Counter((*key, value) for key, value in (stored | arriving).items())

@@ -60,7 +60,8 @@ def test_records_are_validated_without_shuffle_or_python(spark, season, as_if_ma
     assert not re.search("Exchange|Python", plan(rejected(records)))
 
 
-def test_a_single_file_of_responses_is_parsed_on_all_cores(spark, season):
+def test_a_single_row_group_of_responses_is_parsed_on_all_cores(spark, season, monkeypatch):
+    monkeypatch.setattr(row_operators, "input_bytes", lambda df: 100 << 20)
     lines = player_lines(decode_stats(read_table(spark, season, STATS_RESPONSES)))
     assert lines.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
@@ -85,6 +86,7 @@ def test_the_mart_never_lists_the_pairs_of_a_player(spark, season):
         *("1L AS player_id", "id AS team_id", "'?' AS team_abbreviation", "'C' AS coach_name", "NULL AS loaded_at"),
         *(f"1D AS {name}" for name in STAGED_MEASURES),
     )
-    player_team = player_team_shared(stats, per_minute_stats(stats, ["player_id"]), read_table(spark, season, TEAM_NAMES))
+    scores = per_minute_stats(stats, ["player_id"])
+    player_team = player_team_shared(stats, scores, read_table(spark, season, TEAM_NAMES))
     [summary] = team_summary(player_team).collect()
     assert (summary.total_players, summary.avg_player_impact, summary.avg_total_points) == (1, 4.0, rows**2)

@@ -149,7 +149,8 @@ def test_the_change_history_run_by_run_equals_a_backfill(warehouse, awkward, raw
 def test_a_later_build_merges_into_the_stored_table(spark, warehouse, awkward, raw):
     team_names = read_table(spark, awkward, TEAM_NAMES)
     build_models(warehouse, until(raw, RUNS[-3]), team_names)
-    assert_matches_sql(build_models(warehouse, raw.since(RUNS[-2]), team_names).drop("loaded_at"), awkward, "build_marts")
+    mart = build_models(warehouse, raw.since(RUNS[-2]), team_names)
+    assert_matches_sql(mart.drop("loaded_at"), awkward, "build_marts")
 
 
 def test_deliveries_may_be_loaded_in_any_order(spark, warehouse, awkward):
@@ -181,10 +182,11 @@ def test_one_weekly_mart_can_be_rebuilt(spark, warehouse, awkward, raw):
 def test_one_run_can_be_archived_again(spark, warehouse, awkward):
     uploads, run = read_table(spark, awkward, LANDING_FILES), LATER_RUNS[1]
     before = archive_fact_files(warehouse, uploads)
-    assert_only_one_run_was_rewritten(before, archive_fact_files(warehouse, uploads.where(F.col("run_date") == run)), run)
+    after = archive_fact_files(warehouse, uploads.where(F.col("run_date") == run))
+    assert_only_one_run_was_rewritten(before, after, run)
 
 
 def test_one_run_can_be_sketched_again(warehouse, raw):
-    table = warehouse.table("sketches")
-    before, after = (store_player_sketches(table, fact).drop("players") for fact in (raw.fact, raw.of_run(RUNS[1]).fact))
+    table, facts = warehouse.table("sketches"), (raw.fact, raw.of_run(RUNS[1]).fact)
+    before, after = (store_player_sketches(table, fact).drop("players") for fact in facts)
     assert_only_one_run_was_rewritten(before, after, RUNS[1])

@@ -1,4 +1,7 @@
-"""Decoding, CSV handling, fetching and stored tables. All payloads and files are made up, and many broken on purpose."""
+"""Decoding, CSV handling, fetching and stored tables.
+
+All payloads and files are made up for the tests, and many are broken on purpose.
+"""
 
 import json
 import os

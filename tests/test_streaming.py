@@ -32,6 +32,12 @@ def in_time_order(table: pa.Table) -> list[pa.Table]:
     return halves(table.sort_by("fetched_at" if "fetched_at" in table.column_names else "requested_at"))
 
 
+def with_stragglers(table: pa.Table) -> list[pa.Table]:
+    """A few rows of the latest run, and of the first, come after all the others."""
+    rows, few = table.sort_by("run_date"), 1 + table.num_rows // 500
+    return [rows[few:-few], pa.concat_tables([rows[:few], rows[-few:]])]
+
+
 def forget_last_commit(warehouse) -> None:
     """Leave the checkpoint as a crash just before the end of the last batch would."""
     commits = Path(warehouse.root).glob("_checkpoints/*/commits/[0-9]*")
@@ -45,12 +51,7 @@ def stored(name: str, *hidden: str):
 
 
 STREAMS = {
-    "stream_decode_latest_stats": (
-        stats.keep_latest_stats,
-        [STATS_RESPONSES],
-        in_any_order,
-        stored(stats.LATEST_STATS, "row_no"),
-    ),
+    "stream_decode_latest_stats": (stats.keep_latest_stats, [STATS_RESPONSES], in_any_order, stats.read_latest_stats),
     "stream_dedup_stats": (stats.append_lines_once, [FACT], in_any_order, stored(stats.UNIQUE_LINES)),
     "stream_load_windows": (stats.monitor_loads, [FACT], in_any_order, stored(stats.LOAD_WINDOWS)),
     "stream_team_summary": (stats.summarise_teams, [FACT], in_any_order, stored(stats.TEAM_SUMMARY)),
@@ -60,7 +61,7 @@ STREAMS = {
         deliveries.watch_deliveries,
         [LANDING_FILES],
         in_any_order,
-        stored(deliveries.READINESS),
+        deliveries.read_readiness,
     ),
     "stream_fetch_outages": (requests.track_outages, [ROSTER_RESPONSES], in_any_order, stored(requests.OUTAGES)),
     "stream_stats_roster_match": (
@@ -72,20 +73,34 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_restarts_and_replays_change_nothing(spark, warehouse, awkward, tmp_path, name):
-    job, sources, split, result = STREAMS[name]
-    batches = {source: split(pq.read_table(f"{awkward}/{source}.parquet")) for source in sources}
+def play(warehouse, data_dir: str, inbox: Path, name: str, split) -> None:
+    """Restart the job for each batch, replay the last one, and compare the result."""
+    job, sources, _, result = STREAMS[name]
+    reader = warehouse.spark.readStream
 
     def start():
-        readers = {source: spark.readStream.schema(ddl(TABLE_LAYOUTS[source])) for source in sources}
-        job(warehouse, *(reader.parquet(str(tmp_path / source)) for source, reader in readers.items()))
+        job(warehouse, *(reader.schema(ddl(TABLE_LAYOUTS[source])).parquet(str(inbox / source)) for source in sources))
 
-    for number in range(2):
-        for source in sources:
-            (tmp_path / source).mkdir(exist_ok=True)
-            pq.write_table(batches[source][number], tmp_path / source / f"{number}.parquet")
+    batches = zip(*(split(pq.read_table(f"{data_dir}/{source}.parquet")) for source in sources))
+    for number, parts in enumerate(batches):
+        for source, part in zip(sources, parts):
+            (inbox / source).mkdir(exist_ok=True)
+            pq.write_table(part, inbox / source / f"{number}.parquet")
         start()
     forget_last_commit(warehouse)
     start()
-    assert_matches_sql(result(warehouse), awkward, name)
+    assert_matches_sql(result(warehouse), data_dir, name)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_restarts_and_replays_change_nothing(warehouse, awkward, tmp_path, name):
+    play(warehouse, awkward, tmp_path, name, split=STREAMS[name][2])
+
+
+@pytest.mark.parametrize(
+    ("name", "state"),
+    [("stream_team_summary", stats.CURRENT_LINES), ("stream_decode_latest_stats", stats.LATEST_STATS)],
+)
+def test_a_small_batch_leaves_the_stored_state_in_place(warehouse, season, tmp_path, name, state):
+    play(warehouse, season, tmp_path, name, split=with_stragglers)
+    assert len(warehouse.table(state).folder_bytes()) == 2 and not warehouse.table(state).unused_folders()

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from statmart.history.snapshots import read_history, record_changes, record_stamps
+from statmart.ingest.responses import QUARANTINE
+from statmart.ingest.service import fetch_responses
 from statmart.models.incremental import INCREMENTAL, merge_runs
 from statmart.models.marts import MART, PER_MINUTE
 from statmart.models.refresh import Refresh
@@ -25,8 +27,10 @@ from statmart.schemas import (
     TABLE_LAYOUTS,
     TEAM_NAMES,
 )
+from statmart.sources.fetch import RetryPolicy
 from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
 from statmart.sources.warehouse import Warehouse
+from tests.brute_force import grouped
 from tests.support import STAFF_HEADERS, STATS_HEADERS, at, frame, payload, tuples, week, write_tables
 
 FIELDS = ("player_id", "player_name", "nickname", "team_id", "team_abbreviation", "w_pct", "mins", *COUNTS)
@@ -76,7 +80,8 @@ def first_week(refreshed) -> RawTables:
 def second_week(spark, first_week) -> RawTables:
     """Team 20 has a new coach, player 6 is new, and two lines come with an old stamp and with none."""
     fresh, old = at(week(1)), at(week(0))
-    changes = [(0, 1, 15, fresh), (4, 4, 0, fresh), (3, 3, 0, fresh), (0, 6, 7, fresh), (1, 2, 40, old), (5, 5, 0, None)]
+    changes = [(0, 1, 15, fresh), (4, 4, 0, fresh), (3, 3, 0, fresh), (0, 6, 7, fresh)]
+    changes += [(1, 2, 40, old), (5, 5, 0, None)]
     fact = [
         {**LINES[line], "line_id": number, "run_date": week(1), "player_id": player, "pts": pts, "loaded_at": stamp}
         for number, (line, player, pts, stamp) in enumerate(changes)
@@ -101,6 +106,26 @@ def test_mart(refreshed):
     assert set(tuples(mart, "loaded_at")) == {(at(week(0), hours=7),)}
 
 
+def test_fetching_from_a_flaky_service_gives_the_same_mart(spark, warehouse, refreshed):
+    stats = payload(("Totals", STATS_HEADERS, [[line[name] for name in PLAYER_LINE_LAYOUT] for line in LINES]))
+    staff = grouped((row[0], row) for row in STAFF)
+    rosters = {team: payload(("Coaches", STAFF_HEADERS, rows)) for team, rows in staff.items()}
+
+    def fetch_stats(request, attempt):
+        return {(1, "2025-26"): stats}[request["league_id"], request["season"]]
+
+    def fetch_roster(request, attempt):
+        if attempt == 1:
+            raise TimeoutError
+        return rosters[request["team_id"]]
+
+    leagues = spark.range(1, 3).toDF("league_id").withColumns({"run_date": F.lit(week(0)), "season": F.lit("2025-26")})
+    job = Refresh(warehouse, refreshed.table(TEAM_NAMES).read(), run_time=at(week(0), hours=7))
+    job.from_responses(*fetch_responses(warehouse, leagues, fetch_stats, fetch_roster, RetryPolicy(sleep=False)))
+    assert tuples(job.mart()) == tuples(refreshed.table(MART).read())
+    assert tuples(warehouse.table(QUARANTINE).read(), "source", "league_id", "reason") == [("stats", 2, "unreadable")]
+
+
 def test_mart_with_own_scores(refreshed):
     rows = player_team_own(refreshed.table(INCREMENTAL).read(), refreshed.table(TEAM_NAMES).read())
     assert [tuple(row) for row in order_by_impact(ranked_team_summary(rows)).collect()] == [
@@ -152,7 +177,9 @@ def test_second_merge(warehouse, first_week, second_week, null_safe, coachless_r
     ]
 
 
-@pytest.mark.parametrize(("record", "closed", "still_open"), [(record_changes, [1, 2], 7), (record_stamps, [1, 3, 4], 6)])
+@pytest.mark.parametrize(
+    ("record", "closed", "still_open"), [(record_changes, [1, 2], 7), (record_stamps, [1, 3, 4], 6)]
+)
 def test_second_snapshot(warehouse, first_week, second_week, record, closed, still_open):
     table = warehouse.table("history")
     for raw in (first_week, second_week, second_week):
