@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.metrics import ONE_GAME_MINUTES
-from statmart.functions.numbers import clamp
+from statmart.functions.numbers import clamp, ratio
 from statmart.models.marts import scored_once
 from statmart.operators.joins import salted_join
 from statmart.operators.rows import keep_first, metric_rows, top_rows, union_batches
@@ -19,33 +19,44 @@ from statmart.sources.scratch import materialize
 from statmart.sources.tables import RawTables, read_table
 from statmart.sources.warehouse import Warehouse
 
+_CODE = "team_abbreviation"
+_BAND = "age_band"
 _BARS = 10
 _BINS_PER_UNIT = 10
 _LAST_BIN = 20
 
 
-def kpi_cube(raw: RawTables) -> DataFrame:
-    """Players, win percentage, mean impact and points per run, by team code and age band, by each alone, and in all."""
+def _banded_lines(raw: RawTables) -> DataFrame:
     ages = first_per_run(raw.players, "player_id").select("run_date", "player_id", "age")
-    codes = first_per_run(raw.teams, "team_id").select("run_date", "team_id", "team_abbreviation")
+    codes = first_per_run(raw.teams, "team_id").select("run_date", "team_id", _CODE)
     lines = with_impact(weekly_lines(raw.fact)).select("run_date", *LINE_KEY, "w_pct", "impact", "pts")
-    lines = salted_join(lines, codes, ["run_date", "team_id"], "left", sized_by=raw.fact)
-    lines = salted_join(lines, ages, ["run_date", "player_id"], "left", sized_by=raw.fact)
+    lines = salted_join(lines, codes, ["team_id", "run_date"], "left", sized_by=raw.fact)
+    lines = salted_join(lines, ages, ["player_id", "run_date"], "left", sized_by=raw.fact)
     age = F.col("age")
-    age_band = F.when(age < 25, "under_25").when(age < 30, "25_to_29").when(age >= 30, "30_plus")
-    code, band = "team_abbreviation", "age_band"
-    grains = {"team_age": [code, band], "team": [code], "age": [band], "all": []}
-    keys = ["run_date", code, band]
+    return lines.withColumn(_BAND, F.when(age < 25, "under_25").when(age < 30, "25_to_29").when(age >= 30, "30_plus"))
+
+
+def kpi_cube(raw: RawTables) -> DataFrame:
+    """Players, win percentage, mean impact and points per run, by team code and age band, by each alone, and in all.
+
+    A player has one age in a run, so distinct players add up across bands. Only the two levels with a band are
+    therefore counted from the lines, and the other two from those.
+    """
+    cell = ["run_date", _CODE, _BAND]
+    sums = (F.sum(name).alias(name) for name in ("w_pct", "impact", "pts"))
+    counts = (F.count(name).alias(f"n_{name}") for name in ("w_pct", "impact"))
+    by_band = _banded_lines(raw).groupingSets([cell, ["run_date", _BAND]], *cell)
+    by_band = by_band.agg(F.grouping(_CODE).alias("pooled"), F.count_distinct("player_id").alias("n"), *sums, *counts)
+    grain = F.get(F.lit(["team_age", "team", "age", "all"]), 2 * F.col("pooled") + F.grouping(_BAND))
     figures = {
-        "total_players": F.count_distinct("player_id"),
-        "win_pct": 100 * F.avg("w_pct"),
-        "avg_player_impact": F.avg("impact"),
+        "total_players": F.sum("n"),
+        "win_pct": 100 * ratio(F.sum("w_pct"), F.sum("n_w_pct")),
+        "avg_player_impact": ratio(F.sum("impact"), F.sum("n_impact")),
         "total_points": F.sum("pts"),
     }
-    cells = lines.withColumn(band, age_band).groupingSets([["run_date", *by] for by in grains.values()], *keys)
-    grain = F.get(F.lit(list(grains)), F.grouping_id().cast("int")).alias("grain")
-    cube = cells.agg(grain, *(figure.alias(name) for name, figure in figures.items()))
-    return cube.select("run_date", "grain", code, band, *figures)
+    cube = by_band.groupingSets([["pooled", *cell], ["pooled", "run_date", _CODE]], "pooled", *cell)
+    cube = cube.agg(grain.alias("grain"), *(figure.alias(name) for name, figure in figures.items()))
+    return cube.select("run_date", "grain", _CODE, _BAND, *figures)
 
 
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +114,7 @@ def charts(stats: DataFrame, mart: DataFrame) -> DataFrame:
     panels = [
         _headline(players),
         _bar_charts(mart.where(F.isnotnull("team_name")), "team_name", "coach_name", team_bars),
-        _bar_charts(players, "player_name", "team_abbreviation", player_bars),
+        _bar_charts(players, "player_name", _CODE, player_bars),
         _by_impact_bin(players, "impact_histogram", SCORE, F.count("*")),
         _by_impact_bin(mart, "win_pct_by_team_impact", "avg_player_impact", F.avg("win_pct")),
     ]

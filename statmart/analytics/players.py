@@ -30,8 +30,9 @@ def leaderboards(fact: DataFrame, players: DataFrame, places: int = 10) -> DataF
     # At most `places` values per run and metric.
     best = F.broadcast(best.groupBy(*board, "value").agg(F.min("place").alias("place")))
     leaders = materialize(values.join(best, [*board, "value"]))
-    names = first_per_run(players.join(leaders, ["run_date", "player_id"], "left_semi"), "player_id")
-    named = leaders.join(names, ["run_date", "player_id"], "left")
+    player_in_run = ["player_id", "run_date"]
+    listed = salted_join(players, leaders.select(*player_in_run), player_in_run, "left_semi")
+    named = salted_join(leaders, first_per_run(listed, "player_id"), player_in_run, "left")
     return named.select(*board, *LINE_KEY, "player_name", F.col("value").alias("metric_value"), "place")
 
 

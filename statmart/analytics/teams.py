@@ -12,7 +12,7 @@ from statmart.functions.numbers import rounded
 from statmart.operators.joins import salted_join
 from statmart.operators.ordered import rank_rounded
 from statmart.operators.versions import stretches
-from statmart.plans.lines import first_per_run, scored, weekly_lines
+from statmart.plans.lines import scored, timelines, weekly_lines
 from statmart.plans.runs import next_run, previous_run, run_dates
 from statmart.plans.staging import coach_name
 from statmart.schemas import COACHES, FACT
@@ -42,7 +42,7 @@ def tenures(coaches: DataFrame) -> DataFrame:
     """One row per stretch of consecutive runs that list a coach at a team, under the name last given."""
     runs = run_dates(coaches)
     pair = ["team_id", "coach_id"]
-    return stretches(first_per_run(coaches, *pair), pair, "run_date", previous_run(runs)).select(
+    return stretches(timelines(coaches, *pair), pair, "run_date", previous_run(runs)).select(
         *pair,
         coach_name(),
         F.col("first_batch").alias("first_run"),

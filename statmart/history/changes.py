@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statmart.functions.logic import any_negative, differs
 from statmart.functions.metrics import production
 from statmart.functions.numbers import ratio
-from statmart.plans.lines import weekly_lines, with_impact
+from statmart.plans.lines import timelines, with_impact
 from statmart.plans.runs import next_run, previous_run, run_dates
 from statmart.schemas import COUNTS, FACT, LINE_KEY, MEASURES
 from statmart.sources.tables import read_table
@@ -25,7 +25,7 @@ def _over_time() -> WindowSpec:
 def change_feed(fact: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn each run's weekly lines into the next run's."""
     runs = run_dates(fact)
-    lines = weekly_lines(fact).withColumns(
+    lines = timelines(fact, *LINE_KEY).withColumns(
         {
             "before": F.lag(F.struct("run_date", *MEASURES)).over(_over_time()),
             "seen_next": F.lead("run_date").over(_over_time()),
@@ -54,7 +54,7 @@ def run_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def increments(fact: DataFrame) -> DataFrame:
     """What each weekly line added to the previous line of its player and team; a first line adds its own values."""
     totals = ("mins", *COUNTS)
-    lines = weekly_lines(fact).withColumn("before", F.lag(F.struct("run_date", *totals)).over(_over_time()))
+    lines = timelines(fact, *LINE_KEY).withColumn("before", F.lag(F.struct("run_date", *totals)).over(_over_time()))
     is_first = F.col("before").isNull()
     added = {f"{name}_added": F.col(name) - F.when(is_first, 0).otherwise(F.col("before")[name]) for name in totals}
     return lines.withColumns(added).select(
@@ -73,7 +73,7 @@ def weekly_stat_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_form(fact: DataFrame, days: int = _FORM_DAYS) -> DataFrame:
     """Each weekly line's impact over the season, and since its latest line that is at least `days` older."""
-    lines = weekly_lines(fact).select("run_date", *LINE_KEY, "mins", production().alias("production"))
+    lines = timelines(fact, *LINE_KEY).select("run_date", *LINE_KEY, "mins", production().alias("production"))
     old_enough = _over_time().rangeBetween(Window.unboundedPreceding, -days)
     lines = lines.withColumn("baseline", F.last(F.struct("run_date", "mins", "production")).over(old_enough))
 
@@ -103,7 +103,7 @@ def weekly_team_totals(fact: DataFrame) -> DataFrame:
     runs = run_dates(fact)
     first, last = (F.lit(pick(runs, default=None)).cast("date") for pick in (min, max))
     last_day = F.coalesce(F.date_sub(F.lead("run_date").over(_over_time()), 1), last)
-    spans = with_impact(weekly_lines(fact)).withColumns(
+    spans = with_impact(timelines(fact, *LINE_KEY)).withColumns(
         {
             "from_week": F.ceil(F.datediff("run_date", first) / _WEEK).cast("int"),
             "to_week": F.floor(F.datediff(last_day, first) / _WEEK).cast("int"),

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.logic import all_present
+from statmart.operators.joins import colocated
 from statmart.operators.rows import keep_first
 from statmart.operators.versions import scd2_snapshot, stretches, versions_by_stamp
-from statmart.plans.lines import first_per_run, identified, latest_per_key, weekly_lines
+from statmart.plans.lines import identified, latest_per_key, timelines, weekly_lines
 from statmart.plans.runs import each_run, next_run, previous_run, run_dates
 from statmart.schemas import FACT, LINE_KEY, MEASURES, PLAYERS
 from statmart.sources.tables import read_table
@@ -54,7 +55,7 @@ def record_changes(table: StoredTable, fact: DataFrame, runs: Sequence[date] | N
 def record_stamps(table: StoredTable, fact: DataFrame) -> None:
     """Apply the runs that the history hasn't seen, one by one. A player gets a version per newer load stamp."""
     stamped = fact.where(all_present(["player_id", "loaded_at"]))
-    lines = keep_first(stamped, ["run_date", "player_id"], [F.desc("loaded_at"), "line_id"])
+    lines = keep_first(stamped, ["player_id", "run_date"], [F.desc("loaded_at"), "line_id"])
     lines = lines.select(*LINE_KEY, *MEASURES, F.col("loaded_at").alias("valid_from"), "run_date")
     for run, rows in each_run(lines, table.pending(run_dates(fact))):
         _apply(table, rows, ["player_id"], None, run)
@@ -84,7 +85,7 @@ def stats_snapshot_by_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_by_stamp(fact: DataFrame) -> DataFrame:
     """History per player and team in the order of the load stamps, whichever run brought each row."""
     key = (*LINE_KEY, "loaded_at")
-    loads = latest_per_key(fact.where(all_present(key)), *key)
+    loads = latest_per_key(colocated(fact.where(all_present(key)), LINE_KEY), *key)
     return versions_by_stamp(loads, LINE_KEY, "loaded_at", MEASURES, sized_by=identified(fact))
 
 
@@ -96,7 +97,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_versions(players: DataFrame) -> DataFrame:
     """One row per stretch of consecutive runs in which a player is listed with the same name, nickname and age."""
     runs = run_dates(players)
-    listed = first_per_run(players, "player_id")
+    listed = timelines(players, "player_id")
     versions = stretches(listed, ["player_id"], "run_date", previous_run(runs), _PLAYER_ATTRIBUTES)
     end_reason = F.when(F.col("valid_to") == F.col("seen_next"), "changed").when(F.isnotnull("valid_to"), "absent")
     return versions.withColumn("valid_to", next_run(runs)).select(

@@ -32,7 +32,7 @@ _KEYS = {FACT: LINE_KEY, PLAYERS: ("player_id",), TEAMS: ("team_id",), COACHES:
 
 
 def _first_records(rows: DataFrame, table: str, order: Order) -> DataFrame:
-    return keep_first(rows, ["run_date", *_KEYS[table]], order).select("run_date", *FILE_LAYOUTS[table])
+    return keep_first(rows, [*_KEYS[table], "run_date"], order).select("run_date", *FILE_LAYOUTS[table])
 
 
 def star_split(lines: DataFrame, order: Order) -> dict[str, DataFrame]:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from statmart.functions.metrics import production
 from statmart.functions.numbers import clamp, ratio
+from statmart.operators.joins import colocated
 from statmart.operators.regression import LinearModel, Moments, logistic_regression
-from statmart.operators.rows import keep_first
-from statmart.plans.lines import first_per_run, weekly_lines
+from statmart.operators.rows import keep_first, union_batches
+from statmart.plans.lines import timelines
 from statmart.plans.runs import next_run, previous_run, run_dates
 from statmart.schemas import FACT, LINE_KEY, PLAYERS
 from statmart.sources.scratch import materialize
@@ -37,7 +38,7 @@ def forecast_points(model: StoredTable, fact: DataFrame) -> DataFrame:
     runs = run_dates(fact)
     so_far = Window.partitionBy(*LINE_KEY).orderBy("run_date")
     weeks = F.datediff("run_date", F.lag("run_date").over(so_far)) / 7
-    lines = weekly_lines(fact).withColumns(
+    lines = timelines(fact, *LINE_KEY).withColumns(
         {
             "gain": _believable((F.col("pts") - F.lag("pts").over(so_far)) / weeks),
             "idle": (F.col("mins") == F.lag("mins").over(so_far)).cast("int"),
@@ -77,13 +78,21 @@ def next_run_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _player_weeks(fact: DataFrame, players: DataFrame) -> DataFrame:
     """One row per run and player: minutes and impact over all teams, age, and whether the run lists them."""
-    lines = keep_first(fact.where(F.isnotnull("player_id")), ["run_date", *LINE_KEY], ["line_id"])
-    weeks = lines.groupBy("run_date", "player_id").agg(
-        F.sum(F.when(F.col("mins") >= 0, F.col("mins"))).alias("mins"),
-        ratio(F.sum(production()), F.sum("mins")).alias("impact"),
+    rows = union_batches(
+        [
+            fact.select("line_id", "run_date", *LINE_KEY, "mins", production().alias("production")),
+            players.select("line_id", "run_date", "player_id", "age", F.lit(True).alias("listed")),
+        ]
     )
-    listed = first_per_run(players, "player_id").select("run_date", "player_id", "age", F.lit(True).alias("listed"))
-    return weeks.join(listed, ["run_date", "player_id"], "left")
+    rows = colocated(rows.where(F.isnotnull("player_id")), ["player_id"])
+    weeks = keep_first(rows, [*LINE_KEY, "run_date", "listed"], ["line_id"]).groupBy("player_id", "run_date")
+    return weeks.agg(
+        F.sum(F.when(F.col("mins") >= 0, F.col("mins"))).alias("mins"),
+        ratio(F.sum("production"), F.sum("mins")).alias("impact"),
+        F.max("age").alias("age"),
+        F.max("listed").alias("listed"),
+        F.count_if(F.isnull("listed")).alias("fact_lines"),
+    ).where("fact_lines > 0")
 
 
 def dropout_risks(model: StoredTable, fact: DataFrame, players: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from statmart.operators.joins import HotKeys, salted_join
 from statmart.sources.scratch import materialize, materialize_measured
 
 _STEPS_PER_WRITE = 8
+# The score of a hub with billions of neighbours keeps moving by up to this share with the order of the additions.
+_ROUNDING_NOISE = 1e-10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             scores,
             total=F.sum("score"),
             stuck=F.sum(F.col("score") * F.col("dead_end").cast("int")),
-            change=F.max(F.abs(F.col("score") - F.col("previous"))),
+            change=F.max(F.abs(F.col("score") - F.col("previous")) - _ROUNDING_NOISE * F.col("score")),
         )
         if measured["change"] <= tolerance / (2 + tolerance):
             return scores.select("node", (F.col("score") / measured["total"]).alias("score"))

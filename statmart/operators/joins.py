@@ -12,6 +12,7 @@ from statmart.sources.storage import input_bytes
 ROWS_PER_KEY_SETTING = "spark.statmart.join.rowsPerKey"
 
 _DEFAULT_ROWS_PER_KEY = 200_000
+_COLOCATED_ROWS_PER_KEY = 5_000
 _SAMPLED_ROWS_PER_KEY = 50
 _MOST_HOT_KEYS = 2_000
 _TYPICAL_ROW_BYTES = 32
@@ -124,6 +125,16 @@ def salted_join(
     return HotKeys.find(left if sized_by is None else sized_by, keys).join(left, right, how)
 
 
+def colocated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by the keys once, so that a series of steps within those keys needs no further shuffle.
+
+    That sends the rows unreduced, so it is done only if all keys are small. Otherwise the frame stays as it is, and
+    each step shuffles what it has reduced.
+    """
+    limit = min(rows_per_key(df.sparkSession), _COLOCATED_ROWS_PER_KEY)
+    return df.repartition(*keys) if HotKeys.find(df, keys, limit).pieces is None else df
+
+
 def lookup_join(
     left: DataFrame, lookup: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
 ) -> DataFrame:

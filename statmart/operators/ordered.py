@@ -61,23 +61,30 @@ class OrderedGroups:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
 
+@dataclass(frozen=True)
 class _SlicedGroups(OrderedGroups):
     """Works within each slice, then adds what crosses the cuts."""
 
+    in_tasks: bool = False
+
     def with_running_totals(self, **weights: Column) -> Self:
         totals = self._per_slice(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         carried = self._at_cuts(totals, F.struct(*(F.sum(name).over(earlier).alias(name) for name in weights)), F.lag)
         completed = {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in weights}
-        return super().with_running_totals(**weights)._completed(carried, completed)
+        return self._completed(self._within_slices().with_running_totals(**weights), carried, completed)
 
     def with_next(self, name: str, columns: Sequence[str]) -> Self:
         heads = self._per_slice(F.min_by(F.struct(*columns), F.struct(*self.order)).alias("head"))
         carried = self._at_cuts(heads, F.lead("head").over(self._across_slices()), F.lead)
-        return super().with_next(name, columns)._completed(carried, {name: F.coalesce(name, "_carried")})
+        completed = {name: F.coalesce(name, "_carried")}
+        return self._completed(self._within_slices().with_next(name, columns), carried, completed)
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.groups).orderBy(*self.order)
+    def _within_slices(self) -> OrderedGroups:
+        """Slices go to tasks by their number; a hash would pile several on one task and leave others idle."""
+        tasks = int(self.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        frame = self.frame if self.in_tasks else self.frame.repartitionById(tasks, F.col(_SLICE))
+        return OrderedGroups(frame, [_SLICE, *self.groups], self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(_SLICE)
@@ -91,9 +98,9 @@ class _SlicedGroups(OrderedGroups):
         rows = summaries.select(_SLICE, *self.groups, carried.alias("_carried"), continues.alias("_continues"))
         return rows.where("_continues").drop("_continues")
 
-    def _completed(self, carried: DataFrame, columns: dict[str, Column]) -> Self:
-        rows = null_safe_join(self.frame, F.broadcast(carried), [_SLICE, *self.groups], "left")
-        return replace(self, frame=rows.withColumns(columns).drop("_carried"))
+    def _completed(self, within: OrderedGroups, carried: DataFrame, columns: dict[str, Column]) -> Self:
+        rows = null_safe_join(within.frame, F.broadcast(carried), [_SLICE, *self.groups], "left")
+        return replace(self, frame=rows.withColumns(columns).drop("_carried"), in_tasks=True)
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int, place: st
     """The first `n` rows per key, numbered from 1 in `place`. Null keys equal each other.
 
     Spark applies the limit on the map side too (a partial `WindowGroupLimit`), so even the hottest key sends only `n`
-    rows per input partition through the shuffle.
+    rows per input partition through the shuffle. The sort is fastest if the key with the most values comes first.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(place, F.row_number().over(window)).where(F.col(place) <= n)

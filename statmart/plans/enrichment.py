@@ -22,8 +22,8 @@ ENRICHED_COLUMNS = (
     "loaded_at",
 )
 
-_PLAYER_IN_RUN = ("run_date", "player_id")
-_TEAM_IN_RUN = ("run_date", "team_id")
+_PLAYER_IN_RUN = ("player_id", "run_date")
+_TEAM_IN_RUN = ("team_id", "run_date")
 
 
 def enrich_player_stats(raw: RawTables) -> DataFrame:
@@ -69,7 +69,7 @@ def _winners(raw: RawTables, fact: DataFrame, keys: tuple[str, ...]) -> DataFram
 
 def merge_candidates(raw: RawTables) -> DataFrame:
     """What each run offers to the incremental table: one enriched row per run, player, team and coach."""
-    return _winners(raw, raw.fact, ("run_date", *MERGE_KEY))
+    return _winners(raw, raw.fact, (*MERGE_KEY, "run_date"))
 
 
 def merged_in_one_pass(raw: RawTables) -> DataFrame:

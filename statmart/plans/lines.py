@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statmart.functions.logic import all_of, all_present
 from statmart.functions.metrics import impact_score
+from statmart.operators.joins import colocated
 from statmart.operators.rows import keep_first
 from statmart.schemas import LINE_KEY
 
@@ -18,7 +19,12 @@ def identified(fact: DataFrame) -> DataFrame:
 
 def first_per_run(df: DataFrame, *keys: str) -> DataFrame:
     """Per run and fully known key, the row that was delivered first."""
-    return keep_first(df.where(all_present(keys)), ["run_date", *keys], ["line_id"])
+    return keep_first(df.where(all_present(keys)), [*keys, "run_date"], ["line_id"])
+
+
+def timelines(df: DataFrame, *keys: str) -> DataFrame:
+    """`first_per_run`, for callers that go on to follow each key through the runs: both steps share one shuffle."""
+    return first_per_run(colocated(df.where(all_present(keys)), keys), *keys)
 
 
 def latest_per_key(df: DataFrame, *keys: str) -> DataFrame:

@@ -99,7 +99,9 @@ def team_summary(player_team: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     with_win_share = F.sum(F.when(F.col("win_percentage").isNotNull(), F.col("pairings")))
     counts = [STAGED_NAMES[name] for name in COUNTS]
-    return player_team.groupBy(*by, *MART_KEY).agg(
+    # The pairings of a placeholder id grow with the square of its rows, and their sum can overflow an integer.
+    weighted = player_team.withColumns({name: F.col(name).cast("double") for name in _WEIGHTS})
+    return weighted.groupBy(*by, *MART_KEY).agg(
         F.count_distinct("player_id").alias("total_players"),
         rounded(100 * ratio(total("win_percentage"), with_win_share)).alias("win_pct"),
         rounded(ratio(F.sum("score_total"), F.sum("scored_pairings"))).alias("avg_player_impact"),

@@ -94,7 +94,9 @@ def test_running_totals_and_next_rows_cross_slices(spark, as_if_large):
         numbers, weights = zip(*members)
         expected += zip(numbers, [*numbers[1:], None], accumulate(weights))
     assert tuples(result, "n", "next.n", "total") == sorted(expected)
-    assert ordered.frame.where("g = 1").select("_slice").distinct().count() > 1
+    tasks = tuples(result.select("g", "total", F.spark_partition_id()))
+    assert len({task for group, _, task in tasks if group == 1}) > 1
+    assert max(Counter(task for _, _, task in tasks).values()) < len(rows) / 2
 
 
 def test_quantiles_are_exact(spark, as_if_large):

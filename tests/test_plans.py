@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from statmart.history.changes import increments
 from statmart.ingest.responses import decode_stats, player_lines, unusable
 from statmart.ingest.uploads import expected_uploads, rejected, uploaded_records
 from statmart.models.views import enriched_player_stats
 from statmart.operators import rows as row_operators
-from statmart.operators.joins import lookup_join
+from statmart.operators.joins import ROWS_PER_KEY_SETTING, lookup_join
 from statmart.plans.enrichment import merged_in_one_pass
 from statmart.plans.lines import current_lines, weekly_lines
 from statmart.plans.marts import per_minute_stats, player_team_shared, team_summary
@@ -17,7 +18,7 @@ from statmart.quality.declared import check_not_null
 from statmart.schemas import FACT, LANDING_FILES, STAGED_MEASURES, STATS_RESPONSES, TEAM_NAMES
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import RawTables, read_table
-from tests.support import week
+from tests.support import settings, week
 
 
 @pytest.fixture
@@ -42,6 +43,13 @@ def test_repeated_keys_are_dropped_before_the_shuffle(spark, season, plan, reduc
     assert "ReadSchema: struct<line_id:bigint,run_date:date,player_id:bigint,team_id:bigint,pts:double>" in text
 
 
+def test_a_timeline_takes_one_shuffle_unless_a_key_is_hot(spark, season, plan):
+    fact = read_table(spark, season, FACT)
+    assert plan(increments(fact)).count("hashpartitioning(") == 1
+    with settings(spark, {ROWS_PER_KEY_SETTING: "4"}):
+        assert re.search(r"row_number\(\), 1, Partial.*?hashpartitioning\(", plan(increments(fact)), re.DOTALL)
+
+
 def test_filters_reach_the_scans(spark, season, plan):
     assert plan(check_not_null(spark, season)).count("PushedFilters: [IsNull(") == 6
     text = plan(merged_in_one_pass(RawTables.read(spark, season).since(week(3))))
