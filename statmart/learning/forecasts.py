@@ -4,31 +4,43 @@ Features look only backward, through windows of at most one row per run. Both jo
 results show how the models would have done.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from statmart.functions.logic import differs
 from statmart.functions.metrics import production
 from statmart.functions.numbers import clamp, ratio
 from statmart.operators.joins import colocated
 from statmart.operators.regression import LinearModel, Moments, logistic_regression
 from statmart.operators.rows import keep_first, union_batches
 from statmart.plans.lines import timelines
-from statmart.plans.runs import next_run, previous_run, run_dates
+from statmart.plans.runs import next_run, run_dates
 from statmart.schemas import FACT, LINE_KEY, PLAYERS
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import read_table
 from statmart.sources.warehouse import StoredTable, Warehouse
 
-# More points than this in a week, or fewer than none, are a correction of the data and not play.
+# More than this in a week, or less than nothing, is a correction of the data and not play.
 _MOST_POINTS_PER_WEEK = 200
+_MOST_MINUTES_PER_WEEK = 250
 _DROPOUT_TEST_RUNS = 3
-_PRIME_AGES = (24, 29)
+_PRIME_AGE = 30
+# Assumed for a player who has no figures yet.
+_BENCH_MINUTES = 10.0
+_TYPICAL_IMPACT = 0.7
 
 
 def _numbers(features: dict[str, Column]) -> list[Column]:
     return [F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()]
 
 
+def _weekly_growth(total: str, so_far: WindowSpec) -> Column:
+    return (F.col(total) - F.lag(total).over(so_far)) * 7 / F.datediff("run_date", F.lag("run_date").over(so_far))
+
+
 def _believable(points: Column) -> Column:
     return F.when(points.between(0, _MOST_POINTS_PER_WEEK), points)
 
@@ -37,10 +49,9 @@ def forecast_points(model: StoredTable, fact: DataFrame) -> DataFrame:
     """Train on all weeks but the last, store the model, and set its forecast for the last week against the outcome."""
     runs = run_dates(fact)
     so_far = Window.partitionBy(*LINE_KEY).orderBy("run_date")
-    weeks = F.datediff("run_date", F.lag("run_date").over(so_far)) / 7
     lines = timelines(fact, *LINE_KEY).withColumns(
         {
-            "gain": _believable((F.col("pts") - F.lag("pts").over(so_far)) / weeks),
+            "gain": _believable(_weekly_growth("pts", so_far)),
             "idle": (F.col("mins") == F.lag("mins").over(so_far)).cast("int"),
         }
     )
@@ -77,7 +88,7 @@ def next_run_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _player_weeks(fact: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per run and player: minutes and impact over all teams, age, and whether the run lists them."""
+    """One row per run and player: minutes and impact over all fact lines, age, and whether the run lists them."""
     rows = union_batches(
         [
             fact.select("line_id", "run_date", *LINE_KEY, "mins", production().alias("production")),
@@ -95,30 +106,44 @@ def _player_weeks(fact: DataFrame, players: DataFrame) -> DataFrame:
     ).where("fact_lines > 0")
 
 
-def dropout_risks(model: StoredTable, fact: DataFrame, players: DataFrame) -> DataFrame:
-    """Train a logistic regression on the earlier runs, store it, and score the last three that have a next run."""
-    runs = run_dates(fact)
+def _dropout_cases(weeks: DataFrame, runs: Sequence[date]) -> tuple[DataFrame, list[str]]:
+    """Each player's week with whether it was the last before a gap, and the features, whose names come second.
+
+    A missing or unbelievable figure says nothing about the player, so the last known one stands in for it.
+    """
     so_far = Window.partitionBy("player_id").orderBy("run_date")
-    new_minutes = F.col("mins") - F.lag("mins").over(so_far)
-    age = F.when(F.col("age") > 0, F.col("age"))
+
+    def last_known(value: Column) -> Column:
+        return F.last(value, ignorenulls=True).over(so_far)
+
+    is_first = F.row_number().over(so_far) == 1
+    weeks = weeks.withColumns(
+        {
+            "new_minutes": F.when(is_first, F.col("mins")).otherwise(_weekly_growth("mins", so_far)),
+            "mean_minutes": F.col("mins") / (1 + F.datediff("run_date", F.first("run_date").over(so_far)) / 7),
+        }
+    )
+    new_minutes, mean_minutes = F.col("new_minutes"), F.col("mean_minutes")
+    when_playing = F.avg(F.when((new_minutes > 0) & (new_minutes <= _MOST_MINUTES_PER_WEEK), new_minutes)).over(so_far)
+    usual_minutes = F.coalesce(when_playing, last_known(F.when(mean_minutes > 0, mean_minutes)), F.lit(_BENCH_MINUTES))
     features = {
-        "minutes_per_run": F.log1p(F.col("mins") / F.row_number().over(so_far)),
-        "minutes_unknown": F.isnull("mins"),
-        "new_minutes": F.log1p(F.greatest(new_minutes, F.lit(0))),
-        "no_new_minutes": new_minutes <= 0,
-        "new_minutes_unknown": new_minutes.isNull(),
-        "bounded_impact": clamp(F.col("impact"), 0, 1.5),
-        "impact_unknown": F.isnull("impact"),
-        "years_before_prime": clamp(_PRIME_AGES[0] - age, 0, 8),
-        "years_past_prime": clamp(age - _PRIME_AGES[1], 0, 15),
+        "usual_minutes": F.log1p(usual_minutes),
+        "impact_over_typical": clamp(last_known(F.col("impact")), 0, 1.5) - _TYPICAL_IMPACT,
+        "years_past_prime": clamp(last_known(F.when(F.col("age") > 0, F.col("age"))) - _PRIME_AGE, 0, 15),
+        "several_teams": F.col("fact_lines") > 1,
         "unlisted": F.isnull("listed"),
-        "just_returned": F.lag("run_date").over(so_far) != previous_run(runs),
     }
-    dropped = ~F.lead("run_date").over(so_far).eqNullSafe(next_run(runs))
-    cases = _player_weeks(fact, players).select("run_date", "player_id", dropped.alias("dropped"), *_numbers(features))
+    dropped = differs(F.lead("run_date").over(so_far), next_run(runs))
+    return weeks.select("run_date", "player_id", dropped.alias("dropped"), *_numbers(features)), list(features)
+
+
+def dropout_risks(model: StoredTable, fact: DataFrame, players: DataFrame) -> DataFrame:
+    """Train a logistic regression on the earlier runs, store it, and score the last three that have a next run."""
+    runs = run_dates(fact)
+    cases, features = _dropout_cases(_player_weeks(fact, players), runs)
     cases = materialize(cases.where(next_run(runs).isNotNull()))
     is_test = F.col("run_date").isin(runs[:-1][-_DROPOUT_TEST_RUNS:])
-    logistic_regression(cases.where(~is_test), list(features), "dropped").store(model)
+    logistic_regression(cases.where(~is_test), features, "dropped").store(model)
     risk = LinearModel.load(model).probability()
     return cases.where(is_test).select("run_date", "player_id", "dropped", risk.alias("risk"))
 
