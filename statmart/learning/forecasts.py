@@ -53,6 +53,8 @@ def forecast_points(model: StoredTable, fact: DataFrame) -> DataFrame:
         {
             "gain": _believable(_weekly_growth("pts", so_far)),
             "idle": (F.col("mins") == F.lag("mins").over(so_far)).cast("int"),
+            # A total that fell below the two before it is an error, which the next load tends to make good.
+            "shortfall": F.greatest(F.min("pts").over(so_far.rowsBetween(-2, -1)) - F.col("pts"), F.lit(0.0)),
         }
     )
     idle = F.coalesce("idle", F.lit(0))
@@ -66,17 +68,20 @@ def forecast_points(model: StoredTable, fact: DataFrame) -> DataFrame:
         "usual_gain_if_long_idle": F.min("idle").over(so_far.rowsBetween(-2, 0)) * when_playing,
         "is_new": is_new,
         "first_points": F.when(is_new, _believable(F.col("pts"))),
+        "rebound": F.when(F.row_number().over(so_far) > 2, F.col("shortfall")),
     }
     cases = lines.select(
         *LINE_KEY,
         *_numbers(features),
         F.when(F.lead("run_date").over(so_far) == next_run(runs), next_run(runs)).alias("outcome_run"),
         (F.lead("pts").over(so_far) - F.col("pts")).alias("actual_points"),
-        F.lead("gain").over(so_far).alias("next_gain"),
+        F.datediff(next_run(runs), "run_date").alias("days_ahead"),
     )
     cases = materialize(cases.dropna(subset=["outcome_run", "actual_points"]))
     is_test = F.col("outcome_run").isin(runs[-1:])
-    training = cases.where(~is_test & F.isnotnull("next_gain"))
+    next_gain = F.greatest(F.col("actual_points") * 7 / F.col("days_ahead"), F.lit(0.0))
+    believable = next_gain <= _MOST_POINTS_PER_WEEK + F.col("rebound")
+    training = cases.where(~is_test & believable).withColumn("next_gain", next_gain)
     Moments.of(training, [*features, "next_gain"]).least_squares(ridge=1.0).store(model)
     predicted = F.greatest(LinearModel.load(model).predict(), F.lit(0.0))
     return cases.where(is_test).select(*LINE_KEY, "actual_points", predicted.alias("predicted_points"))
