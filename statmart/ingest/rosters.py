@@ -1,10 +1,11 @@
-"""Fetching one roster per team, and finding the teams whose roster is still missing."""
+"""Fetching one roster per team, finding the teams whose roster is still missing, and watching the service."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.ingest.extract import head_coaches
 from statmart.ingest.responses import decode_rosters, decode_staff, decode_stats, player_lines
+from statmart.operators.ordered import exact_quantiles
 from statmart.operators.rows import top_rows, union_batches
 from statmart.schemas import ROSTER_RESPONSES, STATS_RESPONSES
 from statmart.sources.fetch import Fetch, RetryPolicy, fetch_per_key, replay_recorded
@@ -16,6 +17,7 @@ FETCHED_ROSTERS = "fetched_rosters"
 REQUEST_KEY = ["run_date", "team_id"]
 
 _REPLAY = RetryPolicy(sleep=False)
+_LATENCY_QUANTILES = {"median_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
 def needed_teams(stats_responses: DataFrame) -> DataFrame:
@@ -93,3 +95,21 @@ def request_gaps(stats_responses: DataFrame, attempts: DataFrame) -> DataFrame:
 def roster_request_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the teams that each run's statistics name, and show whose rosters still have to be fetched."""
     return request_gaps(read_table(spark, data_dir, STATS_RESPONSES), read_table(spark, data_dir, ROSTER_RESPONSES))
+
+
+def service_levels(attempts: DataFrame) -> DataFrame:
+    """Per run: the attempts, the failures with the time they took, and exact quantiles of the time of a success."""
+    outcome = F.col("outcome")
+    counts = attempts.groupBy("run_date").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(outcome == "timeout").alias("timeouts"),
+        F.count_if(~outcome.isin("ok", "timeout")).alias("errors"),
+        F.sum(F.when(outcome == "ok", 0).otherwise(F.col("elapsed_ms"))).alias("lost_ms"),
+    )
+    successes = attempts.where(outcome == "ok").select("run_date", F.col("elapsed_ms").cast("double"))
+    return counts.join(exact_quantiles(successes, ["run_date"], "elapsed_ms", _LATENCY_QUANTILES), "run_date", "left")
+
+
+def roster_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how fast and how reliably the roster service answered in each run, for setting timeouts and retries."""
+    return service_levels(read_table(spark, data_dir, ROSTER_RESPONSES))
