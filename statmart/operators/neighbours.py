@@ -49,7 +49,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
     at_home = located.select("id", "vector", "cell", "radius").groupBy("cell")
     at_home = at_home.applyInArrow(search_home, f"{_LOCATED}, {_FOUND}")
     at_home = materialize(at_home.withColumn("radius", F.coalesce(F.get("distances", k - 1), "radius")))
-    visitors = _route(at_home, levels, dimensions)
+    visitors = materialize(_route(at_home, levels, dimensions))
     busy = HotKeys.find(visitors, ["cell"])
     hosts = busy.copy(located.select("id", "vector", "cell")).groupBy(*busy.columns)
     away = busy.spread(visitors).groupBy(*busy.columns).cogroup(hosts).applyInArrow(search_away, f"id bigint, {_FOUND}")
@@ -76,7 +76,7 @@ def _build_tree(points: DataFrame, dimensions: int, cell_size: int) -> tuple[Dat
         if not measured["cells"]:
             return points, levels
         levels.append(splits)
-        child = F.size(F.filter("cuts", lambda cut: F.get("vector", "axis") > cut))
+        child = F.expr(" + ".join(f"int(vector[axis] > cuts[{cut}])" for cut in range(len(_CUTS))))
         moved = lookup_join(points, splits, ["cell"]).select(
             "id", "vector", _child_cell(child).alias("cell"), F.coalesce("diameter", "radius").alias("radius")
         )
@@ -120,19 +120,21 @@ def _child_cell(child: Column) -> Column:
 def _route(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """Send each query down the tree into every cell, but its own, that lies within its radius.
 
-    `gaps` holds, per axis, how far the query is from the cell it has reached.
+    `gaps` holds, per axis, how far the query is from the cell it has reached, and `squared` their squares' sum.
     """
-    start = F.lit("").alias("cell"), F.array_repeat(F.lit(0.0), dimensions).alias("gaps")
-    queries = queries.select("id", "vector", "radius", F.col("cell").alias("home"), *start)
-    value, child = F.get("vector", "axis"), F.col("child")
-    gap = F.greatest(F.get("cuts", child - 1) - value, value - F.get("cuts", child))
-    gaps = F.transform("gaps", lambda old, axis: F.when(axis == F.col("axis"), F.greatest(old, gap)).otherwise(old))
-    distance = F.sqrt(sum(F.col("gaps")[axis] ** 2 for axis in range(dimensions)))
+    start = {"home": F.col("cell"), "cell": F.lit(""), "gaps": F.lit([0.0] * dimensions), "squared": F.lit(0.0)}
+    queries = queries.select("id", "vector", "radius", "cell").withColumns(start)
+    children = F.explode_outer(F.sequence(F.lit(0), F.array_size("cuts")))
+    gap = F.expr("greatest(gaps[axis], get(cuts, child - 1) - vector[axis], vector[axis] - get(cuts, child))")
+    in_child = {
+        "cell": _child_cell(F.col("child")),
+        "gaps": F.array(*(F.expr(f"if(axis = {axis}, gap, gaps[{axis}])") for axis in range(dimensions))),
+        "squared": F.expr("squared + nvl(power(gap, 2) - power(gaps[axis], 2), 0)"),
+    }
+    in_reach = F.sqrt("squared") <= F.col("radius") * _ROUNDING_MARGIN
     for splits in levels:
-        children = F.explode_outer(F.sequence(F.lit(0), F.array_size("cuts")))
-        branched = lookup_join(queries, splits, ["cell"]).withColumn("child", children)
-        reached = branched.withColumns({"cell": _child_cell(child), "gaps": gaps}).select(*queries.columns)
-        queries = reached.where(distance <= F.col("radius") * _ROUNDING_MARGIN)
+        branched = lookup_join(queries, splits, ["cell"]).withColumn("child", children).withColumn("gap", gap)
+        queries = branched.withColumns(in_child).select(*queries.columns).where(in_reach)
     return queries.where(F.col("cell") != F.col("home")).select("id", "vector", "radius", "cell")
 
 

@@ -15,6 +15,7 @@ from statmart.sources.scratch import materialize
 from statmart.sources.tables import read_table
 
 _NAMESAKES = ["team_id", "name", "whole_years"]
+_DIGEST_LENGTH = 64
 
 
 def _registrations(fact: DataFrame, players: DataFrame) -> DataFrame:
@@ -26,6 +27,21 @@ def _registrations(fact: DataFrame, players: DataFrame) -> DataFrame:
     return spells.withColumn("whole_years", F.floor("age"))
 
 
+def _with_possible_match(namesakes: DataFrame) -> DataFrame:
+    """Leave out the groups that provably have no link, before their names are taken apart character by character.
+
+    One edit leaves the front or the back half of the shorter name intact, so linked names have one of those in common.
+    """
+    halves = ", ".join(
+        f"xxhash64(team_id, {size}, '{end}', {end}(name, int(({size} + {spare}) / 2)))"
+        for size in ("length(name)", "length(name) - 1")
+        for spare, end in enumerate(["left", "right"])
+    )
+    filed = namesakes.withColumn("half", F.expr(f"explode(array({halves}))"))
+    shared = filed.groupBy("half").count().where("count > 1").select("half")
+    return salted_join(filed, shared, ["half"], "left_semi").drop("half").distinct()
+
+
 def _links_between(namesakes: DataFrame) -> DataFrame:
     """Link the groups of namesakes whose names are at most one edit apart and whose ages come within a year.
 
@@ -39,6 +55,7 @@ def _links_between(namesakes: DataFrame) -> DataFrame:
         namesakes.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
         .withColumn("rest", F.explode(F.array(name, shortened)))
         .where(F.isnotnull("rest"))
+        .withColumn("rest", F.when(F.length("rest") < _DIGEST_LENGTH, F.col("rest")).otherwise(F.sha2("rest", 256)))
     )
     younger = Window.partitionBy("team_id", "place", "rest").orderBy("youngest", "other")
     before = F.max(F.struct("oldest", "other")).over(younger.rowsBetween(Window.unboundedPreceding, -1))
@@ -56,8 +73,10 @@ def identity_clusters(fact: DataFrame, players: DataFrame) -> DataFrame:
         F.max("age").alias("oldest"),
         F.count("*").alias("members"),
     )
+    namesakes = materialize(namesakes)
     within = salted_join(registrations, namesakes.where("members > 1"), _NAMESAKES)
-    links = within.select(F.col("player_id").alias("node"), "other").unionByName(_links_between(namesakes))
+    between = _links_between(_with_possible_match(namesakes.drop("whole_years", "members")))
+    links = within.select(F.col("player_id").alias("node"), "other").unionByName(between)
     return connected_components(links).toDF("player_id", "cluster_id", "cluster_size")
 
 

@@ -124,6 +124,16 @@ def test_identity_clusters_miss_no_link(spark, as_if_large, tmp_path):
     assert tuples(player_identity_clusters(spark, data_dir)) == expected
 
 
+def test_long_names_are_compared_in_full(spark, tmp_path):
+    # Made-up names of a few thousand characters, with edits at either end and in the middle.
+    name = "".join(Random(0).choices("abcdefgh", k=3_001))
+    names = [name, f"x{name}", name[:-1], f"{name[:1_500]}x{name[1_501:]}", f"{name[:-2]}xy", name * 300]
+    players = [{"player_id": n, "player_name": text, "age": 20} for n, text in enumerate(names)]
+    fact = [{"player_id": n, "team_id": 1} for n in range(len(names))]
+    clusters = player_identity_clusters(spark, write_tables(tmp_path, dim_players=players, fact_player_stats=fact))
+    assert tuples(clusters) == [(n, 0, 4) for n in range(4)]
+
+
 def test_similar_players(spark, data_dir):
     lines = sound(relation(data_dir, "current_lines"), CREDITS).query("mins > 0")
     totals = lines.groupby("player_id")[["mins", *CREDITS]].sum().query("mins >= 96")
