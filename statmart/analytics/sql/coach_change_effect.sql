@@ -8,7 +8,8 @@ WITH coached AS (
 ), changes AS (
     SELECT team_id, min(run_date) AS changed_on, arg_min(old_coach, run_date) AS old_coach_id, coach AS new_coach_id,
            min(before_run) AS before_run, max(run_date) AS after_run
-    FROM (SELECT *, count(*) FILTER (coach <> old_coach) OVER (PARTITION BY team_id ORDER BY run_date) AS spell FROM coached)
+    FROM (SELECT *, count(*) FILTER (coach <> old_coach) OVER (PARTITION BY team_id ORDER BY run_date) AS spell
+        FROM coached)
     WHERE spell > 0
     GROUP BY team_id, spell, coach
 ), lines AS (FROM ${weekly_lines} WHERE impact IS NOT NULL)

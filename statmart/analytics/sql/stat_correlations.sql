@@ -4,7 +4,8 @@ WITH rates AS (
     FROM ${current_lines}
     WHERE mins >= 48 AND impact + w_pct + plus_minus IS NOT NULL
 ), readings AS (
-    SELECT *, rank() OVER (PARTITION BY metric ORDER BY reading) + (count(*) OVER (PARTITION BY metric, reading) - 1) / 2
+    SELECT *, rank() OVER (PARTITION BY metric ORDER BY reading)
+           + (count(*) OVER (PARTITION BY metric, reading) - 1) / 2
                AS mean_rank
     FROM rates UNPIVOT (reading FOR metric IN (impact, w_pct, pts, reb, ast, stl, blk, tov, plus_minus))
 ), metrics AS (SELECT unnest(['impact', 'w_pct', 'pts', 'reb', 'ast', 'stl', 'blk', 'tov', 'plus_minus']) AS name)

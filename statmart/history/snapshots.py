@@ -10,7 +10,7 @@ from statmart.functions.logic import all_present
 from statmart.operators.joins import colocated
 from statmart.operators.rows import keep_first
 from statmart.operators.versions import scd2_snapshot, stretches, versions_by_stamp
-from statmart.plans.lines import identified, latest_per_key, timelines, weekly_lines
+from statmart.plans.lines import identified, latest_per_key, timelines
 from statmart.plans.runs import each_run, next_run, previous_run, run_dates
 from statmart.schemas import FACT, LINE_KEY, MEASURES, PLAYERS
 from statmart.sources.tables import read_table
@@ -47,7 +47,7 @@ def record_changes(table: StoredTable, fact: DataFrame, runs: Sequence[date] | N
     """Apply the runs that the history hasn't seen, all at once. A player at a team gets a version per change."""
     pending = table.pending(run_dates(fact) if runs is None else runs)
     if pending or not table.exists():
-        lines = weekly_lines(fact.where(F.col("run_date").isin(pending)))
+        lines = timelines(fact.where(F.col("run_date").isin(pending)), *LINE_KEY)
         lines = lines.select(*LINE_KEY, *MEASURES, "loaded_at", F.col("run_date").alias("valid_from"), "run_date")
         _apply(table, lines, LINE_KEY, MEASURES, max(pending, default=None))
 

@@ -1,6 +1,7 @@
 WITH lines AS (SELECT run_date, player_id, team_id, measures FROM ${weekly_lines}),
 earlier AS (
-    SELECT r.run_date, player_id, team_id, measures AS old FROM lines l JOIN ${fact_runs} r ON r.previous_run_date = l.run_date
+    SELECT r.run_date, player_id, team_id, measures AS old FROM lines l JOIN ${fact_runs} r
+    ON r.previous_run_date = l.run_date
 )
 SELECT run_date, player_id, team_id,
        CASE WHEN old IS NULL THEN 'insert' WHEN measures IS NULL THEN 'delete' ELSE 'update' END AS change_type,

@@ -6,4 +6,5 @@ WITH lines AS (
 SELECT * EXCLUDE (line_id, run_date, loaded_at, production, impact), loaded_at AS valid_from,
        lead(loaded_at) OVER (PARTITION BY player_id ORDER BY loaded_at) AS valid_to
 FROM lines l
-WHERE NOT EXISTS (FROM lines e WHERE e.player_id = l.player_id AND e.run_date < l.run_date AND e.loaded_at >= l.loaded_at)
+WHERE NOT EXISTS (FROM lines e
+      WHERE e.player_id = l.player_id AND e.run_date < l.run_date AND e.loaded_at >= l.loaded_at)

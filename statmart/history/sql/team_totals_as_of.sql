@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 7 DAY))::DATE AS as_of_date FROM fact_player_stats
+    SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 7 DAY))::DATE AS as_of_date
+    FROM fact_player_stats
 )
 SELECT as_of_date, team_id, count(*) AS players, sum(pts) AS total_points, sum(mins) AS total_minutes,
        avg(impact) AS avg_impact

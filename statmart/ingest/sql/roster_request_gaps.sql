@@ -1,4 +1,5 @@
-WITH needed AS (SELECT DISTINCT run_date, team_id, true AS needed FROM ${decode_stats_resultset} WHERE team_id IS NOT NULL),
+WITH needed AS (SELECT DISTINCT run_date, team_id, true AS needed FROM ${decode_stats_resultset}
+    WHERE team_id IS NOT NULL),
 requested AS (
     SELECT r.run_date, team_id, count(*) AS attempts, count_if(outcome = 'ok') AS successes, count(reason) AS unusable
     FROM roster_responses r

@@ -6,12 +6,14 @@ WITH keys AS (
     SELECT 'unique' AS check_name, unnest(names) AS name FROM keys
     UNION ALL
     SELECT 'not_null', unnest(names || ['fact_player_stats.player_id', 'fact_player_stats.team_id',
-                                        'stg_fact_player_stats.team_id', 'incremental.player_id', 'incremental.team_id'])
+                                        'stg_fact_player_stats.team_id', 'incremental.player_id',
+                                        'incremental.team_id'])
     FROM keys
     UNION ALL
     SELECT 'relationship', unnest(['fact_player_stats.player_id', 'fact_player_stats.team_id', 'dim_coaches.team_id'])
     UNION ALL
-    SELECT 'min_zero', unnest(['stg_fact_player_stats.points', 'stg_fact_player_stats.rebounds', 'mart.avg_total_points'])
+    SELECT 'min_zero', unnest(['stg_fact_player_stats.points', 'stg_fact_player_stats.rebounds',
+           'mart.avg_total_points'])
 ), raw_violations AS (
     SELECT 'not_null' AS check_name, relation, column_name FROM ${check_not_null}
     UNION ALL SELECT 'unique', relation, column_name FROM ${check_unique}

@@ -1,7 +1,8 @@
 WITH comparisons AS (
     SELECT *, unnest(['impact', 'w_pct', 'fg_pct']) AS metric FROM ${fact_runs} WHERE previous_run_date IS NOT NULL
 ), readings AS (
-    SELECT run_date AS read_on, metric, reading FROM ${weekly_lines} UNPIVOT (reading FOR metric IN (impact, w_pct, fg_pct))
+    SELECT run_date AS read_on, metric, reading FROM ${weekly_lines}
+    UNPIVOT (reading FOR metric IN (impact, w_pct, fg_pct))
 ), steps AS (
     SELECT c.*,
            count(*) FILTER (read_on = run_date) OVER pair AS n_values,

@@ -6,6 +6,7 @@ WITH listings AS (
     GROUP BY team_id, run_date
     WINDOW w AS (PARTITION BY team_id ORDER BY run_date)
 )
-SELECT team_id, run_date, coach_id, if(list_contains(coaches, coach_id), 'appointed', 'left') AS event, previous_run_date
+SELECT team_id, run_date, coach_id, if(list_contains(coaches, coach_id), 'appointed', 'left') AS event,
+       previous_run_date
 FROM (SELECT *, unnest(coaches || earlier) AS coach_id FROM listings)
 WHERE list_contains(coaches, coach_id) <> list_contains(earlier, coach_id)

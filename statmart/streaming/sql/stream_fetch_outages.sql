@@ -1,5 +1,6 @@
 WITH failures AS (
-    SELECT *, requested_at > lag(requested_at) OVER (PARTITION BY league_id ORDER BY requested_at) + INTERVAL 5 MINUTE AS opens
+    SELECT *, requested_at > lag(requested_at) OVER (PARTITION BY league_id ORDER BY requested_at) + INTERVAL 5 MINUTE
+           AS opens
     FROM roster_responses
     WHERE outcome <> 'ok'
 )

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from statmart.operators.joins import ROWS_PER_KEY_SETTING
 from statmart.session import build_session
 from statmart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,11 +56,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: salted shuffle joins, and groups that span several slices."""
-    changes = {
-        ROWS_PER_KEY_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, changes):
+    with settings(spark, AS_IF_LARGE):
         yield

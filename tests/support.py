@@ -12,12 +12,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from statmart.ingest.responses import service_headers
+from statmart.operators.joins import ROWS_PER_KEY_SETTING
 from statmart.plain_sql import plain_sql
 from statmart.schemas import CHANGED_FACT, FACT, MEASURES, PLAYER_LINE_LAYOUT, STAFF_LAYOUT, TABLE_LAYOUTS, ddl
 
 STATS_HEADERS = list(service_headers(PLAYER_LINE_LAYOUT).values())
 STAFF_HEADERS = list(service_headers(STAFF_LAYOUT).values())
 
+# Settings under which small inputs take the paths of large ones: salted shuffle joins, and groups that span slices.
+AS_IF_LARGE = {
+    ROWS_PER_KEY_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 LAYOUTS = {
     **TABLE_LAYOUTS,
     CHANGED_FACT: {
