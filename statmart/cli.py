@@ -86,7 +86,9 @@ def _stream(inputs: _Inputs) -> None:
 def _extract(inputs: _Inputs) -> None:
     """Decode the service responses and land them as CSV."""
     stats = inputs.table(STATS_RESPONSES)
-    extract_runs(inputs.warehouse, stats, inputs.table(ROSTER_RESPONSES), run_dates(stats))
+    landed = extract_runs(inputs.warehouse, stats, inputs.table(ROSTER_RESPONSES), run_dates(stats))
+    for name, records in landed.items():
+        _log.info("Landed %d records of %s", records, name)
 
 
 def _load(inputs: _Inputs) -> None:
@@ -176,6 +178,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("statmart").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(f"statmart {options.command}"), options.warehouse)
     failed_checks = options.job(_Inputs(warehouse, options))
     return 1 if options.strict and failed_checks else 0

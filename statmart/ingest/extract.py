@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.times import run_start
@@ -55,17 +55,20 @@ def extract_star(decoded_stats: DataFrame, decoded_rosters: DataFrame) -> dict[s
     return {**star, COACHES: head_coaches(staff_lines(decoded_rosters), ["response_id", "set_no", "row_no"])}
 
 
-def publish_landing(warehouse: Warehouse, tables: Mapping[str, DataFrame], runs: Sequence[date]) -> None:
-    """Write one CSV folder per table and run, in place of whatever those runs had landed before."""
+def publish_landing(warehouse: Warehouse, tables: Mapping[str, DataFrame], runs: Sequence[date]) -> dict[str, int]:
+    """Write one CSV folder per table and run, in place of what those runs had landed; return the records per table."""
 
-    def land(name: str) -> None:
-        warehouse.landing(name).replace_partitions(tables[name], "run_date", runs, max(runs, default=None))
+    def land(name: str) -> int:
+        tally = Observation()
+        records = tables[name].observe(tally, F.count("*").alias("records"))
+        warehouse.landing(name).replace_partitions(records, "run_date", runs, max(runs, default=None))
+        return tally.get["records"]
 
-    side_by_side(warehouse.spark, *(partial(land, name) for name in tables))
+    return dict(zip(tables, side_by_side(warehouse.spark, *(partial(land, name) for name in tables))))
 
 
-def extract_runs(warehouse: Warehouse, stats: DataFrame, rosters: DataFrame, runs: Sequence[date]) -> None:
-    """Decode the responses of these runs once, quarantine the unusable ones and land the rest."""
+def extract_runs(warehouse: Warehouse, stats: DataFrame, rosters: DataFrame, runs: Sequence[date]) -> dict[str, int]:
+    """Decode these runs' responses once, quarantine the unusable ones, land the rest; return the records per table."""
     wanted = F.col("run_date").isin(list(runs))
     decoded = side_by_side(
         warehouse.spark,
@@ -73,7 +76,7 @@ def extract_runs(warehouse: Warehouse, stats: DataFrame, rosters: DataFrame, run
         lambda: materialize(decode_rosters(rosters.where(wanted))),
     )
     warehouse.table(QUARANTINE).replace_partitions(unusable(*decoded), "run_date", runs)
-    publish_landing(warehouse, extract_star(*decoded), runs)
+    return publish_landing(warehouse, extract_star(*decoded), runs)
 
 
 def stamp_load_time(fact: DataFrame) -> DataFrame:

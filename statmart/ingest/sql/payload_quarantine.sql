@@ -9,8 +9,8 @@ faults AS (
     UNION SELECT source, response_id, 5 FROM cells
     WHERE cell IS NOT NULL AND CASE
         WHEN header LIKE '%ID' THEN NOT regexp_full_match(cell, '-?\d+') OR try_cast(cell AS BIGINT) IS NULL
-        WHEN NOT regexp_matches(header, 'NAME|ABBREVIATION|TYPE') THEN isfinite(try_cast(cell AS DOUBLE)) IS NOT TRUE
-            END
+        WHEN NOT regexp_matches(header, 'NAME|ABBREVIATION|TYPE')
+            THEN isfinite(try_cast(cell AS DOUBLE)) IS NOT TRUE END
 )
 SELECT source, response_id, run_date, league_id,
        ['unreadable', 'no_result_set', 'missing_header', 'ragged_row', 'bad_value'][min(fault)] AS reason

@@ -32,8 +32,8 @@ SELECT file_id, line_no, file_name, table_name, in_force, record_text, league_id
        if(table_name = 'fact_player_stats', run_date::TIMESTAMP, NULL) AS loaded_at,
        CASE WHEN NOT closed OR len(f) <> len(layout) THEN 'field_count'
             WHEN list_bool_or([
-                f[k] IS NOT NULL AND CASE layout[k] WHEN 'i' THEN i[k] IS NULL WHEN 'n'
-                    THEN isfinite(n[k]) IS NOT TRUE END
+                f[k] IS NOT NULL AND CASE layout[k]
+                    WHEN 'i' THEN i[k] IS NULL WHEN 'n' THEN isfinite(n[k]) IS NOT TRUE END
                 FOR k IN range(1, len(layout) + 1)
             ]) THEN 'bad_value' END AS reason
 FROM typed

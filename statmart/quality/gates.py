@@ -33,7 +33,7 @@ def first_lines_with_copies(fact: DataFrame) -> DataFrame:
     The least and the greatest set of measures differ exactly if any two do, so one partial aggregation does it all.
     """
     measures = F.struct(*MEASURES)
-    groups = fact.groupBy(*_GRAIN).agg(
+    groups = fact.groupBy(*LINE_KEY, "run_date").agg(
         F.min_by(F.struct("line_id", *MEASURES, "loaded_at"), "line_id").alias("first"),
         F.count("*").alias("copies"),
         differs(F.min(measures), F.max(measures)).alias("conflicting"),

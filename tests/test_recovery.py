@@ -110,10 +110,11 @@ def test_a_half_landed_run_is_not_loaded_and_landing_again_adds_nothing(spark, w
     with pytest.raises(FileNotFoundError, match=TEAMS):
         read_landed_run(warehouse, LATER_RUNS[0])
 
-    extract_runs(warehouse, *responses, LATER_RUNS)
+    records = extract_runs(warehouse, *responses, LATER_RUNS)
     extract_runs(warehouse, *responses, LATER_RUNS[:1])
     landed = stack({name: warehouse.landing(name).read() for name in RAW_TABLE_NAMES}, "table_name")
     assert_matches_sql(landed.select("table_name", "run_date", *STAR_COLUMNS), awkward, "extract_to_landing")
+    assert records == dict(tuples(landed.groupBy("table_name").count()))
     assert_matches_sql(warehouse.table(QUARANTINE).read().drop("payload"), awkward, "payload_quarantine")
     assert not read_landed_run(warehouse, LATER_RUNS[-1]).fact.isEmpty()
     header, *records = next(Path(warehouse.landing(FACT).path).glob("*/run_date=*/*.csv")).read_text().splitlines()
