@@ -21,6 +21,8 @@ from statmart.sources.scratch import materialize, materialize_measured
 # Tasks carry this module's code with them, so the executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A cell is named by the children taken on the way to it.
+_ROOT = ""
 _CUTS = [0.25, 0.5, 0.75]
 _SKETCH_ACCURACY = 100
 _QUERIES_PER_BLOCK = 64
@@ -37,7 +39,8 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
     if cell_size <= k:
         raise ValueError("A cell must be able to hold a point and all its neighbours")
     # Of any number of points in one spot, only the lowest k + 1 ids can be anybody's neighbour.
-    contenders = materialize(top_rows(points, ["vector"], ["id"], k + 1))
+    contenders = top_rows(points, ["vector"], ["id"], k + 1)
+    contenders = materialize(contenders.withColumns({"cell": F.lit(_ROOT), "radius": F.lit(math.inf)}))
     located, levels = _build_tree(contenders.drop("place"), dimensions, cell_size)
 
     def search_home(cell: pa.Table) -> pa.Table:
@@ -48,7 +51,8 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
 
     at_home = located.select("id", "vector", "cell", "radius").groupBy("cell")
     at_home = at_home.applyInArrow(search_home, f"{_LOCATED}, {_FOUND}")
-    at_home = materialize(at_home.withColumn("radius", F.coalesce(F.get("distances", k - 1), "radius")))
+    radius = F.coalesce(F.get("distances", k - 1), "radius")
+    at_home = materialize(at_home.withColumns({"radius": radius, "home": F.col("cell"), "cell": F.lit(_ROOT)}))
     visitors = materialize(_route(at_home, levels, dimensions))
     busy = HotKeys.find(visitors, ["cell"])
     hosts = busy.copy(located.select("id", "vector", "cell")).groupBy(*busy.columns)
@@ -68,8 +72,7 @@ def _crowded_out(points: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
 
 
 def _build_tree(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each point a `cell` and a `radius` that surely holds its neighbours, and return the splits of each level."""
-    points = points.withColumns({"cell": F.lit(""), "radius": F.lit(math.inf)})
+    """Move each point down to its `cell`, with a `radius` that surely holds its neighbours; also return the splits."""
     levels = []
     while True:
         splits, measured = materialize_measured(_splits(points, dimensions, cell_size), cells=F.count("*"))
@@ -118,12 +121,12 @@ def _child_cell(child: Column) -> Column:
 
 
 def _route(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
-    """Send each query down the tree into every cell, but its own, that lies within its radius.
+    """Send each query from the root into every cell, but its `home`, that lies within its radius.
 
     `gaps` holds, per axis, how far the query is from the cell it has reached, and `squared` their squares' sum.
     """
-    start = {"home": F.col("cell"), "cell": F.lit(""), "gaps": F.lit([0.0] * dimensions), "squared": F.lit(0.0)}
-    queries = queries.select("id", "vector", "radius", "cell").withColumns(start)
+    start = {"gaps": F.lit([0.0] * dimensions), "squared": F.lit(0.0)}
+    queries = queries.select("id", "vector", "radius", "home", "cell").withColumns(start)
     children = F.explode_outer(F.sequence(F.lit(0), F.array_size("cuts")))
     gap = F.expr("greatest(gaps[axis], get(cuts, child - 1) - vector[axis], vector[axis] - get(cuts, child))")
     in_child = {

@@ -9,6 +9,7 @@ from statmart.history.changes import increments
 from statmart.ingest.responses import decode_stats, player_lines, unusable
 from statmart.ingest.uploads import expected_uploads, rejected, uploaded_records
 from statmart.models.views import enriched_player_stats
+from statmart.operators import neighbours
 from statmart.operators import rows as row_operators
 from statmart.operators.joins import ROWS_PER_KEY_SETTING, lookup_join
 from statmart.plans.enrichment import merged_in_one_pass
@@ -81,6 +82,19 @@ def test_the_pool_team_is_split_in_the_joins(spark, season, as_if_large, plan):
     assert shuffles and all("_salt" in line for line in shuffles)
 
 
+def test_the_neighbour_search_joins_only_on_keys(spark, plan, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr(neighbours, "materialize", recorded)
+    points = spark.range(40).selectExpr("id", "array(sin(id), cos(3 * id)) AS vector")
+    plans.append(plan(neighbours.nearest_neighbours(points, dimensions=2, k=2, cell_size=20)))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", "".join(plans))
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, season, as_if_large, plan):
     rows = spark.range(3).selectExpr("string(id) AS team_abbreviation")
     large = materialize(spark.range(200_000).selectExpr("string(id) AS team_abbreviation", "sha(string(id)) AS name"))
