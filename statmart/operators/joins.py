@@ -1,22 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.sources.storage import input_bytes
+from statmart.sources.scratch import materialize_measured
+from statmart.sources.storage import input_bytes, keeps_file_order, most_rows
 
 ROWS_PER_KEY_SETTING = "spark.statmart.join.rowsPerKey"
+BROADCAST_BYTES_SETTING = "spark.statmart.join.broadcastBytes"
 
 _DEFAULT_ROWS_PER_KEY = 200_000
-_COLOCATED_ROWS_PER_KEY = 5_000
 _SAMPLED_ROWS_PER_KEY = 50
-_MOST_HOT_KEYS = 2_000
-_TYPICAL_ROW_BYTES = 32
-_LOOKUP_BYTES = 4 << 20
+_DEFAULT_BROADCAST_BYTES = 8 << 20
+_PIECES_PER_TIER = 8
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,48 +34,67 @@ def rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(_DEFAULT_ROWS_PER_KEY)))
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are small enough to be sent to every executor."""
+    limit = stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    return input_bytes(stored) <= int(limit)
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task, and the number of pieces that each is split into.
+    """The keys with too many rows for one task, and the number of pieces that each is split into, as a stored table.
 
     They decide only where rows go, never which rows match, so an estimate is good enough.
     """
 
     keys: Sequence[str]
     pieces: DataFrame | None
+    split_by: Sequence[str] = ()
+    by_place: bool = True
     salt: str = "_salt"
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str], limit: int | None = None) -> Self:
-        """Estimate from a sample which keys, null included, have more than `limit` rows.
+    def find(cls, df: DataFrame, keys: Sequence[str], limit: int | None = None, split_by: Sequence[str] = ()) -> Self:
+        """Estimate from a sample which keys, null included, have more than `limit` rows. All of them are listed.
 
-        The list holds at most 2,000 keys. Any key beyond those has under 0.05 percent of the rows, and is left to
-        Spark's adaptive skew handling. An input too small to overload a task isn't sampled at all.
+        `split_by` names a few columns that vary within a key and are needed anyway. Where their values divide every
+        hot key finely enough, the salt is a plain function of them, and later filters still reach the scans. A table
+        whose files hold no more than `limit` rows in all isn't sampled.
         """
-        spark = df.sparkSession
-        limit = limit or rows_per_key(spark)
-        if input_bytes(df) <= limit * _TYPICAL_ROW_BYTES:
+        limit = limit or rows_per_key(df.sparkSession)
+        if most_rows(df) <= limit:
             return cls(keys, None)
         fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / limit)
-        sizes = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        hot = sizes.select(*keys, F.ceil(F.col("count") / (fraction * limit)).alias("_pieces")).where("_pieces > 1")
-        found = hot.orderBy(F.desc("_pieces")).limit(_MOST_HOT_KEYS).toArrow()
-        return cls(keys, spark.createDataFrame(found, hot.schema) if found.num_rows else None)
+        parts = df.select(*keys, *split_by).sample(fraction, seed=0).groupBy(*keys, *split_by).count()
+        sizes = parts.groupBy(*keys).agg(
+            F.ceil(F.sum("count") / (fraction * limit)).alias("_pieces"),
+            (F.max("count") > fraction * limit).alias("_lumpy"),
+        )
+        hot, measured = materialize_measured(sizes.where("_pieces > 1"), n=F.count("*"), lumpy=F.bool_or("_lumpy"))
+        return cls(keys, hot.drop("_lumpy"), split_by, measured["lumpy"]) if measured["n"] else cls(keys, None)
 
     @property
     def columns(self) -> list[str]:
         """The columns on which spread rows meet their copied partners."""
         return [*self.keys] if self.pieces is None else [*self.keys, self.salt]
 
+    def with_salt_named(self, salt: str) -> Self:
+        """The same keys under another salt column, for rows that are split in two ways at once."""
+        return replace(self, salt=salt)
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of its pieces, numbered from 1, and all other rows piece 0.
 
-        The piece is a hash of the row's values and of its input partition. The latter splits even a flood of exact
-        copies, and unlike a random number it sends a row to the same place when a lost task is run again.
+        Rows that their values don't tell apart, such as a flood of copies, are split by their place in the input: their
+        position if they come straight from files, else their partition. Unlike a random number, either sends a row to
+        the same piece when a lost task is run again.
         """
         if self.pieces is None:
             return rows
-        piece = 1 + F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_pieces")
+        traits = [F.col(name) for name in self.split_by]
+        if self.by_place:
+            traits.append(F.monotonically_increasing_id() if keeps_file_order(rows) else F.spark_partition_id())
+        piece = 1 + F.pmod(F.xxhash64(*traits), "_pieces")
         return self._with_salt(rows, F.when(F.isnotnull("_pieces"), piece).otherwise(0))
 
     def copy(self, partners: DataFrame) -> DataFrame:
@@ -98,11 +117,10 @@ class HotKeys:
         rows = self.spread(rows)
         for dimension in dimensions:
             dimension = dimension.dropna(subset=list(self.keys))
-            floods = HotKeys.find(dimension, self.keys).pieces if may_repeat else None
-            if floods is None:
+            theirs = HotKeys.find(dimension, self.keys).with_salt_named("_dimension_salt") if may_repeat else None
+            if theirs is None or theirs.pieces is None:
                 rows = rows.join(self.copy(dimension), self.columns, "left")
                 continue
-            theirs = HotKeys(self.keys, floods, "_dimension_salt")
             partners = self.copy(theirs.spread(dimension)).withColumn("_matched", F.lit(True))
             rows = theirs.copy(rows).join(partners, [*self.columns, theirs.salt], "left")
             # A flooded key certainly has partners, so a piece without any doesn't make a row unmatched.
@@ -110,35 +128,47 @@ class HotKeys:
         return rows.drop(self.salt)
 
     def _with_salt(self, df: DataFrame, piece: Column) -> DataFrame:
-        with_pieces = null_safe_join(df, F.broadcast(self.pieces), self.keys, "left")
-        return with_pieces.withColumn(self.salt, piece).drop("_pieces")
+        return self._with_pieces(df).withColumn(self.salt, piece).drop("_pieces")
+
+    def _with_pieces(self, df: DataFrame) -> DataFrame:
+        """A list too long to broadcast is joined by a shuffle, in which a shorter list splits the hottest keys."""
+        if fits_broadcast(self.pieces):
+            return null_safe_join(df, F.broadcast(self.pieces), self.keys, "left")
+        coarser = self.pieces.withColumn("_pieces", F.ceil(F.col("_pieces") / _PIECES_PER_TIER)).where("_pieces > 1")
+        coarser, measured = materialize_measured(coarser, n=F.count("*"))
+        hottest = replace(self, pieces=coarser if measured["n"] else None, salt=f"{self.salt}_tier")
+        return null_safe_join(hottest.spread(df), hottest.copy(self.pieces), hottest.columns, "left").drop(hottest.salt)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """`left.join(right, keys, how)`, with the left side's hot keys split over several tasks.
 
     Finding them costs a sampled scan of the key columns. If the left side is costly to compute, name in `sized_by` a
     cheaper frame with at least as many rows per key, such as the table it was derived from.
     """
-    return HotKeys.find(left if sized_by is None else sized_by, keys).join(left, right, how)
+    return HotKeys.find(left if sized_by is None else sized_by, keys, split_by=split_by).join(left, right, how)
 
 
 def colocated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by the keys once, so that a series of steps within those keys needs no further shuffle.
 
-    That sends the rows unreduced, so it is done only if all keys are small. Otherwise the frame stays as it is, and
-    each step shuffles what it has reduced.
+    That sends the rows unreduced, so it is done only if no key is hot. Otherwise the frame stays as it is, and each
+    step shuffles what it has reduced.
     """
-    limit = min(rows_per_key(df.sparkSession), _COLOCATED_ROWS_PER_KEY)
-    return df.repartition(*keys) if HotKeys.find(df, keys, limit).pieces is None else df
+    return df.repartition(*keys) if HotKeys.find(df, keys).pieces is None else df
 
 
 def lookup_join(
-    left: DataFrame, lookup: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+    left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """Left join to a stored lookup table: broadcast if its files hold at most 4 MiB, salted otherwise."""
-    if input_bytes(lookup) <= _LOOKUP_BYTES:
-        return left.join(F.broadcast(lookup), list(keys), "left")
-    return salted_join(left, lookup, keys, "left", sized_by)
+    """Join to a stored table: by broadcast if it `fits_broadcast`, else by a salted shuffle."""
+    if fits_broadcast(lookup):
+        return left.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(left, lookup, keys, how, sized_by)

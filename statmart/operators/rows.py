@@ -59,12 +59,12 @@ def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def on_all_cores(df: DataFrame, *ids: str) -> DataFrame:
-    """Deal out rows that are costly to process by their ids, unless the scan is large enough to occupy every core.
+    """Deal out rows that are costly to process by their ids, unless the scan has enough parts to occupy every core.
 
     A Parquet row group cannot be split, so without this a modest table of well-compressed text is parsed by one task.
     """
     size, cores = input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    if not _LEAST_BYTES_PER_TASK < size < cores * _ROW_GROUP_BYTES:
+    if not _LEAST_BYTES_PER_TASK < size < cores * _ROW_GROUP_BYTES or len(df.inputFiles()) >= cores:
         return df
     return df.repartition(min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK)), *ids)
 

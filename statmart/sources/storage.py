@@ -1,9 +1,15 @@
 """The few file-system calls that DataFrames don't offer. They work on any URI that Spark can read."""
 
+import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Steps of a logical plan that neither reorder nor multiply rows, and further ones that only reorder or reduce them.
+_ROW_BY_ROW = {"LogicalRelation", "Project", "Filter", "SubqueryAlias", "View", "Union"}
+_REGROUPING = {"Aggregate", "Deduplicate", "Window", "RepartitionByExpression"}
+_MOST_FOOTERS_READ = 64
+
 
 def _locate(spark: SparkSession, path):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -57,3 +63,37 @@ def input_bytes(df: DataFrame) -> int:
     """The stored size of all that the frame reads, from the listings that Spark holds; huge where that is unknown."""
     scans = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
+
+
+def most_rows(df: DataFrame) -> float:
+    """An upper bound on the frame's rows that costs no job: those in the footers of the few Parquet files it reads.
+
+    It is infinite for a frame that reads many files or other sources, or has a step that can multiply rows.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    if not _made_of(plan, _ROW_BY_ROW | _REGROUPING):
+        return math.inf
+    files = df._jdf.inputFiles()
+    if len(files) > _MOST_FOOTERS_READ or not all(name.endswith(".parquet") for name in files):
+        return math.inf
+    return plan.collectLeaves().size() * sum(_footer_rows(df.sparkSession, name) for name in files)
+
+
+def keeps_file_order(df: DataFrame) -> bool:
+    """Whether the rows come from files without a shuffle, so that a repeated task sees them in the same order."""
+    return _made_of(df._jdf.queryExecution().analyzed(), _ROW_BY_ROW | {"Generate"})
+
+
+def _made_of(plan, steps: set[str]) -> bool:
+    children = plan.children()
+    return plan.nodeName() in steps and all(_made_of(children.apply(n), steps) for n in range(children.size()))
+
+
+def _footer_rows(spark: SparkSession, uri: str) -> int:
+    _, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = opener.open(spark._jsc.hadoopConfiguration(), location)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
