@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statmart.functions.logic import all_present
 from statmart.functions.metrics import production
 from statmart.functions.numbers import rounded
-from statmart.operators.joins import salted_join
+from statmart.operators.joins import HotKeys
 from statmart.operators.ordered import rank_rounded
 from statmart.operators.versions import stretches
 from statmart.plans.lines import scored, timelines, weekly_lines
@@ -88,7 +88,8 @@ def change_effects(fact: DataFrame, coaches: DataFrame) -> DataFrame:
     changes = materialize(coaching_changes(coaches))
     ends = changes.select(*change, F.explode(F.array("before_run", "after_run")).alias("run_date"))
     # Few runs of a team border on a change, so the others are dropped before the lines are deduplicated.
-    lines = weekly_lines(salted_join(fact, ends.select("run_date", "team_id"), ["run_date", "team_id"], "left_semi"))
+    large = HotKeys.find(fact, ["run_date", "team_id"], split_by=["player_id"])
+    lines = weekly_lines(large.join(fact, ends.select("run_date", "team_id"), "left_semi"))
     lines = lines.select("run_date", "team_id", "player_id", "mins", production().alias("production"))
     lines = lines.where((F.col("mins") > 0) & F.isnotnull("production"))
     is_before = F.col("run_date") < F.col("changed_on")
@@ -97,7 +98,7 @@ def change_effects(fact: DataFrame, coaches: DataFrame) -> DataFrame:
         for side, applies in (("before", is_before), ("after", ~is_before))
         for measure in ("mins", "production")
     ]
-    players = salted_join(lines, ends, ["run_date", "team_id"], sized_by=fact).groupBy(*change, "player_id").agg(*sides)
+    players = large.join(lines, ends).groupBy(*change, "player_id").agg(*sides)
     new_minutes = F.sum(F.col("mins_after") - F.col("mins_before"))
     new_production = F.sum(F.col("production_after") - F.col("production_before"))
     effects = (

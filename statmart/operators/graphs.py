@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.operators.joins import HotKeys, salted_join
+from statmart.operators.joins import HotKeys, fair_share, salted_join
 from statmart.sources.scratch import materialize, materialize_measured
 
 _STEPS_PER_WRITE = 8
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, measured = materialize_measured(links.where("node != other").distinct(), links=F.count("*"))
         if not measured["links"]:
             break
-        hubs = HotKeys.find(links, ["node"])
+        hubs = HotKeys.find(links, ["node"], fair_share(edges.sparkSession, measured["links"]), split_by=["other"])
         leaders = materialize(_leaders(links, hubs, phase))
         levels.append(leaders)
         for _ in range(2):
@@ -36,11 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = levels.pop() if levels else links.withColumnRenamed("other", "leader")
     for leaders in reversed(levels):
         above = roots.select(F.col("node").alias("leader"), F.col("leader").alias("root"))
-        roots = salted_join(leaders, above, ["leader"], "left")
+        roots = salted_join(leaders, above, ["leader"], "left", split_by=["node"])
         roots = roots.select("node", F.coalesce("root", "leader").alias("leader"))
     roots = materialize(roots) if levels else roots
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return salted_join(roots, components, ["leader"]).drop("leader")
+    return salted_join(roots, components, ["leader"], split_by=["node"]).drop("leader")
 
 
 def _leaders(links: DataFrame, hubs: HotKeys, phase: int) -> DataFrame:
@@ -75,7 +75,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     scores = flows.where(F.isnotnull("dead_end")).select("node", F.lit(1.0).alias("score"))
     if not n_nodes:
         return scores
-    hubs = HotKeys.find(flows, ["node"])
+    hubs = HotKeys.find(flows, ["node"], split_by=["target"])
     while True:
         base = ((1 - damping) * measured["total"] + damping * measured["stuck"]) / n_nodes
         scores = scores.withColumn("score", F.col("score") / base)

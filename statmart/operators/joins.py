@@ -14,9 +14,10 @@ ROWS_PER_KEY_SETTING = "spark.statmart.join.rowsPerKey"
 BROADCAST_BYTES_SETTING = "spark.statmart.join.broadcastBytes"
 
 _DEFAULT_ROWS_PER_KEY = 200_000
+_FEWEST_ROWS_WORTH_SPLITTING = 100
 _SAMPLED_ROWS_PER_KEY = 50
 _DEFAULT_BROADCAST_BYTES = 8 << 20
-_PIECES_PER_TIER = 8
+_PIECES_PER_TIER = 32
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,6 +35,12 @@ def rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(_DEFAULT_ROWS_PER_KEY)))
 
 
+def fair_share(spark: SparkSession, n_rows: int) -> int:
+    """A lower limit than `rows_per_key` for a table of known size: twice what each task gets in an even shuffle."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(rows_per_key(spark), max(2 * n_rows // tasks, _FEWEST_ROWS_WORTH_SPLITTING))
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether the files of a stored table are small enough to be sent to every executor."""
     limit = stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
@@ -137,7 +144,9 @@ class HotKeys:
         coarser = self.pieces.withColumn("_pieces", F.ceil(F.col("_pieces") / _PIECES_PER_TIER)).where("_pieces > 1")
         coarser, measured = materialize_measured(coarser, n=F.count("*"))
         hottest = replace(self, pieces=coarser if measured["n"] else None, salt=f"{self.salt}_tier")
-        return null_safe_join(hottest.spread(df), hottest.copy(self.pieces), hottest.columns, "left").drop(hottest.salt)
+        listed = hottest.copy(self.pieces.withColumnRenamed("_pieces", f"{self.salt}_pieces"))
+        joined = null_safe_join(hottest.spread(df), listed, hottest.columns, "left")
+        return joined.drop(hottest.salt).withColumnRenamed(f"{self.salt}_pieces", "_pieces")
 
 
 def salted_join(

@@ -167,4 +167,5 @@ def rank_rounded(df: DataFrame, groups: Sequence[str], value: str, name: str) ->
     counts = df.groupBy(*groups, value).agg(F.count("*").alias("_rows"))
     greater = Window.partitionBy(*groups).orderBy(F.desc_nulls_first(value)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(*groups, value, (F.coalesce(F.sum("_rows").over(greater), F.lit(0)) + 1).alias(name))
-    return null_safe_join(df, ranks, [*groups, value], "left")
+    common = HotKeys.find(df, [*groups, value])
+    return null_safe_join(common.spread(df), common.copy(ranks), common.columns, "left").drop(common.salt)

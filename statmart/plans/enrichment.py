@@ -26,13 +26,17 @@ _PLAYER_IN_RUN = ("player_id", "run_date")
 _TEAM_IN_RUN = ("team_id", "run_date")
 
 
+def _hot(raw: RawTables, keys: tuple[str, ...], split_by: str = "line_id") -> HotKeys:
+    return HotKeys.find(raw.fact, keys, split_by=[split_by])
+
+
 def enrich_player_stats(raw: RawTables) -> DataFrame:
     """Every combination of a fact row with its run's matching dimension rows. Facts without a match stay."""
     players = raw.players.select(*_PLAYER_IN_RUN, "player_name")
     teams = raw.teams.select(*_TEAM_IN_RUN, "team_abbreviation")
     coaches = raw.coaches.select(*_TEAM_IN_RUN, "coach_id", coach_name())
-    rows = HotKeys.find(raw.fact, _PLAYER_IN_RUN).attach(stage_fact(raw.fact), players, may_repeat=True)
-    rows = HotKeys.find(raw.fact, _TEAM_IN_RUN).attach(rows, teams, coaches, may_repeat=True)
+    rows = _hot(raw, _PLAYER_IN_RUN).attach(stage_fact(raw.fact), players, may_repeat=True)
+    rows = _hot(raw, _TEAM_IN_RUN).attach(rows, teams, coaches, may_repeat=True)
     return rows.select("line_id", "run_date", *ENRICHED_COLUMNS)
 
 
@@ -45,7 +49,7 @@ def enrich_with_copies(raw: RawTables) -> DataFrame:
     players = counted(raw.players, "n_players", *_PLAYER_IN_RUN)
     teams = counted(raw.teams, "n_teams", *_TEAM_IN_RUN, "team_abbreviation")
     coaches = counted(raw.coaches, "n_coaches", *_TEAM_IN_RUN, coach_name())
-    rows = HotKeys.find(raw.fact, _TEAM_IN_RUN).attach(stage_fact(raw.fact), teams, coaches)
+    rows = _hot(raw, _TEAM_IN_RUN, "player_id").attach(stage_fact(raw.fact), teams, coaches)
     # A player who is listed once multiplies nothing, which leaves few to join.
     rows = lookup_join(rows, materialize(players.where("n_players > 1")), _PLAYER_IN_RUN, sized_by=raw.fact)
     copies = F.expr("nvl(n_players, 1) * nvl(n_teams, 1) * nvl(n_coaches, 1)")
@@ -62,9 +66,9 @@ def _winners(raw: RawTables, fact: DataFrame, keys: tuple[str, ...]) -> DataFram
     teams = first_per_run(raw.teams, "team_id").select(*_TEAM_IN_RUN, "team_abbreviation")
     coaches = keep_first(raw.coaches, [*_TEAM_IN_RUN, "coach_id"], ["line_id"])
     coaches = coaches.select(*_TEAM_IN_RUN, "coach_id", coach_name())
-    rows = HotKeys.find(raw.fact, _TEAM_IN_RUN).attach(stage_fact(fact), teams, coaches)
+    rows = _hot(raw, _TEAM_IN_RUN).attach(stage_fact(fact), teams, coaches)
     rows = keep_first(rows, keys, [F.desc("run_date"), F.desc_nulls_last("loaded_at"), "line_id"])
-    return HotKeys.find(raw.fact, _PLAYER_IN_RUN).attach(rows, players).select(*ENRICHED_COLUMNS, "run_date")
+    return _hot(raw, _PLAYER_IN_RUN).attach(rows, players).select(*ENRICHED_COLUMNS, "run_date")
 
 
 def merge_candidates(raw: RawTables) -> DataFrame:
