@@ -32,6 +32,8 @@ def rounded(value: Column) -> Column:
 
     A mean that is exactly 0.615 in decimals may come out of double arithmetic a hair above or below, depending on
     the order of the additions. Moving it outward by more than that error makes every such half fall the same way.
+    The price is that a value truly below a half also rounds up if it is within that hair: a share of 1e-12 of the
+    value, but at least 1e-11 and at most 1e-5.
     """
     hair = F.least(F.greatest(F.abs(value) * 1e-12, F.lit(1e-11)), F.lit(1e-5))
     return F.round(value + F.signum(value) * hair, 2)

@@ -13,8 +13,8 @@ from statmart.functions.parsing import PLAIN_NUMBER, has_bad_number
 from statmart.operators.rows import with_computed_once
 from statmart.schemas import Layout
 
-_RESULT_SET = "struct<name: string, headers: array<string>, rowSet: array<array<string>>>"
-_ENVELOPE = f"body struct<resultSets: array<{_RESULT_SET}>>, closed boolean, _corrupt string"
+_RESULT_SETS = "array<struct<name: {0}, headers: array<{0}>, rowSet: array<array<{0}>>>>"
+_ENVELOPE = f"body array<struct<resultSets: {_RESULT_SETS.format('string')}, seal: bigint>>, _corrupt string"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
@@ -24,16 +24,42 @@ _STRICT_JSON = {
 
 def with_result_sets(responses: DataFrame) -> DataFrame:
     """Add `sets`, the parsed result sets of each `payload`, with cells as text; null if it isn't of the right form."""
-    # On its own the parser would stop at the end of the first value, and overlook anything that follows it.
-    enclosed = F.concat(F.lit('{"body":'), F.col("payload"), F.lit(',"closed":true}'))
+    # On its own the parser would stop at the end of the first value, and overlook anything that follows it. So the
+    # payload is listed between two seals. They hold its hash, which it cannot contain itself.
+    seal = F.format_string('{"seal":%d}', F.xxhash64("payload"))
+    enclosed = F.concat(F.lit('{"body":['), seal, F.lit(","), F.col("payload"), F.lit(","), seal, F.lit("]}"))
     parsed = with_computed_once(responses, _parsed=F.from_json(enclosed, _ENVELOPE, _STRICT_JSON))
-    sets = F.col("_parsed.body.resultSets")
+    before, document, after = (F.get("_parsed.body", place) for place in range(3))
+    sets = document["resultSets"]
 
     def complete(result_set: Column) -> Column:
         return result_set["headers"].isNotNull() & F.forall(result_set["rowSet"], lambda row: row.isNotNull())
 
-    readable = F.col("_parsed.closed") & F.col("_parsed._corrupt").isNull() & F.forall(sets, complete)
-    return with_computed_once(parsed, sets=F.when(readable, sets)).drop("_parsed")
+    sealed = (before["seal"] == F.xxhash64("payload")) & (after["seal"] == before["seal"])
+    readable = sealed & F.col("_parsed._corrupt").isNull() & F.forall(sets, complete)
+    return with_computed_once(parsed, sets=F.when(readable, F.when(_well_typed(sets), sets))).drop("_parsed")
+
+
+def _well_typed(sets: Column) -> Column:
+    """Whether names and headers are text, and cells are text or numbers; null is allowed for all.
+
+    Reading as text accepts any JSON value. Only where a text could have been another value is the payload parsed again.
+    """
+
+    def in_doubt(result_set: Column) -> Column:
+        labels = F.concat_ws("\n", F.lit(""), result_set["name"], result_set["headers"])
+        cells = F.concat_ws("\n", F.lit(""), F.flatten(result_set["rowSet"]))
+        return labels.rlike(r"\n(?:[-\d{\[]|true|false)") | cells.rlike(r"\n(?:[{\[]|true|false)")
+
+    def all_among(values: Column, kinds: str) -> Column:
+        return F.forall(values, lambda value: value.isNull() | F.schema_of_variant(value).rlike(f"^(?:VOID|{kinds})"))
+
+    def as_documented(result_set: Column) -> Column:
+        labels, cells = F.concat(F.array(result_set["name"]), result_set["headers"]), F.flatten(result_set["rowSet"])
+        return all_among(labels, "STRING") & all_among(cells, "STRING|BIGINT|DECIMAL|DOUBLE")
+
+    typed = F.from_json("payload", f"resultSets {_RESULT_SETS.format('variant')}")["resultSets"]
+    return F.when(F.exists(sets, in_doubt), F.forall(typed, as_documented)).otherwise(True)
 
 
 def resultset_by_index(responses: DataFrame, index: int, layout: Layout, headers: Mapping[str, str]) -> DataFrame:
