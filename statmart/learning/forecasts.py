@@ -5,6 +5,7 @@ results show how the models would have done.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -23,14 +24,26 @@ from statmart.sources.scratch import materialize
 from statmart.sources.tables import read_table
 from statmart.sources.warehouse import StoredTable, Warehouse
 
-# More than this in a week, or less than nothing, is a correction of the data and not play.
-_MOST_POINTS_PER_WEEK = 200
-_MOST_MINUTES_PER_WEEK = 250
 _DROPOUT_TEST_RUNS = 3
-_PRIME_AGE = 30
-# Assumed for a player who has no figures yet.
-_BENCH_MINUTES = 10.0
-_TYPICAL_IMPACT = 0.7
+
+
+@dataclass(frozen=True)
+class PlayerLimits:
+    """What is believable and typical for a player. The defaults suit basketball with up to five games a week.
+
+    More than `most_weekly_points` or `most_weekly_minutes`, or less than nothing, is taken for a correction of the data
+    and not for play: it is neither learned from nor used as a feature. Impact counts up to `most_impact`, and age for
+    `most_years_past_prime` beyond `prime_age`. A player without figures has `bench_minutes` and `typical_impact`. Any
+    limit may be infinite, and none removes a row from a result.
+    """
+
+    most_weekly_points: float = 200.0
+    most_weekly_minutes: float = 250.0
+    most_impact: float = 1.5
+    prime_age: float = 30.0
+    most_years_past_prime: float = 15.0
+    bench_minutes: float = 10.0
+    typical_impact: float = 0.7
 
 
 def _numbers(features: dict[str, Column]) -> list[Column]:
@@ -41,17 +54,20 @@ def _weekly_growth(total: str, so_far: WindowSpec) -> Column:
     return (F.col(total) - F.lag(total).over(so_far)) * 7 / F.datediff("run_date", F.lag("run_date").over(so_far))
 
 
-def _believable(points: Column) -> Column:
-    return F.when(points.between(0, _MOST_POINTS_PER_WEEK), points)
+def _believable(points: Column, limits: PlayerLimits) -> Column:
+    return F.when(points.between(0, limits.most_weekly_points), points)
+
 
+def forecast_points(model: StoredTable, fact: DataFrame, limits: PlayerLimits = PlayerLimits()) -> DataFrame:
+    """Train on all weeks but the last, store the model, and set its forecast for the last week against the outcome.
 
-def forecast_points(model: StoredTable, fact: DataFrame) -> DataFrame:
-    """Train on all weeks but the last, store the model, and set its forecast for the last week against the outcome."""
+    The model predicts points per seven days, which the calendar scales to the time between the last two runs.
+    """
     runs = run_dates(fact)
     so_far = Window.partitionBy(*LINE_KEY).orderBy("run_date")
     lines = timelines(fact, *LINE_KEY).withColumns(
         {
-            "gain": _believable(_weekly_growth("pts", so_far)),
+            "gain": _believable(_weekly_growth("pts", so_far), limits),
             "idle": (F.col("mins") == F.lag("mins").over(so_far)).cast("int"),
             # A total that fell below the two before it is an error, which the next load tends to make good.
             "shortfall": F.greatest(F.min("pts").over(so_far.rowsBetween(-2, -1)) - F.col("pts"), F.lit(0.0)),
@@ -67,7 +83,7 @@ def forecast_points(model: StoredTable, fact: DataFrame) -> DataFrame:
         "usual_gain_if_idle": idle * when_playing,
         "usual_gain_if_long_idle": F.min("idle").over(so_far.rowsBetween(-2, 0)) * when_playing,
         "is_new": is_new,
-        "first_points": F.when(is_new, _believable(F.col("pts"))),
+        "first_points": F.when(is_new, _believable(F.col("pts"), limits)),
         "rebound": F.when(F.row_number().over(so_far) > 2, F.col("shortfall")),
     }
     cases = lines.select(
@@ -80,10 +96,10 @@ def forecast_points(model: StoredTable, fact: DataFrame) -> DataFrame:
     cases = materialize(cases.dropna(subset=["outcome_run", "actual_points"]))
     is_test = F.col("outcome_run").isin(runs[-1:])
     next_gain = F.greatest(F.col("actual_points") * 7 / F.col("days_ahead"), F.lit(0.0))
-    believable = next_gain <= _MOST_POINTS_PER_WEEK + F.col("rebound")
+    believable = next_gain <= limits.most_weekly_points + F.col("rebound")
     training = cases.where(~is_test & believable).withColumn("next_gain", next_gain)
     Moments.of(training, [*features, "next_gain"]).least_squares(ridge=1.0).store(model)
-    predicted = F.greatest(LinearModel.load(model).predict(), F.lit(0.0))
+    predicted = F.greatest(LinearModel.load(model).predict(), F.lit(0.0)) * F.col("days_ahead") / 7
     return cases.where(is_test).select(*LINE_KEY, "actual_points", predicted.alias("predicted_points"))
 
 
@@ -111,7 +127,7 @@ def _player_weeks(fact: DataFrame, players: DataFrame) -> DataFrame:
     ).where("fact_lines > 0")
 
 
-def _dropout_cases(weeks: DataFrame, runs: Sequence[date]) -> tuple[DataFrame, list[str]]:
+def _dropout_cases(weeks: DataFrame, runs: Sequence[date], limits: PlayerLimits) -> tuple[DataFrame, list[str]]:
     """Each player's week with whether it was the last before a gap, and the features, whose names come second.
 
     A missing or unbelievable figure says nothing about the player, so the last known one stands in for it.
@@ -129,12 +145,13 @@ def _dropout_cases(weeks: DataFrame, runs: Sequence[date]) -> tuple[DataFrame, l
         }
     )
     new_minutes, mean_minutes = F.col("new_minutes"), F.col("mean_minutes")
-    when_playing = F.avg(F.when((new_minutes > 0) & (new_minutes <= _MOST_MINUTES_PER_WEEK), new_minutes)).over(so_far)
-    usual_minutes = F.coalesce(when_playing, last_known(F.when(mean_minutes > 0, mean_minutes)), F.lit(_BENCH_MINUTES))
+    played = F.when((new_minutes > 0) & (new_minutes <= limits.most_weekly_minutes), new_minutes)
+    known_minutes = F.coalesce(F.avg(played).over(so_far), last_known(F.when(mean_minutes > 0, mean_minutes)))
+    age = last_known(F.when(F.col("age") > 0, F.col("age")))
     features = {
-        "usual_minutes": F.log1p(usual_minutes),
-        "impact_over_typical": clamp(last_known(F.col("impact")), 0, 1.5) - _TYPICAL_IMPACT,
-        "years_past_prime": clamp(last_known(F.when(F.col("age") > 0, F.col("age"))) - _PRIME_AGE, 0, 15),
+        "usual_minutes": F.log1p(F.coalesce(known_minutes, F.lit(limits.bench_minutes))),
+        "impact_over_typical": clamp(last_known(F.col("impact")), 0, limits.most_impact) - limits.typical_impact,
+        "years_past_prime": clamp(age - limits.prime_age, 0, limits.most_years_past_prime),
         "several_teams": F.col("fact_lines") > 1,
         "unlisted": F.isnull("listed"),
     }
@@ -142,10 +159,12 @@ def _dropout_cases(weeks: DataFrame, runs: Sequence[date]) -> tuple[DataFrame, l
     return weeks.select("run_date", "player_id", dropped.alias("dropped"), *_numbers(features)), list(features)
 
 
-def dropout_risks(model: StoredTable, fact: DataFrame, players: DataFrame) -> DataFrame:
+def dropout_risks(
+    model: StoredTable, fact: DataFrame, players: DataFrame, limits: PlayerLimits = PlayerLimits()
+) -> DataFrame:
     """Train a logistic regression on the earlier runs, store it, and score the last three that have a next run."""
     runs = run_dates(fact)
-    cases, features = _dropout_cases(_player_weeks(fact, players), runs)
+    cases, features = _dropout_cases(_player_weeks(fact, players), runs, limits)
     cases = materialize(cases.where(next_run(runs).isNotNull()))
     is_test = F.col("run_date").isin(runs[:-1][-_DROPOUT_TEST_RUNS:])
     logistic_regression(cases.where(~is_test), features, "dropped").store(model)

@@ -1,5 +1,7 @@
 """The win share that a team's box score would lead one to expect."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from statmart.sources.tables import read_table
 _FOLDS = 5
 _RIDGE_TEAMS = 3.0
 
-# Per figure, a typical value and the greatest believable one, per minute or as a share. Anything else is a data error.
-_TYPICAL_AND_GREATEST = {
+# Per figure, a typical value and the greatest believable one in basketball, per minute or as a share.
+TYPICAL_AND_GREATEST = {
     "pts": (0.45, 1.5),
     "reb": (0.18, 0.8),
     "ast": (0.11, 0.6),
@@ -26,18 +28,23 @@ _TYPICAL_AND_GREATEST = {
     "fg3_pct": (0.35, 1.0),
     "ft_pct": (0.76, 1.0),
 }
-# A team's figures start from this many minutes of typical play, so that a few odd minutes cannot dominate them.
-_PRIOR_MINUTES = 500
+
+Limits = Mapping[str, tuple[float, float]]
 
 
-def team_features(fact: DataFrame) -> DataFrame:
-    """Per team: its `fold`, its `actual` mean win share, and its minute-weighted rates and shooting shares."""
-    figures = {**per_minute_rates(_TYPICAL_AND_GREATEST), **{name: F.col(name) for name in SHOOTING_SHARES}}
+def team_features(fact: DataFrame, limits: Limits = TYPICAL_AND_GREATEST, prior_minutes: float = 500) -> DataFrame:
+    """Per team: its `fold`, its `actual` mean win share, and its minute-weighted rates and shooting shares.
+
+    `limits` names the figures, each with a typical value and the greatest believable one, which may be infinite. A
+    value below 0 or above that is taken for a data error and left out of that one figure. Every team starts from
+    `prior_minutes` of typical play, so that a few odd minutes cannot dominate it.
+    """
+    figures = per_minute_rates(limits) | {name: F.col(name) for name in SHOOTING_SHARES if name in limits}
 
     def team_figure(name: str) -> Column:
-        typical, greatest = _TYPICAL_AND_GREATEST[name]
+        typical, greatest = limits[name]
         minutes = F.when(figures[name].between(0, greatest), F.col("mins"))
-        excess = F.sum(minutes * (figures[name] - typical)) / (F.sum(minutes) + _PRIOR_MINUTES)
+        excess = F.sum(minutes * (figures[name] - typical)) / (F.sum(minutes) + prior_minutes)
         return (typical + F.coalesce(excess, F.lit(0.0))).alias(name)
 
     lines = current_lines(fact).where((F.col("mins") > 0) & F.col("w_pct").between(0, 1))
@@ -45,13 +52,13 @@ def team_features(fact: DataFrame) -> DataFrame:
     return teams.withColumn("fold", F.pmod("team_id", F.lit(_FOLDS)).cast("int"))
 
 
-def expected_wins(fact: DataFrame) -> DataFrame:
+def expected_wins(fact: DataFrame, limits: Limits = TYPICAL_AND_GREATEST, prior_minutes: float = 500) -> DataFrame:
     """Each team's actual win share, and that `predicted` by a ridge regression on the teams of the other folds.
 
-    The folds' moments add up, so all five models come from the same pass over the teams.
+    For the parameters, see `team_features`. The folds' moments add up, so all five models come from the same pass.
     """
-    teams = materialize(team_features(fact))
-    columns = [*_TYPICAL_AND_GREATEST, "actual"]
+    teams = materialize(team_features(fact, limits, prior_minutes))
+    columns = [*limits, "actual"]
     folds = Moments.by_group(teams, columns, F.col("fold"))
 
     def held_out(fold: int) -> Column:

@@ -1,5 +1,6 @@
 """Standardising columns, and k-means whose result doesn't depend on how the input is ordered or split."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 
 from statmart.sources.scratch import materialize_measured
 
-_SEED_SAMPLE = 2_000
-_SEED_TRIALS = 16
-_SEED_STEPS = 30
 _MOST_PASSES = 100
 _SAME_SPOT = 1e-20
 
@@ -59,15 +57,20 @@ def nearest_centre(centres: np.ndarray) -> Column:
 
 
 def kmeans(
-    points: DataFrame, ids: Sequence[str], k: int, unsettled_share: float = 0.005
+    points: DataFrame,
+    ids: Sequence[str],
+    k: int,
+    unsettled_share: float = 0.005,
+    starts: int = 12,
+    trial_passes: int = 4,
 ) -> tuple[DataFrame, np.ndarray]:
     """Group standardised points; return them with their `cluster` and `distance` to its mean, and the means.
 
-    A small sample proposes starting centres. Lloyd's passes over all points follow, one aggregation each, until at
-    most `unsettled_share` of them are nearer to another group's mean. There are fewer than `k` groups only if there
-    are fewer different vectors. `points` is read once per pass.
+    Several `starts` get `trial_passes` of Lloyd's algorithm each. The best goes on until at most `unsettled_share` of
+    the points are nearer to another group's mean. Every step is one aggregation over all points. There are fewer than
+    `k` groups only if there are fewer different vectors.
     """
-    centres = _starting_centres(points, ids, k)
+    centres = _best_start(points, _drawn_starts(points, ids, k, starts), trial_passes)
     if not len(centres):
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), centres
     previous = None
@@ -102,36 +105,48 @@ def _lloyd_pass(
     return np.array([group.mean for group in groups]), moved_share, worst.farthest if worst.gap > _SAME_SPOT else None
 
 
-def _starting_centres(points: DataFrame, ids: Sequence[str], k: int) -> np.ndarray:
-    """The best of several k-means++ starts on a weighted sample that is drawn by a hash of the ids.
+def _in_each_start(points: DataFrame, starts: np.ndarray) -> DataFrame:
+    """Each point once per `start`, with its nearest `cluster` there and the squared `gap` to that centre."""
+    _, n_centres, n_axes = starts.shape
+    listed = F.from_json(F.lit(json.dumps(starts.tolist())), "array<array<array<double>>>")
+    listed = points.sparkSession.range(1, numPartitions=1).select(listed).scalar()
+    squares = (
+        " + ".join(f"power(vector[{axis}] - centres[{centre}][{axis}], 2)" for axis in range(n_axes))
+        for centre in range(n_centres)
+    )
+    rows = points.withColumn("starts", listed).select(*points.columns, F.posexplode("starts").alias("start", "centres"))
+    rows = rows.withColumn("squares", F.expr(f"array({', '.join(squares)})")).withColumn("gap", F.array_min("squares"))
+    return rows.withColumn("cluster", F.array_position("squares", F.col("gap")) - 1)
+
+
+def _drawn_starts(points: DataFrame, ids: Sequence[str], k: int, n_starts: int) -> np.ndarray:
+    """The centres of several k-means++ starts, all drawn in the same `k` passes.
 
-    Far points weigh most in the result, so they are drawn more often and count less for it (Bachem, Lucic and Krause,
-    "Scalable k-Means Clustering via Lightweight Coresets", 2018).
+    Each point waits an exponential time, taken from a hash of its ids, at a rate of its squared distance to the centres
+    so far. The first to arrive is thus drawn with a probability in proportion to that distance.
     """
-    importance = 1 + F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value) / F.size("vector")
-    uniform = (F.pmod(F.xxhash64(*ids), F.lit(2**52)) + 1) / 2**52
-    drawn = points.select("vector", importance.alias("importance"), (importance / uniform).alias("priority"))
-    # A few times the sample's size clear this bar, so the tasks together send little however many they are.
-    likely = drawn.where(F.col("priority") >= points.count() / (2 * _SEED_SAMPLE))
-    sample = likely.orderBy(F.desc("priority")).limit(_SEED_SAMPLE).collect()
-    if not sample:
-        return np.empty((0, 0))
-    threshold = sample[-1].priority if len(sample) == _SEED_SAMPLE else 0.0
-    vectors = np.array([row.vector for row in sample])
-    weights = np.array([max(1.0, threshold / row.importance) for row in sample])
-    random = np.random.default_rng(0)
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def trial() -> np.ndarray:
-        centres, odds = vectors[:0], weights
-        while len(centres) < k and odds.sum() > 0:
-            centres = np.vstack([centres, random.choice(vectors, p=odds / odds.sum())])
-            odds = weights * squares(centres).min(axis=1)
-        for _ in range(_SEED_STEPS):
-            nearest = squares(centres).argmin(axis=1)
-            centres = np.array([np.average(vectors, 0, weights * (nearest == group)) for group in np.unique(nearest)])
-        return centres[np.lexsort(centres.round(9).T)]
-
-    return min((trial() for _ in range(_SEED_TRIALS)), key=lambda centres: weights @ squares(centres).min(axis=1))
+    some_point = points.first()
+    starts = np.empty((n_starts, 0, len(some_point.vector) if some_point else 0))
+    rows = points.select("*", F.explode(F.lit(list(range(n_starts)))).alias("start"), F.lit(1.0).alias("gap"))
+    for step in range(k):
+        wait = -F.ln((F.pmod(F.xxhash64(*ids, "start", F.lit(step)), F.lit(2**52)) + 1) / 2**52) / F.col("gap")
+        first = F.array(*(F.min_by(F.col("vector")[axis], "wait") for axis in range(starts.shape[2])))
+        drawn = rows.where(F.col("gap") > _SAME_SPOT).withColumn("wait", wait).groupBy("start").agg(first).collect()
+        if len(drawn) < n_starts:
+            break
+        starts = np.concatenate([starts, [[vector] for _, vector in sorted(drawn)]], axis=1)
+        rows = _in_each_start(points, starts)
+    return starts
+
+
+def _best_start(points: DataFrame, starts: np.ndarray, passes: int) -> np.ndarray:
+    """Improve all starts side by side, and return the centres of the one that leaves the least scatter."""
+    scatter = np.zeros(len(starts))
+    mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(starts.shape[2])))
+    for _ in range(passes if starts.size else 0):
+        groups = _in_each_start(points, starts).groupBy("start", "cluster").agg(mean, F.sum("gap")).collect()
+        scatter[:] = 0
+        for start, cluster, centre, squares in sorted(groups):
+            starts[start, cluster] = centre
+            scatter[start] += squares
+    return starts[np.flatnonzero(np.isclose(scatter, scatter.min(), rtol=1e-9))[0]]

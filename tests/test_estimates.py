@@ -18,7 +18,13 @@ from statmart.analytics.sketches import (
     dominant_values,
 )
 from statmart.analytics.transfers import team_transfer_rank
-from statmart.learning.forecasts import dropout_risks, forecast_points, next_run_points_forecast, player_dropout_risk
+from statmart.learning.forecasts import (
+    PlayerLimits,
+    dropout_risks,
+    forecast_points,
+    next_run_points_forecast,
+    player_dropout_risk,
+)
 from statmart.learning.impact import adjusted_player_impact, impact_weight_fit
 from statmart.learning.profiles import assign_archetypes, learn_archetypes, player_archetypes, similar_players
 from statmart.learning.sampling import stratified_player_sample, write_sample
@@ -272,13 +278,23 @@ def test_win_model_never_sees_a_folds_own_results(spark, awkward):
     assert_same_rows(*(df.where("fold = 2").select("team_id", "predicted").toArrow() for df in (teams, changed)))
 
 
-def test_forecast_beats_the_median_on_the_last_run(spark, season):
-    rows = next_run_points_forecast(spark, season).toPandas()
+@pytest.mark.parametrize("last_run", [week(12), week(8)], ids=["a week ahead", "after a week without a run"])
+def test_forecast_beats_the_median_on_the_last_run(spark, warehouse, season, last_run):
+    fact = read_table(spark, season, FACT).where(F.col("run_date") <= last_run)
+    rows = forecast_points(warehouse.table("model"), fact).toPandas()
     assert len(rows) >= 1_000
     naive_error = (rows.actual_points - rows.actual_points.median()).abs().mean()
     assert (rows.actual_points - rows.predicted_points).abs().mean() <= 0.9 * naive_error
 
 
+def test_the_believable_gain_is_a_parameter(spark, warehouse, tmp_path):
+    lines = [(player, run) for player in range(40) for run in range(5)]
+    fact = [{"player_id": n, "team_id": 1, "run_date": week(run), "pts": (300 + 9 * n) * (run + 1)} for n, run in lines]
+    fact = read_table(spark, write_tables(tmp_path / "input", fact_player_stats=fact), FACT)
+    rows = forecast_points(warehouse.table("model"), fact, PlayerLimits(most_weekly_points=math.inf)).toPandas()
+    assert list(rows.predicted_points) == pytest.approx(list(rows.actual_points), rel=0.01)
+
+
 def test_forecast_never_sees_the_last_run(spark, warehouse, awkward):
     points = relation(awkward, "weekly_lines").pivot(index=KEY, columns="run_date", values="pts")
     forecast = next_run_points_forecast(spark, awkward)
