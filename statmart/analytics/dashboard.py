@@ -75,7 +75,12 @@ def _by_impact_bin(rows: DataFrame, chart: str, impact: str, value: Column) -> D
     number = clamp(F.floor(F.col(impact) * _BINS_PER_UNIT), 0, _LAST_BIN).cast("int")
     bins = rows.where(F.isnotnull(impact)).groupBy((number + 1).alias("position"))
     lower_edge = ((F.col("position") - 1) / _BINS_PER_UNIT).cast("decimal(3,1)").cast("string")
-    return bins.agg(value.cast("double").alias("value")).withColumns({"chart": F.lit(chart), "label": lower_edge})
+    label = (
+        F.when(F.col("position") == 1, f"under {1 / _BINS_PER_UNIT}")
+        .when(F.col("position") > _LAST_BIN, F.concat(lower_edge, F.lit(" and over")))
+        .otherwise(lower_edge)
+    )
+    return bins.agg(value.cast("double").alias("value")).withColumns({"chart": F.lit(chart), "label": label})
 
 
 def _headline(players: DataFrame) -> DataFrame:

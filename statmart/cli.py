@@ -5,6 +5,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from statmart.functions.times import utc_now
 from statmart.history.snapshots import STATS_HISTORY, record_changes
 from statmart.ingest.csv_tables import load_team_names
-from statmart.ingest.extract import extract_runs
+from statmart.ingest.extract import extract_runs, read_landed_runs
 from statmart.ingest.load import load_deliveries
 from statmart.models.incremental import INCREMENTAL
 from statmart.models.marts import MART, build_models, publish_marts
@@ -20,11 +21,12 @@ from statmart.models.refresh import Refresh
 from statmart.plans.runs import run_dates
 from statmart.quality.catalog import write_catalog
 from statmart.quality.declared import fact_freshness
-from statmart.quality.report import REPORT, run_declared_checks
-from statmart.schemas import FACT, LANDING_FILES, ROSTER_RESPONSES, STATS_RESPONSES, TEAM_NAMES
+from statmart.quality.report import has_failed, run_declared_checks
+from statmart.schemas import LANDING_FILES, ROSTER_RESPONSES, STATS_RESPONSES, TEAM_NAMES
 from statmart.session import build_session
 from statmart.sources.landing_folder import read_landing_folder, stream_landing_folder
-from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
+from statmart.sources.raw_store import store_raw, stored_raw
+from statmart.sources.tables import RawTables, read_table
 from statmart.sources.warehouse import Warehouse
 from statmart.streaming.deliveries import merge_deliveries
 
@@ -43,7 +45,8 @@ class _Inputs:
         return read_table(self.warehouse.spark, folder, name) if folder else self.warehouse.table(name).read()
 
     def raw(self) -> RawTables:
-        return RawTables(*map(self.table, RAW_TABLE_NAMES))
+        folder = self.options.tables
+        return RawTables.read(self.warehouse.spark, folder) if folder else stored_raw(self.warehouse)
 
     def uploads(self) -> DataFrame:
         folder = self.options.landing_folder
@@ -54,31 +57,37 @@ class _Inputs:
         return load_team_names(self.warehouse, path) if path else self.table(TEAM_NAMES)
 
 
-def _failed_checks(warehouse: Warehouse) -> int:
-    report = warehouse.table(REPORT).read_if_exists()
-    failures = [] if report is None else report.where(F.col("violations") > 0).collect()
+def _failed_checks(report: DataFrame) -> int:
+    failures = report.where(has_failed()).collect()
     for check in failures:
-        _log.error("%s on %s.%s: %d violations", check.check_name, check.relation, check.column_name, check.violations)
+        _log.error("A check failed: %s", ", ".join(f"{name} {value}" for name, value in check.asDict().items()))
     return len(failures)
 
 
+def _failed_in(job: Refresh, runs: list[date]) -> int:
+    """The failures in all the runs just worked on or, if there were none to do, in the latest."""
+    history = job.check_history()
+    return _failed_checks(history.where(F.col("run_date").isin(runs or run_dates(history)[-1:])))
+
+
 def _refresh(inputs: _Inputs) -> int:
-    """Take every unfinished run from the service responses to the checked mart."""
+    """Take every unfinished or changed run from the service responses to the checked mart."""
     job = Refresh(inputs.warehouse, inputs.team_names())
-    job.from_responses(inputs.table(STATS_RESPONSES), inputs.table(ROSTER_RESPONSES))
-    return _failed_checks(inputs.warehouse)
+    responses = inputs.table(STATS_RESPONSES), inputs.table(ROSTER_RESPONSES)
+    return _failed_in(job, job.from_responses(*responses, inputs.options.rerun))
 
 
 def _refresh_from_uploads(inputs: _Inputs) -> int:
-    """Take every unfinished run from the uploaded CSV files to the checked mart."""
-    Refresh(inputs.warehouse, inputs.team_names()).from_uploads(inputs.uploads())
-    return _failed_checks(inputs.warehouse)
+    """Take every unfinished or changed run from the uploaded CSV files to the checked mart."""
+    job = Refresh(inputs.warehouse, inputs.team_names())
+    return _failed_in(job, job.from_uploads(inputs.uploads(), inputs.options.rerun))
 
 
 def _stream(inputs: _Inputs) -> None:
-    """Merge the files that are new in the landing folder, and publish the marts."""
+    """Merge the files that are new or changed in the landing folder, and publish the marts."""
     warehouse = inputs.warehouse
-    merge_deliveries(warehouse, stream_landing_folder(warehouse.spark, inputs.options.landing_folder))
+    uploads = stream_landing_folder(warehouse.spark, inputs.options.landing_folder, f"{warehouse.root}/_inbox")
+    merge_deliveries(warehouse, uploads)
     if warehouse.table(INCREMENTAL).exists():
         publish_marts(warehouse, warehouse.table(INCREMENTAL).read(), inputs.team_names())
 
@@ -92,8 +101,15 @@ def _extract(inputs: _Inputs) -> None:
 
 
 def _load(inputs: _Inputs) -> None:
-    """Replace each league's raw rows by its latest accepted delivery."""
-    load_deliveries(inputs.warehouse, inputs.uploads())
+    """Replace each league's raw rows by its latest accepted delivery; without a source, load what extract landed."""
+    warehouse = inputs.warehouse
+    if inputs.options.tables or inputs.options.landing_folder:
+        load_deliveries(warehouse, inputs.uploads())
+    elif landed := warehouse.landing().runs():
+        runs = warehouse.table(INCREMENTAL).pending(landed) or landed[-1:]
+        store_raw(warehouse, read_landed_runs(warehouse, *runs))
+    else:
+        raise FileNotFoundError("No run has been extracted, and neither --tables nor --landing-folder is given")
 
 
 def _seed(inputs: _Inputs) -> None:
@@ -103,7 +119,7 @@ def _seed(inputs: _Inputs) -> None:
 
 def _snapshot(inputs: _Inputs) -> None:
     """Add the new runs of the raw fact to its Type 2 history."""
-    record_changes(inputs.warehouse.table(STATS_HISTORY), inputs.table(FACT))
+    record_changes(inputs.warehouse.table(STATS_HISTORY), inputs.raw().fact)
 
 
 def _build(inputs: _Inputs) -> int:
@@ -115,13 +131,12 @@ def _build(inputs: _Inputs) -> int:
 def _check(inputs: _Inputs) -> int:
     """Run the declared checks on the raw tables and the built models."""
     models = (inputs.warehouse.table(name).read() for name in (INCREMENTAL, MART))
-    run_declared_checks(inputs.warehouse, inputs.raw(), inputs.team_names(), *models)
-    return _failed_checks(inputs.warehouse)
+    return _failed_checks(run_declared_checks(inputs.warehouse, inputs.raw(), inputs.team_names(), *models).report)
 
 
 def _freshness(inputs: _Inputs) -> int:
     """Record how old the newest fact load is by now. The check fails if that is over seven days."""
-    ages = inputs.warehouse.table(FRESHNESS).replace(fact_freshness(inputs.table(FACT), utc_now()))
+    ages = inputs.warehouse.table(FRESHNESS).replace(fact_freshness(inputs.raw().fact, utc_now()))
     overall = ages.where(F.col("scope") == "table").first()
     if overall.status != "pass":
         _log.warning("Freshness is at %s; the newest load is from %s", overall.status, overall.max_loaded_at)
@@ -161,6 +176,10 @@ _SOURCES = {
 }
 
 
+def _first_rerun(text: str) -> date:
+    return date.min if text == "all" else date.fromisoformat(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="statmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -171,6 +190,9 @@ def _parser() -> argparse.ArgumentParser:
         for option, meaning in _SOURCES.items():
             command.add_argument(option, required=option in needed, help=meaning)
         command.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
+    for name in ("refresh", "refresh-from-uploads"):
+        meaning = "do this run (YYYY-MM-DD) and all later ones again, or all runs"
+        commands.choices[name].add_argument("--rerun", type=_first_rerun, metavar="DATE|all", help=meaning)
     commands.choices["query"].add_argument("name", help="module and function, such as analytics.players.age_curve")
     return parser
 

@@ -13,6 +13,7 @@ from statmart.operators.versions import scd2_snapshot, stretches, versions_by_st
 from statmart.plans.lines import identified, latest_per_key, timelines
 from statmart.plans.runs import each_run, next_run, previous_run, run_dates
 from statmart.schemas import FACT, LINE_KEY, MEASURES, PLAYERS
+from statmart.sources.scratch import freeing_scratch
 from statmart.sources.tables import read_table
 from statmart.sources.warehouse import StoredTable, Warehouse
 
@@ -52,6 +53,16 @@ def record_changes(table: StoredTable, fact: DataFrame, runs: Sequence[date] | N
         _apply(table, lines, LINE_KEY, MEASURES, max(pending, default=None))
 
 
+def forget_changes(table: StoredTable, since: date) -> None:
+    """Take a history of changes back to what it was before the run: drop its later versions, and reopen the others."""
+    if table.has_reached(since):
+        versions = read_history(table).where(F.col("valid_from") < since)
+        versions = versions.withColumn("valid_to", F.when(F.col("valid_to") < since, F.col("valid_to")))
+        segment = F.when(F.col("valid_to").isNull(), _OPEN).otherwise(f"closed_before_{since}")
+        table.rewind(versions.withColumn(_SEGMENT, segment), since, _SEGMENT)
+
+
+@freeing_scratch()
 def record_stamps(table: StoredTable, fact: DataFrame) -> None:
     """Apply the runs that the history hasn't seen, one by one. A player gets a version per newer load stamp."""
     stamped = fact.where(all_present(["player_id", "loaded_at"]))

@@ -1,14 +1,13 @@
 """The extraction job: from service responses to one fact and three dimensions, landed as CSV."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.times import run_start
-from statmart.ingest.responses import QUARANTINE, decode_rosters, decode_stats, player_lines, staff_lines, unusable
+from statmart.ingest.responses import QUARANTINE, decode_rosters, decode_stats, unusable
 from statmart.operators.rows import Order, keep_first, stack
 from statmart.plans.runs import run_dates
 from statmart.schemas import (
@@ -23,50 +22,41 @@ from statmart.schemas import (
     TEAMS,
 )
 from statmart.session import side_by_side
-from statmart.sources.scratch import materialize
+from statmart.sources.result_sets import decoded_rows
+from statmart.sources.scratch import freeing_scratch, materialize
 from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
 from statmart.sources.warehouse import Warehouse
 
+_PER_RUN = ("run_date",)
 _HEAD_COACH = "Head Coach"
 _KEYS = {FACT: LINE_KEY, PLAYERS: ("player_id",), TEAMS: ("team_id",), COACHES: ("coach_id", "team_id")}
 
 
-def _first_records(rows: DataFrame, table: str, order: Order) -> DataFrame:
-    return keep_first(rows, [*_KEYS[table], "run_date"], order).select("run_date", *FILE_LAYOUTS[table])
+def _first_records(rows: DataFrame, table: str, order: Order, scope: Sequence[str]) -> DataFrame:
+    return keep_first(rows, [*_KEYS[table], *scope], order).select(*scope, *FILE_LAYOUTS[table])
 
 
-def star_split(lines: DataFrame, order: Order) -> dict[str, DataFrame]:
-    """Split wide player lines into the fact, players and teams, keeping the first row per run and key.
+def star_split(lines: DataFrame, order: Order, scope: Sequence[str] = _PER_RUN) -> dict[str, DataFrame]:
+    """Split wide player lines into the fact, players and teams, keeping the first row per key within each scope.
 
     The fact's `loaded_at` stays empty until the load stamps it.
     """
     lines = lines.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
-    return {table: _first_records(lines, table, order) for table in (FACT, PLAYERS, TEAMS)}
+    return {table: _first_records(lines, table, order, scope) for table in (FACT, PLAYERS, TEAMS)}
 
 
-def head_coaches(staff: DataFrame, order: Order) -> DataFrame:
-    """The first row per run, coach and team among the staff whose role is exactly that of head coach."""
-    return _first_records(staff.where(F.col("coach_type") == _HEAD_COACH), COACHES, order)
+def head_coaches(staff: DataFrame, order: Order, scope: Sequence[str] = _PER_RUN) -> DataFrame:
+    """The first row per scope, coach and team among the staff whose role is exactly that of head coach."""
+    return _first_records(staff.where(F.col("coach_type") == _HEAD_COACH), COACHES, order, scope)
 
 
-def extract_star(decoded_stats: DataFrame, decoded_rosters: DataFrame) -> dict[str, DataFrame]:
-    """The four tables of each run, by name. Of two answers for the same key, the earlier wins."""
-    star = star_split(player_lines(decoded_stats), ["response_id", "row_no"])
-    return {**star, COACHES: head_coaches(staff_lines(decoded_rosters), ["response_id", "set_no", "row_no"])}
-
-
-def publish_landing(warehouse: Warehouse, tables: Mapping[str, DataFrame], runs: Sequence[date]) -> dict[str, int]:
-    """Write one CSV folder per table and run, in place of what those runs had landed; return the records per table."""
-
-    def land(name: str) -> int:
-        tally = Observation()
-        records = tables[name].observe(tally, F.count("*").alias("records"))
-        warehouse.landing(name).replace_partitions(records, "run_date", runs, max(runs, default=None))
-        return tally.get["records"]
-
-    return dict(zip(tables, side_by_side(warehouse.spark, *(partial(land, name) for name in tables))))
+def extract_star(stats: DataFrame, rosters: DataFrame, scope: Sequence[str] = _PER_RUN) -> dict[str, DataFrame]:
+    """The four tables, by name, from decoded responses. Of two answers for a key in one scope, the earlier wins."""
+    star = star_split(decoded_rows(stats), ["response_id", "row_no"], scope)
+    return {**star, COACHES: head_coaches(decoded_rows(rosters), ["response_id", "set_no", "row_no"], scope)}
 
 
+@freeing_scratch()
 def extract_runs(warehouse: Warehouse, stats: DataFrame, rosters: DataFrame, runs: Sequence[date]) -> dict[str, int]:
     """Decode these runs' responses once, quarantine the unusable ones, land the rest; return the records per table."""
     wanted = F.col("run_date").isin(list(runs))
@@ -75,8 +65,12 @@ def extract_runs(warehouse: Warehouse, stats: DataFrame, rosters: DataFrame, run
         lambda: materialize(decode_stats(stats.where(wanted))),
         lambda: materialize(decode_rosters(rosters.where(wanted))),
     )
-    warehouse.table(QUARANTINE).replace_partitions(unusable(*decoded), "run_date", runs)
-    return publish_landing(warehouse, extract_star(*decoded), runs)
+    records, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.landing().publish(extract_star(*decoded), runs),
+        lambda: warehouse.table(QUARANTINE).replace_partitions(unusable(*decoded), "run_date", runs),
+    )
+    return records
 
 
 def stamp_load_time(fact: DataFrame) -> DataFrame:
@@ -84,27 +78,20 @@ def stamp_load_time(fact: DataFrame) -> DataFrame:
     return fact.withColumn("loaded_at", run_start())
 
 
-def read_landed_run(warehouse: Warehouse, run: date) -> RawTables:
-    """The raw tables of a run from its landed CSV files. It is an error unless all four have landed."""
-    missing = [name for name in RAW_TABLE_NAMES if not warehouse.landing(name).has_reached(run)]
-    if missing:
-        raise FileNotFoundError(f"The run of {run} has not landed {', '.join(missing)}")
-
-    def records(name: str) -> DataFrame:
-        rows = warehouse.landing(name).read().where(F.col("run_date") == run)
-        return rows.select(F.monotonically_increasing_id().alias("line_id"), "*")
-
-    raw = RawTables(*map(records, RAW_TABLE_NAMES))
+def read_landed_runs(warehouse: Warehouse, *runs: date) -> RawTables:
+    """The raw tables of these runs from their landed CSV files. It is an error unless each has landed completely."""
+    landing = warehouse.landing()
+    if missing := sorted(set(runs) - set(landing.runs())):
+        raise FileNotFoundError(f"The run of {missing[0]} has not landed all its tables")
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    raw = RawTables(*(landing.read(name, runs).select(line_id, "*") for name in RAW_TABLE_NAMES))
     return raw._replace(fact=stamp_load_time(raw.fact))
 
 
-def _land_everything(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    stats, rosters = read_table(spark, data_dir, STATS_RESPONSES), read_table(spark, data_dir, ROSTER_RESPONSES)
-    warehouse = Warehouse.scratch(spark)
-    extract_runs(warehouse, stats, rosters, run_dates(stats.select("run_date").union(rosters.select("run_date"))))
-    return {name: warehouse.landing(name).read() for name in RAW_TABLE_NAMES}
-
-
 def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the responses into the fact and its dimensions, land them as CSV, and return the records read back."""
-    return stack(_land_everything(spark, data_dir), "table_name").select("table_name", "run_date", *STAR_COLUMNS)
+    stats, rosters = read_table(spark, data_dir, STATS_RESPONSES), read_table(spark, data_dir, ROSTER_RESPONSES)
+    warehouse, runs = Warehouse.scratch(spark), run_dates(stats.select("run_date").union(rosters.select("run_date")))
+    extract_runs(warehouse, stats, rosters, runs)
+    landed = {name: warehouse.landing().read(name, runs) for name in RAW_TABLE_NAMES}
+    return stack(landed, "table_name").select("table_name", "run_date", *STAR_COLUMNS)

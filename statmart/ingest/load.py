@@ -1,6 +1,5 @@
 """The load job: accept or refuse each league's delivery as a whole, then replace the league's raw rows."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +7,12 @@ from pyspark.sql import functions as F
 
 from statmart.ingest.extract import stamp_load_time
 from statmart.ingest.uploads import DELIVERY_KEY, file_name, is_stale, uploaded_records, uploads_in_force
-from statmart.operators.incremental import upsert
+from statmart.operators.incremental import replace_keys
 from statmart.operators.joins import HotKeys, salted_join
 from statmart.operators.rows import stack
 from statmart.schemas import FACT, FILE_LAYOUTS, LANDING_FILES, STAR_COLUMNS
-from statmart.session import side_by_side
-from statmart.sources.scratch import materialize
+from statmart.sources.raw_store import RAW, store_raw, stored_raw
+from statmart.sources.scratch import freeing_scratch, materialize
 from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
 from statmart.sources.warehouse import Warehouse
 
@@ -33,7 +32,7 @@ class CheckedDeliveries(NamedTuple):
     def raw_tables(self, deliveries: DataFrame | None = None) -> RawTables:
         """The records of the given deliveries, by default all accepted ones. A `line_id` is a file and a line."""
         deliveries = self.accepted() if deliveries is None else deliveries
-        large = HotKeys.find(self.records, DELIVERY_KEY)
+        large = HotKeys.find(self.records, DELIVERY_KEY, split_by=["line_no"])
 
         def table(name: str) -> DataFrame:
             rows = large.join(self.records.where(F.col("table_name") == name), deliveries, "left_semi")
@@ -60,32 +59,34 @@ def delivery_verdicts(uploads: DataFrame, records: DataFrame) -> DataFrame:
     return verdicts.select(*DELIVERY_KEY, refusal.alias("refusal"), "bad_records")
 
 
+def _record_verdicts(warehouse: Warehouse, uploads: DataFrame, records: DataFrame) -> DataFrame:
+    log = warehouse.table(DELIVERIES)
+    return log.replace(replace_keys(log.read_if_exists(), delivery_verdicts(uploads, records), DELIVERY_KEY))
+
+
 def check_deliveries(warehouse: Warehouse, uploads: DataFrame) -> CheckedDeliveries:
     """Validate every field of the uploads in force, in one pass, and record the verdict on each delivery."""
-    records = materialize(uploaded_records(uploads_in_force(uploads)), partition_by="table_name")
-    log = warehouse.table(DELIVERIES)
-    verdicts = log.replace(upsert(log.read_if_exists(), delivery_verdicts(uploads, records), DELIVERY_KEY))
-    return CheckedDeliveries(records, verdicts)
+    records = materialize(uploaded_records(uploads_in_force(uploads)), partition_by=["run_date", "table_name"])
+    return CheckedDeliveries(records, _record_verdicts(warehouse, uploads, records))
 
 
+@freeing_scratch()
 def load_deliveries(warehouse: Warehouse, uploads: DataFrame) -> RawTables:
     """Replace each league's rows in the four raw tables by its latest accepted delivery, and return the tables.
 
     A delivery would be replaced by any later one, so only the latest is written, and one that turns up after a later
-    one was accepted is ignored. If the job stops, running it again with the same uploads completes it.
+    one was accepted is ignored. The four tables change together or not at all. If the job stops, running it again with
+    the same uploads completes it.
     """
     checked = check_deliveries(warehouse, uploads)
     latest = checked.accepted().groupBy("league_id").agg(F.max("run_date").alias("run_date"))
     arriving = materialize(latest.join(uploads.select(*DELIVERY_KEY).distinct(), DELIVERY_KEY, "left_semi"))
-
-    def replace_leagues(name: str, rows: DataFrame) -> DataFrame:
-        table = warehouse.table(name)
-        if table.exists():
-            rows = rows.unionByName(salted_join(table.read(), arriving.select("league_id"), ["league_id"], "left_anti"))
-        return table.replace(rows)
-
-    loads = (partial(replace_leagues, *table) for table in checked.raw_tables(arriving).by_name().items())
-    return RawTables(*side_by_side(warehouse.spark, *loads))
+    raw = checked.raw_tables(arriving)
+    if warehouse.table(RAW).exists():
+        leagues = arriving.select("league_id")
+        others = (salted_join(rows, leagues, ["league_id"], "left_anti") for rows in stored_raw(warehouse))
+        raw = RawTables(*(new.unionByName(old) for new, old in zip(raw, others)))
+    return store_raw(warehouse, raw)
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +97,5 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every delivery whether it loads, and if not, why, so that its league can be asked to send it again."""
-    return check_deliveries(Warehouse.scratch(spark), read_table(spark, data_dir, LANDING_FILES)).verdicts
+    uploads = read_table(spark, data_dir, LANDING_FILES)
+    return _record_verdicts(Warehouse.scratch(spark), uploads, uploaded_records(uploads_in_force(uploads)))

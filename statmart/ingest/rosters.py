@@ -1,12 +1,14 @@
 """Fetching one roster per team, finding the teams whose roster is still missing, and watching the service."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.ingest.extract import head_coaches
 from statmart.ingest.responses import decode_rosters, decode_staff, decode_stats, player_lines
 from statmart.operators.ordered import exact_quantiles
-from statmart.operators.rows import top_rows, union_batches
+from statmart.operators.rows import Order, top_rows, union_batches
 from statmart.schemas import ROSTER_RESPONSES, STATS_RESPONSES
 from statmart.sources.fetch import Fetch, RetryPolicy, fetch_per_key, replay_recorded
 from statmart.sources.result_sets import decoded_rows
@@ -15,8 +17,8 @@ from statmart.sources.warehouse import Warehouse
 
 FETCHED_ROSTERS = "fetched_rosters"
 REQUEST_KEY = ["run_date", "team_id"]
+REPLAY = RetryPolicy(sleep=False)
 
-_REPLAY = RetryPolicy(sleep=False)
 _LATENCY_QUANTILES = {"median_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
@@ -41,15 +43,20 @@ def fetch_rosters(
     return warehouse.table(FETCHED_ROSTERS).replace_partitions(outcomes, "run_date")
 
 
-def recorded_attempts(attempts: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """Per (run, team), as `recorded`, the logged attempts that the policy can reach, in the order they were made."""
-    reachable = top_rows(attempts, REQUEST_KEY, ["requested_at", "response_id"], policy.max_attempts)
+def recorded_attempts(
+    attempts: DataFrame,
+    policy: RetryPolicy,
+    keys: Sequence[str] = REQUEST_KEY,
+    order: Order = ("requested_at", "response_id"),
+) -> DataFrame:
+    """Per request, as `recorded`, the logged attempts that the policy can reach, in the order they were made."""
+    reachable = top_rows(attempts, keys, order, policy.max_attempts)
     log = F.array_sort(F.collect_list(F.struct("place", "outcome", "payload")))
-    return reachable.groupBy(*REQUEST_KEY).agg(log.alias("recorded"))
+    return reachable.groupBy(*keys).agg(log.alias("recorded"))
 
 
 def roster_fetch_with_retry(
-    spark: SparkSession, data_dir: str, fetch: Fetch = replay_recorded, policy: RetryPolicy = _REPLAY
+    spark: SparkSession, data_dir: str, fetch: Fetch = replay_recorded, policy: RetryPolicy = REPLAY
 ) -> DataFrame:
     """Fetch one roster per run and team, retrying timeouts and errors a bounded number of times.
 
@@ -57,11 +64,11 @@ def roster_fetch_with_retry(
     what a retry policy would have achieved and cost.
     """
     requests = recorded_attempts(read_table(spark, data_dir, ROSTER_RESPONSES), policy)
-    return fetch_rosters(Warehouse.scratch(spark), requests, fetch, policy)
+    return fetch_rosters(Warehouse.scratch(spark), requests, fetch, policy).drop("error_text")
 
 
 def fetched_head_coaches(
-    spark: SparkSession, data_dir: str, fetch: Fetch = replay_recorded, policy: RetryPolicy = _REPLAY
+    spark: SparkSession, data_dir: str, fetch: Fetch = replay_recorded, policy: RetryPolicy = REPLAY
 ) -> DataFrame:
     """The coach dimension as the live extraction gets it: ask for each team in the statistics, keep its head coaches.
 

@@ -2,15 +2,32 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.ingest.rosters import fetch_rosters, needed_teams
+from statmart.ingest.extract import extract_star
+from statmart.ingest.responses import QUARANTINE, decode_staff, decode_stats, unusable
+from statmart.ingest.rosters import REPLAY, REQUEST_KEY, fetch_rosters, needed_teams, recorded_attempts
+from statmart.ingest.uploads import DELIVERY_KEY, expected_uploads, uploaded_records
+from statmart.operators.joins import salted_join
+from statmart.operators.rows import union_batches
 from statmart.plans.runs import run_dates
-from statmart.sources.fetch import Fetch, RetryPolicy, fetch_per_key
+from statmart.schemas import COACHES, FACT, PLAYERS, ROSTER_RESPONSES, STATS_FAILURES, STATS_RESPONSES, TEAMS
+from statmart.session import side_by_side
+from statmart.sources.fetch import Fetch, RetryPolicy, fetch_per_key, replay_recorded
+from statmart.sources.landing_folder import read_landing_folder, write_deliveries
+from statmart.sources.scratch import freeing_scratch, materialize, scratch_folder
+from statmart.sources.tables import read_table
 from statmart.sources.warehouse import Warehouse
 
 FETCHED_STATS = "fetched_stats"
+FETCHED_LEAGUE_ROSTERS = "fetched_league_rosters"
+EXTRACTION_LOG = "extraction_log"
+
+# What is asked for unless the caller's leagues have columns of these names.
+DEFAULT_REQUEST = {"season": "2025-26", "season_type": "Pre Season"}
+
+_RECORD_COUNTS = {"fact_rows": FACT, "player_rows": PLAYERS, "team_rows": TEAMS, "coach_rows": COACHES}
 
 
 class Responses(NamedTuple):
@@ -20,6 +37,23 @@ class Responses(NamedTuple):
     rosters: DataFrame
 
 
+def fetch_league_stats(
+    warehouse: Warehouse,
+    leagues: DataFrame,
+    fetch: Fetch,
+    policy: RetryPolicy = RetryPolicy(),
+    concurrency: int | None = None,
+) -> DataFrame:
+    """Fetch each league's statistics through the caller's function; store the outcomes by run, and return them.
+
+    `leagues` has one row per `run_date` and `league_id`. `fetch` gets it with a `season` and a `season_type`.
+    """
+    defaults = {name: F.lit(value) for name, value in DEFAULT_REQUEST.items() if name not in leagues.columns}
+    outcomes = fetch_per_key(leagues.withColumns(defaults), ["run_date", "league_id"], fetch, policy, concurrency)
+    stored = warehouse.table(FETCHED_STATS).replace_partitions(outcomes, "run_date")
+    return stored.where(F.col("run_date").isin(run_dates(leagues)))
+
+
 def fetch_responses(
     warehouse: Warehouse,
     leagues: DataFrame,
@@ -30,13 +64,12 @@ def fetch_responses(
 ) -> Responses:
     """Fetch each league's statistics, then the roster of every team they name, and store all answers.
 
-    `leagues` has one row per `run_date` and `league_id`; further columns, such as a season, reach `fetch_stats` too.
+    For `leagues` and `fetch_stats`, see `fetch_league_stats`.
     `fetch_roster` gets a `run_date` and a `team_id`. A league that never answers ends up in quarantine as unreadable,
     and a team that never does has no coach. A response is identified, within its run, by the id that was asked for.
     """
     asked_now = F.col("run_date").isin(run_dates(leagues))
-    answers = fetch_per_key(leagues, ["run_date", "league_id"], fetch_stats, policy, concurrency)
-    stats = warehouse.table(FETCHED_STATS).replace_partitions(answers, "run_date").where(asked_now)
+    stats = fetch_league_stats(warehouse, leagues, fetch_stats, policy, concurrency)
     stats = stats.select(F.col("league_id").alias("response_id"), "run_date", "league_id", "payload")
     rosters = fetch_rosters(warehouse, needed_teams(stats), fetch_roster, policy, concurrency).where(asked_now)
     rosters = rosters.select(
@@ -48,3 +81,86 @@ def fetch_responses(
         "payload",
     )
     return Responses(stats, rosters)
+
+
+@freeing_scratch()
+def extract_live(
+    warehouse: Warehouse,
+    landing_root: str,
+    leagues: DataFrame,
+    fetch_stats: Fetch,
+    fetch_roster: Fetch,
+    policy: RetryPolicy = RetryPolicy(),
+    concurrency: int | None = None,
+    team_details: DataFrame | None = None,
+) -> DataFrame:
+    """Fetch each league's statistics and its teams' rosters, and land them as one delivery for the load job.
+
+    `fetch_roster` gets a `run_date`, `league_id` and `team_id`, and what `team_details` has for that run and team.
+    Returns the stored log of all extractions: per league and run its `status` (`fetch_failed`, `unusable` or `landed`),
+    its `calls`, and the `rosters_missing`. Failed fetches and unusable answers are stored with their reasons.
+    """
+    runs, request_key = run_dates(leagues), [*DELIVERY_KEY, "team_id"]
+    answered = F.isnull("error_kind") & F.col("run_date").isin(runs)
+    stats = fetch_league_stats(warehouse, leagues, fetch_stats, policy, concurrency)
+    lines = materialize(decode_stats(stats.where(answered).withColumn("response_id", F.col("league_id"))))
+    requests = lines.select(*request_key).dropna().distinct()
+    if team_details is not None:
+        requests = salted_join(requests, team_details, REQUEST_KEY, "left", sized_by=lines, split_by=["league_id"])
+    rosters = fetch_per_key(requests, request_key, fetch_roster, policy, concurrency)
+    rosters = warehouse.table(FETCHED_LEAGUE_ROSTERS).replace_partitions(rosters, "run_date", runs)
+    staff = materialize(decode_staff(rosters.where(answered).withColumn("response_id", F.col("team_id"))))
+
+    landed = lines.where(F.isnull("reason")).select(*DELIVERY_KEY).distinct()
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.table(QUARANTINE).replace_partitions(unusable(lines, staff), "run_date", runs),
+        lambda: write_deliveries(landing_root, landed, extract_star(lines, staff, DELIVERY_KEY)),
+    )
+    evidence = [
+        stats.withColumn("fetched", answered),
+        landed.withColumn("landed", F.lit(True)),
+        rosters.where(F.col("run_date").isin(runs)).withColumn("missing", ~answered),
+        staff.where(F.isnotnull("reason")).select(*DELIVERY_KEY, F.lit(True).alias("missing")),
+    ]
+    status = F.when(F.bool_or("landed"), "landed").when(F.bool_or("fetched"), "unusable").otherwise("fetch_failed")
+    figures = status.alias("status"), F.sum("attempts").alias("calls"), F.count_if("missing").alias("rosters_missing")
+    log = union_batches(evidence).groupBy("run_date", "league_id").agg(*figures)
+    return warehouse.table(EXTRACTION_LOG).replace_partitions(log, "run_date", runs)
+
+
+def _recorded_leagues(spark: SparkSession, data_dir: str, policy: RetryPolicy) -> DataFrame:
+    """The logged statistics requests. At equal times a failure, which has no `response_id`, comes before an answer."""
+    answers = read_table(spark, data_dir, STATS_RESPONSES).withColumnRenamed("fetched_at", "requested_at")
+    failure = F.when(F.col("outcome") == "timeout", "timeout").otherwise("error")
+    failures = read_table(spark, data_dir, STATS_FAILURES).withColumn("outcome", failure)
+    attempts = union_batches([answers.withColumn("outcome", F.lit("ok")), failures])
+    return recorded_attempts(attempts, policy, DELIVERY_KEY, ["requested_at", "response_id", "failure_id"])
+
+
+def stats_fetch_with_retry(
+    spark: SparkSession, data_dir: str, fetch: Fetch = replay_recorded, policy: RetryPolicy = REPLAY
+) -> DataFrame:
+    """Fetch each league's statistics per run, retrying timeouts and errors a bounded number of times.
+
+    By default the logged answers and failures stand in for the service, and the waits are counted instead of slept.
+    """
+    leagues = _recorded_leagues(spark, data_dir, policy)
+    return fetch_league_stats(Warehouse.scratch(spark), leagues, fetch, policy).drop("error_text")
+
+
+def live_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    fetch_stats: Fetch = replay_recorded,
+    fetch_roster: Fetch = replay_recorded,
+    policy: RetryPolicy = REPLAY,
+) -> DataFrame:
+    """Run `extract_live`, by default against the request logs, and add what the load job's reader finds landed."""
+    leagues, root = materialize(_recorded_leagues(spark, data_dir, policy)), scratch_folder(spark, "landing")
+    teams = recorded_attempts(read_table(spark, data_dir, ROSTER_RESPONSES), policy)
+    log = extract_live(Warehouse.scratch(spark), root, leagues, fetch_stats, fetch_roster, policy, team_details=teams)
+    records = uploaded_records(expected_uploads(read_landing_folder(spark, root)))
+    counts = (F.count_if(F.col("table_name") == table).alias(name) for name, table in _RECORD_COUNTS.items())
+    found = records.groupBy(*DELIVERY_KEY).agg(*counts, F.sum("pts").alias("total_points"))
+    return log.join(found, ["run_date", "league_id"], "left").fillna(0, list(_RECORD_COUNTS))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from statmart.functions.times import run_start
 from statmart.ingest.extract import stamp_load_time
-from statmart.operators.rows import keep_first, on_all_cores
+from statmart.operators.joins import lookup_join
+from statmart.operators.rows import on_all_cores
 from statmart.plans.runs import run_dates
 from statmart.schemas import FACT, FILE_LAYOUTS, LANDING_FILES
 from statmart.session import side_by_side
 from statmart.sources.csv_records import parse_records, split_records
-from statmart.sources.scratch import materialize
+from statmart.sources.scratch import freeing_scratch, materialize
 from statmart.sources.tables import RAW_TABLE_NAMES, read_table
 from statmart.sources.warehouse import Warehouse
 
@@ -38,9 +39,15 @@ def expected_uploads(uploads: DataFrame, tables: Sequence[str] = RAW_TABLE_NAMES
 
 
 def uploads_in_force(uploads: DataFrame, tables: Sequence[str] = RAW_TABLE_NAMES) -> DataFrame:
-    """Per delivery and table, the upload that supersedes the others."""
-    latest_first = [F.desc("modified_at"), F.desc("file_id")]
-    return keep_first(expected_uploads(uploads, tables), [*DELIVERY_KEY, "table_name"], latest_first)
+    """Per delivery and table, the upload that supersedes the others.
+
+    The few files with several uploads are found without reading any text, and the texts stay where they are.
+    """
+    files, file_key = expected_uploads(uploads, tables), [*DELIVERY_KEY, "file_name"]
+    recency = F.struct("modified_at", "file_id")
+    contested = files.groupBy(*file_key).agg(F.when(F.count("*") > 1, F.max(recency)).alias("_latest"))
+    files = lookup_join(files, materialize(contested.where(F.isnotnull("_latest"))), file_key)
+    return files.where(F.isnull("_latest") | (F.col("_latest") == recency)).drop("_latest")
 
 
 def uploaded_records(files: DataFrame, tables: Sequence[str] = RAW_TABLE_NAMES) -> DataFrame:
@@ -82,6 +89,7 @@ def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).table(REJECTED_RECORDS).replace(rejected(records)).drop(*DELIVERY_KEY)
 
 
+@freeing_scratch()
 def archive_fact_files(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """Compact the valid records of the fact files in force into a Parquet table split by run, and return it.
 

@@ -3,21 +3,25 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.operators.incremental import high_water_mark, incremental_build, upsert, upsert_with_actions
-from statmart.operators.joins import salted_join
+from statmart.operators.incremental import high_water_mark, incremental_build, replace_keys, upsert, upsert_with_actions
+from statmart.operators.joins import null_safe_join, salted_join
+from statmart.operators.rows import keep_first, union_batches
 from statmart.plans.enrichment import ENRICHED_COLUMNS, merge_candidates, merged_in_one_pass
 from statmart.plans.lines import latest_per_key
 from statmart.plans.runs import each_run, run_dates
 from statmart.schemas import CHANGED_FACT, FACT, LINE_KEY, MEASURES, MERGE_KEY
+from statmart.sources.scratch import freeing_scratch, materialize
 from statmart.sources.tables import RawTables, read_table
 from statmart.sources.warehouse import StoredTable, Warehouse
 
 INCREMENTAL = "incremental_player_stats"
+OFFERED_ROWS = "offered_player_stats"
 
 
+@freeing_scratch()
 def merge_runs(
     table: StoredTable, raw: RawTables, runs: Sequence[date] | None = None, null_safe: bool = True
 ) -> DataFrame:
@@ -30,11 +34,45 @@ def merge_runs(
     stored = table.read_if_exists()
     if not pending:
         return table.replace(merge_candidates(raw)) if stored is None else stored
+    mark = None
     for run, candidates in each_run(merge_candidates(raw.since(pending[0])), pending, reread=stored is not None):
-        stored = table.replace(incremental_build(stored, candidates, MERGE_KEY, "loaded_at", null_safe), run)
+        merged, newest = incremental_build(stored, candidates, MERGE_KEY, "loaded_at", null_safe, mark), Observation()
+        stored = table.replace(merged.observe(newest, F.max("loaded_at").cast("string").alias("stamp")), run)
+        mark = F.lit(newest.get["stamp"]).cast("timestamp_ntz")
     return stored
 
 
+@freeing_scratch()
+def merge_landed_runs(warehouse: Warehouse, raw: RawTables, runs: Sequence[date]) -> None:
+    """Merge whole runs whose facts are stamped with their run date, in any order and as often as they change.
+
+    Each key ends with its row of the latest run that has it. What every run offered is kept, so a key that a corrected
+    run no longer has falls back to its row of an earlier run.
+    """
+    table, among_runs = warehouse.table(INCREMENTAL), F.col("run_date").isin(list(runs))
+    offered = warehouse.table(OFFERED_ROWS).replace_partitions(merge_candidates(raw), "run_date", runs)
+    stored, arriving = table.read_if_exists(), offered.where(among_runs)
+    if table.pending(runs) == list(runs):
+        merged = replace_keys(stored, _of_latest_run(arriving) if len(runs) > 1 else arriving, MERGE_KEY)
+    else:
+        held = stored.where(among_runs).select(*MERGE_KEY)
+        withdrawn = materialize(null_safe_join(held, arriving.select(*MERGE_KEY), MERGE_KEY, "left_anti"))
+        fallbacks = null_safe_join(offered, withdrawn, MERGE_KEY, "left_semi")
+        merged = _of_latest_run(union_batches([stored.where(~among_runs), arriving, fallbacks]))
+    table.replace(merged, max(runs, default=None))
+
+
+def unmerge_since(warehouse: Warehouse, run: date) -> None:
+    """Take a table that `merge_landed_runs` has built back to what it was before the run."""
+    if warehouse.table(INCREMENTAL).has_reached(run):
+        earlier = warehouse.table(OFFERED_ROWS).read().where(F.col("run_date") < run)
+        warehouse.table(INCREMENTAL).rewind(_of_latest_run(earlier), run)
+
+
+def _of_latest_run(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, MERGE_KEY, [F.desc("run_date")])
+
+
 def catch_up(table: StoredTable, raw: RawTables) -> DataFrame:
     """`merge_runs`, except that a table which doesn't exist yet is built from all runs with a single write."""
     if table.exists():
@@ -63,7 +101,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def reduced(runs: Column) -> DataFrame:
         coaches = raw.coaches.where(runs).select("run_date", "team_id", "coach_id").distinct()
-        lines = salted_join(raw.fact.where(runs), coaches, ["run_date", "team_id"], "left")
+        lines = salted_join(raw.fact.where(runs), coaches, ["run_date", "team_id"], "left", split_by=["line_id"])
         return latest_per_key(lines, *MERGE_KEY).select(*MERGE_KEY, *MEASURES, "loaded_at")
 
     table = Warehouse.scratch(spark).table("player_stats")

@@ -1,6 +1,6 @@
 """Building and publishing the team marts."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from statmart.plans.marts import (
     BOX_SCORE,
     MART_KEY,
     SCORE,
+    join_team_names,
     order_by_impact,
     per_minute_stats,
     player_team_own,
@@ -23,12 +24,13 @@ from statmart.plans.marts import (
     ranked_team_summary,
 )
 from statmart.schemas import COUNTS, LINE_KEY, STAGED_NAMES, TEAM_NAMES
-from statmart.sources.scratch import materialize
+from statmart.sources.scratch import freeing_scratch, materialize
 from statmart.sources.tables import RawTables, read_table
 from statmart.sources.warehouse import Warehouse
 
 PER_MINUTE = "stats_per_minute"
 PLAYER_TEAM = "player_team"
+PLAYER_TEAM_SCORES = "player_team_scores"
 MART = "team_mart"
 WEEKLY_MARTS = "weekly_team_marts"
 
@@ -45,13 +47,29 @@ MART_LAYOUT = {
 _ROW_IDS = (*LINE_KEY, "team_abbreviation")
 
 
+@freeing_scratch()
 def publish_marts(
-    warehouse: Warehouse, stats: DataFrame, team_names: DataFrame, run_time: datetime | None = None
+    warehouse: Warehouse,
+    stats: DataFrame,
+    team_names: DataFrame,
+    run_time: datetime | None = None,
+    run: date | None = None,
 ) -> DataFrame:
     """Rebuild the per-minute, player-team and mart tables from the incremental table, and return the mart."""
     per_minute = warehouse.table(PER_MINUTE).replace(per_minute_stats(stats, _ROW_IDS))
     player_team = warehouse.table(PLAYER_TEAM).replace(player_team_shared(stats, per_minute, team_names))
-    return warehouse.table(MART).replace(ranked_team_summary(player_team).withColumn("loaded_at", job_time(run_time)))
+    mart = ranked_team_summary(player_team).withColumn("loaded_at", job_time(run_time))
+    return warehouse.table(MART).replace(mart, run)
+
+
+def register_player_team_view(warehouse: Warehouse) -> DataFrame:
+    """Offer the published player-team rows with their pairs spelled out, as the view `player_team_scores`.
+
+    The stored table carries the pairs as weights, which is all that the mart needs.
+    """
+    pairs = player_team_pairs(warehouse.table(PLAYER_TEAM).read(), warehouse.table(PER_MINUTE).read())
+    pairs.createOrReplaceTempView(PLAYER_TEAM_SCORES)
+    return pairs
 
 
 def build_models(
@@ -60,7 +78,9 @@ def build_models(
     """The model build: expose the staging views, merge the runs not seen yet, publish the marts; return the mart."""
     run_time = run_time or utc_now()
     register_staging_views(raw, run_time)
-    return publish_marts(warehouse, catch_up(warehouse.table(INCREMENTAL), raw), team_names, run_time)
+    mart = publish_marts(warehouse, catch_up(warehouse.table(INCREMENTAL), raw), team_names, run_time)
+    register_player_team_view(warehouse)
+    return mart
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +111,8 @@ def full_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the player-team table with its pairs spelled out: a player with k rows gets k * k."""
     stats = scored_once(merged_in_one_pass(RawTables.read(spark, data_dir)))
-    pairs = player_team_pairs(stats, stats, read_table(spark, data_dir, TEAM_NAMES))
-    return Warehouse.scratch(spark).table("player_team_scores").replace(pairs)
+    pairs = player_team_pairs(join_team_names(stats, read_table(spark, data_dir, TEAM_NAMES)), stats)
+    return Warehouse.scratch(spark).table(PLAYER_TEAM_SCORES).replace(pairs)
 
 
 def team_summary_own_scores(spark: SparkSession, data_dir: str) -> DataFrame:

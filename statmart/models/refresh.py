@@ -3,33 +3,41 @@
 The raw tables, the history and the incremental table each remember the last run they hold, and the steps after them
 can simply be repeated. A run is finished once it is in the ledger. So after a stop at any point, calling the same
 entry point again does exactly the missing work.
+
+The job also remembers which input each league's delivery consisted of. When a delivery of a run that it has already
+taken is added or changed, the tables are taken back to before that run, and the runs from there on are done again.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.times import utc_now
-from statmart.history.snapshots import STATS_HISTORY, record_changes
-from statmart.ingest.extract import extract_runs, read_landed_run
+from statmart.history.snapshots import STATS_HISTORY, forget_changes, record_changes
+from statmart.ingest.extract import extract_runs, read_landed_runs
 from statmart.ingest.load import DELIVERIES, check_deliveries
-from statmart.models.incremental import INCREMENTAL, merge_runs
-from statmart.models.marts import MART, MART_LAYOUT, publish_marts
+from statmart.ingest.uploads import DELIVERY_KEY
+from statmart.models.incremental import INCREMENTAL, merge_landed_runs, unmerge_since
+from statmart.models.marts import MART, MART_LAYOUT, publish_marts, register_player_team_view
+from statmart.operators.incremental import replace_keys
 from statmart.operators.joins import null_safe_join
-from statmart.operators.rows import literal_rows, union_batches
-from statmart.plans.marts import order_by_impact
+from statmart.operators.rows import literal_rows, stack, union_batches
+from statmart.plans.marts import order_by_impact, per_minute_stats, player_team_shared, team_summary
 from statmart.plans.runs import run_dates
-from statmart.quality.report import run_declared_checks
-from statmart.schemas import FACT, LANDING_FILES, MERGE_KEY, ROSTER_RESPONSES, STATS_RESPONSES, TEAM_NAMES, Layout
+from statmart.quality.report import CHECK_HISTORY, CHECK_HISTORY_LAYOUT, check_run, has_failed
+from statmart.schemas import LANDING_FILES, ROSTER_RESPONSES, STATS_RESPONSES, TEAM_NAMES, Layout
 from statmart.session import side_by_side
-from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
+from statmart.sources.raw_store import RAW, store_raw, stored_raw
+from statmart.sources.scratch import freeing_scratch, materialize
+from statmart.sources.tables import RawTables, read_table
 from statmart.sources.warehouse import Warehouse
 
+DELIVERY_VERSIONS = "delivery_versions"
 LEDGER = "refresh_ledger"
 LEDGER_COUNTS = (
     "deliveries_loaded",
@@ -58,20 +66,33 @@ class Refresh:
     run_time: datetime = field(default_factory=utc_now)
     hold_at: date | None = None
 
-    def from_responses(self, stats: DataFrame, rosters: DataFrame) -> None:
-        """Land every unfinished run of the service responses as CSV, then take each through to the mart."""
-        runs = self._unfinished(stats)
-        to_land = sorted({run for name in RAW_TABLE_NAMES for run in self.warehouse.landing(name).pending(runs)})
-        if to_land:
+    def from_responses(self, stats: DataFrame, rosters: DataFrame, rerun_from: date | None = None) -> list[date]:
+        """Land every unfinished or changed run of the service responses as CSV, then take each through to the mart.
+
+        For `rerun_from` and the result, see `from_uploads`.
+        """
+        answers = {"stats": stats, "roster": rosters.where(F.col("run_date").isin(run_dates(stats)))}
+        answers = stack({name: df.select(*DELIVERY_KEY, "response_id") for name, df in answers.items()}, "source")
+        runs = self._runs_to_do(answers, rerun_from)
+        if to_land := self.warehouse.table(RAW).pending(runs):
             extract_runs(self.warehouse, stats, rosters, to_land)
-        self._work_through(runs, partial(read_landed_run, self.warehouse))
+        self._work_through(runs, partial(read_landed_runs, self.warehouse))
+        self._offer_views()
+        return runs
+
+    def from_uploads(self, uploads: DataFrame, rerun_from: date | None = None) -> list[date]:
+        """Check the deliveries of every unfinished or changed run, then take the accepted ones through to the mart.
 
-    def from_uploads(self, uploads: DataFrame) -> None:
-        """Check the deliveries of every unfinished run, then take each run's accepted ones through to the mart."""
-        runs = self._unfinished(uploads)
+        `rerun_from` names a run to do again although nothing changed; `date.min` does everything again. Later runs
+        build on it and are repeated too, so their uploads must still be there. Returns the runs that were worked on.
+        """
+        runs = self._runs_to_do(uploads.select(*DELIVERY_KEY, "file_id", "modified_at"), rerun_from)
         if runs:
-            raw = check_deliveries(self.warehouse, uploads.where(F.col("run_date") >= runs[0])).raw_tables()
-            self._work_through(runs, raw.of_run)
+            with freeing_scratch():
+                raw = check_deliveries(self.warehouse, uploads.where(F.col("run_date") >= runs[0])).raw_tables()
+                self._work_through(runs, raw.of_run)
+        self._offer_views()
+        return runs
 
     def mart(self) -> DataFrame:
         """The published mart in display order; empty before the first run."""
@@ -81,76 +102,116 @@ class Refresh:
         """One row of counts per finished run. Runs that came from responses have no deliveries to count."""
         return self._stored_or_empty(LEDGER, LEDGER_LAYOUT)
 
+    def check_history(self) -> DataFrame:
+        """The results of all checks in every run."""
+        return self._stored_or_empty(CHECK_HISTORY, CHECK_HISTORY_LAYOUT)
+
+    def failed_runs(self) -> list[date]:
+        """The runs in which a check failed. They were published all the same."""
+        return run_dates(self.check_history().where(has_failed()))
+
     def _stored_or_empty(self, name: str, layout: Layout) -> DataFrame:
         rows = self.warehouse.table(name).read_if_exists()
         return literal_rows(self.warehouse.spark, [], layout) if rows is None else rows
 
-    def _unfinished(self, source: DataFrame) -> list[date]:
-        return self.warehouse.table(LEDGER).pending(run_dates(source))
+    def _runs_to_do(self, inputs: DataFrame, rerun_from: date | None) -> list[date]:
+        """Compare each delivery, which the rows of `inputs` make up, with the version that was taken.
+
+        The new versions are stored only after the tables have been taken back, and before any work on them starts.
+        """
+        table, key = self.warehouse.table(DELIVERY_VERSIONS), [*DELIVERY_KEY, "version"]
+        versions = inputs.groupBy(*DELIVERY_KEY).agg(F.bit_xor(F.xxhash64(*inputs.columns)).alias("version"))
+        taken = table.read_if_exists()
+        if taken is None:
+            table.replace(versions)
+        else:
+            asked_for = F.col("run_date") >= F.lit(rerun_from and rerun_from.isoformat()).cast("date")
+            trusted = taken.withColumn("version", F.when(asked_for, None).otherwise(F.col("version")))
+            if changed := run_dates(null_safe_join(versions, trusted, key, "left_anti")):
+                redone = taken.where(F.col("run_date") >= changed[0])
+                if lost := null_safe_join(redone, versions.drop("version"), DELIVERY_KEY, "left_anti").first():
+                    raise ValueError(f"The run of {lost.run_date} must be redone but lacks league {lost.league_id}")
+                trusted = table.replace(trusted) if rerun_from else taken
+                self._take_back(changed[0])
+                table.replace(replace_keys(trusted, versions, DELIVERY_KEY))
+        return self.warehouse.table(LEDGER).pending(run_dates(inputs))
+
+    def _take_back(self, run: date) -> None:
+        """The published tables stay as they are until the latest run has been done again."""
+        for name, partition_by in ((LEDGER, None), (RAW, "table_name")):
+            table = self.warehouse.table(name)
+            if table.has_reached(run):
+                _log.info("Taking %s back to before the run of %s", name, run)
+                table.rewind(table.read().where(F.col("run_date") < run), run, partition_by)
+        side_by_side(
+            self.warehouse.spark,
+            partial(forget_changes, self.warehouse.table(STATS_HISTORY), run),
+            partial(unmerge_since, self.warehouse, run),
+        )
 
     def _work_through(self, runs: list[date], delivered: Callable[[date], RawTables]) -> None:
         """Publishing a run reads the tables as that run left them, so the next one can be merged in the meantime."""
-        publications = []
+        meanwhile = [partial(self.warehouse.table(TEAM_NAMES).replace, self.team_names)] if runs else []
         for run in runs:
-            side_by_side(self.warehouse.spark, partial(self._load_and_merge, run, delivered), *publications)
+            side_by_side(self.warehouse.spark, partial(self._load_and_merge, run, delivered), *meanwhile)
             if run == self.hold_at:
                 _log.warning("The run of %s is merged but not published", run)
                 return
-            publications = [partial(self._publish, run)]
-        side_by_side(self.warehouse.spark, *publications)
+            meanwhile = [partial(self._publish, run)]
+        side_by_side(self.warehouse.spark, *meanwhile)
 
     def _load_and_merge(self, run: date, delivered: Callable[[date], RawTables]) -> None:
-        spark, table = self.warehouse.spark, self.warehouse.table
-        unloaded = {name: rows for name, rows in delivered(run).by_name().items() if not table(name).has_reached(run)}
-        side_by_side(spark, *(partial(table(name).replace, rows, run) for name, rows in unloaded.items()))
-        raw = self._raw_tables(run)
-        side_by_side(
-            spark,
-            partial(record_changes, table(STATS_HISTORY), raw.fact, [run]),
-            partial(table(TEAM_NAMES).replace, self.team_names),
-            partial(merge_runs, table(INCREMENTAL), raw, [run]),
-        )
-
-    def _raw_tables(self, run: date) -> RawTables:
-        return RawTables(*(self.warehouse.table(name).read_after(run) for name in RAW_TABLE_NAMES))
+        table = self.warehouse.table
+        loaded = table(RAW).has_reached(run)
+        raw = stored_raw(self.warehouse, run) if loaded else store_raw(self.warehouse, delivered(run), run)
+        merges = (partial(merge_landed_runs, self.warehouse, raw, [run]) for _ in table(INCREMENTAL).pending([run]))
+        side_by_side(self.warehouse.spark, partial(record_changes, table(STATS_HISTORY), raw.fact, [run]), *merges)
 
+    @freeing_scratch()
     def _publish(self, run: date) -> None:
-        raw, team_names = self._raw_tables(run), self.warehouse.table(TEAM_NAMES).read()
-        stats = self.warehouse.table(INCREMENTAL).read_after(run)
-        mart = publish_marts(self.warehouse, stats, team_names, self.run_time)
+        table = self.warehouse.table
+        raw, stats = stored_raw(self.warehouse, run), table(INCREMENTAL).read_after(run)
+        team_names = table(TEAM_NAMES).read()
+        if table(MART).has_reached(run + timedelta(days=1)):
+            # A repeated week must not displace the mart of a later one, so its own is only checked and counted.
+            scores = per_minute_stats(stats, ["player_id"])
+            mart = materialize(team_summary(player_team_shared(stats, scores, team_names)))
+        else:
+            mart = publish_marts(self.warehouse, stats, team_names, self.run_time, run)
         outcome, entry = side_by_side(
             self.warehouse.spark,
-            partial(run_declared_checks, self.warehouse, raw, team_names, stats, mart),
-            partial(self._ledger_entry, run),
+            partial(check_run, self.warehouse, run, raw, team_names, stats, mart),
+            partial(self._ledger_entry, run, raw.fact, stats, mart),
         )
         if outcome.failed_checks:
             _log.warning("The run of %s was published with %d failed checks", run, outcome.failed_checks)
-        self.warehouse.table(LEDGER).append(entry, run)
-
-    def _ledger_entry(self, run: date) -> DataFrame:
-        """Count what the run did from the stored tables alone, so that a restart gives the same figures."""
-        table, incremental = self.warehouse.table, self.warehouse.table(INCREMENTAL)
-        keys = incremental.read_after(run).select(*MERGE_KEY, "run_date")
-        before = incremental.read_before(run)
-        known = (keys.limit(0) if before is None else before).select(*MERGE_KEY, F.lit(True).alias("known"))
+        table(LEDGER).append(entry, run)
+
+    def _ledger_entry(self, run: date, fact: DataFrame, stats: DataFrame, mart: DataFrame) -> DataFrame:
+        """Count what the run did from the stored tables alone, so that a restart gives the same figures.
+
+        A merge never deletes, so the keys it inserted are what the table holds beyond the ledger's earlier ones.
+        """
         tallies = [
-            table(FACT).read_after(run).select(F.lit(True).alias("fact_rows")),
-            table(MART).read().select(F.lit(True).alias("mart_rows")),
-            null_safe_join(keys, known, MERGE_KEY, "left").select(
-                F.col("known").isNull().alias("keys_inserted"),
-                (F.col("known") & (F.col("run_date") == run)).alias("keys_updated"),
-                F.lit(True).alias("incremental_rows"),
-            ),
+            fact.selectExpr("1 AS fact_rows"),
+            mart.selectExpr("1 AS mart_rows"),
+            stats.selectExpr("1 AS incremental_rows", f"int(run_date = date'{run}') AS keys_merged"),
+            self.ledger().selectExpr("keys_inserted AS keys_before"),
         ]
-        if table(DELIVERIES).exists():
-            loaded = F.col("refusal").isNull()
-            verdicts = table(DELIVERIES).read().where(F.col("run_date") == run)
-            tallies.append(verdicts.select(loaded.alias("deliveries_loaded"), (~loaded).alias("deliveries_refused")))
-        flags = union_batches(tallies)
-        counts = flags.agg(*(F.count_if(name).alias(name) for name in flags.columns)).first().asDict()
+        if (verdicts := self.warehouse.table(DELIVERIES).read_if_exists()) is not None:
+            flags = "int(refusal IS NULL) AS deliveries_loaded", "int(refusal IS NOT NULL) AS deliveries_refused"
+            tallies.append(verdicts.where(F.col("run_date") == run).selectExpr(*flags))
+        rows = union_batches(tallies)
+        counts = rows.selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in rows.columns)).first().asDict()
+        counts["keys_inserted"] = counts["incremental_rows"] - counts["keys_before"]
+        counts["keys_updated"] = counts["keys_merged"] - counts["keys_inserted"]
         entry = (run, *(counts.get(name, 0) for name in LEDGER_COUNTS))
         return literal_rows(self.warehouse.spark, [entry], LEDGER_LAYOUT)
 
+    def _offer_views(self) -> None:
+        if self.warehouse.table(MART).exists():
+            register_player_team_view(self.warehouse)
+
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole weekly job for every run of the service responses, and return the mart published last."""
@@ -166,6 +227,13 @@ def landing_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.mart()
 
 
+def weekly_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the landed deliveries to the mart week by week, and return the 29 check results stored for each run."""
+    job = Refresh(Warehouse.scratch(spark), read_table(spark, data_dir, TEAM_NAMES))
+    job.from_uploads(read_table(spark, data_dir, LANDING_FILES))
+    return job.check_history()
+
+
 def refresh_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the last run between merge and publication, start again, and return the ledger."""
     warehouse = Warehouse.scratch(spark)

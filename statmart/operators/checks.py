@@ -95,7 +95,7 @@ def with_freshness(df: DataFrame, newest: str, now: Column, warn_after: timedelt
 def check_report(
     relations: Mapping[str, DataFrame], checks: Sequence[Check], scope: str | None = None, per_scope: bool = False
 ) -> DataFrame:
-    """One row per check: `relation`, `column_name`, `check_name`, `violations` and `status`.
+    """One row per check: `relation`, `column_name`, `check_name`, `rows_checked`, `violations` and `status`.
 
     A relation that has the `scope` column is judged within each of its values; a child and its parent must both have
     it or both lack it. With `per_scope`, each of those values gets its own rows instead of being summed.
@@ -105,12 +105,14 @@ def check_report(
     """
     keyed = [check for check in checks if check.kind in (UNIQUE, RELATIONSHIP)]
     counted = {(name, check.column) for check in keyed for name in (check.relation, check.parent) if name}
-    per_value, per_row = defaultdict(list), defaultdict(list)
+    per_value, per_row, sizes = defaultdict(list), defaultdict(list), {}
     for number, check in enumerate(checks):
-        if (check.relation, check.column) in counted:
-            per_value[check.column].append(f"{check.violations(f'`{check.relation}`')} AS check_{number}")
-        else:
-            per_row[check.relation].append(f"{check.violations('1')} AS check_{number}")
+        by_value = (check.relation, check.column) in counted
+        terms, rows = (per_value[check.column], f"`{check.relation}`") if by_value else (per_row[check.relation], "1")
+        terms.append(f"{check.violations(rows)} AS check_{number}")
+        if check.relation not in sizes:
+            sizes[check.relation] = f"rows_{number}"
+            terms.append(f"{rows} AS rows_{number}")
 
     def value_counts(column: str) -> DataFrame:
         names = sorted(name for name, key in counted if key == column)
@@ -123,10 +125,12 @@ def check_report(
     by = [scope] if per_scope else []
     parts = [value_counts(column).selectExpr(*by, *terms) for column, terms in per_value.items()]
     parts += [relations[name].selectExpr(*by, *terms) for name, terms in per_row.items()]
-    totals = F.expr(f"array({', '.join(f'coalesce(sum(check_{number}), 0)' for number in range(len(checks)))})")
+    summed = [sizes[check.relation] for check in checks], [f"check_{number}" for number in range(len(checks))]
+    totals = (F.expr(f"array({', '.join(f'coalesce(sum({name}), 0)' for name in names)})") for names in summed)
     labels = (F.lit(list(part)) for part in zip(*((check.relation, check.column, check.kind) for check in checks)))
-    results = union_batches(parts).groupBy(*by).agg(F.arrays_zip(*labels, totals).alias("results"))
-    report = results.select(*by, F.inline("results").alias("relation", "column_name", "check_name", "violations"))
+    results = union_batches(parts).groupBy(*by).agg(F.arrays_zip(*labels, *totals).alias("results"))
+    columns = ("relation", "column_name", "check_name", "rows_checked", "violations")
+    report = results.select(*by, F.inline("results").alias(*columns))
     return report.select("*", _status(F.col("violations")))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, LongType, StructField, StructType
 
@@ -22,9 +22,13 @@ def above_mark(marked: DataFrame, column: str) -> DataFrame:
     return marked.where(F.col(MARK).isNull() | (F.col(column) > F.col(MARK))).drop(MARK)
 
 
-def high_water_filter(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
-    """The source rows that are newer than everything in the target. Equal, older and null values are dropped."""
-    return above_mark(source.withColumn(MARK, high_water_mark(target, column).scalar()), column)
+def high_water_filter(source: DataFrame, target: DataFrame, column: str, mark: Column | None = None) -> DataFrame:
+    """The source rows that are newer than everything in the target. Equal, older and null values are dropped.
+
+    A caller that knows the target's `mark` saves a scan by passing it.
+    """
+    mark = high_water_mark(target, column).scalar() if mark is None else mark
+    return above_mark(source.withColumn(MARK, mark), column)
 
 
 def with_batch_marks(df: DataFrame, column: str, batch_date: str) -> DataFrame:
@@ -62,11 +66,18 @@ def sync_columns(target: DataFrame, schema: StructType) -> DataFrame:
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """`replace_keys`, after checking that no key repeats in the source, which raises ValueError."""
+    keyed = source if null_safe else source.dropna(subset=list(keys))
+    if repeated := keyed.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys).first():
+        raise ValueError(f"The source has several rows for {repeated.asDict()}")
+    return replace_keys(target, source, keys, null_safe)
+
+
+def replace_keys(target: DataFrame | None, source: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
     """The source's rows, plus the target's rows under all other keys, in the source's layout.
 
-    A key that repeats in the source keeps all its rows, so reduce the source first where the key is to be unique.
-    With `null_safe=False` a key with a null in it matches nothing, as in SQL's MERGE. The source is read twice, but
-    only its keys are shuffled.
+    This is the upsert for a source that has just been reduced to one row per key. With `null_safe=False` a key with a
+    null in it matches nothing, as in SQL's MERGE. The source is read twice, but only its keys are shuffled.
     """
     if target is None:
         return source
@@ -103,9 +114,14 @@ def upsert_with_actions(
 
 
 def incremental_build(
-    target: DataFrame | None, source: DataFrame, keys: Sequence[str], column: str, null_safe: bool = True
+    target: DataFrame | None,
+    source: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    null_safe: bool = True,
+    mark: Column | None = None,
 ) -> DataFrame:
-    """The next state of an incremental table: the whole source at first, later an upsert of its newer rows."""
+    """The next state of an incremental table, from one source row per key: all of them at first, later the newer."""
     if target is None:
         return source
-    return upsert(target, high_water_filter(source, target, column), keys, null_safe)
+    return replace_keys(target, high_water_filter(source, target, column, mark), keys, null_safe)

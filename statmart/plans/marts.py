@@ -46,13 +46,13 @@ def join_team_names(stats: DataFrame, team_names: DataFrame) -> DataFrame:
     return lookup_join(stats, team_names, ["team_abbreviation"])
 
 
-def player_team_pairs(stats: DataFrame, scores: DataFrame, team_names: DataFrame) -> DataFrame:
-    """The pairs spelled out: each row with the score of every row of its player. Only exports need this form.
+def player_team_pairs(named: DataFrame, scores: DataFrame) -> DataFrame:
+    """The pairs spelled out: each row that has its `team_name`, with the score of every row of its player.
 
     The output is quadratic in a player's rows, so players are split over tasks much earlier than in other joins.
     """
-    rows = join_team_names(stats, team_names).select(*_PLAYER_TEAM, "loaded_at")
-    hot = HotKeys.find(stats, ["player_id"], _PAIRED_ROWS_PER_TASK)
+    rows = named.select(*_PLAYER_TEAM, "loaded_at")
+    hot = HotKeys.find(scores, ["player_id"], _PAIRED_ROWS_PER_TASK, split_by=["team_id"])
     return hot.join(rows, scores.select("player_id", SCORE), "left").select(*_PLAYER_TEAM, SCORE, "loaded_at")
 
 
@@ -70,7 +70,8 @@ def player_team_shared(
         F.sum(F.when(F.col(SCORE).isNotNull(), weight)).alias("n_scores"),
         F.sum(weight * F.col(SCORE)).alias("score_sum"),
     )
-    return join_team_names(salted_join(stats, partners, keys, "left"), team_names).select(
+    paired = salted_join(stats, partners, keys, "left", split_by=["coach_name", "points"])
+    return join_team_names(paired, team_names).select(
         *by,
         *_PLAYER_TEAM,
         (weight * F.coalesce("n_partners", F.lit(1))).alias("pairings"),

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statmart.functions.times import job_time
@@ -20,9 +20,9 @@ from statmart.operators.checks import (
     repeated_values,
     with_freshness,
 )
-from statmart.operators.incremental import high_water_mark
 from statmart.operators.rows import stack, union_batches
 from statmart.schemas import COACHES, COUNTS, FACT, PLAYERS, SHARES, TEAM_NAMES, TEAMS
+from statmart.sources.scratch import materialize_measured
 from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
 
 
@@ -122,7 +122,7 @@ def violations_by_run(raw: RawTables) -> DataFrame:
     """Per run and key check on the raw tables: its violations, and their `change` since the run before."""
     kinds = (NOT_NULL, UNIQUE, RELATIONSHIP)
     checks = [check for kind in kinds for check in _on_input_tables(kind) if check.relation in RAW_TABLE_NAMES]
-    report = check_report(raw.by_name(), checks, scope="run_date", per_scope=True)
+    report = check_report(raw.by_name(), checks, scope="run_date", per_scope=True).drop("rows_checked")
     over_time = Window.partitionBy("relation", "column_name", "check_name").orderBy("run_date")
     return report.withColumn("change", F.col("violations") - F.lag("violations").over(over_time))
 
@@ -137,14 +137,20 @@ def fact_freshness(fact: DataFrame, check_time: datetime | None = None) -> DataF
 
     Without a `check_time`, ages are taken at 00:00 on the day after the latest run.
     """
-    newest = F.max("loaded_at").alias("max_loaded_at")
-    teams = fact.where(F.isnotnull("team_id")).groupBy("team_id")
-    stamps = stack({"team": teams.agg(newest), "table": fact.agg(newest)}, "scope")
-    after_latest_run = F.date_add(high_water_mark(fact, "run_date").scalar(), 1).cast("timestamp_ntz")
-    now = job_time(check_time) if check_time else after_latest_run
+    newest = F.max("loaded_at").alias("loaded_at")
+    teams = fact.groupBy("team_id").agg(newest, F.max("run_date").alias("run_date"))
+    teams, overall = materialize_measured(teams, now=day_after_latest_run().cast("string"))
+    stamps = stack({"team": teams.where(F.isnotnull("team_id")).drop("run_date"), "table": teams.agg(newest)}, "scope")
+    now = job_time(check_time) if check_time else F.lit(overall["now"]).cast("timestamp_ntz")
+    stamps = stamps.withColumnRenamed("loaded_at", "max_loaded_at")
     return with_freshness(stamps, "max_loaded_at", now, WARN_AFTER, ERROR_AFTER)
 
 
+def day_after_latest_run() -> Column:
+    """An aggregate: the time at which a load is judged by default."""
+    return F.date_add(F.max("run_date"), 1).cast("timestamp_ntz")
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how old the newest fact load is, overall and per team: warn after three days, error after seven."""
     return fact_freshness(read_table(spark, data_dir, FACT))

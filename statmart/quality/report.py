@@ -1,21 +1,30 @@
 """The test job: run all declared checks and store the report."""
 
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.models.marts import scored_once
-from statmart.operators.checks import check_report
+from statmart.operators.checks import check_report, negative_counts, with_freshness
+from statmart.operators.rows import union_batches
 from statmart.plans.enrichment import merged_in_one_pass
 from statmart.plans.marts import player_team_shared, team_summary
 from statmart.plans.staging import staging_views
-from statmart.quality.declared import DECLARED_CHECKS
-from statmart.schemas import TEAM_NAMES
+from statmart.quality.declared import DECLARED_CHECKS, ERROR_AFTER, WARN_AFTER, day_after_latest_run
+from statmart.schemas import COUNTS, FACT, TEAM_NAMES
 from statmart.sources.tables import RawTables, read_table
 from statmart.sources.warehouse import Warehouse
 
 REPORT = "quality_report"
+CHECK_HISTORY = "check_history"
+CHECK_HISTORY_LAYOUT = {
+    "run_date": "date",
+    **dict.fromkeys(("relation", "column_name", "check_name"), "string"),
+    **dict.fromkeys(("rows_checked", "violations"), "bigint"),
+    "status": "string",
+}
 
 
 class CheckOutcome(NamedTuple):
@@ -25,20 +34,53 @@ class CheckOutcome(NamedTuple):
     failed_checks: int
 
 
-def run_declared_checks(
-    warehouse: Warehouse, raw: RawTables, team_names: DataFrame, incremental: DataFrame, mart: DataFrame
-) -> CheckOutcome:
-    """Run every declared check, whether or not others fail, and store the report. Raw rows are judged per run."""
+def _declared_results(raw: RawTables, team_names: DataFrame, incremental: DataFrame, mart: DataFrame) -> DataFrame:
     views = staging_views(raw)
     # A view has all the rows and keys of its raw table, so one scan answers the checks on both.
     tables = {name: views[f"stg_{name}"] for name in raw.by_name()}
     relations = {**tables, **views, TEAM_NAMES: team_names, "incremental": incremental, "mart": mart}
-    tally = Observation()
-    report = check_report(relations, DECLARED_CHECKS, scope="run_date")
-    stored = warehouse.table(REPORT).replace(report.observe(tally, F.count_if(F.col("violations") > 0).alias("failed")))
+    return check_report(relations, DECLARED_CHECKS, scope="run_date")
+
+
+def _load_results(fact: DataFrame) -> DataFrame:
+    """The two checks on a load as a whole: that no count is negative, and that it is fresh."""
+
+    def labelled(result: DataFrame, *labels: str) -> DataFrame:
+        return result.withColumns(dict(zip(("relation", "column_name", "check_name"), map(F.lit, labels))))
+
+    negatives = negative_counts(fact, COUNTS).withColumnRenamed("num_of_invalid_records", "violations")
+    times = F.max("loaded_at").alias("stamp"), day_after_latest_run().alias("now")
+    age = fact.agg(F.count("*").alias("rows_checked"), *times)
+    age = with_freshness(age, "stamp", F.col("now"), WARN_AFTER, ERROR_AFTER).select("rows_checked", "status")
+    return union_batches(
+        [labelled(negatives, f"stg_{FACT}", "*", "not_negative"), labelled(age, FACT, "loaded_at", "freshness")]
+    )
+
+
+def has_failed() -> Column:
+    """True for a stored result that is a failure. A warning about freshness is none."""
+    return F.col("status").isin("fail", "error")
+
+
+def run_declared_checks(
+    warehouse: Warehouse, raw: RawTables, team_names: DataFrame, incremental: DataFrame, mart: DataFrame
+) -> CheckOutcome:
+    """Run every declared check, whether or not others fail, and store the report. Raw rows are judged per run."""
+    report, tally = _declared_results(raw, team_names, incremental, mart).drop("rows_checked"), Observation()
+    stored = warehouse.table(REPORT).replace(report.observe(tally, F.count_if(has_failed()).alias("failed")))
     return CheckOutcome(stored, tally.get["failed"])
 
 
+def check_run(
+    warehouse: Warehouse, run: date, raw: RawTables, team_names: DataFrame, incremental: DataFrame, mart: DataFrame
+) -> CheckOutcome:
+    """Run the declared checks and the two on the load for one run, and store the results beside other runs'."""
+    results = union_batches([_declared_results(raw, team_names, incremental, mart), _load_results(raw.fact)])
+    results, tally = results.select(F.lit(run).alias("run_date"), "*"), Observation()
+    results = results.observe(tally, F.count_if(has_failed()).alias("failed"))
+    return CheckOutcome(warehouse.table(CHECK_HISTORY).replace_partitions(results, "run_date"), tally.get["failed"])
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of all 27 declared checks on the raw, staged, merged and mart tables."""
     raw, team_names = RawTables.read(spark, data_dir), read_table(spark, data_dir, TEAM_NAMES)

@@ -1,20 +1,4 @@
-WITH keys AS (
-    SELECT ['dim_players.player_id', 'dim_teams.team_id', 'dim_coaches.coach_id', 'stg_dim_players.player_id',
-            'stg_dim_teams.team_id', 'stg_dim_coaches.coach_id', 'stg_fact_player_stats.player_id',
-            'team_names.team_abbreviation'] AS names
-), declared AS (
-    SELECT 'unique' AS check_name, unnest(names) AS name FROM keys
-    UNION ALL
-    SELECT 'not_null', unnest(names || ['fact_player_stats.player_id', 'fact_player_stats.team_id',
-                                        'stg_fact_player_stats.team_id', 'incremental.player_id',
-                                        'incremental.team_id'])
-    FROM keys
-    UNION ALL
-    SELECT 'relationship', unnest(['fact_player_stats.player_id', 'fact_player_stats.team_id', 'dim_coaches.team_id'])
-    UNION ALL
-    SELECT 'min_zero', unnest(['stg_fact_player_stats.points', 'stg_fact_player_stats.rebounds',
-           'mart.avg_total_points'])
-), raw_violations AS (
+WITH raw_violations AS (
     SELECT 'not_null' AS check_name, relation, column_name FROM ${check_not_null}
     UNION ALL SELECT 'unique', relation, column_name FROM ${check_unique}
     UNION ALL SELECT 'relationship', relation, column_name FROM ${check_relationships}
@@ -30,5 +14,5 @@ found AS (
 )
 SELECT split_part(name, '.', 1) AS relation, split_part(name, '.', 2) AS column_name, check_name,
        count(found.name) AS violations, if(violations = 0, 'pass', 'fail') AS status
-FROM declared LEFT JOIN found USING (check_name, name)
+FROM ${declared_checks} LEFT JOIN found USING (check_name, name)
 GROUP BY name, check_name

@@ -11,6 +11,7 @@ COACHES = "dim_coaches"
 TEAM_NAMES = "team_names"
 CHANGED_FACT = "fact_player_stats_v2"
 STATS_RESPONSES = "stats_responses"
+STATS_FAILURES = "stats_failures"
 ROSTER_RESPONSES = "roster_responses"
 LANDING_FILES = "landing_files"
 
@@ -58,19 +59,14 @@ STAFF_LAYOUT: Layout = {**FILE_LAYOUTS[COACHES], "coach_type": "string"}
 
 _DELIVERED_LINE = {"line_id": "bigint", "run_date": "date"}
 _RESPONSE = {"response_id": "bigint", "run_date": "date", "league_id": "bigint"}
+_ATTEMPT = {"requested_at": "timestamp_ntz", "elapsed_ms": "int", "outcome": "string", "payload": "string"}
 
 TABLE_LAYOUTS: dict[str, Layout] = {
     **{name: {**_DELIVERED_LINE, **layout} for name, layout in FILE_LAYOUTS.items()},
     TEAM_NAMES: {"team_abbreviation": "string", "team_name": "string"},
     STATS_RESPONSES: {**_RESPONSE, "fetched_at": "timestamp_ntz", "payload": "string"},
-    ROSTER_RESPONSES: {
-        **_RESPONSE,
-        "team_id": "bigint",
-        "requested_at": "timestamp_ntz",
-        "elapsed_ms": "int",
-        "outcome": "string",
-        "payload": "string",
-    },
+    STATS_FAILURES: {"failure_id": "bigint", "run_date": "date", "league_id": "bigint", **_ATTEMPT},
+    ROSTER_RESPONSES: {**_RESPONSE, "team_id": "bigint", **_ATTEMPT},
     LANDING_FILES: {
         "file_id": "bigint",
         "run_date": "date",

@@ -23,9 +23,9 @@ WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 
 
-def csv_export(df: DataFrame, path: str) -> None:
+def csv_export(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new folder of CSV files, each with a header. It is an error if the folder exists."""
-    df.write.options(**WRITE_OPTIONS).csv(path)
+    df.write.save(path, "csv", partitionBy=partition_by, **WRITE_OPTIONS)
 
 
 def csv_load(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -40,5 +40,5 @@ def csv_select_files(
 
     Each row also gets the `file_name` it came from.
     """
-    reader = spark.read.schema(schema).options(**READ_OPTIONS, pathGlobFilter=glob)
+    reader = spark.read.schema(schema).options(**READ_OPTIONS, pathGlobFilter=glob, basePath=root)
     return reader.csv([f"{root}/{name}" for name in names]).withColumn("file_name", F.col("_metadata.file_name"))

@@ -17,7 +17,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Fetch = Callable[[dict[str, Any], int], str | None]
 
 _OUTCOME = pa.schema(
-    {"attempts": pa.int32(), "payload": pa.string(), "error_kind": pa.string(), "wait_seconds": pa.int32()}
+    {
+        "attempts": pa.int32(),
+        "payload": pa.string(),
+        "error_kind": pa.string(),
+        "wait_seconds": pa.int32(),
+        "error_text": pa.string(),
+    }
 )
 _PAYLOADS_PER_BATCH = 256
 
@@ -41,15 +47,15 @@ class RetryPolicy:
         for attempt in range(1, self.max_attempts + 1):
             try:
                 return {"attempts": attempt, "payload": fetch(request, attempt), "wait_seconds": waited}
-            except TimeoutError:
-                error_kind, wait = "timeout", self.wait_after_timeout
-            except Exception:
-                error_kind, wait = "error", self.wait_after_error
+            except TimeoutError as error:
+                kind, text, wait = "timeout", repr(error), self.wait_after_timeout
+            except Exception as error:
+                kind, text, wait = "error", repr(error), self.wait_after_error
             if attempt < self.max_attempts:
                 waited += wait
                 if self.sleep:
                     time.sleep(wait)
-        return {"attempts": self.max_attempts, "error_kind": error_kind, "wait_seconds": waited}
+        return {"attempts": self.max_attempts, "error_kind": kind, "wait_seconds": waited, "error_text": text}
 
 
 def fetch_per_key(
@@ -62,8 +68,9 @@ def fetch_per_key(
     """Call `fetch(request, attempt)` per row; return its keys, `attempts`, `payload`, `error_kind`, `wait_seconds`.
 
     The function gets the row as a dict and the attempt's number, from 1. It raises `TimeoutError` for a timeout; any
-    other exception is an error. Neither fails the job. `concurrency` caps the calls in flight. Spark may run a task
-    twice, so calls must be safe to repeat, and the result should be stored before it is used.
+    other exception is an error. Neither fails the job, and `error_text` tells what a failed row's last call raised.
+    `concurrency` caps the calls in flight. Spark may run a task twice, so calls must be safe to repeat, and the result
+    should be stored before it is used.
     """
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,6 +86,7 @@ def fetch_per_key(
         .add("payload", StringType())
         .add("error_kind", StringType())
         .add("wait_seconds", IntegerType())
+        .add("error_text", StringType())
     )
     if concurrency:
         requests = requests.repartition(concurrency, *keys)

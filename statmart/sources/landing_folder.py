@@ -1,37 +1,105 @@
-"""A landing folder on storage, seen as a table or a stream of uploads.
+"""A landing folder on storage, in which each delivery's files lie under `<root>/league_id=<id>/run_date=<date>/`.
 
-The files lie under `<root>/league_id=<id>/run_date=<date>/`, and come out in the layout of the `landing_files` table,
-so every job that takes uploads accepts them. Spark doesn't read files of zero bytes, which therefore count as missing.
+They come out in the layout of the `landing_files` table, so every job that takes uploads accepts them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.operators.rows import literal_rows
-from statmart.schemas import LANDING_FILES, TABLE_LAYOUTS
+from statmart.operators.joins import lookup_join
+from statmart.operators.rows import literal_rows, union_batches
+from statmart.plans.runs import run_dates
+from statmart.schemas import FILE_LAYOUTS, LANDING_FILES, TABLE_LAYOUTS, ddl
 from statmart.sources import storage
+from statmart.sources.csv_files import WRITE_OPTIONS
+from statmart.sources.scratch import freeing_scratch, materialize
 
-_FILES = "path string, modificationTime timestamp, length bigint, content binary, league_id bigint, run_date date"
+_PLACE = r"league_id=(-?\d+)/run_date=(\d{4}-\d\d-\d\d)/([^/]+)$"
+_UPLOAD_KEY = ["file_id", "modified_at"]
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All uploads in the folder. A root that is empty or missing holds none."""
+    """All uploads in the folder, those of zero bytes included. A root that is empty or missing holds none."""
     files = spark.read.load([root] if storage.exists(spark, root) else [], "binaryFile")
-    return _as_uploads(files) if "run_date" in files.columns else literal_rows(spark, [], TABLE_LAYOUTS[LANDING_FILES])
-
-
-def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The uploads as a stream, in which each path appears once. The root must exist."""
-    return _as_uploads(spark.readStream.load(root, "binaryFile", _FILES))
-
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    since_epoch = F.make_dt_interval(secs=F.unix_micros("modificationTime").cast("decimal(18,0)") / 1_000_000)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
+    if "run_date" not in files.columns:
+        return literal_rows(spark, [], TABLE_LAYOUTS[LANDING_FILES])
+    place = F.regexp_extract("_metadata.file_path", _PLACE, 0).alias("place")
+    filled = files.select(place, "league_id", "run_date", F.unix_millis("modificationTime").alias("millis"), "content")
+    since_epoch = F.make_dt_interval(secs=F.col("millis").cast("decimal(18,0)") / 1_000)
+    return _with_empty_files(filled).select(
+        F.xxhash64("place").alias("file_id"),
         F.col("run_date").cast("date"),
         F.col("league_id").cast("bigint"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.substring_index("place", "/", -1).alias("file_name"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("modified_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
+
+
+@freeing_scratch()
+def stream_landing_folder(spark: SparkSession, root: str, inbox: str) -> DataFrame:
+    """Add the uploads that are new to an inbox of Parquet files, and return the inbox as a stream.
+
+    Spark's file stream knows files by their paths alone, and so would miss one that is uploaded again.
+    """
+    storage.make_folder(spark, inbox)
+    uploads, schema = read_landing_folder(spark, root), ddl(TABLE_LAYOUTS[LANDING_FILES])
+    known = spark.read.schema(schema).parquet(inbox)
+    unseen = materialize(uploads.select(*_UPLOAD_KEY, "run_date").join(known, _UPLOAD_KEY, "left_anti"))
+    if runs := run_dates(unseen):
+        arrivals = lookup_join(uploads.where(F.col("run_date").isin(runs)), unseen, _UPLOAD_KEY, "left_semi")
+        arrivals.write.parquet(inbox, mode="append")
+    return spark.readStream.schema(schema).parquet(inbox)
+
+
+def write_deliveries(root: str, deliveries: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    """Write `<table>.csv` for each delivery (`league_id`, `run_date`) and table, also if it has no records there.
+
+    Spark's writers cannot name files, so the executors stream them through Arrow's file systems. A file appears whole,
+    and writing it again replaces it. It has one record per line, so line breaks inside a value become spaces.
+    """
+    uri = re.sub("^s3[an]:", "s3:", storage.qualified(deliveries.sparkSession, root))
+
+    def lines(rows: DataFrame, name: str, is_record: bool, text: Column) -> DataFrame:
+        place = F.format_string(f"league_id=%d/run_date=%s/{name}.csv", "league_id", F.col("run_date").cast("string"))
+        return rows.select(place.alias("place"), F.lit(is_record).alias("is_record"), text.alias("text"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(batch["place"].to_pylist(), batch["text"].to_pylist()))
+        for place, file_rows in groupby(rows, itemgetter(0)):
+            folder = f"{base}/{place.rpartition('/')[0]}"
+            draft = f"{folder}/.{uuid4().hex}"
+            system.create_dir(folder)
+            with system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+                stream.writelines(f"{text}\n".encode() for _, text in file_rows)
+            system.move(draft, f"{base}/{place}")
+            yield pa.record_batch({"place": [place]})
+
+    parts = [lines(deliveries, name, False, F.lit(",".join(FILE_LAYOUTS[name]))) for name in tables]
+    for name, records in tables.items():
+        record = F.to_csv(F.struct(*FILE_LAYOUTS[name]), {key: str(value) for key, value in WRITE_OPTIONS.items()})
+        parts.append(lines(records, name, True, F.regexp_replace(record, r"[\r\n]", " ")))
+    by_file = union_batches(parts).repartition("place").sortWithinPartitions("place", "is_record", "text")
+    by_file.mapInArrow(write, "place string").write.save(format="noop", mode="append")
+
+
+def _with_empty_files(filled: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but gives no row for them, so they are those of its listing that lack one."""
+    spark, listed = filled.sparkSession, filled.inputFiles()
+    if len(listed) == filled.count():
+        return filled
+    empty = {match[0]: match for uri in listed if (match := re.search(_PLACE, uri))}
+    for row in filled.select("place").toLocalIterator():
+        empty.pop(row.place, None)
+    rows = [(m[0], int(m[1]), m[2], storage.modified_millis(spark, m.string), "") for m in empty.values()]
+    layout = {"place": "string", "league_id": "bigint", "run_date": "date", "millis": "bigint", "content": "binary"}
+    return filled.unionByName(literal_rows(spark, rows, layout))

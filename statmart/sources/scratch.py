@@ -1,11 +1,20 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from statmart.sources import storage
+
+# Nobody looks for a _SUCCESS file: a folder is used only after its write has returned.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_step_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("step_tables")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,19 +30,47 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under `spark.checkpoint.dir`. One application's paths share a parent named after it."""
     parent = f"{_shared_folder(spark).rstrip('/')}/statmart-{spark.sparkContext.applicationId}"
-    return f"{parent}/{label}-{uuid4().hex}"
+    return storage.new_folder(parent, f"{label}-")
+
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove at the end of a step the tables that it has materialised. No frame that reads them may leave the step."""
+    tables: list[tuple[SparkSession, str]] = []
+    token = _step_tables.set(tables)
+    try:
+        yield
+    finally:
+        _step_tables.reset(token)
+        for spark, path in tables:
+            storage.remove_if_own(spark, path)
+
+
+def _table_folder(spark: SparkSession) -> str:
+    path = scratch_folder(spark, "step")
+    _step_tables.get([]).append((spark, path))
+    return path
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+
+def _stored_at(path: str, df: DataFrame, partition_by: str | list[str] | None = None) -> DataFrame:
+    df.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, partition_by: str | list[str] | None = None) -> DataFrame:
     """Compute the frame once, as a scratch Parquet table, and return a scan of it.
 
     Unlike a cache, the table survives lost executors, lets later steps prune columns and partitions, and tells the
     planner its true size.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, "step")
-    df.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(path)
+    return _stored_at(_table_folder(df.sparkSession), df, partition_by)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of a step, and remove the tables that the step has materialised on the way."""
+    path = _table_folder(spark)
+    with freeing_scratch():
+        return _stored_at(path, step())
 
 
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrames don't offer. They work on any URI that Spark can read."""
 
 import math
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ _ROW_BY_ROW = {"LogicalRelation", "Project", "Filter", "SubqueryAlias", "View",
 _REGROUPING = {"Aggregate", "Deduplicate", "Window", "RepartitionByExpression"}
 _MOST_FOOTERS_READ = 64
 
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -30,12 +33,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, resolved as Spark's readers would."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def new_folder(parent: str, prefix: str) -> str:
+    """A path under the parent that nobody has used. Only such paths are ever removed, and only by this process."""
+    folder = f"{parent}/{prefix}{uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process got from `new_folder`. Any other is left alone."""
+    if folder in _own_folders:
+        _own_folders.discard(folder)
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files in a folder."""
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getLength()
 
 
+def modified_millis(spark: SparkSession, uri: str) -> int:
+    """When a file that Spark has listed was last changed, in milliseconds since 1970."""
+    system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    return system.getFileStatus(location).getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -46,19 +76,39 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the contents of a small file, creating it and its folder if need be."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    write_text(spark, draft.toString(), text)
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"Could not create {path}; is another job writing here?")
 
 
+def put_file(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a file in an existing folder the contents of one that was staged on the same file system."""
+    (system, source), (_, target) = _locate(spark, staged), _locate(spark, path)
+    if system.exists(target) or not system.rename(source, target):
+        files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(system, source, system, target, False, True, spark._jsc.hadoopConfiguration())
+
+
 def input_bytes(df: DataFrame) -> int:
     """The stored size of all that the frame reads, from the listings that Spark holds; huge where that is unknown."""
     scans = df._jdf.queryExecution().analyzed().collectLeaves()
@@ -74,7 +124,7 @@ def most_rows(df: DataFrame) -> float:
     if not _made_of(plan, _ROW_BY_ROW | _REGROUPING):
         return math.inf
     files = df._jdf.inputFiles()
-    if len(files) > _MOST_FOOTERS_READ or not all(name.endswith(".parquet") for name in files):
+    if len(files) > _MOST_FOOTERS_READ:
         return math.inf
     return plan.collectLeaves().size() * sum(_footer_rows(df.sparkSession, name) for name in files)
 
@@ -89,7 +139,10 @@ def _made_of(plan, steps: set[str]) -> bool:
     return plan.nodeName() in steps and all(_made_of(children.apply(n), steps) for n in range(children.size()))
 
 
-def _footer_rows(spark: SparkSession, uri: str) -> int:
+@lru_cache(maxsize=1_024)
+def _footer_rows(spark: SparkSession, uri: str) -> float:
+    if not uri.endswith(".parquet"):
+        return math.inf
     _, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
     opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     reader = opener.open(spark._jsc.hadoopConfiguration(), location)

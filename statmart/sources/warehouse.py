@@ -8,21 +8,25 @@ up the table:
     <table>/_commits/00000007.json
 
 The commit also records the run or micro-batch that it completes. Rows and progress thus change in one step, which is
-what lets a restarted job skip exactly the finished work. A table has one writer at a time. Nothing is ever deleted.
+what lets a restarted job skip exactly the finished work. A table has one writer at a time.
+
+A restart needs the current version and the one before. A job removes the older versions that it has written itself,
+and never touches those of another job.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
+from itertools import islice
 from typing import Self
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from statmart.sources import csv_files, storage
-from statmart.sources.scratch import scratch_folder
+from statmart.sources import storage
+from statmart.sources.landing_area import LandingArea
+from statmart.sources.scratch import WRITE_OPTIONS, scratch_folder
 
 Step = date | int
 
@@ -39,6 +43,11 @@ def _as_progress(step: Step) -> str | int:
     return step.isoformat() if isinstance(step, date) else step
 
 
+def _advanced(base: _Commit | None, step: Step | None) -> str | int | None:
+    marks = (base and base.progress, None if step is None else _as_progress(step))
+    return max((mark for mark in marks if mark is not None), default=None)
+
+
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -46,10 +55,6 @@ def _partition_value(folder: str) -> str:
 class StoredTable:
     """A Parquet table whose readers see only complete writes."""
 
-    file_format = "parquet"
-    write_options: dict = {}
-    read_options: dict = {}
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -70,7 +75,7 @@ class StoredTable:
         return [step for step in steps if _as_progress(step) > commit.progress]
 
     def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them after later writes."""
+        """The current rows. The frame keeps showing them until the next write but one."""
         rows = self.read_if_exists()
         if rows is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
@@ -81,25 +86,24 @@ class StoredTable:
         commit = self._latest()
         return commit and self._scan(commit)
 
-    def read_before(self, step: Step) -> DataFrame | None:
-        """The rows as they were before this run or micro-batch, or None if there was no table yet."""
-        return self._read_latest(lambda progress: progress < _as_progress(step))
-
-    def read_after(self, step: Step) -> DataFrame | None:
-        """The rows as this run or micro-batch left them, whatever later ones did."""
-        return self._read_latest(lambda progress: progress <= _as_progress(step))
+    def read_after(self, step: Step) -> DataFrame:
+        """The rows as this run or micro-batch left them, even if the next one has been committed since."""
+        for commit in islice(self._commits(), 2):
+            if commit.progress is None or commit.progress <= _as_progress(step):
+                return self._scan(commit)
+        raise FileNotFoundError(f"{self.path} keeps no version for {step}")
 
     def replace(self, df: DataFrame, step: Step | None = None) -> DataFrame:
         """Make these rows the table, and return it."""
         base = self._latest()
-        return self._commit(base, df, [self._write(df)], step)
+        return self._commit(base, df, self._write(df), _advanced(base, step))
 
     def append(self, df: DataFrame, step: Step) -> DataFrame:
         """Add the rows of a run or micro-batch, unless it has been added already, and return the table."""
         base = self._latest()
-        if self.has_reached(step):
+        if base and base.progress == _advanced(base, step):
             return self._scan(base)
-        return self._commit(base, df, [*(base.folders if base else []), self._write(df)], step)
+        return self._commit(base, df, [*(base.folders if base else []), *self._write(df)], _advanced(base, step))
 
     def replace_partitions(
         self, df: DataFrame, column: str, also_clear: Iterable[object] = (), step: Step | None = None
@@ -109,12 +113,14 @@ class StoredTable:
         The partitions named in `also_clear` lose their old rows even if the frame has no new ones for them.
         """
         base = self._latest()
-        write = self._write(df, column)
-        names = storage.list_names(self.spark, f"{self.path}/{write}")
-        written = [f"{write}/{name}" for name in names if name.startswith(f"{column}=")]
+        written = self._write(df, column)
         replaced = {*map(_partition_value, written), *map(str, also_clear)}
         kept = [folder for folder in (base.folders if base else []) if _partition_value(folder) not in replaced]
-        return self._commit(base, df, kept + written, step)
+        return self._commit(base, df, kept + written, _advanced(base, step))
+
+    def rewind(self, df: DataFrame, run: date, partition_by: str | None = None) -> None:
+        """Make these rows the table, and let this run and all later ones be pending again."""
+        self._commit(self._latest(), df, self._write(df, partition_by), _as_progress(run - timedelta(days=1)))
 
     def folder_bytes(self) -> list[int]:
         """The sizes of the folders that make up the table, oldest first."""
@@ -122,9 +128,11 @@ class StoredTable:
         return [storage.folder_bytes(self.spark, f"{self.path}/{name}") for name in (commit.folders if commit else [])]
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded and failed writes, for a retention job to remove while no other job runs."""
-        commit = self._latest()
-        used = {folder.partition("/")[0] for folder in commit.folders} if commit else set()
+        """The folders that no restart needs, for a retention job to remove while no other job runs."""
+        return self._folders_outside(islice(self._commits(), 2))
+
+    def _folders_outside(self, commits: Iterable[_Commit]) -> list[str]:
+        used = {folder.partition("/")[0] for commit in commits for folder in commit.folders}
         names = storage.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
 
@@ -137,39 +145,29 @@ class StoredTable:
     def _latest(self) -> _Commit | None:
         return next(self._commits(), None)
 
-    def _read_latest(self, early_enough: Callable[[str | int], bool]) -> DataFrame | None:
-        for commit in self._commits():
-            if commit.progress is None or early_enough(commit.progress):
-                return self._scan(commit)
-        return None
-
-    def _write(self, df: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"write=w{uuid4().hex}"
-        df.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=partition_by, **self.write_options)
-        return folder
+    def _write(self, df: DataFrame, partition_by: str | None = None) -> list[str]:
+        """Write to a new folder; return its name, or those of its partitions."""
+        path = storage.new_folder(self.path, "write=w")
+        df.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
+        folder = path.rpartition("/")[2]
+        if partition_by is None:
+            return [folder]
+        return [f"{folder}/{name}" for name in storage.list_names(self.spark, path) if name.startswith(partition_by)]
 
-    def _commit(self, base: _Commit | None, df: DataFrame, folders: list[str], step: Step | None) -> DataFrame:
-        marks = (base and base.progress, None if step is None else _as_progress(step))
-        progress = max((mark for mark in marks if mark is not None), default=None)
+    def _commit(self, base: _Commit | None, df: DataFrame, folders: list[str], progress: str | int | None) -> DataFrame:
         commit = _Commit(base.number + 1 if base else 1, df.schema.toNullable().jsonValue(), folders, progress)
         storage.create_text(self.spark, f"{self.path}/_commits/{commit.number:08d}.json", json.dumps(asdict(commit)))
+        for folder in self._folders_outside([base, commit]) if base else []:
+            storage.remove_if_own(self.spark, folder)
         return self._scan(commit)
 
     def _scan(self, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         paths = [f"{self.path}/{folder}" for folder in commit.folders]
-        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **self.read_options)
+        rows = self.spark.read.load(paths, "parquet", schema, basePath=self.path)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
-class CsvTable(StoredTable):
-    """A stored table kept as CSV files, for handing data to other systems."""
-
-    file_format = "csv"
-    write_options = csv_files.WRITE_OPTIONS
-    read_options = csv_files.READ_OPTIONS
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of stored tables."""
@@ -186,9 +184,9 @@ class Warehouse:
         """The Parquet table of this name, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.root}/{name}")
 
-    def landing(self, name: str) -> CsvTable:
-        """The CSV landing area of a raw table."""
-        return CsvTable(self.spark, f"{self.root}/landing/{name}")
+    def landing(self) -> LandingArea:
+        """Where the extraction lands its CSV files."""
+        return LandingArea(self.spark, f"{self.root}/landing")
 
     def table_names(self) -> list[str]:
         """The names of the Parquet tables written so far."""

@@ -6,30 +6,35 @@ from pyspark.sql import functions as F
 from statmart.functions.times import seconds_between
 from statmart.ingest.load import check_deliveries
 from statmart.ingest.uploads import DELIVERY_KEY, file_name, is_stale
-from statmart.models.incremental import INCREMENTAL, merge_runs
+from statmart.models.incremental import INCREMENTAL, merge_landed_runs
 from statmart.plans.enrichment import ENRICHED_COLUMNS
 from statmart.plans.runs import run_dates
 from statmart.schemas import LANDING_FILES
+from statmart.session import side_by_side
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import RAW_TABLE_NAMES, table_scan
 from statmart.sources.warehouse import Warehouse
 from statmart.streaming.runner import drain, replay
 from statmart.streaming.state import KeyedTable
 
+RECEIVED = "received_uploads"
 READINESS = "delivery_readiness"
-
-_ON_TIME_SECONDS = 480
+ON_TIME_SECONDS = 480
 
 
 def merge_deliveries(warehouse: Warehouse, uploads: DataFrame) -> None:
     """Merge the accepted deliveries of an upload stream into the incremental table, and record the refused ones.
 
-    Runs must arrive oldest first and whole. The table remembers its last run, so a replayed batch changes nothing.
+    Uploads may come in any order. They are kept, and each run that a batch touches is judged and merged afresh from
+    all its uploads so far. So a late or corrected file takes effect, and a replayed batch changes nothing.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = check_deliveries(warehouse, batch)
-        merge_runs(warehouse.table(INCREMENTAL), checked.raw_tables(), run_dates(checked.records))
+        received, runs = side_by_side(
+            warehouse.spark, lambda: warehouse.table(RECEIVED).append(batch, batch_id), lambda: run_dates(batch)
+        )
+        checked = check_deliveries(warehouse, received.where(F.col("run_date").isin(runs)))
+        merge_landed_runs(warehouse, checked.raw_tables(), runs)
 
     drain(uploads, warehouse, INCREMENTAL, on_batch)
 
@@ -55,7 +60,7 @@ def readiness(uploads: DataFrame) -> DataFrame:
         F.when(F.size("arrivals") == len(RAW_TABLE_NAMES), F.array_max("arrivals")).alias("ready_at"),
     )
     took = seconds_between(F.col("first_file_at"), F.col("ready_at"))
-    status = F.when(took <= _ON_TIME_SECONDS, "on_time").when(took > _ON_TIME_SECONDS, "late").otherwise("incomplete")
+    status = F.when(took <= ON_TIME_SECONDS, "on_time").when(took > ON_TIME_SECONDS, "late").otherwise("incomplete")
     return timed.withColumn("status", status)
 
 

@@ -1,34 +1,25 @@
 """Streams of requests to the statistics service."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statmart.functions.logic import all_of
-from statmart.functions.times import epoch_micros, seconds_between, time_slot
-from statmart.operators.incremental import upsert
-from statmart.operators.joins import salted_join
-from statmart.schemas import ROSTER_RESPONSES, STATS_RESPONSES, ddl
+from statmart.functions.times import seconds_between, time_slot
+from statmart.operators.joins import HotKeys, salted_join
+from statmart.operators.rows import union_batches
+from statmart.plans.runs import run_dates
+from statmart.schemas import ROSTER_RESPONSES, STATS_RESPONSES
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import table_scan
 from statmart.sources.warehouse import Warehouse
-from statmart.streaming.runner import drain, replay, resumable
+from statmart.streaming.runner import drain, replay
 
 FAILURE_SLOTS = "fetch_failure_slots"
 OUTAGES = "fetch_outages"
+ANSWERS = "received_answers"
 MATCHES = "stats_roster_matches"
 
 _OUTAGE_GAP_SECONDS = 300
 _MATCH_SECONDS = 1_800
-_MATCH_LAYOUT = {
-    "stats_response_id": "bigint",
-    "roster_response_id": "bigint",
-    "league_id": "bigint",
-    "run_date": "date",
-    "team_id": "bigint",
-    "delay_seconds": "double",
-}
 
 
 def failure_slots(attempts: DataFrame) -> DataFrame:
@@ -72,19 +63,46 @@ def outages(slots: DataFrame) -> DataFrame:
     )
 
 
+def _by_day(periods: DataFrame) -> DataFrame:
+    """Each league's periods from `since` to `until`, once for each `day` that they touch, so that joins have a key."""
+    return periods.withColumn("day", F.explode(F.sequence(F.to_date("since"), F.to_date("until"))))
+
+
+def _outages_near(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The periods of the stored outages that lie within five minutes of a new slot's failures."""
+    gap = F.make_dt_interval(secs=F.lit(_OUTAGE_GAP_SECONDS))
+    reaches = arrivals.groupBy("league_id", "slot")
+    reaches = _by_day(reaches.agg((F.min("first") - gap).alias("since"), (F.max("last") + gap).alias("until")))
+    recent = stored.where(F.col("last_failure_at") >= reaches.agg(F.min("since")).scalar())
+    periods = _by_day(recent.selectExpr("league_id", "first_failure_at AS since", "last_failure_at AS until"))
+    touches = F.expr("a.league_id = b.league_id AND a.day = b.day AND a.since <= b.until AND b.since <= a.until")
+    return periods.alias("a").join(reaches.alias("b"), touches, "left_semi").drop("day").distinct()
+
+
 def track_outages(warehouse: Warehouse, attempts: DataFrame) -> None:
-    """Keep the outages in a stream of attempts up to date.
+    """Keep the outages in a stream of attempts up to date, filed under the `day` on which each began.
 
-    A late failure can join two outages into one, so the leagues that a batch touches are chained again.
+    A failure, however late, can only extend or join outages within five minutes of it. Just those are chained again,
+    from the slots of their days, and just their days are rewritten.
     """
     table = warehouse.table(OUTAGES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new_slots = failure_slots(batch).withColumn("batch", F.lit(batch_id))
-        slots = warehouse.table(FAILURE_SLOTS).append(new_slots, batch_id)
-        touched = slots.where(F.col("batch") == batch_id).select("league_id").distinct()
-        renewed = materialize(outages(salted_join(slots, touched, ["league_id"], "left_semi")))
-        table.replace(upsert(table.read_if_exists(), renewed, ["league_id"]), batch_id)
+        if table.has_reached(batch_id):
+            return
+        new_slots = failure_slots(batch).withColumns({"day": F.to_date("first"), "batch": F.lit(batch_id)})
+        slots = warehouse.table(FAILURE_SLOTS).append(new_slots.sortWithinPartitions("day"), batch_id)
+        chained, untouched, days = slots.where(F.col("batch") == batch_id), [], []
+        if (stored := table.read_if_exists()) is not None:
+            near = materialize(_by_day(_outages_near(stored, chained)))
+            days = run_dates(near.select("day").union(chained.select("day")), "day")
+            earlier = slots.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+            earlier = salted_join(earlier, near, ["league_id", "day"], split_by=["team_id"])
+            chained = chained.unionByName(earlier.where("first BETWEEN since AND until").drop("since", "until"))
+            redone = near.select("league_id", F.col("since").alias("first_failure_at"))
+            untouched = [stored.where(F.col("day").isin(days)).join(redone, redone.columns, "left_anti")]
+        renewed = outages(chained).withColumn("day", F.to_date("first_failure_at"))
+        table.replace_partitions(union_batches([renewed, *untouched]), "day", days, batch_id)
 
     drain(attempts.drop("payload"), warehouse, OUTAGES, on_batch)
 
@@ -92,50 +110,49 @@ def track_outages(warehouse: Warehouse, attempts: DataFrame) -> None:
 def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each league's failed roster requests into outages while the attempts stream in."""
     attempts = table_scan(spark, data_dir, ROSTER_RESPONSES).drop("payload")
-    return replay(track_outages, (attempts, "requested_at")).table(OUTAGES).read()
+    return replay(track_outages, (attempts, "requested_at")).table(OUTAGES).read().drop("day")
+
+
+def _pairs(stats: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The join key includes a half-hour slot, and the rosters of a large league are split over tasks besides."""
+    slot = time_slot(F.col("fetched_at"), _MATCH_SECONDS)
+    stats = stats.select("stats_response_id", "league_id", "run_date", "fetched_at").dropna()
+    rosters = rosters.select("roster_response_id", "league_id", "run_date", "team_id", "requested_at")
+    rosters = rosters.where(F.isnotnull("roster_response_id"))
+    rosters = rosters.withColumn("slot", time_slot(F.col("requested_at"), _MATCH_SECONDS))
+    large = HotKeys.find(rosters, ["league_id", "run_date", "slot"], split_by=["roster_response_id"])
+    met = large.join(rosters, stats.withColumn("slot", F.explode(F.array(slot, slot + 1))))
+    delay = seconds_between(F.col("fetched_at"), F.col("requested_at"))
+    return met.where(delay.between(0, _MATCH_SECONDS)).select(
+        "stats_response_id", "roster_response_id", "league_id", "run_date", "team_id", delay.alias("delay_seconds")
+    )
 
 
-def match_responses(
-    warehouse: Warehouse, stats: DataFrame, rosters: DataFrame, lateness: str = "1 hour", salts: int = 8
-) -> None:
+def match_responses(warehouse: Warehouse, stats: DataFrame, rosters: DataFrame) -> None:
     """Append each pair of a statistics answer and a roster answer of its league and run from the next 30 minutes.
 
-    Each stream may be out of order by `lateness`; older state is dropped. The join key includes a half-hour slot and a
-    salt, which spread a large league over many tasks. Every statistics answer is also logged alone, so that
-    `read_matches` can show those without a match, the newest included, without waiting for the watermark.
+    The answers are kept in a table, where each batch meets the other side's answers of the same runs. So there is no
+    watermark, and an answer is matched however late it comes.
     """
+    stats = stats.withColumnRenamed("response_id", "stats_response_id")
+    rosters = rosters.where(F.col("outcome") == "ok").withColumnRenamed("response_id", "roster_response_id")
 
-    def timed(stream: DataFrame, column: str, name: str) -> DataFrame:
-        event_time = F.timestamp_micros(epoch_micros(F.col(column)))
-        slotted = stream.withColumns({name: event_time, "slot": time_slot(F.col(column), _MATCH_SECONDS)})
-        return slotted.withWatermark(name, lateness)
-
-    stats = stats.select(F.col("response_id").alias("stats_response_id"), "league_id", "run_date", "fetched_at")
-    asked = timed(stats, "fetched_at", "stats_time").withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    asked = asked.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-    answered = timed(rosters.where(F.col("outcome") == "ok"), "requested_at", "roster_time")
-    answered = answered.withColumn("salt", F.pmod(F.hash("response_id"), F.lit(salts)))
-    deadline = F.col("stats_time") + timedelta(seconds=_MATCH_SECONDS)
-    soon_after = F.col("roster_time").between(F.col("stats_time"), deadline)
-    same_key = all_of(asked[name] == answered[name] for name in ("league_id", "run_date", "slot", "salt"))
-    pairs = asked.join(answered, same_key & soon_after).select(
-        "stats_response_id",
-        F.col("response_id").alias("roster_response_id"),
-        asked["league_id"],
-        asked["run_date"],
-        "team_id",
-        seconds_between(F.col("fetched_at"), F.col("requested_at")).alias("delay_seconds"),
-    )
-    log = pairs.unionByName(stats.drop("fetched_at"), allowMissingColumns=True)
-    resumable(log, warehouse, MATCHES).start(f"{warehouse.root}/{MATCHES}", "parquet").awaitTermination()
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        answers = warehouse.table(ANSWERS).append(batch.withColumn("batch", F.lit(batch_id)), batch_id)
+        new = answers.where(F.col("batch") == batch_id)
+        known = answers.where(F.col("run_date").isin(run_dates(new)))
+        pairs = _pairs(new, known).unionByName(_pairs(known.where(F.col("batch") < batch_id), new))
+        warehouse.table(MATCHES).append(pairs, batch_id)
+
+    drain(union_batches([stats, rosters]).drop("payload", "outcome", "elapsed_ms"), warehouse, MATCHES, on_batch)
 
 
 def read_matches(warehouse: Warehouse) -> DataFrame:
     """The pairs matched so far, and one row without a roster for each statistics answer that has none yet."""
-    log = warehouse.spark.read.schema(ddl(_MATCH_LAYOUT)).parquet(f"{warehouse.root}/{MATCHES}")
-    pairs = log.where(F.isnotnull("roster_response_id"))
+    pairs = warehouse.table(MATCHES).read()
+    stats = warehouse.table(ANSWERS).read().select("stats_response_id", "league_id", "run_date").dropna()
     matched = pairs.select("stats_response_id").distinct()
-    return pairs.unionByName(log.where(F.isnull("roster_response_id")).join(matched, "stats_response_id", "left_anti"))
+    return union_batches([pairs, stats.join(matched, "stats_response_id", "left_anti")])
 
 
 def stream_stats_roster_match(spark: SparkSession, data_dir: str) -> DataFrame:

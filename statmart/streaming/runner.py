@@ -6,25 +6,23 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from statmart.operators.rows import union_batches
 from statmart.plans.runs import run_dates
-from statmart.sources.scratch import scratch_folder
+from statmart.sources import storage
+from statmart.sources.scratch import freeing_scratch, scratch_folder
 from statmart.sources.warehouse import Warehouse
 
 
-def resumable(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """A writer that takes all available input and stops. Its progress is kept in the warehouse, next to its tables."""
-    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-
-
 def drain(
     stream: DataFrame, warehouse: Warehouse, name: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
-    """Hand all new input to `on_batch`. After a failure the last batch comes again, so that must be harmless."""
-    resumable(stream, warehouse, name).outputMode(mode).foreachBatch(on_batch).start().awaitTermination()
+    """Hand all new input to `on_batch`, and stop. Progress is kept in the warehouse, next to the job's tables.
+
+    After a failure the last batch comes again, so that must be harmless.
+    """
+    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").outputMode(mode)
+    writer.trigger(availableNow=True).foreachBatch(freeing_scratch()(on_batch)).start().awaitTermination()
 
 
 def _periods(days: list[date], n: int) -> list[list[date]]:
@@ -49,4 +47,6 @@ def replay(job: Callable[..., None], *feeds: tuple[DataFrame, str], instalments:
             table.where(F.to_date(arrival).isin(period)).write.parquet(inbox, mode="append")
             streams.append(spark.readStream.schema(table.schema).parquet(inbox))
         job(warehouse, *streams)
+    for inbox in inboxes:
+        storage.remove_if_own(spark, inbox)
     return warehouse

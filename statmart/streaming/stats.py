@@ -11,7 +11,7 @@ from statmart.functions.logic import all_present, any_negative
 from statmart.functions.numbers import with_finite_numbers
 from statmart.functions.times import run_start
 from statmart.ingest.responses import decode_stats, player_lines, unusable
-from statmart.operators.incremental import upsert
+from statmart.operators.incremental import replace_keys
 from statmart.operators.rows import keep_first
 from statmart.plans.lines import identified, with_impact
 from statmart.plans.runs import run_dates
@@ -134,7 +134,7 @@ def summarise_teams(warehouse: Warehouse, fact: DataFrame) -> None:
             summary.replace(team_figures(lines.read()), batch_id)
         else:
             renewed = materialize(team_figures(lines.read(matching=batch.select("team_id"))))
-            summary.replace(upsert(summary.read(), renewed, ["team_id"]), batch_id)
+            summary.replace(replace_keys(summary.read(), renewed, ["team_id"]), batch_id)
 
     needed = ("line_id", "run_date", *LINE_KEY, "w_pct", "impact", "pts", "reb", "ast")
     drain(with_impact(with_finite_numbers(fact)).select(*needed), warehouse, TEAM_SUMMARY, on_batch)

@@ -22,6 +22,7 @@ from statmart.schemas import (
     ROSTER_RESPONSES,
     SHARES,
     STAFF_LAYOUT,
+    STATS_FAILURES,
     STATS_RESPONSES,
     TEAM_NAMES,
     TEAMS,
@@ -111,6 +112,10 @@ class _Maker:
         details = {"team_id": self.random.randrange(10, 20), "elapsed_ms": self.pick([5, 2**31 - 1])}
         return {**self.request(run, league), **details, "outcome": outcome, "payload": text}
 
+    def stats_failure(self, run, league: int) -> dict:
+        request, outcome = self.request(run, league), self.pick(["timeout", "timeout", "error", "Timeout", "ok"])
+        return {**request, "failure_id": request["response_id"], "elapsed_ms": 5, "outcome": outcome, "payload": "busy"}
+
     def upload(self, run, league: int, table: str) -> dict:
         text = io.StringIO()
         ending = self.pick(["\n", "\r\n"])
@@ -154,4 +159,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for table in FILE_LAYOUTS
             for _ in range(make.pick([1, 1, 1, 2]))
         ],
+        STATS_FAILURES: [
+            make.stats_failure(run, league)
+            for run in LATER_RUNS
+            for league in (1, 2, 3, 4)
+            for _ in range(make.pick([0, 1, 2, 9]))
+        ],
     }

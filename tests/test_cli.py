@@ -8,7 +8,9 @@ from statmart import cli
 from statmart.history.snapshots import STATS_HISTORY
 from statmart.ingest.responses import QUARANTINE
 from statmart.models.marts import MART
-from statmart.schemas import FACT
+from statmart.schemas import TEAM_NAMES
+from statmart.sources.raw_store import RAW
+from statmart.sources.tables import read_table
 from tests.support import assert_matches_sql, tuples
 
 # A made-up delivery.
@@ -44,7 +46,7 @@ def run(warehouse):
 
 def deliver(root: Path, run_date: str, files: dict[str, str]) -> None:
     folder = root / "league_id=1" / f"run_date={run_date}"
-    folder.mkdir(parents=True)
+    folder.mkdir(parents=True, exist_ok=True)
     for name, text in files.items():
         (folder / name).write_text(text)
 
@@ -58,6 +60,23 @@ def test_refresh_from_a_landing_folder(run, warehouse, landing, names):
     assert published(warehouse) == [("Ants, Alder", "Gil Gray", 1.0)]
 
 
+def test_a_corrected_file_restates_the_mart_and_every_runs_checks_count(run, warehouse, landing, names):
+    deliver(landing, "2020-01-05", {"fact_player_stats.csv": "header\n2,10,0.5,20,,,,6,4,1,1,2,-10,0,\n"})
+    deliver(landing, "2020-01-12", FILES)
+    refresh = ("refresh-from-uploads", "--strict", "--landing-folder", landing)
+    assert run(*refresh, "--team-names-csv", names) == 1
+    assert published(warehouse) == [("Ants, Alder", "Gil Gray", 0.5)]
+    deliver(landing, "2020-01-05", FILES)
+    assert run(*refresh) == run(*refresh, "--rerun", "all") == 0
+    assert published(warehouse) == [("Ants, Alder", "Gil Gray", 1.0)]
+
+
+def test_extracted_runs_can_be_loaded_and_built(spark, run, warehouse, awkward):
+    warehouse.table(TEAM_NAMES).replace(read_table(spark, awkward, TEAM_NAMES))
+    assert run("extract", "--tables", awkward) == run("load") == run("build") == 0
+    assert_matches_sql(warehouse.table(MART).read().drop("loaded_at"), awkward, "weekly_refresh")
+
+
 def test_each_step_builds_on_the_tables_of_the_one_before(run, warehouse, landing, names):
     assert run("load", "--landing-folder", landing) == run("seed", "--team-names-csv", names) == 0
     assert [run(step, "--strict") for step in ("snapshot", "build", "check", "catalog", "freshness")] == [0, 0, 0, 0, 1]
@@ -65,12 +84,15 @@ def test_each_step_builds_on_the_tables_of_the_one_before(run, warehouse, landin
     assert tuples(warehouse.table(cli.FRESHNESS).read(), "scope", "status") == [("table", "error"), ("team", "error")]
 
 
-def test_the_stream_picks_up_new_files(run, warehouse, landing, names):
+def test_the_stream_picks_up_new_and_replaced_files(run, warehouse, landing, names):
     assert run("stream", "--landing-folder", landing, "--team-names-csv", names) == 0
     assert published(warehouse) == [("Ants, Alder", "Gil Gray", 1.0)]
     deliver(landing, "2020-01-12", {**FILES, "fact_player_stats.csv": "header\n1,10,0.5,40,,,,6,4,1,1,2,10,0,\n"})
     assert run("stream", "--landing-folder", landing) == 0
     assert published(warehouse) == [("Ants, Alder", "Gil Gray", 0.5)]
+    deliver(landing, "2020-01-12", {"fact_player_stats.csv": ""})
+    assert run("stream", "--landing-folder", landing) == 0
+    assert published(warehouse) == [("Ants, Alder", "Gil Gray", 1.0)]
 
 
 def test_any_query_can_be_stored(run, warehouse, awkward):
@@ -83,7 +105,7 @@ def test_a_strict_build_publishes_and_then_reports_failure(warehouse, awkward):
     assert_matches_sql(warehouse.table(MART).read().drop("loaded_at"), awkward, "build_marts")
 
 
-@pytest.mark.parametrize(("job", "table"), [("extract", QUARANTINE), ("load", FACT), ("snapshot", STATS_HISTORY)])
+@pytest.mark.parametrize(("job", "table"), [("extract", QUARANTINE), ("load", RAW), ("snapshot", STATS_HISTORY)])
 def test_single_steps(warehouse, awkward, job, table):
     assert cli.main([job, "--warehouse", warehouse.root, "--tables", awkward]) == 0
     assert not warehouse.table(table).read().isEmpty()

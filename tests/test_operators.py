@@ -18,14 +18,17 @@ from statmart.operators.clustering import kmeans
 from statmart.operators.effects import crossed_effects
 from statmart.operators.graphs import connected_components, pagerank
 from statmart.operators.incremental import sync_columns, upsert
-from statmart.operators.joins import HotKeys, salted_join
+from statmart.operators.joins import BROADCAST_BYTES_SETTING, HotKeys, salted_join
 from statmart.operators.neighbours import nearest_neighbours
 from statmart.operators.ordered import OrderedGroups, exact_quantiles
 from statmart.operators.regression import Moments
 from statmart.operators.versions import scd2_snapshot
 from statmart.quality.declared import ERROR_AFTER, WARN_AFTER
+from statmart.sources.scratch import materialize
+from statmart.sources.storage import input_bytes
 from tests import brute_force
 from tests.support import at, frame, tuples, week
+from tests.support import settings as session_settings
 
 
 def table(spark, rows, **layout):
@@ -66,7 +69,7 @@ def test_salting_changes_no_row(spark, as_if_large, how):
 def test_hot_keys_are_spread_and_others_left_alone(spark):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
     rows, partners = spark.range(30_000).withColumn("k", key), spark.range(-1, 100).toDF("k")
-    hot = HotKeys.find(rows, ["k"], limit=1_000)
+    hot = HotKeys.find(rows, ["k"], limit=1_000, split_by=["id"])
     assert hot.spread(rows).groupBy(*hot.columns).count().agg(F.max("count")).first()[0] < 1_300
     assert hot.copy(partners).where("k >= 0").count() == 100
 
@@ -77,6 +80,23 @@ def test_exact_copies_are_spread_too(spark):
     assert hot.spread(copies).groupBy(*hot.columns).count().agg(F.max("count")).first()[0] <= 5_000
 
 
+def test_a_flood_in_one_small_file_is_spread(spark):
+    flood = materialize(spark.range(3_000_000, numPartitions=1).selectExpr("1 AS k"))
+    hot = HotKeys.find(flood, ["k"])
+    assert input_bytes(flood) < 100_000
+    assert hot.spread(flood).groupBy(*hot.columns).count().agg(F.max("count")).first()[0] < 250_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10000000", "0"])
+def test_thousands_of_hot_keys_are_all_split(spark, broadcast_bytes):
+    rows = spark.range(240_000).selectExpr("id", "if(id % 4 = 0, NULL, id % 4000) AS k")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        hot = HotKeys.find(rows, ["k"], limit=10, split_by=["id"])
+        cells = hot.spread(rows).groupBy(*hot.columns).count()
+        total, largest = cells.agg(F.sum("count"), F.max("count")).first()
+    assert (hot.pieces.count(), total) == (3_001, 240_000) and largest < 30
+
+
 def test_keys_that_flood_either_side_change_no_row(spark, as_if_large):
     rows = table(spark, [(key, n) for n, key in enumerate([1] * 30 + [None] * 9 + [9] * 9 + [2, 3])], k="int", a="int")
     first = table(spark, [(1, 0)] * 20 + [(2, n) for n in range(20)] + [(None, 1)] * 9 + [(3, 1)], k="int", b="int")
@@ -174,7 +194,7 @@ def test_few_points_get_all_the_others(spark):
         ([(0.1, 0, 0)] * 7 + [(0.3, 1, 0)] * 3, 2),
         ([(0, 0, 0), (1, 0, 0), (0, 1, 0)] * 20_000 + [(0, 0, 0.01)], 4),
     ],
-    ids=["one spot", "two spots", "a spot that the sample misses"],
+    ids=["one spot", "two spots", "a lone spot among thousands"],
 )
 def test_kmeans_finds_as_many_groups_as_there_are_spots(spark, vectors, groups):
     assigned, centres = kmeans(points(spark, vectors), ["id"], 4)
@@ -237,6 +257,13 @@ def test_freshness_limits_are_inclusive(spark):
     assert judged[0][-2] == -1.5
 
 
+def test_upsert_refuses_a_repeated_source_key(spark):
+    source = table(spark, [(1, 1), (None, 2), (None, 3)], k="int", v="int")
+    with pytest.raises(ValueError, match="several rows"):
+        upsert(None, source, ["k"])
+    assert upsert(source, source, ["k"], null_safe=False).count() == 5
+
+
 small_or_null = st.none() | st.integers(0, 2)
 keyed_rows = st.dictionaries(st.tuples(small_or_null, small_or_null), small_or_null)
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from statmart.analytics.dashboard import dashboard_charts
+from statmart.analytics.teams import coach_change_effect
 from statmart.history.changes import increments
 from statmart.ingest.responses import decode_stats, player_lines, unusable
-from statmart.ingest.uploads import expected_uploads, rejected, uploaded_records
+from statmart.ingest.uploads import expected_uploads, rejected, uploaded_records, uploads_in_force
+from statmart.models.marts import full_refresh_marts, mart_fanout_audit, player_team_scores, team_summary_own_scores
 from statmart.models.views import enriched_player_stats
 from statmart.operators import neighbours
 from statmart.operators import rows as row_operators
@@ -15,7 +19,8 @@ from statmart.operators.joins import ROWS_PER_KEY_SETTING, lookup_join
 from statmart.plans.enrichment import merged_in_one_pass
 from statmart.plans.lines import current_lines, weekly_lines
 from statmart.plans.marts import per_minute_stats, player_team_shared, team_summary
-from statmart.quality.declared import check_not_null
+from statmart.quality.declared import check_not_null, source_freshness
+from statmart.quality.report import quality_report
 from statmart.schemas import FACT, LANDING_FILES, STAGED_MEASURES, STATS_RESPONSES, TEAM_NAMES
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import RawTables, read_table
@@ -69,6 +74,56 @@ def test_records_are_validated_without_shuffle_or_python(spark, season, as_if_ma
     assert not re.search("Exchange|Python", plan(rejected(records)))
 
 
+def test_the_upload_in_force_is_found_without_moving_any_text(spark, season, as_if_many_files, plan):
+    text = plan(uploaded_records(uploads_in_force(read_table(spark, season, LANDING_FILES))))
+    assert not re.search(r"\) (Exchange|Sort)", text)
+    assert not re.search(r"BroadcastExchange\nInput.*csv_text", text)
+
+
+@pytest.fixture
+def scans_of(spark, awkward, plan, monkeypatch):
+    """Runs a query; gives its plans and the filters and columns of its input scans, but not those of the samples."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def run(query) -> tuple[str, list[tuple]]:
+        plans.clear()
+        plans.append(query(spark, awkward))
+        text = "".join(text for text in map(plan, plans) if ") Sample" not in text)
+        scans = re.findall(rf"{awkward}/(\w+).*\n(?:PushedFilters: \[(.*)\]\n)?ReadSchema: (.*)", text)
+        return text, sorted((table, sorted(filters.split(", ")), columns) for table, filters, columns in scans)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return run
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        coach_change_effect,
+        quality_report,
+        full_refresh_marts,
+        player_team_scores,
+        team_summary_own_scores,
+        mart_fanout_audit,
+        dashboard_charts,
+    ],
+)
+def test_salting_costs_no_pruning_and_no_pushdown(spark, scans_of, query):
+    plain_plans, plain_scans = scans_of(query)
+    with settings(spark, {ROWS_PER_KEY_SETTING: "16"}):
+        salted_plans, salted_scans = scans_of(query)
+    assert "_salt" in salted_plans and "_salt" not in plain_plans
+    assert salted_scans == plain_scans
+
+
+def test_freshness_scans_the_fact_once(scans_of):
+    assert [table for table, _, _ in scans_of(source_freshness)[1]] == [FACT]
+
+
 def test_a_single_row_group_of_responses_is_parsed_on_all_cores(spark, season, monkeypatch):
     monkeypatch.setattr(row_operators, "input_bytes", lambda df: 100 << 20)
     lines = player_lines(decode_stats(read_table(spark, season, STATS_RESPONSES)))
@@ -97,7 +152,7 @@ def test_the_neighbour_search_joins_only_on_keys(spark, plan, monkeypatch):
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, season, as_if_large, plan):
     rows = spark.range(3).selectExpr("string(id) AS team_abbreviation")
-    large = materialize(spark.range(200_000).selectExpr("string(id) AS team_abbreviation", "sha(string(id)) AS name"))
+    large = materialize(spark.range(300_000).selectExpr("string(id) AS team_abbreviation", "sha(string(id)) AS name"))
     assert "BroadcastHashJoin" in plan(lookup_join(rows, read_table(spark, season, TEAM_NAMES), ["team_abbreviation"]))
     assert "BroadcastHashJoin" not in plan(lookup_join(rows, large, ["team_abbreviation"]))
 

@@ -3,11 +3,13 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from statmart.analytics.sketches import store_player_sketches
 from statmart.history.snapshots import STATS_HISTORY, read_history, record_changes, record_stamps
-from statmart.ingest.extract import extract_runs, read_landed_run
+from statmart.ingest.extract import extract_runs, read_landed_runs
 from statmart.ingest.load import load_deliveries
 from statmart.ingest.responses import QUARANTINE
 from statmart.ingest.uploads import DELIVERY_KEY, archive_fact_files
@@ -25,12 +27,14 @@ from statmart.schemas import (
     STAR_COLUMNS,
     STATS_RESPONSES,
     TEAM_NAMES,
-    TEAMS,
 )
+from statmart.session import side_by_side
 from statmart.sources import storage
+from statmart.sources.raw_store import RAW, store_raw, stored_raw
 from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
+from statmart.sources.warehouse import Warehouse
 from tests.awkward import LATER_RUNS, RUNS
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, settings, tuples
 
 
 class Crash(Exception):
@@ -102,25 +106,81 @@ def test_a_held_run_is_merged_but_not_published(spark, warehouse, awkward):
     assert job.mart().isEmpty() and job.ledger().isEmpty()
 
 
-def test_a_half_landed_run_is_not_loaded_and_landing_again_adds_nothing(spark, warehouse, awkward, doomed):
+def landed_lines(warehouse) -> list[tuple[str, str]]:
+    """What any CSV reader finds in the landing area."""
+    files = Path(warehouse.landing().root).rglob("*.csv")
+    return sorted((str(file.parent), line) for file in files for line in file.read_text().splitlines()[1:])
+
+
+def test_a_half_landed_run_is_not_loaded_and_landing_again_adds_nothing(spark, warehouse, awkward, monkeypatch):
+    def crash(*arguments):
+        raise Crash
+
     responses = [read_table(spark, awkward, name) for name in (STATS_RESPONSES, ROSTER_RESPONSES)]
-    doomed.add(TEAMS)
-    with pytest.raises(Crash):
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(storage, "put_file", crash)
         extract_runs(warehouse, *responses, LATER_RUNS)
-    with pytest.raises(FileNotFoundError, match=TEAMS):
-        read_landed_run(warehouse, LATER_RUNS[0])
+    with pytest.raises(FileNotFoundError, match=str(LATER_RUNS[0])):
+        read_landed_runs(warehouse, LATER_RUNS[0])
 
-    records = extract_runs(warehouse, *responses, LATER_RUNS)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "5"}):
+        records = extract_runs(warehouse, *responses, LATER_RUNS)
+    after_one_extraction = landed_lines(warehouse)
     extract_runs(warehouse, *responses, LATER_RUNS[:1])
-    landed = stack({name: warehouse.landing(name).read() for name in RAW_TABLE_NAMES}, "table_name")
+    assert landed_lines(warehouse) == after_one_extraction and len(after_one_extraction) == sum(records.values())
+    landed = stack({name: warehouse.landing().read(name, LATER_RUNS) for name in RAW_TABLE_NAMES}, "table_name")
     assert_matches_sql(landed.select("table_name", "run_date", *STAR_COLUMNS), awkward, "extract_to_landing")
     assert records == dict(tuples(landed.groupBy("table_name").count()))
     assert_matches_sql(warehouse.table(QUARANTINE).read().drop("payload"), awkward, "payload_quarantine")
-    assert not read_landed_run(warehouse, LATER_RUNS[-1]).fact.isEmpty()
-    header, *records = next(Path(warehouse.landing(FACT).path).glob("*/run_date=*/*.csv")).read_text().splitlines()
+    assert not read_landed_runs(warehouse, LATER_RUNS[-1]).fact.isEmpty()
+    fact_file = Path(warehouse.landing().root, FACT, f"run_date={LATER_RUNS[0]}", "part-00000.csv")
+    header, *records = fact_file.read_text().splitlines()
     assert header == ",".join(FILE_LAYOUTS[FACT]) and all(record.endswith(",") for record in records)
 
 
+def test_late_files_are_taken_in_whichever_commit_of_the_rerun_crashes(spark, warehouse, awkward, tmp_path, doomed):
+    uploads, team_names = read_table(spark, awkward, LANDING_FILES), read_table(spark, awkward, TEAM_NAMES)
+    undisturbed, job = Refresh(Warehouse(spark, str(tmp_path / "other")), team_names), Refresh(warehouse, team_names)
+    at_first = uploads.where((F.col("run_date") != LATER_RUNS[1]) | (F.col("file_id") % 3 > 0))
+    side_by_side(spark, lambda: undisturbed.from_uploads(uploads), lambda: job.from_uploads(at_first))
+    old_mart = tuples(job.mart())
+    assert tuples(job.ledger()) != tuples(undisturbed.ledger())
+
+    doomed.update(warehouse.table_names())
+    while doomed:
+        if "team_mart" in doomed:
+            assert tuples(job.mart()) == old_mart
+        with pytest.raises(Crash):
+            job.from_uploads(uploads)
+    job.from_uploads(uploads)
+    assert_matches_sql(job.mart().drop("loaded_at"), awkward, "landing_to_mart")
+    assert_matches_sql(job.ledger(), awkward, "refresh_restart_ledger")
+    assert_matches_sql(job.check_history(), awkward, "weekly_check_history")
+    assert_matches_sql(warehouse.table(INCREMENTAL).read().drop("run_date"), awkward, "stream_refresh")
+    ours, theirs = (tuples(read_history(each.warehouse.table(STATS_HISTORY))) for each in (job, undisturbed))
+    assert ours == theirs and job.failed_runs() == LATER_RUNS
+
+    assert job.from_uploads(uploads) == []
+    with pytest.raises(ValueError, match="lacks league"):
+        job.from_uploads(uploads.where(F.col("run_date") == LATER_RUNS[0]), rerun_from=LATER_RUNS[0])
+    assert job.from_uploads(uploads, rerun_from=LATER_RUNS[2]) == LATER_RUNS[2:]
+    assert_matches_sql(job.ledger(), awkward, "refresh_restart_ledger")
+
+
+def test_a_failed_load_leaves_all_four_tables(spark, warehouse, awkward, doomed):
+    uploads = read_table(spark, awkward, LANDING_FILES)
+    first = load_deliveries(warehouse, uploads.where(F.col("run_date") == LATER_RUNS[0]))
+    before = list(map(tuples, first))
+    unwritable = first.coaches.withColumn("last_name", F.raise_error("first_name").cast("string"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        store_raw(warehouse, first._replace(fact=first.fact.limit(1), coaches=unwritable))
+    doomed.add(RAW)
+    with pytest.raises(Crash):
+        load_deliveries(warehouse, uploads)
+    assert list(map(tuples, stored_raw(warehouse))) == before
+    assert list(map(tuples, load_deliveries(warehouse, uploads))) != before
+
+
 def test_the_merge_continues_with_the_first_unfinished_run(warehouse, awkward, raw, doomed):
     table = warehouse.table(INCREMENTAL)
     doomed.add(f"{INCREMENTAL}/4")
@@ -129,6 +189,7 @@ def test_the_merge_continues_with_the_first_unfinished_run(warehouse, awkward, r
     assert table.pending(RUNS) == RUNS[3:]
     assert table.read().agg(F.max("run_date")).first()[0] == RUNS[2]
     assert_matches_sql(merge_runs(table, raw, null_safe=False), awkward, "incremental_null_keys_unmatched")
+    assert len(list(Path(table.path).glob("write=*"))) == 2
 
 
 def test_the_stamp_history_continues_with_the_first_unfinished_run(warehouse, awkward, raw, doomed):

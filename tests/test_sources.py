@@ -14,15 +14,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from statmart.ingest.load import load_deliveries
 from statmart.ingest.uploads import audit_uploads
-from statmart.schemas import LANDING_FILES, TABLE_LAYOUTS
+from statmart.schemas import FILE_LAYOUTS, LANDING_FILES, PLAYERS, TABLE_LAYOUTS
+from statmart.session import side_by_side
 from statmart.sources import storage
 from statmart.sources.csv_files import csv_export, csv_load, csv_select_files
 from statmart.sources.csv_records import parse_records, split_records
 from statmart.sources.fetch import RetryPolicy, fetch_per_key
-from statmart.sources.landing_folder import read_landing_folder
+from statmart.sources.landing_folder import read_landing_folder, write_deliveries
 from statmart.sources.result_sets import decoded_rows, resultset_by_index, resultset_by_name
-from statmart.sources.scratch import materialize
+from statmart.sources.scratch import materialize, materialize_step
 from tests.support import at, frame, payload, tuples, week
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
@@ -57,12 +59,20 @@ def test_reasons_for_unusable_responses(spark):
         ('{"resultSets": [null]}', "unreadable"),
         ('{"resultSets": [{"name": "Scores", "headers": ["ID"]}]}', "unreadable"),
         (one_set(7), "unreadable"),
+        *((text, "unreadable") for text in (f'{good},"x":1', f'{{}},"body":{good}', f"{good},{good}", f"{good}]}}")),
+        *((text, "unreadable") for text in (f'{{}}],"body":[{{}},{good}', f'{good},{{}}],"x":[{{}}')),
+        *((one_set([1, cell, 1]), "unreadable") for cell in ({"a": 1}, True, [])),
+        *((one_set(row), "unreadable") for row in ([True, "a", 1], [1, "a", [1]])),
+        *((one_set(headers=["ID", "NAME", "SCORE", header]), "unreadable") for header in ({"a": 1}, 7, False)),
+        *((payload((name, ["ID", "NAME", "SCORE"], [])), "unreadable") for name in (["Scores"], -1.5)),
+        (one_set([1, "true", 1e30], [2, '{"a":1}', None], [3, "[x", 0.5]), None),
+        (payload(("3 and D", ["ID", "NAME", "SCORE", "3PM", None], [[1, "a", 2, 3, 4]])), None),
         (payload(), "no_result_set"),
         (one_set(["x"], headers=["ID", "NAME", "score"]), "missing_header"),
         (one_set(["x", "a", 1], [1, "a"]), "ragged_row"),
         (one_set([1, "a", 1, 1]), "ragged_row"),
-        *((one_set([cell, "a", 1]), "bad_value") for cell in (1.0, "1.0", " 1", "1\n", "", 2**63, True, "٣")),
-        *((one_set([1, "a", cell]), "bad_value") for cell in ("NaN", "Infinity", "1e999", "1d", "0x1p3", "", [1])),
+        *((one_set([cell, "a", 1]), "bad_value") for cell in (1.0, "1.0", " 1", "1\n", "", 2**63, "٣")),
+        *((one_set([1, "a", cell]), "bad_value") for cell in ("NaN", "Infinity", "1e999", "1d", "0x1p3", "")),
         *((one_set([None, "a", cell]), "bad_value") for cell in ("1,2", "9" * 400)),
     ]
     decoded = resultset_by_index(responses(spark, [text for text, _ in cases]), 0, LAYOUT, HEADERS)
@@ -159,13 +169,34 @@ def test_a_table_can_be_replaced_from_itself_and_read_as_it_was(spark, warehouse
     first = table.replace(spark.range(2), week(0))
     table.replace(first.withColumn("id", F.col("id") + 10), week(1))
     assert tuples(table.read()) == [(10,), (11,)]
-    assert tuples(first) == tuples(table.read_before(week(1))) == [(0,), (1,)]
-    assert table.read_before(week(0)) is None
-    [unused] = table.unused_folders()
-    assert all(unused in file for file in first.inputFiles())
+    assert tuples(first) == tuples(table.read_after(week(0))) == [(0,), (1,)]
     assert warehouse.table_names() == ["t"]
 
 
+def test_a_job_removes_its_own_old_versions_and_no_others(spark, warehouse):
+    table = warehouse.table("t")
+    foreign = Path(table.path, "write=of_another_job")
+    foreign.mkdir(parents=True)
+    for run in range(5):
+        table.replace(spark.range(run, run + 1), week(run))
+    assert len(list(Path(table.path).glob("write=w*"))) == 2
+    assert table.unused_folders() == [str(foreign)]
+    assert tuples(table.read_after(week(3))) == [(3,)]
+    with pytest.raises(FileNotFoundError):
+        table.read_after(week(2))
+
+
+def test_a_step_frees_its_scratch_tables_and_keeps_its_result(spark):
+    before, steps = materialize(spark.range(3)), []
+
+    def step():
+        steps.extend(side_by_side(spark, lambda: materialize(before), lambda: materialize(before.limit(1))))
+        return steps[0].union(steps[1])
+
+    assert materialize_step(spark, step).count() == 4 and before.count() == 3
+    assert not any(storage.exists(spark, file) for table in steps for file in table.inputFiles())
+
+
 def test_partitions_are_replaced_one_by_one(spark, warehouse):
     def rows(*pairs):
         return frame(spark, {"run": "date", "n": "int"}, [{"run": week(run), "n": n} for run, n in pairs])
@@ -202,25 +233,42 @@ def test_a_landing_folder_reads_as_uploads(spark, tmp_path):
     for name, moment in {"dim_teams.csv": at(week(1)), "dim_players.csv": at(week(1), seconds=-1)}.items():
         Path(folder / name).write_text("ID\né", encoding="utf-8")
         os.utime(folder / name, (0, moment.replace(tzinfo=UTC).timestamp()))
+    (folder / "dim_coaches.csv").touch()
     uploads = read_landing_folder(spark, str(root))
     assert uploads.dtypes == list(TABLE_LAYOUTS[LANDING_FILES].items())
     assert tuples(audit_uploads(uploads), "league_id", "table_name", "bytes", "status") == [
-        (7, "dim_coaches", 0, "missing"),
+        (7, "dim_coaches", 0, "ready"),
         (7, "dim_players", 5, "stale"),
         (7, "dim_teams", 5, "ready"),
         (7, "fact_player_stats", 0, "missing"),
     ]
 
 
+def test_deliveries_are_written_to_fixed_paths_that_the_load_reads(spark, warehouse, tmp_path):
+    root, delivery = tmp_path / "landing folder", {"league_id": 7, "run_date": week(0)}
+    key = {"league_id": "bigint", "run_date": "date"}
+    names = [' A, "B" ', "two\r\nlines", "é\\"]
+    records = {PLAYERS: [{**delivery, "player_id": n, "player_name": name} for n, name in enumerate(names)]}
+    tables = {name: frame(spark, {**key, **layout}, records.get(name, [])) for name, layout in FILE_LAYOUTS.items()}
+    for _ in range(2):
+        write_deliveries(str(root), frame(spark, key, [delivery]), tables)
+    folder = root / "league_id=7" / f"run_date={week(0)}"
+    assert {path for path in root.rglob("*") if path.is_file()} == {folder / f"{name}.csv" for name in FILE_LAYOUTS}
+    assert (folder / "dim_teams.csv").read_text() == "team_id,team_abbreviation\n"
+    loaded = load_deliveries(warehouse, read_landing_folder(spark, str(root)))
+    assert tuples(loaded.players, "player_id", "player_name") == [(0, names[0]), (1, "two  lines"), (2, names[2])]
+
+
 def test_fetch_retries_a_bounded_number_of_times(spark):
     def flaky(request, attempt):
         if attempt <= request["failures"]:
-            raise TimeoutError if attempt % 2 else ValueError
+            raise TimeoutError if attempt % 2 else ValueError("a bug")
         return f"answer {request['failures']}"
 
     requests = spark.range(6).toDF("failures")
     fetched = fetch_per_key(requests, ["failures"], flaky, RetryPolicy(max_attempts=4, sleep=False), concurrency=2)
-    assert tuples(fetched) == [
+    assert tuples(fetched.select("error_text").distinct()) == [(None,), ("ValueError('a bug')",)]
+    assert tuples(fetched.drop("error_text")) == [
         (0, 1, "answer 0", None, 0),
         (1, 2, "answer 1", None, 10),
         (2, 3, "answer 2", None, 25),
@@ -236,5 +284,6 @@ def test_waits_are_slept_only_between_calls(monkeypatch):
 
     slept = []
     monkeypatch.setattr(time, "sleep", slept.append)
-    assert RetryPolicy().call(always_slow, {}) == {"attempts": 3, "error_kind": "timeout", "wait_seconds": 20}
+    outcome = RetryPolicy().call(always_slow, {})
+    assert outcome == {"attempts": 3, "error_kind": "timeout", "wait_seconds": 20, "error_text": "TimeoutError()"}
     assert [seconds for seconds in slept if seconds >= 10] == [10, 10]

@@ -1,5 +1,6 @@
 """The streams give the same result whatever the batches, and when a batch is replayed after a failure."""
 
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -28,10 +29,6 @@ def in_whole_runs(table: pa.Table) -> list[pa.Table]:
     return [table.filter(pc.field("run_date") <= second_run), table.filter(pc.field("run_date") > second_run)]
 
 
-def in_time_order(table: pa.Table) -> list[pa.Table]:
-    return halves(table.sort_by("fetched_at" if "fetched_at" in table.column_names else "requested_at"))
-
-
 def with_stragglers(table: pa.Table) -> list[pa.Table]:
     """A few rows of the latest run, and of the first, come after all the others."""
     rows, few = table.sort_by("run_date"), 1 + table.num_rows // 500
@@ -56,18 +53,18 @@ STREAMS = {
     "stream_load_windows": (stats.monitor_loads, [FACT], in_any_order, stored(stats.LOAD_WINDOWS)),
     "stream_team_summary": (stats.summarise_teams, [FACT], in_any_order, stored(stats.TEAM_SUMMARY)),
     "stream_coach_changes": (coaches.track_coaches, [COACHES], in_whole_runs, stored(coaches.COACH_EVENTS)),
-    "stream_refresh": (deliveries.merge_deliveries, [LANDING_FILES], in_whole_runs, stored(INCREMENTAL, "run_date")),
+    "stream_refresh": (deliveries.merge_deliveries, [LANDING_FILES], in_any_order, stored(INCREMENTAL, "run_date")),
     "stream_delivery_readiness": (
         deliveries.watch_deliveries,
         [LANDING_FILES],
         in_any_order,
         deliveries.read_readiness,
     ),
-    "stream_fetch_outages": (requests.track_outages, [ROSTER_RESPONSES], in_any_order, stored(requests.OUTAGES)),
+    "stream_fetch_outages": (requests.track_outages, [ROSTER_RESPONSES], in_any_order, stored(requests.OUTAGES, "day")),
     "stream_stats_roster_match": (
         requests.match_responses,
         [STATS_RESPONSES, ROSTER_RESPONSES],
-        in_time_order,
+        in_any_order,
         requests.read_matches,
     ),
 }
@@ -104,3 +101,13 @@ def test_batches_restarts_and_replays_change_nothing(warehouse, awkward, tmp_pat
 def test_a_small_batch_leaves_the_stored_state_in_place(warehouse, season, tmp_path, name, state):
     play(warehouse, season, tmp_path, name, split=with_stragglers)
     assert len(warehouse.table(state).folder_bytes()) == 2 and not warehouse.table(state).unused_folders()
+
+
+def test_a_late_failure_rewrites_only_the_outages_of_its_day(warehouse, season, tmp_path):
+    def with_a_late_failure(table: pa.Table) -> list[pa.Table]:
+        late = pc.field("response_id") == table.filter(pc.field("outcome") != "ok")["response_id"][0]
+        return [table.filter(~late), table.filter(late)]
+
+    play(warehouse, season, tmp_path, "stream_fetch_outages", split=with_a_late_failure)
+    days = {Path(file).parent for file in warehouse.table(requests.OUTAGES).read().inputFiles()}
+    assert sorted(Counter(day.parent for day in days).values()) == [1, len(days) - 1]

@@ -10,11 +10,11 @@ from statmart.history.snapshots import read_history, record_changes, record_stam
 from statmart.ingest.responses import QUARANTINE
 from statmart.ingest.service import fetch_responses
 from statmart.models.incremental import INCREMENTAL, merge_runs
-from statmart.models.marts import MART, PER_MINUTE
+from statmart.models.marts import MART, register_player_team_view
 from statmart.models.refresh import Refresh
 from statmart.models.views import nickname_flag, register_staging_views
-from statmart.plans.marts import order_by_impact, player_team_own, player_team_pairs, ranked_team_summary
-from statmart.quality.report import REPORT
+from statmart.plans.marts import order_by_impact, player_team_own, ranked_team_summary
+from statmart.quality.report import CHECK_HISTORY
 from statmart.schemas import (
     COACHES,
     COUNTS,
@@ -137,16 +137,18 @@ def test_mart_with_own_scores(refreshed):
 
 
 def test_a_player_with_two_teams_gets_both_scores_at_each(refreshed):
-    pairs = player_team_pairs(*(refreshed.table(name).read() for name in (INCREMENTAL, PER_MINUTE, TEAM_NAMES)))
+    register_player_team_view(refreshed)
+    pairs = refreshed.spark.table("player_team_scores")
     assert pairs.count() == 8
     scores = tuples(pairs.where("player_id = 2"), "team_id", "player_impact_score")
     assert scores == [(10, 0.5), (10, 2.0), (20, 0.5), (20, 2.0)]
 
 
 def test_only_the_uniqueness_of_players_in_the_fact_fails(refreshed):
-    report = refreshed.table(REPORT).read()
-    assert report.count() == 27
-    assert tuples(report.where("status = 'fail'")) == [("stg_fact_player_stats", "player_id", "unique", 1, "fail")]
+    report = refreshed.table(CHECK_HISTORY).read()
+    assert report.count() == 29
+    failures = tuples(report.where("status != 'pass'"))
+    assert failures == [(week(0), "stg_fact_player_stats", "player_id", "unique", 6, 1, "fail")]
 
 
 def test_nickname_flags(first_week):
