@@ -12,6 +12,7 @@ A line goes as soon as it has one earlier match, so a group of similar lines nev
 4. Only lines that are still open meet all their earlier candidates.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 
 from statmart.llm.corpus import beside_decisions, document_key, once, read_documents, whole_text
 from statmart.operators.joins import HotKeys, lookup_join, rows_per_key, salted_join
-from statmart.operators.rows import on_all_cores, with_computed_once
-from statmart.sources.scratch import materialize
+from statmart.operators.rows import with_computed_once
+from statmart.sources.scratch import materialize, materialize_step
+from statmart.sources.storage import input_bytes
 
-_RARITY_BUCKETS = 1 << 20
+_MOST_RARITY_BUCKETS = 1 << 21
+_BYTES_PER_RARITY_BUCKET = 256
 _RARITY_STEPS_PER_DOUBLING = 2
 _ENTRIES_PER_WORD = 20_000
 _WORDS_PER_EXTRA_MATCH = 64
@@ -61,28 +64,27 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines end at line feeds and come in the order of their documents. Two match if the Jaccard similarity of their sets
     of words, case and punctuation included, is at least the threshold. Lines without a word match nothing. Rows that
     agree in id and text are one document, and don't match each other. Identical lines are recognised by 128 bits of
-    their SHA-256.
+    hashes.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
-    lines = materialize(_signed_lines(_lines(docs), _word_rarity(docs), least))
-    originals = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = lookup_join(lines.select("line", "digest", "place"), materialize(originals), ["digest"], "inner")
-    copies = materialize(copies.where("place != first").select("line", "place"))
+    lines = materialize(_signed_lines(docs, least))
+    traced = lookup_join(lines, _first_occurrences(lines), ["digest", "more_digest"])
+    is_copy = F.coalesce(F.col("place") != F.col("first"), F.lit(False))
 
-    plausible = materialize(_plausible_entries(lines, copies.select("line"), least))
+    plausible = materialize(_plausible_entries(traced.where(~is_copy), least))
     suspects = plausible.groupBy("line", "size").count().where(F.col("count") >= _matches_needed(F.col("size"), least))
-    suspects = materialize(lines.select("line", "place").join(suspects, "line", "left_semi"))
+    suspects = materialize(lookup_join(lines.select("line", "place"), materialize(suspects), ["line"], "left_semi"))
     entries = materialize(lookup_join(plausible, suspects, ["line"], "inner"))
     texts = materialize(_texts_of(docs, suspects))
 
     popular = HotKeys.find(entries, ["word"], _most_entries(docs.sparkSession), ["line"])
     firsts = entries.groupBy("word").agg(F.min_by(F.struct(*entries.columns), "place").alias("entry")).select("entry.*")
-    settled = materialize(_verified(popular.join(entries, _as_other(firsts)), texts, least))
+    settled = materialize(_verified(popular.spread(entries), popular.copy(firsts), popular.columns, texts, least))
     unsettled = lookup_join(entries, settled.select("line"), ["line"], "left_anti")
-    remaining = _verified(popular.join(_as_other(entries), unsettled), texts, least)
-    return copies.unionByName(settled).unionByName(remaining).select("place.*")
+    remaining = _verified(popular.copy(unsettled), popular.spread(entries), popular.columns, texts, least)
+    return traced.where(is_copy).select("line", "place").unionByName(settled).unionByName(remaining).select("place.*")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -107,13 +109,14 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
-    removals = repeated_lines(docs, threshold).groupBy("document").agg(F.collect_list("line_no").alias("removed"))
-    rows = beside_decisions(docs, materialize(removals))
+    def removals() -> DataFrame:
+        return repeated_lines(docs, threshold).groupBy("document").agg(F.collect_list("line_no").alias("removed"))
 
     def remainder(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
         return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
 
+    rows = beside_decisions(docs, materialize_step(docs.sparkSession, removals))
     text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(once(F.split("row.text", "\n"), remainder))
     return with_computed_once(rows, text=text).select(
         F.col("row").withField("text", F.col("text")).alias("row"),
@@ -121,69 +124,79 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    keyed = with_computed_once(docs.select("doc_id", "text"), document=document_key())
-    lines = keyed.select("document", F.posexplode_outer(F.split(whole_text(), "\n")).alias("line_no", "text"))
-    return lines.select(F.struct("document", "line_no").alias("place"), "text")
+def _spaced(text: Column, blanks: str) -> Column:
+    return reduce(lambda result, blank: F.replace(result, F.lit(blank), F.lit(" ")), blanks, text)
+
+
+def _lines(text: Column) -> Column:
+    """The lines, with all their white space turned into spaces. A split at one character is then enough to find the
+    words, and much faster than a regular expression."""
+    return F.split(_spaced(text, "\t\v\f\r"), "\n")
 
 
-def _words(text: Column) -> Column:
-    """The same as `words_of`, but a split at one character is several times faster than a regular expression."""
-    spaced = reduce(lambda result, blank: F.replace(result, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", text)
-    return F.array_remove(F.split(spaced, " "), "")
+def _word_set(line: Column) -> Column:
+    has_gaps = line.startswith(" ") | line.endswith(" ") | line.contains("  ")
+    return F.array_distinct(F.split(F.when(has_gaps, F.regexp_replace(F.trim(line), " +", " ")).otherwise(line), " "))
 
 
-def _word_rarity(docs: DataFrame) -> bytes:
-    """One byte per bucket of word hashes that grows with the logarithm of its count in the whole corpus.
+def _word_rarity(docs: DataFrame, n_buckets: int) -> Column:
+    """An array with one byte per bucket of word hashes, which grows with the logarithm of its count in the corpus.
 
-    Any order of the words gives the exact result, and rare words first gives the fewest candidates. The table has a
-    fixed size of 1 MiB, so no word has to be shuffled to meet its count.
+    Any order of the words gives the exact result, and rare words first gives the fewest candidates. The array has at
+    most 2 MiB and goes to every task, so no word has to be shuffled to meet its count.
     """
-    words = docs.select(F.explode_outer(_words(whole_text())).alias("word"))
-    counts = words.groupBy(F.pmod(F.hash("word"), _RARITY_BUCKETS).alias("bucket")).count()
-    steps = counts.groupBy(F.floor(_RARITY_STEPS_PER_DOUBLING * F.log2("count"))).agg(F.collect_list("bucket"))
-    table = bytearray(_RARITY_BUCKETS)
-    for step, buckets in steps.collect():
-        for bucket in buckets:
-            table[bucket] = step
-    return bytes(table)
+    words = docs.select(F.explode_outer(F.split(_spaced(whole_text(), "\t\n\v\f\r"), " ")).alias("word"))
+    buckets = words.select(F.hash("word").bitwiseAND(n_buckets - 1).cast("bigint").alias("id"))
+    counts = buckets.union(docs.sparkSession.range(n_buckets)).groupBy("id").count()
+    steps = F.sort_array(F.collect_list(F.shiftleft("id", 8) + F.floor(_RARITY_STEPS_PER_DOUBLING * F.log2("count"))))
+    table = F.transform(steps, lambda step: step.bitwiseAND(127).cast("tinyint"))
+    return materialize(counts.agg(table.alias("rarity"))).scalar()
 
 
-def _signed_lines(lines: DataFrame, rarity: bytes, least: Fraction) -> DataFrame:
-    """Per line with words: a `line` number, its `place`, `digest`, `size`, `prefix` of word hashes, and signature.
+def _signed_lines(docs: DataFrame, least: Fraction) -> DataFrame:
+    """Per line with words: a `line` number, its `place`, digest, `size`, `prefix` of word hashes, and signature.
 
     Each word flips one of 128 bits. `folded` is the XOR of both halves, and `upper` one half, kept for long lines only.
     Words with equal hashes stay separate entries, so a collision can only add candidates.
     """
+    n_buckets = min(1 << (input_bytes(docs) // _BYTES_PER_RARITY_BUCKET).bit_length(), _MOST_RARITY_BUCKETS)
 
     def sort_key(word: Column) -> Column:
-        step = F.ascii(F.lit(rarity).substr(F.pmod(word, _RARITY_BUCKETS) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(step.cast("bigint"), 32) + word
+        step = F.get("rarity", F.hash(word).bitwiseAND(n_buckets - 1)).cast("bigint")
+        return F.coalesce(F.shiftleft(step, 32) + F.hash(word), F.lit(0))
 
-    def signature(flips) -> Column:
-        return F.aggregate("hashes", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(flips(word)))
+    def signature(flipped: Callable[[Column], Column]) -> Column:
+        def flip(bits: Column, key: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", flipped(key), key.bitwiseAND(63).cast("int")))
 
-    def flip(bit: Column, word: Column) -> Column:
-        return F.call_function("shiftleft", bit.cast("bigint"), word)
+        return F.aggregate("keys", F.lit(0).cast("bigint"), flip)
 
-    hashes = F.transform(F.array_distinct(_words(F.col("text"))), lambda word: F.hash(word))
-    size = F.size("hashes")
-    length = size - _ceiling(size, least) + _matches_needed(size, least)
-    prefix = F.slice(F.sort_array(F.transform("hashes", sort_key)), 1, length.cast("int"))
-    upper = signature(lambda word: flip(F.shiftrightunsigned(word, 31), word))
-    return (
-        with_computed_once(lines, hashes=hashes)
-        .where(size > 0)
-        .select(
-            F.monotonically_increasing_id().alias("line"),
-            "place",
-            F.unhex(F.sha2("text", 256).substr(1, 32)).alias("digest"),
-            size.alias("size"),
-            F.transform(prefix, lambda key: F.shiftright(F.shiftleft(key, 32), 32).cast("int")).alias("prefix"),
-            signature(lambda word: flip(F.lit(1), word)).alias("folded"),
-            F.when(size >= _WORDS_FOR_WIDE_SIGNATURE, upper).alias("upper"),
-        )
+    keyed = with_computed_once(docs.select("doc_id", "text"), document=document_key())
+    lines = keyed.select("document", F.posexplode_outer(_lines(whole_text())).alias("line_no", "text"))
+    lines = lines.where(F.trim("text") != "").withColumn("rarity", _word_rarity(docs, n_buckets))
+    ordered = lines.select(
+        F.struct("document", "line_no").alias("place"),
+        F.xxhash64("text").alias("digest"),
+        F.xxhash64(F.lit("\n"), "text").alias("more_digest"),
+        F.sort_array(F.transform(_word_set(F.col("text")), sort_key)).alias("keys"),
     )
+    size = F.size("keys")
+    upper = signature(lambda key: F.shiftright(key, 31).bitwiseAND(1))
+    return ordered.select(
+        F.monotonically_increasing_id().alias("line"),
+        *("place", "digest", "more_digest"),
+        size.alias("size"),
+        F.slice("keys", 1, (size - _ceiling(size, least) + _matches_needed(size, least)).cast("int")).alias("prefix"),
+        signature(lambda key: F.lit(1).cast("bigint")).alias("folded"),
+        F.when(size >= _WORDS_FOR_WIDE_SIGNATURE, upper).alias("upper"),
+    )
+
+
+def _first_occurrences(lines: DataFrame) -> DataFrame:
+    """The stored `first` place of each line that is repeated exactly. Counting comes first, as it is far cheaper."""
+    repeated = materialize(lines.groupBy("digest").count().where("count > 1"))
+    occurrences = lookup_join(lines, repeated, ["digest"], "left_semi")
+    return materialize(occurrences.groupBy("digest", "more_digest").agg(F.min("place").alias("first")))
 
 
 def _ceiling(count: Column, share: Fraction) -> Column:
@@ -197,20 +210,16 @@ def _matches_needed(size: Column, least: Fraction) -> Column:
     return _ceiling(size, min(least, Fraction(1, _WORDS_PER_EXTRA_MATCH)))
 
 
-def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.select("word", *(F.col(name).alias(f"other_{name}") for name in entries.columns if name != "word"))
-
-
 def _may_match(least: Fraction) -> Column:
-    """The filters on two entries of one word. A match passes them at each of its first `_matches_needed` words."""
-    size, other_size = F.col("size").cast("bigint"), F.col("other_size").cast("bigint")
+    """The filters on a word's entries `own` and `other`. A match passes them at its first `_matches_needed` words."""
+    size, other_size = F.col("own.size").cast("bigint"), F.col("other.size").cast("bigint")
     smaller, total = F.least(size, other_size), size + other_size
-    folded, upper = F.expr("folded ^ other_folded"), F.expr("upper ^ other_upper")
+    folded, upper = F.expr("own.folded ^ other.folded"), F.expr("own.upper ^ other.upper")
 
     def within_reach(unshared_words: Column) -> Column:
         return unshared_words * (least.denominator + least.numerator) <= total * (least.denominator - least.numerator)
 
-    from_here = F.least(size - F.col("position"), other_size - F.col("other_position"))
+    from_here = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
     return (
         within_reach(F.bit_count(folded))
         & (smaller * least.denominator >= F.greatest(size, other_size) * least.numerator)
@@ -223,35 +232,37 @@ def _most_entries(spark: SparkSession) -> int:
     return min(_ENTRIES_PER_WORD, rows_per_key(spark))
 
 
-def _plausible_entries(lines: DataFrame, copies: DataFrame, least: Fraction) -> DataFrame:
+def _plausible_entries(lines: DataFrame, least: Fraction) -> DataFrame:
     """The prefix entries that pass the filters with some other line's. Those of a hot word are all let through."""
-    distinct = lookup_join(on_all_cores(lines, "line"), copies, ["line"], "left_anti")
-    entries = distinct.select("line", "size", "folded", "upper", F.posexplode("prefix").alias("position", "word"))
+    entries = lines.select("line", "size", "folded", "upper", F.posexplode("prefix").alias("position", "word"))
     hot = HotKeys.find(entries, ["word"], _most_entries(lines.sparkSession)).pieces
-    ordinary = entries if hot is None else lookup_join(entries, hot, ["word"], "left_anti")
-    ours, theirs = ordinary, _as_other(ordinary).withColumnRenamed("word", "other_word")
-    partnered = F.expr("word = other_word") & _may_match(least) & F.expr("line != other_line")
-    plausible = ours.join(theirs.hint("merge"), partnered, "left_semi")
-    return plausible if hot is None else plausible.unionByName(lookup_join(entries, hot, ["word"], "left_semi"))
+    ordinary = entries if hot is None else lookup_join(entries, hot.select("word"), ["word"], "left_anti")
+    partnered = F.expr("own.word = other.word") & _may_match(least) & F.expr("own.line != other.line")
+    plausible = ordinary.alias("own").join(ordinary.alias("other").hint("merge"), partnered, "left_semi")
+    if hot is None:
+        return plausible
+    return plausible.unionByName(lookup_join(entries, hot.select("word"), ["word"], "left_semi"))
 
 
 def _texts_of(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """The `text` of each suspected `line`, from a second look at its document."""
     wanted = suspects.groupBy("place.document").agg(F.collect_list(F.struct("line", "place.line_no")).alias("wanted"))
     rows = beside_decisions(docs.select("doc_id", "text"), materialize(wanted), "inner")
-    rows = with_computed_once(rows, lines=F.split("row.text", "\n")).select("lines", F.inline("wanted"))
+    rows = with_computed_once(rows, lines=_lines(F.col("row.text"))).select("lines", F.inline("wanted"))
     return rows.select("line", F.col("lines")[F.col("line_no")].alias("text"))
 
 
-def _verified(met: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
-    """From pairs of entries under one word: the `line` and `place` of the lines that truly match an earlier one."""
-    passed = met.where(_may_match(least) & (F.col("other_place") < F.col("place")))
-    pairs = passed.groupBy("line", "other_line", "place", "size", "other_size").count()
-    pairs = pairs.where(F.col("count") >= _matches_needed(F.least("size", "other_size"), least))
-    others = texts.select(F.col("line").alias("other_line"), F.col("text").alias("other_text"))
-    pairs = materialize(pairs)
-    both = salted_join(pairs, others, ["other_line"], split_by=["line"])
-    both = salted_join(both, texts, ["line"], sized_by=pairs, split_by=["other_line"])
-    both = with_computed_once(both, shared=F.size(F.array_intersect(_words(F.col("text")), _words(F.col("other_text")))))
+def _verified(own: DataFrame, other: DataFrame, keys: list[str], texts: DataFrame, least: Fraction) -> DataFrame:
+    """The `line` and `place` of the lines with `own` entries that truly match an earlier one with `other` entries."""
+    met = own.alias("own").join(other.alias("other"), keys).where(_may_match(least) & F.expr("other.place < own.place"))
+    pairs = met.selectExpr("own.line", "own.place", "own.size", "other.line AS other_line", "other.size AS other_size")
+    pairs = pairs.groupBy(*pairs.columns).count()
+    pairs = materialize(pairs.where(F.col("count") >= _matches_needed(F.least("size", "other_size"), least)))
+    own_texts = lookup_join(texts, pairs, ["line"], "left_semi")
+    other_texts = lookup_join(texts.toDF("other_line", "other_text"), pairs, ["other_line"], "left_semi")
+    both = salted_join(pairs, other_texts, ["other_line"], split_by=["line"])
+    both = salted_join(both, own_texts, ["line"], sized_by=pairs, split_by=["other_line"])
+    shared = F.size(F.array_remove(F.array_intersect(F.split("text", " "), F.split("other_text", " ")), ""))
     union = F.col("size") + F.col("other_size") - F.col("shared")
-    return both.where(F.col("shared") >= _ceiling(union, least)).select("line", "place").distinct()
+    matched = with_computed_once(both, shared=shared).where(F.col("shared") >= _ceiling(union, least))
+    return matched.select("line", "place").distinct()
