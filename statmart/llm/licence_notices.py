@@ -28,7 +28,12 @@ _NAMES = {
     "ISC": ("the ISC License",),
     "MPL": ("the Mozilla Public License, v. 2.0", "the MPL 2.0"),
     "GPL": ("the GNU General Public License, version 3", "the GNU General Public License v2", "the GNU GPL", "GPLv3"),
-    "LGPL": ("the GNU Lesser General Public License, version 2.1", "the GNU LGPL", "LGPLv3"),
+    "LGPL": (
+        "the GNU Lesser General Public License, version 3",
+        "the GNU Lesser General Public License v2.1",
+        "the GNU LGPL",
+        "LGPLv3",
+    ),
     "AGPL": ("the GNU Affero General Public License, version 3", "the GNU AGPL", "AGPLv3"),
     "CC-BY": ("a Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"),
     "CC-BY-SA": ("the Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC BY-SA 3.0"),

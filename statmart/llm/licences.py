@@ -8,6 +8,7 @@ shuffled: only the numbers of a paragraph's known n-grams are, and only if it ha
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -19,14 +20,15 @@ from statmart.llm.corpus import document_key, read_documents, whole_text
 from statmart.llm.licence_notices import UNKNOWN, labelled_paragraphs
 from statmart.operators.joins import lookup_join
 from statmart.operators.rows import literal_rows, with_computed_once
+from statmart.session import side_by_side
 from statmart.sources.scratch import materialize
 
 # English function words. An n-gram of nothing else is no feature.
 _FUNCTION_WORDS = (
     "a an and are as at be been by do for from has have in is it its of on or that the they this to was were with"
 ).split()
-_TRAINING_VARIANTS = 4
-_CALIBRATION_VARIANTS = 2
+_VARIANTS = 4
+_CALIBRATED_ON_ONE_IN = 5
 _ONE_WORD_CHANGED_IN = 12
 
 
@@ -51,8 +53,8 @@ def train_licence_model(
 ) -> LicenceModel:
     """Learn from `paragraphs` of `family` and `text`, by default the built-in notices. Rows with a null are ignored.
 
-    Each paragraph is also shown with some words changed, and each word on its own as unknown. Further variants, which
-    the fit hasn't seen, calibrate the temperature and the odds of the unknown class.
+    Each paragraph is also shown with some words changed and, as unknown, with only every second word left. A first fit
+    leaves out a fifth of the paragraphs, on which the temperature and the odds of the unknown class are calibrated.
     """
     if paragraphs is None:
         paragraphs = literal_rows(spark, labelled_paragraphs(), {"family": "string", "text": "string"})
@@ -64,7 +66,8 @@ def train_licence_model(
     label = F.array_position(F.lit(families), F.col("family")) - 1
     vectors = counter.transform(examples).withColumn("label", label.cast("int"))
     learner = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=60)
-    fitted = learner.fit(vectors.where(F.col("variant") < _TRAINING_VARIANTS))
+    fits = (partial(learner.copy().fit, rows) for rows in (vectors.where("NOT held_back"), vectors))
+    trial, fitted = side_by_side(spark, *fits)
 
     by_gram = zip(counter.vocabulary, fitted.coefficientMatrix.toArray().T.tolist())
     rows = [(gram, feature, weights) for feature, (gram, weights) in enumerate(by_gram)]
@@ -74,7 +77,7 @@ def train_licence_model(
     templates = templates.groupBy("family", "grams").agg(F.collect_set("feature").alias("template"))
     templates = materialize(templates.groupBy("family").agg(F.collect_list("template").alias("templates")))
     model = LicenceModel(families, fitted.interceptVector.toArray().tolist(), weights, templates)
-    unseen = fitted.transform(vectors.where(F.col("variant") >= _TRAINING_VARIANTS))
+    unseen = trial.transform(vectors.where("held_back"))
     return _calibrated(model, unseen.select("label", vector_to_array(F.col("rawPrediction")).alias("logits")))
 
 
@@ -93,9 +96,9 @@ def scan_licences(
     `n_unconfirmed` counts the paragraphs that only the classifier took for a notice. Rows that agree in id and text are
     one document.
     """
-    predicted = lookup_join(_predictions(_paragraph_features(docs, model, separator), model), model.templates, ["family"])
-    shares = F.transform("templates", lambda template: F.size(F.array_intersect(template, "features")) / F.size(template))
-    predicted = predicted.withColumn("containment", F.array_max(shares))
+    predicted = _predictions(_paragraph_features(docs, model, separator), model)
+    shares = F.transform("templates", lambda grams: F.size(F.array_intersect(grams, "features")) / F.size(grams))
+    predicted = lookup_join(predicted, model.templates, ["family"]).withColumn("containment", F.array_max(shares))
     claimed = (F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability)
     confirmed = claimed & (F.col("containment") >= min_containment)
     strength = F.when(confirmed, F.struct("probability", -F.col("paragraph")))
@@ -131,22 +134,26 @@ def _grams_at(words: Column, word: Column, place: Column) -> Column:
 
 
 def _examples(paragraphs: DataFrame) -> DataFrame:
-    """The `family`, `variant` and informative `grams` of the paragraphs, their variants and their single words."""
+    """The `family`, `variant` and informative `grams` of each example, and whether it is `held_back`."""
     variant, words = F.col("variant"), F.col("words")
 
     def perhaps_changed(word: Column, place: Column) -> Column:
         changed = (variant > 0) & (F.pmod(F.xxhash64("text", variant, place), _ONE_WORD_CHANGED_IN) == 0)
-        return F.when(~changed, word)
+        return F.when(~changed & (~F.col("scattered") | (place % 2 == variant % 2)), word)
 
     def informative(gram: Column) -> Column:
         return F.size(F.array_except(F.split(gram, " "), F.lit(_FUNCTION_WORDS))) > 0
 
-    single_words = paragraphs.select(F.lit(UNKNOWN).alias("family"), F.explode(_words(F.col("text"))).alias("text"))
-    numbers = F.sequence(F.lit(0), F.lit(_TRAINING_VARIANTS + _CALIBRATION_VARIANTS - 1))
-    variants = paragraphs.unionByName(single_words).distinct().withColumn("variant", F.explode(numbers))
+    variants = paragraphs.distinct().withColumn("variant", F.explode(F.lit(list(range(_VARIANTS)))))
+    variants = variants.withColumn("scattered", F.explode(F.lit([False, True]))).where("NOT scattered OR variant < 2")
     variants = with_computed_once(variants, words=F.transform(_words(F.col("text")), perhaps_changed))
     grams = F.flatten(F.transform(words, lambda word, place: _grams_at(words, word, place)))
-    return variants.select("family", "variant", F.filter(F.array_compact(grams), informative).alias("grams"))
+    return variants.select(
+        F.when(F.col("scattered"), UNKNOWN).otherwise(F.col("family")).alias("family"),
+        "variant",
+        F.filter(F.array_compact(grams), informative).alias("grams"),
+        (F.pmod(F.xxhash64("text"), _CALIBRATED_ON_ONE_IN) == 0).alias("held_back"),
+    )
 
 
 def _probabilities(logits: Column, temperature: Column, unknown_shift: Column) -> Column:
@@ -157,12 +164,12 @@ def _probabilities(logits: Column, temperature: Column, unknown_shift: Column) -
 
 def _calibrated(model: LicenceModel, unseen: DataFrame) -> LicenceModel:
     """Pick from a grid the temperature and the shift of the unknown class with the least log loss."""
-    grid = unseen.withColumn("temperature", F.explode(F.lit([math.sqrt(2) ** step for step in range(-2, 4)])))
-    grid = grid.withColumn("unknown_shift", F.explode(F.lit([step / 2 for step in range(-3, 4)])))
-    right = _probabilities(F.col("logits"), F.col("temperature"), F.col("unknown_shift"))[F.col("label")]
+    grid = unseen.withColumn("temperature", F.explode(F.lit([math.sqrt(2) ** step for step in range(-5, 4)])))
+    grid = grid.withColumn("unknown_shift", F.explode(F.lit([float(step) for step in range(-4, 5)])))
+    right = F.get(_probabilities(F.col("logits"), F.col("temperature"), F.col("unknown_shift")), "label")
     losses = grid.groupBy("temperature", "unknown_shift").agg((-F.avg(F.ln(right))).alias("loss"))
-    best = losses.orderBy("loss", "temperature", "unknown_shift").first()
-    return replace(model, temperature=best.temperature, unknown_shift=best.unknown_shift)
+    best = losses.dropna().orderBy("loss", "temperature", "unknown_shift").drop("loss").first()
+    return replace(model, **best.asDict()) if best else model
 
 
 def _paragraph_features(docs: DataFrame, model: LicenceModel, separator: str) -> DataFrame:
