@@ -4,6 +4,8 @@ Every stage is a function of the session, the documents that the stage before ha
 the last return the columns that they were given. Each result is stored before the next stage reads it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from statmart.llm.line_dedup import without_repeated_lines
 from statmart.llm.mixing import mix_sources
 from statmart.llm.simhash import drop_near_duplicates
 from statmart.operators.rows import on_all_cores
-from statmart.sources.scratch import materialize
+from statmart.sources.scratch import materialize_step
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table `documents` of the folder through all stages."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        stored = materialize(stage(spark, docs, sf_dir))
-        docs = on_all_cores(stored, "doc_id")
-    return stored
+    """Take the table `documents` of the folder through all stages. Only the last result stays in the scratch folder."""
+
+    def through_stages() -> DataFrame:
+        *earlier, (_, last) = STAGES
+        docs = read_documents(spark, sf_dir)
+        for _, stage in earlier:
+            docs = on_all_cores(materialize_step(spark, partial(stage, spark, docs, sf_dir)), "doc_id")
+        return last(spark, docs, sf_dir)
+
+    return materialize_step(spark, through_stages)

@@ -59,14 +59,15 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _with_home(fingerprints: DataFrame, half: int) -> DataFrame:
-    """The half's 31 `bits` under the half's number, their `syndrome` (the position of the wrong bit), and their home."""
+    """The half's number and 31 `bits`, their `syndrome` (the position of the wrong bit), and their `home`."""
     bits = F.shiftrightunsigned("fingerprint", 32 * half).bitwiseAND((1 << 31) - 1).bitwiseOR(half << 31)
 
     def parity(check: int) -> Column:
         watched = sum(1 << (position - 1) for position in _POSITIONS if position >> check & 1)
         return F.shiftleft(F.bit_count(bits.bitwiseAND(watched)) % 2, check)
 
-    rows = fingerprints.select("fingerprint", bits.alias("bits"), sum(map(parity, range(_CHECK_BITS))).alias("syndrome"))
+    syndrome = sum(map(parity, range(_CHECK_BITS)))
+    rows = fingerprints.select("fingerprint", bits.alias("bits"), syndrome.alias("syndrome"))
     return rows.withColumn("home", F.expr("bits ^ shiftright(shiftleft(1L, syndrome), 1)"))
 
 

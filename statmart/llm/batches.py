@@ -42,7 +42,9 @@ def map_slices(function: Callable[[pa.Array], pa.Array], values: Column, kind: s
     return apply(values)
 
 
-def sum_over_rows(df: DataFrame, shape: tuple[int, ...], add: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
+def sum_over_rows(
+    df: DataFrame, shape: tuple[int, ...], add: Callable[[pa.RecordBatch, np.ndarray], None]
+) -> np.ndarray:
     """An array of fixed shape into which `add` has added every batch.
 
     Spark sums the arrays of the tasks slot by slot, so what is returned doesn't grow with their number.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from statmart.llm.batches import sum_over_rows
 
 Views = Sequence[np.ndarray]
+ViewsOf = Callable[[pa.RecordBatch], Views]
 
 _RIDGE = 0.02
 _CALIBRATION_RIDGE = 0.5
@@ -51,7 +52,7 @@ def co_train(
     training: Examples,
     calibration: Examples,
     unlabelled: DataFrame,
-    views_of: Callable[[pa.RecordBatch], Views],
+    views_of: ViewsOf,
     rounds: int = 3,
     confidence: float = 0.95,
     pseudo_weight: float = 0.5,
@@ -85,7 +86,7 @@ def co_train(
 
 
 def _pseudo_label_sums(
-    unlabelled: DataFrame, views_of: Callable[[pa.RecordBatch], Views], students: Views, teachers: Views, confidence: float
+    unlabelled: DataFrame, views_of: ViewsOf, students: Views, teachers: Views, confidence: float
 ) -> np.ndarray:
     """For each view and pseudo-label: the bound's curvature matrix, and in a last row its linear term."""
     size = max(map(len, students))

@@ -170,7 +170,8 @@ def _content_features(texts: pa.Array) -> pa.Array:
     lengths = pc.binary_length(words.distinct).to_numpy()[places]
     repeated_pair = seen_before(before * n_distinct + places, (n_distinct + 1) ** 2)
     traits = places == before, seen_before(places, n_distinct), repeated_pair, lengths <= 3, lengths >= 12
-    columns = [kind_pairs, shares(owners, buckets[places], _WORD_BUCKETS), *(shares(owners, x, 2)[:, 1:] for x in traits)]
+    columns = [kind_pairs, shares(owners, buckets[places], _WORD_BUCKETS)]
+    columns += [shares(owners, trait, 2)[:, 1:] for trait in traits]
     quantised = np.rint(255 * np.sqrt(np.hstack(columns))).astype(np.uint8)
     return pa.array([row.tobytes() for row in quantised], pa.binary())
 

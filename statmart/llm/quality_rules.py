@@ -134,7 +134,8 @@ def rule_ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFr
 
 def policy_change(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     """The `documents` and `words` for each occurring pair of verdicts, `kept_before` and `kept_after`."""
-    verdicts = old.keeps(F.col("failed_rules")).alias("kept_before"), new.keeps(F.col("failed_rules")).alias("kept_after")
+    bits = F.col("failed_rules")
+    verdicts = old.keeps(bits).alias("kept_before"), new.keeps(bits).alias("kept_after")
     return _combinations(ledger).groupBy(*verdicts).agg(*(F.sum(name).alias(name) for name in ("documents", "words")))
 
 
