@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 
 from statmart.llm.corpus import beside_decisions, document_key, once, read_documents, whole_text
 from statmart.operators.joins import HotKeys, lookup_join, rows_per_key, salted_join
-from statmart.operators.rows import with_computed_once
+from statmart.operators.rows import union_batches, with_computed_once
 from statmart.sources.scratch import materialize, materialize_step
 from statmart.sources.storage import input_bytes
 
-_MOST_RARITY_BUCKETS = 1 << 21
+_MOST_RARITY_BUCKETS = 1 << 20
 _BYTES_PER_RARITY_BUCKET = 256
 _RARITY_STEPS_PER_DOUBLING = 2
 _ENTRIES_PER_WORD = 20_000
 _WORDS_PER_EXTRA_MATCH = 64
-_WORDS_FOR_WIDE_SIGNATURE = 64
+_WORDS_FOR_WIDE_SIGNATURE = 72
 
 LINE_DEDUP_SQL = r"""
 WITH lines AS (
@@ -64,16 +64,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines end at line feeds and come in the order of their documents. Two match if the Jaccard similarity of their sets
     of words, case and punctuation included, is at least the threshold. Lines without a word match nothing. Rows that
     agree in id and text are one document, and don't match each other. Identical lines are recognised by 128 bits of
-    hashes.
+    hashes; every other match is verified on the text.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
-    lines = materialize(_signed_lines(docs, least))
-    traced = lookup_join(lines, _first_occurrences(lines), ["digest", "more_digest"])
-    is_copy = F.coalesce(F.col("place") != F.col("first"), F.lit(False))
-
-    plausible = materialize(_plausible_entries(traced.where(~is_copy), least))
+    lines = materialize_step(docs.sparkSession, lambda: _signed_lines(materialize(_hashed_lines(docs)), least))
+    plausible = materialize(_plausible_entries(lines, least))
     suspects = plausible.groupBy("line", "size").count().where(F.col("count") >= _matches_needed(F.col("size"), least))
     suspects = materialize(lookup_join(lines.select("line", "place"), materialize(suspects), ["line"], "left_semi"))
     entries = materialize(lookup_join(plausible, suspects, ["line"], "inner"))
@@ -84,7 +81,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     settled = materialize(_verified(popular.spread(entries), popular.copy(firsts), popular.columns, texts, least))
     unsettled = lookup_join(entries, settled.select("line"), ["line"], "left_anti")
     remaining = _verified(popular.copy(unsettled), popular.spread(entries), popular.columns, texts, least)
-    return traced.where(is_copy).select("line", "place").unionByName(settled).unionByName(remaining).select("place.*")
+    return union_batches([lines.where(F.isnull("size")), settled, remaining]).select("place.*")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -124,72 +121,70 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _spaced(text: Column, blanks: str) -> Column:
-    return reduce(lambda result, blank: F.replace(result, F.lit(blank), F.lit(" ")), blanks, text)
-
-
 def _lines(text: Column) -> Column:
     """The lines, with all their white space turned into spaces. A split at one character is then enough to find the
     words, and much faster than a regular expression."""
-    return F.split(_spaced(text, "\t\v\f\r"), "\n")
+    return F.split(reduce(lambda result, blank: F.replace(result, F.lit(blank), F.lit(" ")), "\t\v\f\r", text), "\n")
 
 
-def _word_set(line: Column) -> Column:
-    has_gaps = line.startswith(" ") | line.endswith(" ") | line.contains("  ")
-    return F.array_distinct(F.split(F.when(has_gaps, F.regexp_replace(F.trim(line), " +", " ")).otherwise(line), " "))
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Per line with words: its `place`, its digest, and the set of its words' 64-bit `hashes`."""
+    keyed = with_computed_once(docs.select("doc_id", "text"), document=document_key())
+    lines = keyed.select("document", F.posexplode_outer(_lines(whole_text())).alias("line_no", "text"))
+    hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    return lines.where(F.trim("text") != "").select(
+        F.struct("document", "line_no").alias("place"),
+        F.xxhash64("text").alias("digest"),
+        F.xxhash64(F.lit("\n"), "text").alias("more_digest"),
+        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
+    )
 
 
-def _word_rarity(docs: DataFrame, n_buckets: int) -> Column:
-    """An array with one byte per bucket of word hashes, which grows with the logarithm of its count in the corpus.
+def _word_rarity(lines: DataFrame, n_buckets: int) -> Column:
+    """An array with one byte per bucket of word hashes, which grows with the logarithm of its count over all lines.
 
     Any order of the words gives the exact result, and rare words first gives the fewest candidates. The array has at
-    most 2 MiB and goes to every task, so no word has to be shuffled to meet its count.
+    most 1 MiB and goes to every task, so no word has to be shuffled to meet its count.
     """
-    words = docs.select(F.explode_outer(F.split(_spaced(whole_text(), "\t\n\v\f\r"), " ")).alias("word"))
-    buckets = words.select(F.hash("word").bitwiseAND(n_buckets - 1).cast("bigint").alias("id"))
-    counts = buckets.union(docs.sparkSession.range(n_buckets)).groupBy("id").count()
+    buckets = lines.select(F.explode("hashes").alias("id")).withColumn("id", F.col("id").bitwiseAND(n_buckets - 1))
+    counts = buckets.union(lines.sparkSession.range(n_buckets)).groupBy("id").count()
     steps = F.sort_array(F.collect_list(F.shiftleft("id", 8) + F.floor(_RARITY_STEPS_PER_DOUBLING * F.log2("count"))))
-    table = F.transform(steps, lambda step: step.bitwiseAND(127).cast("tinyint"))
-    return materialize(counts.agg(table.alias("rarity"))).scalar()
+    table = F.transform("steps", lambda step: step.bitwiseAND(127).cast("tinyint"))
+    return materialize(counts.agg(steps.alias("steps")).select(table.alias("rarity"))).scalar()
 
 
-def _signed_lines(docs: DataFrame, least: Fraction) -> DataFrame:
-    """Per line with words: a `line` number, its `place`, digest, `size`, `prefix` of word hashes, and signature.
+def _signed_lines(hashed: DataFrame, least: Fraction) -> DataFrame:
+    """Per line: a `line` number, its `place` and, unless it is a later copy, its `size`, `prefix` and signature.
 
     Each word flips one of 128 bits. `folded` is the XOR of both halves, and `upper` one half, kept for long lines only.
-    Words with equal hashes stay separate entries, so a collision can only add candidates.
+    A prefix entry is a word's rarity and 40 bits of its hash; words that agree in these only add candidates.
     """
-    n_buckets = min(1 << (input_bytes(docs) // _BYTES_PER_RARITY_BUCKET).bit_length(), _MOST_RARITY_BUCKETS)
+    n_buckets = min(1 << (input_bytes(hashed) // _BYTES_PER_RARITY_BUCKET).bit_length(), _MOST_RARITY_BUCKETS)
 
     def sort_key(word: Column) -> Column:
-        step = F.get("rarity", F.hash(word).bitwiseAND(n_buckets - 1)).cast("bigint")
-        return F.coalesce(F.shiftleft(step, 32) + F.hash(word), F.lit(0))
+        step = F.col("rarity")[word.bitwiseAND(n_buckets - 1)].cast("bigint")
+        return F.coalesce(F.shiftleft(step, 40).bitwiseOR(F.shiftrightunsigned(word, 24)), F.lit(0))
 
     def signature(flipped: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, key: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", flipped(key), key.bitwiseAND(63).cast("int")))
-
-        return F.aggregate("keys", F.lit(0).cast("bigint"), flip)
-
-    keyed = with_computed_once(docs.select("doc_id", "text"), document=document_key())
-    lines = keyed.select("document", F.posexplode_outer(_lines(whole_text())).alias("line_no", "text"))
-    lines = lines.where(F.trim("text") != "").withColumn("rarity", _word_rarity(docs, n_buckets))
-    ordered = lines.select(
-        F.struct("document", "line_no").alias("place"),
-        F.xxhash64("text").alias("digest"),
-        F.xxhash64(F.lit("\n"), "text").alias("more_digest"),
-        F.sort_array(F.transform(_word_set(F.col("text")), sort_key)).alias("keys"),
-    )
-    size = F.size("keys")
-    upper = signature(lambda key: F.shiftright(key, 31).bitwiseAND(1))
-    return ordered.select(
-        F.monotonically_increasing_id().alias("line"),
-        *("place", "digest", "more_digest"),
+        def flip(bits: Column, word: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", flipped(word), word.bitwiseAND(63).cast("int")))
+
+        return F.aggregate("hashes", F.lit(0).cast("bigint"), flip)
+
+    lines = lookup_join(hashed, _first_occurrences(hashed), ["digest", "more_digest"])
+    is_copy, size = F.coalesce(F.col("place") != F.col("first"), F.lit(False)), F.size("hashes")
+    originals, length = lines.where(~is_copy), size - _ceiling(size, least) + _matches_needed(size, least)
+    upper = signature(lambda word: F.shiftrightunsigned(word, 63))
+    # A subquery cannot be written inside a loop. As it is used just once, the optimiser moves it there.
+    signed = originals.withColumn("rarity", _word_rarity(originals, n_buckets)).select(
+        "place",
         size.alias("size"),
-        F.slice("keys", 1, (size - _ceiling(size, least) + _matches_needed(size, least)).cast("int")).alias("prefix"),
-        signature(lambda key: F.lit(1).cast("bigint")).alias("folded"),
+        F.slice(F.sort_array(F.transform("hashes", sort_key)), 1, length.cast("int")).alias("prefix"),
+        signature(lambda word: F.lit(1).cast("bigint")).alias("folded"),
         F.when(size >= _WORDS_FOR_WIDE_SIGNATURE, upper).alias("upper"),
     )
+    everything = union_batches([signed, lines.where(is_copy).select("place")])
+    return everything.select(F.monotonically_increasing_id().alias("line"), "*")
 
 
 def _first_occurrences(lines: DataFrame) -> DataFrame:
