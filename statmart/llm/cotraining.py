@@ -1,6 +1,6 @@
 """Co-training of two logistic classifiers (Blum and Mitchell, "Combining Labeled and Unlabeled Data", 1998).
 
-Each view starts from the labelled rows. In every round, one Spark job passes over all unlabelled rows: where one view
+Each view starts from the labelled rows. Each iteration is one Spark job over all unlabelled rows: where one view
 is confident, its verdict becomes a label for the other. The job returns only the sums of a quadratic bound on the loss
 of those rows (Jaakkola and Jordan, 2000), whose size is fixed by the number of features.
 """
@@ -35,7 +35,7 @@ class Examples(NamedTuple):
 class CoTrained:
     """The weights that give each view's calibrated log-odds, and the intercept and weights that combine those.
 
-    `exchanged` tells for each round how many pseudo-labels each view received.
+    `exchanged` tells for each iteration how many pseudo-labels each view received.
     """
 
     weights: Views
@@ -53,7 +53,7 @@ def co_train(
     calibration: Examples,
     unlabelled: DataFrame,
     views_of: ViewsOf,
-    rounds: int = 3,
+    iterations: int = 3,
     confidence: float = 0.95,
     pseudo_weight: float = 0.5,
 ) -> CoTrained:
@@ -65,7 +65,7 @@ def co_train(
     sizes = [features.shape[1] for features in training.views]
     fitted = [_fit(x, training.labels, _RIDGE * np.eye(n), np.zeros(n)) for x, n in zip(training.views, sizes)]
     exchanged = []
-    for _ in range(rounds):
+    for _ in range(iterations):
         teachers = _calibrated(fitted, calibration)
         sums = _pseudo_label_sums(unlabelled, views_of, fitted, teachers, confidence)
         counts = 2 * np.abs(sums[:, :, -1, 0])

@@ -97,7 +97,7 @@ def quality_features(docs: DataFrame, pages: DataFrame | None = None) -> DataFra
 
 
 def train_quality_model(
-    features: DataFrame, labels: DataFrame, max_examples: int = 20_000, rounds: int = 3, confidence: float = 0.95
+    features: DataFrame, labels: DataFrame, max_examples: int = 20_000, iterations: int = 3, confidence: float = 0.95
 ) -> CoTrained:
     """Co-train on `quality_features`, from `labels` that mark `quality` as 1 or 0.
 
@@ -111,7 +111,7 @@ def train_quality_model(
     parts = (table.filter(pc.field("held_back") == side) for side in (False, True))
     training, calibration = (Examples(_views(part), part["label"].to_numpy()) for part in parts)
     unlabelled = features.join(sample, "doc_id", "left_anti").drop("doc_id")
-    return co_train(training, calibration, unlabelled, _views, rounds, confidence)
+    return co_train(training, calibration, unlabelled, _views, iterations, confidence)
 
 
 def score_quality(features: DataFrame, model: CoTrained) -> DataFrame:

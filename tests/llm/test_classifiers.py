@@ -65,7 +65,7 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     labelled = Examples(views_of(pa.record_batch({"known": [-1, 1] * 50, "new": [0] * 100})), np.array([0, 1] * 50))
     unlabelled = spark.range(400).selectExpr("2 * (id % 2) - 1 AS known", "2 * (id % 2) - 1 AS new")
     only_new = views_of(pa.record_batch({"known": [0, 0], "new": [-1, 1]}))
-    alone, together = (co_train(labelled, labelled, unlabelled, views_of, rounds) for rounds in (0, 3))
+    alone, together = (co_train(labelled, labelled, unlabelled, views_of, iterations) for iterations in (0, 3))
     assert alone.probabilities(only_new)[2] == pytest.approx([0.5, 0.5])
     assert together.probabilities(only_new)[2] == pytest.approx([0, 1], abs=0.1)
     assert together.exchanged[0] == (0, 400)
@@ -74,11 +74,11 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
 def test_quality_with_odd_rows_and_no_rows(spark, odd, odd_labels, empty):
     pages = [(1, "https://a.example/1", "<title>A</title><p>"), (1, None, None), (None, "", "<title"), (2, "?", "")]
     features = quality_features(odd, spark.createDataFrame(pages, "doc_id bigint, url string, html string"))
-    model, untrained = (train_quality_model(features, labels, rounds=1) for labels in (odd_labels, odd_labels.limit(0)))
+    model, untrained = (train_quality_model(features, odd_labels.limit(n), iterations=1) for n in (99, 0))
     assert bag(score_quality(features, model).where("score BETWEEN 0 AND 1"), "doc_id") == bag(odd, "doc_id")
     assert set(bag(score_quality(features, untrained), "score")) == {(0.5,)}
     nothing = quality_features(empty)
-    assert score_quality(nothing, train_quality_model(nothing, odd_labels, rounds=1)).collect() == []
+    assert score_quality(nothing, train_quality_model(nothing, odd_labels, iterations=1)).collect() == []
 
 
 def test_held_out_quality(with_inputs):
