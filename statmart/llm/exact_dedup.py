@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from statmart.llm.corpus import read_documents, whole_text
 from statmart.llm.golomb import golomb_decode, golomb_encode
-from statmart.operators.joins import HotKeys, lookup_join
+from statmart.operators.joins import HotKeys, fair_share, lookup_join
 from statmart.sources.scratch import materialize, materialize_measured
 
+_FILTER_BITS_PER_FINGERPRINT = 128
 _TEXTS_PER_TASK = 20_000
 
 EXACT_DUPLICATES_SQL = r"""
@@ -32,17 +33,20 @@ WINDOW same AS (PARTITION BY text)
 """
 
 
-def exact_duplicates(docs: DataFrame, spare_bits: int = 10, fingerprints_per_task: int = 2_000_000) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, spare_bits: int = 10, fingerprints_per_task: int = 2_000_000, max_filter_bytes: int = 512 << 20
+) -> DataFrame:
     """One row per input row: `doc_id`, `keep_id`, `group_size`, `kept` and the binary SHA-256 `digest` of its text.
 
     Texts are equal if they are so after each run of ASCII white space has become one space; null equals empty. Exactly
     one row of a group is kept, one with the smallest id, also where rows repeat; a null id only if there is no other.
 
-    About one in 2 ** `spare_bits` unique texts is suspected wrongly and cleared when the bytes are compared. A task
-    holds about `fingerprints_per_task` fingerprints at most. A flood of copies sends one fingerprint and one text per
-    partition, and is split over tasks when it meets its group.
+    About one in 2 ** `spare_bits` unique texts shares its fingerprint by chance. A task holds about
+    `fingerprints_per_task` fingerprints at most. The answers reach the scan of the texts as one bitmap of at most
+    `max_filter_bytes`; a full one only makes more suspects, which are cleared when the bytes are compared. A flood of
+    copies sends one fingerprint per partition, and is split over tasks when it meets its group.
     """
-    text = _squeezed(whole_text())
+    spark, text = docs.sparkSession, _squeezed(whole_text())
     hashes, measured = materialize_measured(docs.select(F.xxhash64(text).alias("hash")), rows=F.count("*"))
     dropped_bits = max(64 - max(measured["rows"].bit_length() + spare_bits, 1), 1)
 
@@ -50,17 +54,17 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10, fingerprints_per_tas
         return F.shiftrightunsigned(full_hash, dropped_bits).alias("fingerprint")
 
     fingerprints = hashes.select(fingerprint(F.col("hash")))
-    suspected = _repeated_fingerprints(fingerprints, measured["rows"], fingerprints_per_task)
+    repeated = _repeated_fingerprints(fingerprints, measured["rows"], fingerprints_per_task)
     texts = docs.select("doc_id", text.alias("text")).select("*", fingerprint(F.xxhash64("text")))
-    ledger = materialize(
-        lookup_join(texts, suspected.withColumn("suspect", F.lit(True)), ["fingerprint"], sized_by=fingerprints).select(
-            "doc_id",
-            "fingerprint",
-            F.monotonically_increasing_id().alias("serial"),
-            F.unhex(F.sha2("text", 256)).alias("digest"),
-            F.when(F.col("suspect"), F.col("text")).alias("text"),
-        )
+    ledger = _with_suspicion(texts, repeated, max_filter_bytes).select(
+        "doc_id",
+        "fingerprint",
+        F.monotonically_increasing_id().alias("serial"),
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+        F.when(F.col("suspect"), F.col("text")).alias("text"),
     )
+    ledger, measured = materialize_measured(ledger, suspects=F.count("text"))
+    per_task = min(fair_share(spark, measured["suspects"]), _TEXTS_PER_TASK)
     cleared = ledger.where(F.isnull("text")).select(
         "doc_id",
         F.col("doc_id").alias("keep_id"),
@@ -68,7 +72,7 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10, fingerprints_per_tas
         F.lit(True).alias("kept"),
         "digest",
     )
-    return cleared.unionByName(_verified(ledger.where(F.isnotnull("text"))))
+    return cleared.unionByName(_verified(ledger.where(F.isnotnull("text")), per_task))
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +87,7 @@ def _squeezed(text: Column) -> Column:
 
 
 def _repeated_fingerprints(fingerprints: DataFrame, n_rows: int, per_task: int) -> DataFrame:
-    """The exchange. Its result, the fingerprints that occur more than once, is stored."""
+    """The exchange. Each partition ends up with those of its fingerprints that occur more than once in the corpus."""
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     owners = max(min(tasks, math.isqrt(n_rows) + 1), math.ceil(n_rows / per_task))
     send = partial(_send, owners=owners, per_task=per_task)
@@ -92,7 +96,7 @@ def _repeated_fingerprints(fingerprints: DataFrame, n_rows: int, per_task: int)
     inboxes = messages.drop("repeated_here").repartitionById(owners, F.col("owner")).groupBy("owner")
     replies = materialize(inboxes.applyInArrow(_reply, "message bigint, repeated_elsewhere binary"))
     answered = lookup_join(messages, replies, ["message"], "inner")
-    return materialize(answered.mapInArrow(partial(_receive, owners=owners), "fingerprint bigint").distinct())
+    return answered.mapInArrow(partial(_receive, owners=owners), "fingerprint bigint")
 
 
 def _send(batches: Iterator[pa.RecordBatch], owners: int, per_task: int) -> Iterator[pa.RecordBatch]:
@@ -142,12 +146,24 @@ def _receive(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.Reco
         yield pa.record_batch({"fingerprint": np.concatenate(suspected)})
 
 
-def _verified(suspects: DataFrame) -> DataFrame:
+def _with_suspicion(texts: DataFrame, repeated: DataFrame, max_bytes: int) -> DataFrame:
+    """Add `suspect`, which is true for all repeated fingerprints and few others. The texts don't move, at any size."""
+    repeated, measured = materialize_measured(repeated, rows=F.count("*"))
+    bit = F.col("fingerprint") % min(_FILTER_BITS_PER_FINGERPRINT * (measured["rows"] + 1), 8 * max_bytes) + 1
+    page, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit).cast("int")
+    pages = repeated.withColumn("page", page).repartition("page").groupBy("page")
+    pages = pages.agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3) + 1, 1)), 16, 10).cast("int")
+    marked = texts.withColumn("page", page).join(F.broadcast(pages), "page", "left")
+    return marked.withColumn("suspect", F.getbit(byte, place % 8) == 1)
+
+
+def _verified(suspects: DataFrame, per_task: int) -> DataFrame:
     """Group the suspects by their whole texts."""
     groups = suspects.groupBy("fingerprint", "text").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "serial")).alias("keeper"), F.count("*").alias("group_size")
     )
-    floods = HotKeys.find(suspects, ["fingerprint"], _TEXTS_PER_TASK, split_by=["serial"])
+    floods = HotKeys.find(suspects, ["fingerprint"], per_task, split_by=["serial"])
     members = floods.spread(suspects).join(floods.copy(groups), [*floods.columns, "text"])
     return members.select(
         "doc_id",
