@@ -30,8 +30,8 @@ def _banded_lines(raw: RawTables) -> DataFrame:
     ages = first_per_run(raw.players, "player_id").select("run_date", "player_id", "age")
     codes = first_per_run(raw.teams, "team_id").select("run_date", "team_id", _CODE)
     lines = with_impact(weekly_lines(raw.fact)).select("run_date", *LINE_KEY, "w_pct", "impact", "pts")
-    lines = salted_join(lines, codes, ["team_id", "run_date"], "left", sized_by=raw.fact)
-    lines = salted_join(lines, ages, ["player_id", "run_date"], "left", sized_by=raw.fact)
+    lines = salted_join(lines, codes, ["team_id", "run_date"], "left", sized_by=raw.fact, split_by=["player_id"])
+    lines = salted_join(lines, ages, ["player_id", "run_date"], "left", sized_by=raw.fact, split_by=["team_id"])
     age = F.col("age")
     return lines.withColumn(_BAND, F.when(age < 25, "under_25").when(age < 30, "25_to_29").when(age >= 30, "30_plus"))
 

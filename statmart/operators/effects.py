@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.operators.joins import HotKeys, salted_join
-from statmart.sources.scratch import materialize, materialize_measured
+from statmart.sources.scratch import as_one_step, materialize, materialize_measured
 
 _MOST_ITERATIONS = 1_000
 _BEST_RELATIVE_ERROR = 1e-13
@@ -42,6 +42,7 @@ def crossed_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple
     return members, groups
 
 
+@as_one_step
 def _conjugate_gradients(equations: DataFrame, shared: DataFrame, tolerance: float) -> DataFrame:
     """Solve the groups' equations, preconditioned by their diagonal.
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.operators.joins import HotKeys, fair_share, salted_join
-from statmart.sources.scratch import materialize, materialize_measured
+from statmart.sources.scratch import as_one_step, materialize, materialize_measured
 
 _STEPS_PER_WRITE = 8
 # The score of a hub with billions of neighbours keeps moving by up to this share with the order of the additions.
 _ROUNDING_NOISE = 1e-10
 
 
+@as_one_step
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (`node`, `other`): each linked `node`, its lowest fellow as `component`, and the `size`.
 
@@ -53,6 +54,7 @@ def _leaders(links: DataFrame, hubs: HotKeys, phase: int) -> DataFrame:
     return offers.groupBy(F.col("other").alias("node")).agg(F.min_by("first", priority("first")).alias("leader"))
 
 
+@as_one_step
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The `score` of each `node` under the edges (`node`, `target`, `weight`), within a relative tolerance.
 

@@ -101,8 +101,8 @@ class HotKeys:
         traits = [F.col(name) for name in self.split_by]
         if self.by_place:
             traits.append(F.monotonically_increasing_id() if keeps_file_order(rows) else F.spark_partition_id())
-        piece = 1 + F.pmod(F.xxhash64(*traits), "_pieces")
-        return self._with_salt(rows, F.when(F.isnotnull("_pieces"), piece).otherwise(0))
+        piece = F.when(F.isnotnull("_pieces"), 1 + F.pmod(self.salt, "_pieces")).otherwise(0)
+        return self._with_salt(rows.withColumn(self.salt, F.xxhash64(*traits)), piece)
 
     def copy(self, partners: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once for each of its pieces."""
@@ -143,7 +143,7 @@ class HotKeys:
             return null_safe_join(df, F.broadcast(self.pieces), self.keys, "left")
         coarser = self.pieces.withColumn("_pieces", F.ceil(F.col("_pieces") / _PIECES_PER_TIER)).where("_pieces > 1")
         coarser, measured = materialize_measured(coarser, n=F.count("*"))
-        hottest = replace(self, pieces=coarser if measured["n"] else None, salt=f"{self.salt}_tier")
+        hottest = HotKeys(self.keys, coarser if measured["n"] else None, salt=f"{self.salt}_tier")
         listed = hottest.copy(self.pieces.withColumnRenamed("_pieces", f"{self.salt}_pieces"))
         joined = null_safe_join(hottest.spread(df), listed, hottest.columns, "left")
         return joined.drop(hottest.salt).withColumnRenamed(f"{self.salt}_pieces", "_pieces")

@@ -54,7 +54,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
     radius = F.coalesce(F.get("distances", k - 1), "radius")
     at_home = materialize(at_home.withColumns({"radius": radius, "home": F.col("cell"), "cell": F.lit(_ROOT)}))
     visitors = materialize(_route(at_home, levels, dimensions))
-    busy = HotKeys.find(visitors, ["cell"])
+    busy = HotKeys.find(visitors, ["cell"], split_by=["id"])
     hosts = busy.copy(located.select("id", "vector", "cell")).groupBy(*busy.columns)
     away = busy.spread(visitors).groupBy(*busy.columns).cogroup(hosts).applyInArrow(search_away, f"id bigint, {_FOUND}")
     found = at_home.select(*away.columns).union(away)

@@ -13,7 +13,7 @@ from statmart.plans.lines import identified
 from statmart.plans.runs import run_dates
 from statmart.schemas import COUNTS, FACT, LINE_KEY, MEASURES
 from statmart.session import side_by_side
-from statmart.sources.scratch import materialize
+from statmart.sources.scratch import freeing_scratch, materialize
 from statmart.sources.tables import RawTables, read_table
 from statmart.sources.warehouse import Warehouse
 
@@ -77,13 +77,14 @@ def _first_fault(negative: Column, repeated: Column) -> Column:
     return F.coalesce("key_fault", F.when(negative, "negative_measure").when(repeated, "repeated_key")).alias("fault")
 
 
+@freeing_scratch()
 def route_fact(warehouse: Warehouse, raw: RawTables) -> tuple[DataFrame, DataFrame]:
     """Write every distinct fact line to either the clean table or the quarantine table, and return both.
 
     Of the sound lines that share a run, player and team, only the first is clean. Nearly every key has a single sound
     line, which passes straight through; only the lines of the other keys are deduplicated and judged one by one.
     """
-    fact, hot = raw.fact, HotKeys.find(raw.fact, _GRAIN)
+    fact, hot = raw.fact, HotKeys.find(raw.fact, _GRAIN, split_by=["line_id"])
     doubtful_keys = materialize(_judged_keys(raw).where("n_rows > 1 OR fault IS NOT NULL").drop("n_rows", "fault"))
     unidentified = fact.where(~all_present(LINE_KEY)).withColumn("key_fault", F.lit(_NULL_KEY))
     doubtful = keep_first(union_batches([hot.join(fact, doubtful_keys), unidentified]), ["line_id"], ["run_date"])

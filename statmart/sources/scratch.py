@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial, wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -73,6 +74,16 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> Data
         return _stored_at(path, step())
 
 
+def as_one_step(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator, whose first argument is a frame, through `materialize_step`."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        return materialize_step(df.sparkSession, partial(operator, df, *arguments, **options))
+
+    return run
+
+
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, together with whole-table aggregates that are taken while the rows are written."""
     observation = Observation()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Steps of a logical plan that neither reorder nor multiply rows, and further ones that only reorder or reduce them.
 _ROW_BY_ROW = {"LogicalRelation", "Project", "Filter", "SubqueryAlias", "View", "Union"}
-_REGROUPING = {"Aggregate", "Deduplicate", "Window", "RepartitionByExpression"}
+_REGROUPING = {"Aggregate", "Deduplicate", "Window", "RepartitionByExpression", "LeftSemi", "LeftAnti"}
 _MOST_FOOTERS_READ = 64
 
 _own_folders: set[str] = set()
@@ -135,8 +135,9 @@ def keeps_file_order(df: DataFrame) -> bool:
 
 
 def _made_of(plan, steps: set[str]) -> bool:
-    children = plan.children()
-    return plan.nodeName() in steps and all(_made_of(children.apply(n), steps) for n in range(children.size()))
+    children, kind = plan.children(), plan.nodeName()
+    kind = plan.joinType().toString() if kind == "Join" else kind
+    return kind in steps and all(_made_of(children.apply(n), steps) for n in range(children.size()))
 
 
 @lru_cache(maxsize=1_024)

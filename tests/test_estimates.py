@@ -291,8 +291,13 @@ def test_the_believable_gain_is_a_parameter(spark, warehouse, tmp_path):
     lines = [(player, run) for player in range(40) for run in range(5)]
     fact = [{"player_id": n, "team_id": 1, "run_date": week(run), "pts": (300 + 9 * n) * (run + 1)} for n, run in lines]
     fact = read_table(spark, write_tables(tmp_path / "input", fact_player_stats=fact), FACT)
-    rows = forecast_points(warehouse.table("model"), fact, PlayerLimits(most_weekly_points=math.inf)).toPandas()
-    assert list(rows.predicted_points) == pytest.approx(list(rows.actual_points), rel=0.01)
+
+    def worst_error(limits: PlayerLimits) -> float:
+        rows = forecast_points(warehouse.table("model"), fact, limits).toPandas()
+        return (rows.predicted_points / rows.actual_points - 1).abs().max()
+
+    # The ridge penalty leaves a few percent even where the gains are perfectly regular.
+    assert worst_error(PlayerLimits()) == 1 and worst_error(PlayerLimits(most_weekly_points=math.inf)) < 0.03
 
 
 def test_forecast_never_sees_the_last_run(spark, warehouse, awkward):

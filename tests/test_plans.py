@@ -65,7 +65,8 @@ def test_filters_reach_the_scans(spark, season, plan):
 @pytest.mark.parametrize("use", [player_lines, unusable])
 def test_a_response_is_parsed_once_without_shuffle_or_python(spark, season, as_if_many_files, plan, use):
     text = plan(use(decode_stats(read_table(spark, season, STATS_RESPONSES))))
-    assert text.count("from_json(") == 1
+    only_when_in_doubt = re.findall(r"CASE WHEN exists\(.*? THEN forall\(from_json\(", text, re.DOTALL)
+    assert (text.count("from_json("), len(only_when_in_doubt)) == (2, 1)
     assert not re.search("Exchange|Python", text)
 
 

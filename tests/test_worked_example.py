@@ -28,7 +28,8 @@ from statmart.schemas import (
     TEAM_NAMES,
 )
 from statmart.sources.fetch import RetryPolicy
-from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
+from statmart.sources.raw_store import stored_raw
+from statmart.sources.tables import RawTables, read_table
 from statmart.sources.warehouse import Warehouse
 from tests.brute_force import grouped
 from tests.support import STAFF_HEADERS, STATS_HEADERS, at, frame, payload, tuples, week, write_tables
@@ -73,7 +74,7 @@ def refreshed(spark, tmp_path_factory) -> Warehouse:
 
 @pytest.fixture(scope="module")
 def first_week(refreshed) -> RawTables:
-    return RawTables(*(refreshed.table(name).read() for name in RAW_TABLE_NAMES))
+    return stored_raw(refreshed)
 
 
 @pytest.fixture(scope="module")
