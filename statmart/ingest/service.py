@@ -64,9 +64,9 @@ def fetch_responses(
 ) -> Responses:
     """Fetch each league's statistics, then the roster of every team they name, and store all answers.
 
-    For `leagues` and `fetch_stats`, see `fetch_league_stats`.
-    `fetch_roster` gets a `run_date` and a `team_id`. A league that never answers ends up in quarantine as unreadable,
-    and a team that never does has no coach. A response is identified, within its run, by the id that was asked for.
+    For `leagues` and `fetch_stats`, see `fetch_league_stats`; `fetch_roster` gets a `run_date` and a `team_id`. A
+    league that never answers ends up in quarantine as unreadable, and a team that never does has no coach. A response
+    is identified, within its run, by the id that was asked for.
     """
     asked_now = F.col("run_date").isin(run_dates(leagues))
     stats = fetch_league_stats(warehouse, leagues, fetch_stats, policy, concurrency)

@@ -69,7 +69,7 @@ class Refresh:
     def from_responses(self, stats: DataFrame, rosters: DataFrame, rerun_from: date | None = None) -> list[date]:
         """Land every unfinished or changed run of the service responses as CSV, then take each through to the mart.
 
-        For `rerun_from` and the result, see `from_uploads`.
+        A run has changed if it has other response ids. For `rerun_from` and the result, see `from_uploads`.
         """
         answers = {"stats": stats, "roster": rosters.where(F.col("run_date").isin(run_dates(stats)))}
         answers = stack({name: df.select(*DELIVERY_KEY, "response_id") for name, df in answers.items()}, "source")
@@ -117,23 +117,28 @@ class Refresh:
     def _runs_to_do(self, inputs: DataFrame, rerun_from: date | None) -> list[date]:
         """Compare each delivery, which the rows of `inputs` make up, with the version that was taken.
 
-        The new versions are stored only after the tables have been taken back, and before any work on them starts.
+        While tables are being taken back, the versions concerned are void, so a stop in between is noticed. The new
+        versions are stored before any work on them starts.
         """
-        table, key = self.warehouse.table(DELIVERY_VERSIONS), [*DELIVERY_KEY, "version"]
+        table = self.warehouse.table(DELIVERY_VERSIONS)
         versions = inputs.groupBy(*DELIVERY_KEY).agg(F.bit_xor(F.xxhash64(*inputs.columns)).alias("version"))
         taken = table.read_if_exists()
+
+        def void_from(run: date) -> DataFrame:
+            return taken.withColumn("version", F.expr(f"if(run_date < date'{run}', version, NULL)"))
+
+        def absent_from(others: DataFrame, rows: DataFrame) -> DataFrame:
+            return null_safe_join(rows, others, others.columns, "left_anti")
+
         if taken is None:
             table.replace(versions)
-        else:
-            asked_for = F.col("run_date") >= F.lit(rerun_from and rerun_from.isoformat()).cast("date")
-            trusted = taken.withColumn("version", F.when(asked_for, None).otherwise(F.col("version")))
-            if changed := run_dates(null_safe_join(versions, trusted, key, "left_anti")):
-                redone = taken.where(F.col("run_date") >= changed[0])
-                if lost := null_safe_join(redone, versions.drop("version"), DELIVERY_KEY, "left_anti").first():
-                    raise ValueError(f"The run of {lost.run_date} must be redone but lacks league {lost.league_id}")
-                trusted = table.replace(trusted) if rerun_from else taken
-                self._take_back(changed[0])
-                table.replace(replace_keys(trusted, versions, DELIVERY_KEY))
+        elif first := min(run_dates(absent_from(void_from(rerun_from or date.max), versions)), default=None):
+            if lost := absent_from(versions.drop("version"), taken.where(F.col("run_date") >= first)).first():
+                raise ValueError(f"The run of {lost.run_date} must be redone but lacks league {lost.league_id}")
+            if self.warehouse.table(RAW).has_reached(first):
+                table.replace(void_from(first))
+            self._take_back(first)
+            table.replace(replace_keys(table.read(), versions, DELIVERY_KEY))
         return self.warehouse.table(LEDGER).pending(run_dates(inputs))
 
     def _take_back(self, run: date) -> None:

@@ -33,6 +33,7 @@ class LandingArea:
 
         def stage(name: str) -> int:
             tally = Observation()
+            storage.make_folder(self.spark, f"{self.root}/{name}")
             csv_export(tables[name].observe(tally, F.count("*").alias("records")), f"{staging}/{name}", "run_date")
             return tally.get["records"]
 
