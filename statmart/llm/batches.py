@@ -7,11 +7,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.llm.corpus import whole_text
 
+BATCH_BYTES = 6 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches() -> None:
+    """Limit the session's Arrow batches to BATCH_BYTES, unless it has a limit of its own.
+
+    At Spark's default of 64 MiB, the copies of a batch on both sides take hundreds of MB per task outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def valid_text() -> Column:
     """The column `text` as Arrow needs it: never null, and with invalid UTF-8 replaced."""
@@ -39,6 +53,7 @@ def map_slices(function: Callable[[pa.Array], pa.Array], values: Column, kind: s
             for span in sized_spans(batch, limit):
                 yield function(batch[span])
 
+    use_small_batches()
     return apply(values)
 
 
@@ -57,6 +72,7 @@ def sum_over_rows(
         slots = np.flatnonzero(sums)
         yield pa.record_batch({"slot": slots, "total": sums.flat[slots]})
 
+    use_small_batches()
     summed = df.mapInArrow(partial_sums, "slot bigint, total double").groupBy("slot").sum("total").toArrow()
     totals = np.zeros(shape)
     totals.flat[summed[0].to_numpy()] = summed[1].to_numpy()

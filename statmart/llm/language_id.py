@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.llm.batches import (
+    BATCH_BYTES,
     WordIndex,
     flat_bytes,
     index_words,
@@ -24,6 +25,7 @@ from statmart.llm.batches import (
     owners_of,
     sized_spans,
     sum_over_rows,
+    use_small_batches,
     valid_text,
 )
 from statmart.llm.corpus import in_fold, read_documents, tokenizer_file
@@ -34,7 +36,6 @@ from statmart.sources.scratch import materialize
 MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
 
-_TEXT_SLICE_BYTES = 6 << 20
 _LATTICE_BYTES = 1 << 16
 _MOST_LANGUAGES = 256
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
@@ -132,6 +133,7 @@ def train_language_model(
     All single bytes are added to the pieces, so every text has a segmentation. `smoothing` is the share of each
     language's probability that is spread evenly. More than 256 distinct labels are taken for a mistake.
     """
+    use_small_batches()
     pieces = sorted({*filter(None, pieces), *(bytes([byte]) for byte in range(256))})
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), valid_text().alias("text"))
     counts = labelled.mapInArrow(_count_words, "lang string, word binary, count bigint")
@@ -181,7 +183,7 @@ def language_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def _prediction(model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return map_slices(model.predict, valid_text(), "lang_pred string, score double", _TEXT_SLICE_BYTES)
+    return map_slices(model.predict, valid_text(), "lang_pred string, score double", BATCH_BYTES)
 
 
 def _words(texts: pa.Array) -> WordIndex:
@@ -192,7 +194,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for span in sized_spans(texts, _TEXT_SLICE_BYTES):
+            for span in sized_spans(texts, BATCH_BYTES):
                 words = _words(texts[span])
                 names = pa.repeat(language, len(words.distinct))
                 yield pa.record_batch(
