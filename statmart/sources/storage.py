@@ -120,13 +120,13 @@ def most_rows(df: DataFrame) -> float:
 
     It is infinite for a frame that reads many files or other sources, or has a step that can multiply rows.
     """
-    plan = df._jdf.queryExecution().analyzed()
+    spark, plan = df.sparkSession, df._jdf.queryExecution().analyzed()
     if not _made_of(plan, _ROW_BY_ROW | _REGROUPING):
         return math.inf
     files = df._jdf.inputFiles()
     if len(files) > _MOST_FOOTERS_READ:
         return math.inf
-    return plan.collectLeaves().size() * sum(_footer_rows(df.sparkSession, name) for name in files)
+    return plan.collectLeaves().size() * sum(_footer_rows(spark, uri, modified_millis(spark, uri)) for uri in files)
 
 
 def keeps_file_order(df: DataFrame) -> bool:
@@ -141,7 +141,8 @@ def _made_of(plan, steps: set[str]) -> bool:
 
 
 @lru_cache(maxsize=1_024)
-def _footer_rows(spark: SparkSession, uri: str) -> float:
+def _footer_rows(spark: SparkSession, uri: str, version: int) -> float:
+    """Remembered per `version`, so that a file which has been replaced is read again."""
     if not uri.endswith(".parquet"):
         return math.inf
     _, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
