@@ -52,6 +52,8 @@ def map_slices(function: Callable[[pa.Array], pa.Array], values: Column, kind: s
         for batch in batches:
             for span in sized_spans(batch, limit):
                 yield function(batch[span])
+            # Workers outlive their tasks, and Arrow would keep what it has freed.
+            pa.default_memory_pool().release_unused()
 
     use_small_batches()
     return apply(values)

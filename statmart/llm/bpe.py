@@ -23,8 +23,7 @@ from statmart.llm.merges import NO_TOKEN, MergeRules
 WORD_BPE = "word_bpe_49k.json"
 
 _SLICE_BYTES = 1 << 20
-_MOST_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_REMEMBERED_CHUNK = 120
+_MOST_REMEMBERED_BYTES = 16 << 20
 
 # Byte-level vocabularies spell the printable bytes as themselves, and the others, in order, as U+0100 and up.
 _PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
@@ -68,8 +67,7 @@ class BpeTokenizer:
         else:
             spelled = [token.encode() for token in tokens]
         self.spellings, self.separator = pa.array(spelled, pa.binary()), b"" if spec["decoder"] else b" "
-        self.remembered: dict[bytes, bytes] = {}
-        self.remembered_bytes = 0
+        self.remembered = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     @classmethod
     def from_file(cls, path: str) -> Self:
@@ -81,8 +79,7 @@ class BpeTokenizer:
         data, bounds = flat_bytes(texts)
         cuts = _chunk_bounds(data, bounds)
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(chunks.dictionary.to_pylist()), pa.large_binary())
-        ids, id_bounds = flat_bytes(packed.take(chunks.indices))
+        ids, id_bounds = flat_bytes(self._recalled_ids(chunks.dictionary).take(chunks.indices))
         offsets = id_bounds[np.searchsorted(cuts, bounds)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
 
@@ -94,13 +91,20 @@ class BpeTokenizer:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spellings.take(flat[known])), self.separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        """The ids of each distinct chunk as 32-bit integers. A bounded memory saves encoding common chunks again."""
-        if self.remembered_bytes > _MOST_REMEMBERED_BYTES:
-            self.remembered, self.remembered_bytes = {}, 0
-        fresh = [chunk for chunk in chunks if chunk not in self.remembered]
+    def _recalled_ids(self, chunks: pa.Array) -> pa.Array:
+        """`_packed_ids` of distinct chunks, with a bounded memory that saves encoding common ones again."""
+        if self.remembered.nbytes > _MOST_REMEMBERED_BYTES:
+            self.remembered = self.remembered.schema.empty_table()
+        known = self.remembered.filter(pc.is_in(self.remembered["chunk"], chunks))
+        fresh = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"])))
+        learned = pa.table({"chunk": fresh, "ids": self._packed_ids(fresh)})
+        self.remembered, both = pa.concat_tables([self.remembered, learned]), pa.concat_tables([known, learned])
+        return both["ids"].combine_chunks().take(pc.index_in(chunks, both["chunk"]))
+
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, as the bytes of 32-bit integers."""
         words, chunk_ends = [], [0]
-        for chunk in fresh:
+        for chunk in chunks.to_pylist():
             for number, part in enumerate(self.specials.split(chunk.decode())):
                 words += self.stand_ins[part] if number % 2 else self._words(part)
             chunk_ends.append(len(words))
@@ -110,10 +114,7 @@ class BpeTokenizer:
         symbols[bounds[1:] - 1] = self.final_symbol[characters[bounds[1:] - 1]]
         tokens = self.rules.encode(symbols, bounds)
         ids = tokens[tokens != NO_TOKEN].astype(np.int32)
-        packed = cut_bytes(ids, 4 * bounds_of(tokens != NO_TOKEN)[bounds[chunk_ends]])
-        self.remembered.update(zip(fresh, packed.to_pylist()))
-        self.remembered_bytes += sum(map(len, fresh)) + ids.nbytes + _BYTES_PER_REMEMBERED_CHUNK * len(fresh)
-        return [self.remembered[chunk] for chunk in chunks]
+        return cut_bytes(ids, 4 * bounds_of(tokens != NO_TOKEN)[bounds[chunk_ends]])
 
     def _words(self, text: str) -> list[str]:
         normal = self.normalizer.normalize_str(text) if self.normalizer is not None else text
