@@ -71,7 +71,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     least = Fraction(threshold).limit_denominator(10_000)
     lines = materialize_step(docs.sparkSession, lambda: _signed_lines(materialize(_hashed_lines(docs)), least))
     plausible = materialize(_plausible_entries(lines, least))
-    suspects = plausible.groupBy("line", "size").count().where(F.col("count") >= _matches_needed(F.col("size"), least))
+    # A match is sure of only as many entries as its shorter line needs, so the shortest possible partner sets the bar.
+    fewest_entries = _matches_needed(_ceiling(F.col("size"), least), least)
+    suspects = plausible.groupBy("line", "size").count().where(F.col("count") >= fewest_entries)
     suspects = materialize(lookup_join(lines.select("line", "place"), materialize(suspects), ["line"], "left_semi"))
     entries = materialize(lookup_join(plausible, suspects, ["line"], "inner"))
     texts = materialize(_texts_of(docs, suspects))

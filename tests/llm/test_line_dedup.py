@@ -50,6 +50,15 @@ def test_just_the_later_matches_are_removed(spark, seed, threshold):
     assert_exact(spark, seed, threshold)
 
 
+def test_lone_pairs_whose_sizes_straddle_a_multiple_of_64(spark):
+    """The pairs share no word with each other, so no third line can make one of their entries plausible."""
+    sizes = [size for pair in [(64, 78), (56, 70), (128, 160), (64, 81)] for size in (*pair, *reversed(pair))]
+    rows = [(doc_id, " ".join(f"p{doc_id // 2}w{n}" for n in range(size))) for doc_id, size in enumerate(sizes)]
+    cleaned = tuples(remove_repeated_lines(documents(spark, rows)), "doc_id", "text", "removed_lines")
+    assert [doc_id for doc_id, _, removed in cleaned if removed] == [1, 3, 5, 7, 9, 11]
+    assert cleaned == expected(rows, Fraction("0.8"))
+
+
 def test_hot_words_with_nothing_broadcast(spark, nothing_broadcast):
     assert_exact(spark, 3, "0.8")
 
