@@ -1,8 +1,9 @@
 """Finding licence notices with a trained paragraph classifier. The scan is Spark SQL only.
 
 A multinomial logistic regression on the presence of words and word pairs gives each paragraph a licence family or
-`unknown`. A family is confirmed only if the paragraph also holds most of one of that family's templates. Texts are not
-shuffled: only the numbers of a paragraph's known n-grams are, and only if it has any.
+`unknown`. A family is confirmed only if the paragraph also holds most of one of that family's templates. A notice may be
+hard-wrapped, so neighbouring paragraphs are judged together too. Texts are not shuffled: only a paragraph's length and
+the numbers of its known n-grams are, and only if it could be part of a notice.
 """
 
 import math
@@ -13,10 +14,10 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statmart.llm.corpus import document_key, read_documents, whole_text
+from statmart.llm.corpus import document_key, once, read_documents, whole_text
 from statmart.llm.licence_notices import UNKNOWN, labelled_paragraphs
 from statmart.operators.joins import lookup_join
 from statmart.operators.rows import literal_rows, with_computed_once
@@ -30,6 +31,8 @@ _FUNCTION_WORDS = (
 _VARIANTS = 4
 _CALIBRATED_ON_ONE_IN = 5
 _ONE_WORD_CHANGED_IN = 12
+# These stand in for the feature number of a word pair that has none.
+_FUNCTION_PAIR, _UNKNOWN_PAIR = -1, -2
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,14 @@ class LicenceModel:
     """The `families` with their `intercepts`, and two stored tables.
 
     `weights` has for each `gram` its `feature` number and its `weights` by family. `templates` has for each `family`
-    the feature numbers of each of its templates.
+    the feature numbers of each of its templates. The longest template has `most_words` words.
     """
 
     families: Sequence[str]
     intercepts: Sequence[float]
     weights: DataFrame
     templates: DataFrame
+    most_words: int
     temperature: float = 1.0
     unknown_shift: float = 0.0
 
@@ -76,7 +80,8 @@ def train_licence_model(
     templates = originals.select("family", "grams", F.explode("grams").alias("gram")).join(weights, "gram")
     templates = templates.groupBy("family", "grams").agg(F.collect_set("feature").alias("template"))
     templates = materialize(templates.groupBy("family").agg(F.collect_list("template").alias("templates")))
-    model = LicenceModel(families, fitted.interceptVector.toArray().tolist(), weights, templates)
+    [most_words] = paragraphs.where(F.col("family") != UNKNOWN).agg(F.max(F.size(_words(F.col("text"))))).first()
+    model = LicenceModel(families, fitted.interceptVector.toArray().tolist(), weights, templates, most_words)
     unseen = trial.transform(vectors.where("held_back"))
     return _calibrated(model, unseen.select("label", vector_to_array(F.col("rawPrediction")).alias("logits")))
 
@@ -95,20 +100,36 @@ def scan_licences(
     Without a notice, as for a null or empty text, the licence is `unknown`; of equally likely notices the first counts.
     `n_unconfirmed` counts the paragraphs that only the classifier took for a notice. Rows that agree in id and text are
     one document.
+
+    A notice may run on over any number of paragraphs, but not over one that is blank or foreign to all known wordings.
+    It counts once, under the number of its first paragraph.
     """
-    predicted = _predictions(_paragraph_features(docs, model, separator), model)
-    shares = F.transform("templates", lambda grams: F.size(F.array_intersect(grams, "features")) / F.size(grams))
-    predicted = lookup_join(predicted, model.templates, ["family"]).withColumn("containment", F.array_max(shares))
+
+    def fit(template: Column) -> Column:
+        held = F.size(F.array_intersect(template, "features"))
+        seamless = F.forall("seams", lambda seam: (seam == _FUNCTION_PAIR) | F.array_contains(template, seam))
+        return F.struct((held / F.size(template)).alias("containment"), seamless.alias("seamless"), held.alias("held"))
+
+    predicted = _predictions(_spans(_paragraph_features(docs, model, separator), model.most_words), model)
+    predicted = lookup_join(predicted, model.templates, ["family"])
+    predicted = with_computed_once(predicted, fit=F.array_max(F.transform("templates", fit))).select("*", "fit.*")
     claimed = (F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability)
     confirmed = claimed & (F.col("containment") >= min_containment)
-    strength = F.when(confirmed, F.struct("probability", -F.col("paragraph")))
-    notice = F.when(confirmed, F.struct("paragraph", "family", "probability", "containment"))
+    # A span displaces its parts only if its template runs through every break, so notices side by side stay apart.
+    rank = F.when(F.col("seamless"), -F.col("held")).otherwise(0).alias("rank"), F.size("seams").alias("n_seams")
+    span = F.struct(*rank, "last", F.struct("paragraph", "family", "probability", "containment").alias("notice"))
     found = predicted.groupBy("document").agg(
-        F.coalesce(F.max_by("family", strength), F.lit(UNKNOWN)).alias("licence"),
-        F.sort_array(F.collect_list(notice)).alias("notices"),
-        F.count_if(claimed & ~confirmed).alias("n_unconfirmed"),
+        _disjoint(F.sort_array(F.collect_list(F.when(confirmed, span)))).alias("spans"),
+        F.collect_list(F.when(claimed & ~confirmed & (F.size("seams") == 0), F.col("paragraph"))).alias("doubtful"),
+    )
+    covered = F.flatten(F.transform("spans", lambda taken: F.sequence(taken.notice.paragraph, taken.last)))
+    by_strength = F.transform("spans.notice", lambda own: F.struct(own.probability, -own.paragraph, own.alias("notice")))
+    return found.select(
+        "document.doc_id",
+        F.coalesce(F.array_max(by_strength).notice.family, F.lit(UNKNOWN)).alias("licence"),
+        F.sort_array("spans.notice").alias("notices"),
+        F.size(F.array_except("doubtful", covered)).cast("bigint").alias("n_unconfirmed"),
     )
-    return found.select("document.doc_id", "licence", "notices", "n_unconfirmed")
 
 
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,22 +194,76 @@ def _calibrated(model: LicenceModel, unseen: DataFrame) -> LicenceModel:
 
 
 def _paragraph_features(docs: DataFrame, model: LicenceModel, separator: str) -> DataFrame:
-    """The `features` of each `paragraph` that has some, and of each `document`'s first paragraph in any case."""
+    """The `features` and `n_words` of each `paragraph`, and its `seam`: the number of the pair that leads to the next.
+
+    A paragraph without features is listed only if it ends in a function word or is its `document`'s first.
+    """
+
+    def with_next_word(paragraphs: Column) -> Column:
+        def entry(words: Column, number: Column) -> Column:
+            next_word = F.get(F.get(paragraphs, number + 1), 0)
+            return F.struct(number.alias("paragraph"), words.alias("words"), next_word.alias("next_word"))
+
+        return F.transform(paragraphs, entry)
+
     keyed = with_computed_once(docs.select("doc_id", "text"), document=document_key())
-    rows = keyed.select("document", F.posexplode_outer(F.split(whole_text(), separator)).alias("paragraph", "text"))
-    rows = rows.select("document", "paragraph", _words(F.col("text")).alias("words"))
+    paragraphs = once(F.transform(F.split(whole_text(), separator), _words), with_next_word)
+    rows = keyed.select("document", F.inline_outer(paragraphs)).withColumn("n_words", F.size("words"))
     rows = rows.select("*", F.posexplode_outer("words").alias("place", "word"))
-    opening = ((F.col("paragraph") == 0) & (F.coalesce("place", F.lit(0)) == 0)).alias("opening")
-    grams = F.explode_outer(_grams_at(F.col("words"), F.col("word"), F.col("place"))).alias("gram")
-    rows = rows.select("document", "paragraph", opening, grams)
-    known = lookup_join(rows, model.weights.drop("weights"), ["gram"]).where("feature IS NOT NULL OR opening")
-    return known.groupBy("document", "paragraph").agg(F.collect_set("feature").alias("features"))
+    word, is_last = F.col("word"), F.col("place") == F.col("n_words") - 1
+    opening = (F.col("paragraph") == 0) & (F.coalesce("place", F.lit(0)) == 0)
+    runs_on = is_last & word.isin(_FUNCTION_WORDS)
+    stand_in = F.when(runs_on & F.col("next_word").isin(_FUNCTION_WORDS), _FUNCTION_PAIR)
+    pair = F.concat(word, F.lit(" "), F.coalesce(F.get("words", F.col("place") + 1), "next_word"))
+    rows = rows.withColumns({"needed": opening | runs_on, "is_last": is_last, "stand_in": stand_in})
+    grams = F.posexplode_outer(F.array(word, pair)).alias("is_pair", "gram")
+    rows = rows.select("document", "paragraph", "n_words", "needed", "is_last", "stand_in", grams)
+    known = lookup_join(rows, model.weights.drop("weights"), ["gram"]).where("feature IS NOT NULL OR needed")
+    is_seam = F.expr("is_last AND is_pair = 1")
+    return known.groupBy("document", "paragraph", "n_words").agg(
+        F.collect_set(F.when(~is_seam, F.col("feature"))).alias("features"),
+        F.coalesce(F.max(F.when(is_seam, F.coalesce("feature", "stand_in"))), F.lit(_UNKNOWN_PAIR)).alias("seam"),
+    )
+
+
+def _spans(paragraphs: DataFrame, most_words: int) -> DataFrame:
+    """The `features` and inner `seams` of each run from a `paragraph` to a `last` one, which may be the same.
+
+    Runs grow until their inner paragraphs alone are as long as the longest template.
+    """
+    window = Window.partitionBy("document").orderBy("paragraph").rangeBetween(0, most_words)
+    ahead = F.collect_list(F.struct("paragraph", "n_words", "features", "seam")).over(window)
+
+    def may_be_one_notice(n_seams: Column) -> Column:
+        inner = F.slice("ahead.n_words", 2, F.greatest(n_seams - 1, F.lit(0)))
+        unbroken = F.col("ahead")[n_seams]["paragraph"] == F.col("paragraph") + n_seams
+        return unbroken & (F.aggregate(inner, F.lit(0), lambda a, b: a + b) < most_words)
+
+    def span(n_seams: Column) -> Column:
+        seams, within = F.slice("ahead.seam", 1, n_seams), F.flatten(F.slice("ahead.features", 1, n_seams + 1))
+        features = F.array_union(within, F.filter(seams, lambda seam: seam >= 0))
+        return F.struct((F.col("paragraph") + n_seams).alias("last"), seams.alias("seams"), features.alias("features"))
+
+    spans = F.transform(F.filter(F.sequence(F.lit(0), F.size("ahead") - 1), may_be_one_notice), span)
+    return paragraphs.withColumn("ahead", ahead).select("document", "paragraph", F.inline_outer(spans))
+
+
+def _disjoint(spans: Column) -> Column:
+    """Take the spans in their order, skipping each that overlaps one already taken."""
+
+    def take(taken: Column, span: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other.notice.paragraph <= span.last) & (span.notice.paragraph <= other.last)
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(span)))
+
+    return F.aggregate(spans, F.slice(spans, 1, 0), take)
 
 
 def _predictions(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     terms = lookup_join(paragraphs.withColumn("feature", F.explode_outer("features")), model.weights, ["feature"])
     logits = (F.coalesce(F.sum(F.col("weights")[n]), F.lit(0.0)) + base for n, base in enumerate(model.intercepts))
-    scored = terms.groupBy("document", "paragraph", "features").agg(F.array(*logits).alias("logits"))
+    scored = terms.groupBy(*paragraphs.columns).agg(F.array(*logits).alias("logits"))
     chances = _probabilities(F.col("logits"), F.lit(model.temperature), F.lit(model.unknown_shift))
     scored = with_computed_once(scored, chances=chances).withColumn("probability", F.array_max("chances"))
     likeliest = F.array_position("chances", F.col("probability")).cast("int")

@@ -1,6 +1,7 @@
 """The licence scan on wordings that it wasn't trained on. The notices and their holders are made up for the tests."""
 
 import re
+from textwrap import fill
 
 import pytest
 
@@ -26,6 +27,19 @@ UNSEEN = {
     "Licensed under the Dune Ducks Research License, Version 7.": "unknown",
     "A gnu met the general in public.": "unknown",
 }
+HEADERS = {
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction',
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met:",
+    "Apache": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+    "compliance with the License.",
+    "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+    "General Public License as published by the Free Software Foundation",
+}
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +63,26 @@ def test_every_paragraph_is_judged_and_must_be_confirmed(spark, model, nothing_b
     assert row.n_unconfirmed == 1
 
 
+def test_hard_wrapped_headers_are_found_once_at_any_width(spark, model):
+    wrapped = [
+        (family, fill(header, width, initial_indent=mark, subsequent_indent=mark, break_long_words=False))
+        for family, header in HEADERS.items()
+        for width, mark in [(1, ""), (20, ""), (40, " * "), (72, ""), (79, "# ")]
+    ]
+    found = scan_licences(documents(spark, [(n, text) for n, (_, text) in enumerate(wrapped)]), model)
+    assert tuples(found, "doc_id", "licence", "notices.family") == [(n, f, [f]) for n, (f, _) in enumerate(wrapped)]
+
+
+def test_neighbouring_notices_stay_apart_and_a_blank_line_ends_one(spark, model):
+    isc = fill(HEADERS["ISC"], 72)
+    text = f"Photos are licensed under CC BY 4.0.\nThis work is licensed under the MIT License.\n{isc}\n{isc}"
+    found = scan_licences(documents(spark, [(1, text), (2, isc.replace("\n", "\n\n"))]), model)
+    assert tuples(found, "doc_id", "notices.paragraph", "notices.family") == [
+        (1, [0, 1, 2, 5], ["CC-BY", "MIT", "ISC", "ISC"]),
+        (2, [], []),
+    ]
+
+
 def test_odd_rows_and_no_rows(model, odd, empty, capsys):
     scan = scan_licences(odd, model)
     assert bag(scan, "licence", "n_unconfirmed") == {("unknown", 0): odd.count() - 1}
