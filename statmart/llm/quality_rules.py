@@ -53,6 +53,12 @@ class Policy:
         minor_faults = F.bit_count(failed_rules.bitwiseAND(rule_mask(self.minor)))
         return (failed_rules.bitwiseAND(rule_mask(self.fatal)) == 0) & (minor_faults <= self.tolerance)
 
+    def decisive_rules(self, failed_rules: Column) -> Column:
+        """The bits of the rules whose removal, each on its own, would regain a document. A kept one has none."""
+        bits = (rule_mask([name]) for name in RULES)
+        regaining = sum(F.when(self.keeps(failed_rules.bitwiseAND(~bit)), bit).otherwise(0) for bit in bits)
+        return F.when(self.keeps(failed_rules), 0).otherwise(regaining).cast("bigint")
+
 
 BASE_POLICY = Policy(1, ("too_short", "repeated_passages"))
 CURRENT_POLICY = Policy(
@@ -140,9 +146,13 @@ def policy_change(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measurements and failed rules, whether it fails the base policy, and the current verdict."""
+    """Every document's measurements and failed rules, whether it fails the base policy, and the current verdict.
+
+    The last column is the document's ablation: the bits of the `decisive_rules`, without any one of which it is kept.
+    """
     judged = apply_policy(materialize(rule_ledger(read_documents(spark, data_dir))))
     judged = judged.withColumn("base_failed", ~BASE_POLICY.keeps(F.col("failed_rules")))
+    judged = judged.withColumn("decisive_rules", CURRENT_POLICY.decisive_rules(F.col("failed_rules")))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 

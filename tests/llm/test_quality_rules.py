@@ -79,6 +79,23 @@ def test_an_ablation_equals_the_policy_without_the_rule(spark):
     assert change == [(False, False, 1_536), (True, False, 506), (True, True, 6)]
 
 
+def test_decisive_rules_for_every_combination_of_faults(spark):
+    fatal, minor = rule_mask(CURRENT_POLICY.fatal), rule_mask(CURRENT_POLICY.minor)
+
+    def kept(bits: int) -> bool:
+        return not bits & fatal and (bits & minor).bit_count() <= CURRENT_POLICY.tolerance
+
+    for bits, found in spark.range(1 << len(RULES)).select("id", CURRENT_POLICY.decisive_rules(F.col("id"))).collect():
+        assert found == sum(1 << n for n in range(len(RULES)) if not kept(bits) and kept(bits & ~(1 << n)))
+
+
+def test_the_report_carries_the_ablations(spark, season):
+    report = quality_rule_report(spark, season)
+    decisive = [row.decisive_rules for row in report.collect()]
+    regained = {name: sum(bool(bits & rule_mask([name])) for bits in decisive) for name in RULES}
+    assert any(decisive) and regained == dict(tuples(rule_ablations(report), "rule", "documents_regained"))
+
+
 def test_the_ledger_needs_neither_shuffle_nor_python(odd, capsys):
     rule_ledger(odd).explain()
     assert not re.search("Exchange|Python|Arrow", capsys.readouterr().out)
