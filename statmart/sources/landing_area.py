@@ -41,7 +41,8 @@ class LandingArea:
             records = side_by_side(self.spark, *(partial(stage, name) for name in tables))
             for run in runs:
                 storage.write_text(self.spark, f"{self.root}/_runs/{run}", "landing")
-                side_by_side(self.spark, *(partial(self._put_in_place, staging, name, run) for name in tables))
+                left = side_by_side(self.spark, *(partial(self._put_in_place, staging, name, run) for name in tables))
+                storage.overwrite_files(self.spark, [pair for pairs in left for pair in pairs])
                 storage.write_text(self.spark, f"{self.root}/_runs/{run}", _COMPLETE)
         finally:
             storage.remove_if_own(self.spark, staging)
@@ -58,16 +59,19 @@ class LandingArea:
         records = csv_select_files(self.spark, f"{self.root}/{name}", folders, ddl(layout))
         return records.select("run_date", *FILE_LAYOUTS[name])
 
-    def _put_in_place(self, staging: str, name: str, run: date) -> None:
+    def _put_in_place(self, staging: str, name: str, run: date) -> list[tuple[str, str]]:
+        """Rename the staged files whose places are free, and return the others, each with the path it is meant for."""
         source, target = (f"{parent}/{name}/run_date={run}" for parent in (staging, self.root))
         staged, landed = (
             [file for file in storage.list_names(self.spark, folder) if file.startswith("part-")]
             for folder in (source, target)
         )
         storage.make_folder(self.spark, target)
+        left = []
         for number in range(max(len(staged), len(landed), 1)):
             path = f"{target}/part-{number:05d}.csv"
-            if number < len(staged):
-                storage.put_file(self.spark, f"{source}/{staged[number]}", path)
-            else:
+            if number >= len(staged):
                 storage.write_text(self.spark, path, ",".join(FILE_LAYOUTS[name]) + "\n")
+            elif not storage.put_file(self.spark, f"{source}/{staged[number]}", path):
+                left.append((f"{source}/{staged[number]}", path))
+        return left

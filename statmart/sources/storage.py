@@ -1,9 +1,13 @@
 """The few file-system calls that DataFrames don't offer. They work on any URI that Spark can read."""
 
 import math
+import re
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, copy_files
 from pyspark.sql import DataFrame, SparkSession
 
 # Steps of a logical plan that neither reorder nor multiply rows, and further ones that only reorder or reduce them.
@@ -101,12 +105,49 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Could not create {path}; is another job writing here?")
 
 
-def put_file(spark: SparkSession, staged: str, path: str) -> None:
-    """Give a file in an existing folder the contents of one that was staged on the same file system."""
+def put_file(spark: SparkSession, staged: str, path: str) -> bool:
+    """Rename a staged file to a path in an existing folder, unless a file is there. Returns whether it was renamed."""
     (system, source), (_, target) = _locate(spark, staged), _locate(spark, path)
-    if system.exists(target) or not system.rename(source, target):
-        files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        files.copy(system, source, system, target, False, True, spark._jsc.hadoopConfiguration())
+    return not system.exists(target) and system.rename(source, target)
+
+
+def overwrite_files(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> None:
+    """For each pair of a staged file and a target on one file system, give the target the staged contents.
+
+    The executors copy them side by side. The staged files stay, so a lost task can be run again. Only on a file system
+    that Arrow cannot open does this process copy them itself.
+    """
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                (system, source), (_, target) = FileSystem.from_uri(row["staged"]), FileSystem.from_uri(row["target"])
+                copy_files(source, target, source_filesystem=system, destination_filesystem=system)
+                # Hadoop keeps a checksum beside a local file, and refuses to read the file under an outdated one.
+                checksums = [re.sub(r"([^/]+)$", r".\1.crc", path) for path in (source, target)]
+                if system.get_file_info(checksums[0]).is_file:
+                    copy_files(*checksums, source_filesystem=system, destination_filesystem=system)
+            yield batch
+
+    if not pairs:
+        return
+    staged, targets = ([re.sub("^s3[an]:", "s3:", qualified(spark, path)) for path in paths] for paths in zip(*pairs))
+    if _arrow_opens(staged[0]):
+        files = spark.createDataFrame(pa.table({"staged": staged, "target": targets}))
+        files = files.repartition(min(len(pairs), spark.sparkContext.defaultParallelism))
+        files.mapInArrow(copy, files.schema).write.save(format="noop", mode="append")
+        return
+    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    for source, target in pairs:
+        copier.copy(*_locate(spark, source), *_locate(spark, target), False, True, spark._jsc.hadoopConfiguration())
+
+
+def _arrow_opens(uri: str) -> bool:
+    try:
+        system, path = FileSystem.from_uri(uri)
+        return system.get_file_info(path).is_file
+    except (pa.ArrowException, OSError):
+        return False
 
 
 def input_bytes(df: DataFrame) -> int:

@@ -30,6 +30,7 @@ from statmart.schemas import (
 )
 from statmart.session import side_by_side
 from statmart.sources import storage
+from statmart.sources.landing_area import LandingArea
 from statmart.sources.raw_store import RAW, store_raw, stored_raw
 from statmart.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
 from statmart.sources.warehouse import Warehouse
@@ -112,6 +113,25 @@ def landed_lines(warehouse) -> list[tuple[str, str]]:
     return sorted((str(file.parent), line) for file in files for line in file.read_text().splitlines()[1:])
 
 
+@pytest.mark.parametrize("arrow_opens", [True, False])
+def test_landed_files_are_overwritten_by_tasks_where_arrow_reaches_them(spark, tmp_path, monkeypatch, arrow_opens):
+    landing, run, copied = LandingArea(spark, str(tmp_path / "landing area")), LATER_RUNS[0], []
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def watched(files, *arguments):
+        copied.extend(Path(row.target).name for row in files.collect())
+        return map_in_arrow(files, *arguments)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    if not arrow_opens:
+        monkeypatch.setattr(storage, "_arrow_opens", lambda uri: False)
+    for rows in (spark.range(100, 200, numPartitions=2), spark.range(9, numPartitions=3)):
+        landing.publish({FACT: rows.withColumn("run_date", F.lit(run))}, [run])
+    assert tuples(spark.read.csv(f"{landing.root}/{FACT}", "id long", header=True), "id") == [(n,) for n in range(9)]
+    assert sorted(copied) == (["part-00000.csv", "part-00001.csv"] if arrow_opens else [])
+
+
 def test_a_half_landed_run_is_not_loaded_and_landing_again_adds_nothing(spark, warehouse, awkward, monkeypatch):
     def crash(*arguments):
         raise Crash
