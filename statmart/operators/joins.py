@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.sources.scratch import materialize_measured
-from statmart.sources.storage import input_bytes, keeps_file_order, most_rows
+from statmart.sources.storage import input_bytes, keeps_file_order
 
 ROWS_PER_KEY_SETTING = "spark.statmart.join.rowsPerKey"
 BROADCAST_BYTES_SETTING = "spark.statmart.join.broadcastBytes"
@@ -65,12 +65,9 @@ class HotKeys:
         """Estimate from a sample which keys, null included, have more than `limit` rows. All of them are listed.
 
         `split_by` names a few columns that vary within a key and are needed anyway. Where their values divide every
-        hot key finely enough, the salt is a plain function of them, and later filters still reach the scans. A table
-        whose files hold no more than `limit` rows in all isn't sampled.
+        hot key finely enough, the salt is a plain function of them, and later filters still reach the scans.
         """
         limit = limit or rows_per_key(df.sparkSession)
-        if most_rows(df) <= limit:
-            return cls(keys, None)
         fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / limit)
         parts = df.select(*keys, *split_by).sample(fraction, seed=0).groupBy(*keys, *split_by).count()
         sizes = parts.groupBy(*keys).agg(

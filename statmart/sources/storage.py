@@ -1,19 +1,15 @@
 """The few file-system calls that DataFrames don't offer. They work on any URI that Spark can read."""
 
-import math
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, copy_files
 from pyspark.sql import DataFrame, SparkSession
 
-# Steps of a logical plan that neither reorder nor multiply rows, and further ones that only reorder or reduce them.
-_ROW_BY_ROW = {"LogicalRelation", "Project", "Filter", "SubqueryAlias", "View", "Union"}
-_REGROUPING = {"Aggregate", "Deduplicate", "Window", "RepartitionByExpression", "LeftSemi", "LeftAnti"}
-_MOST_FOOTERS_READ = 64
+# Steps of a logical plan that don't reorder rows.
+_IN_ORDER = {"LogicalRelation", "Project", "Filter", "SubqueryAlias", "View", "Union", "Generate"}
 
 _own_folders: set[str] = set()
 
@@ -156,40 +152,11 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
 
 
-def most_rows(df: DataFrame) -> float:
-    """An upper bound on the frame's rows that costs no job: those in the footers of the few Parquet files it reads.
-
-    It is infinite for a frame that reads many files or other sources, or has a step that can multiply rows.
-    """
-    spark, plan = df.sparkSession, df._jdf.queryExecution().analyzed()
-    if not _made_of(plan, _ROW_BY_ROW | _REGROUPING):
-        return math.inf
-    files = df._jdf.inputFiles()
-    if len(files) > _MOST_FOOTERS_READ:
-        return math.inf
-    return plan.collectLeaves().size() * sum(_footer_rows(spark, uri, modified_millis(spark, uri)) for uri in files)
-
-
 def keeps_file_order(df: DataFrame) -> bool:
     """Whether the rows come from files without a shuffle, so that a repeated task sees them in the same order."""
-    return _made_of(df._jdf.queryExecution().analyzed(), _ROW_BY_ROW | {"Generate"})
+    return _in_order(df._jdf.queryExecution().analyzed())
 
 
-def _made_of(plan, steps: set[str]) -> bool:
-    children, kind = plan.children(), plan.nodeName()
-    kind = plan.joinType().toString() if kind == "Join" else kind
-    return kind in steps and all(_made_of(children.apply(n), steps) for n in range(children.size()))
-
-
-@lru_cache(maxsize=1_024)
-def _footer_rows(spark: SparkSession, uri: str, version: int) -> float:
-    """Remembered per `version`, so that a file which has been replaced is read again."""
-    if not uri.endswith(".parquet"):
-        return math.inf
-    _, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    reader = opener.open(spark._jsc.hadoopConfiguration(), location)
-    try:
-        return reader.getRecordCount()
-    finally:
-        reader.close()
+def _in_order(plan) -> bool:
+    children = plan.children()
+    return plan.nodeName() in _IN_ORDER and all(_in_order(children.apply(n)) for n in range(children.size()))

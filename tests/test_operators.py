@@ -24,6 +24,7 @@ from statmart.operators.ordered import OrderedGroups, exact_quantiles
 from statmart.operators.regression import Moments
 from statmart.operators.versions import scd2_snapshot
 from statmart.quality.declared import ERROR_AFTER, WARN_AFTER
+from statmart.sources import storage
 from statmart.sources.scratch import materialize
 from statmart.sources.storage import input_bytes
 from tests import brute_force
@@ -74,6 +75,16 @@ def test_hot_keys_are_spread_and_others_left_alone(spark):
     assert hot.copy(partners).where("k >= 0").count() == 100
 
 
+def test_hot_keys_are_found_without_opening_files_outside_spark(spark, tmp_path, monkeypatch):
+    spark.range(300).selectExpr("least(id, 100) AS k").write.parquet(str(tmp_path / "rows"))
+    rows, locate, located = spark.read.parquet(str(tmp_path / "rows")), storage._locate, []
+    monkeypatch.setattr(storage, "_locate", lambda session, path: located.append(str(path)) or locate(session, path))
+    assert HotKeys.find(rows, ["k"], limit=1_000).pieces is None
+    assert HotKeys.find(rows.where("false"), ["k"]).pieces is None
+    assert HotKeys.find(rows, ["k"], limit=50).pieces.collect() == [(100, 4)]
+    assert not [path for path in located if path.endswith(".parquet")]
+
+
 def test_exact_copies_are_spread_too(spark):
     copies = spark.range(40_000, numPartitions=40).selectExpr("1 AS k", "'same' AS v")
     hot = HotKeys.find(copies, ["k"], limit=1_000)
