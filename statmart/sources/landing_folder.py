@@ -10,7 +10,8 @@ from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +25,24 @@ from statmart.sources.scratch import freeing_scratch, materialize
 
 _PLACE = r"league_id=(-?\d+)/run_date=(\d{4}-\d\d-\d\d)/([^/]+)$"
 _UPLOAD_KEY = ["file_id", "modified_at"]
+_FILES = {"place": "string", "league_id": "bigint", "run_date": "date", "millis": "bigint", "content": "binary"}
+_IN_DELIVERY = r"^league_id=([^/]+)/run_date=([^/]+)/[^/]+$"
+# The names that Spark's readers pass over: drafts, checksums, markers and copies under way.
+_HIDDEN = r"/(?:\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$"
+_FILES_PER_BATCH = 4_096
+_BYTES_PER_BATCH = 4 << 20
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All uploads in the folder, those of zero bytes included. A root that is empty or missing holds none."""
-    files = spark.read.load([root] if storage.exists(spark, root) else [], "binaryFile")
-    if "run_date" not in files.columns:
-        return literal_rows(spark, [], TABLE_LAYOUTS[LANDING_FILES])
-    place = F.regexp_extract("_metadata.file_path", _PLACE, 0).alias("place")
-    filled = files.select(place, "league_id", "run_date", F.unix_millis("modificationTime").alias("millis"), "content")
+    """All uploads in the folder, those of zero bytes included. A root that is empty or missing holds none.
+
+    Spark's file reader keeps every file's status in the application's own process, and starts a task for every few
+    dozen files however small they are. So it is used only on a file system that Arrow cannot open.
+    """
+    uri = storage.arrow_uri(spark, root)
+    files = _files_by_arrow(spark, uri) if storage.arrow_lists(uri) else _files_by_spark(spark, root)
     since_epoch = F.make_dt_interval(secs=F.col("millis").cast("decimal(18,0)") / 1_000)
-    return _with_empty_files(filled).select(
+    return files.select(
         F.xxhash64("place").alias("file_id"),
         F.col("run_date").cast("date"),
         F.col("league_id").cast("bigint"),
@@ -66,30 +74,95 @@ def write_deliveries(root: str, deliveries: DataFrame, tables: Mapping[str, Data
     Spark's writers cannot name files, so the executors stream them through Arrow's file systems. A file appears whole,
     and writing it again replaces it. It has one record per line, so line breaks inside a value become spaces.
     """
-    uri = re.sub("^s3[an]:", "s3:", storage.qualified(deliveries.sparkSession, root))
+    uri = storage.arrow_uri(deliveries.sparkSession, root)
 
     def lines(rows: DataFrame, name: str, is_record: bool, text: Column) -> DataFrame:
-        place = F.format_string(f"league_id=%d/run_date=%s/{name}.csv", "league_id", F.col("run_date").cast("string"))
-        return rows.select(place.alias("place"), F.lit(is_record).alias("is_record"), text.alias("text"))
+        columns = F.lit(name).alias("name"), F.lit(is_record).alias("is_record"), text.alias("text")
+        return rows.select("league_id", "run_date", *columns)
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
+        places, texts = pc.run_end_encode(batch["place"]), batch["text"]
+        per_file = pa.ListArray.from_arrays([0, *places.run_ends.to_pylist()], texts)
+        return zip(places.values.to_pylist(), pc.binary_join(per_file, pa.scalar("\n", texts.type)).to_pylist())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["place"].to_pylist(), batch["text"].to_pylist()))
-        for place, file_rows in groupby(rows, itemgetter(0)):
+        made, written = None, 0
+        for place, file_blocks in groupby((block for batch in batches for block in blocks(batch)), itemgetter(0)):
             folder = f"{base}/{place.rpartition('/')[0]}"
             draft = f"{folder}/.{uuid4().hex}"
-            system.create_dir(folder)
-            with system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                stream.writelines(f"{text}\n".encode() for _, text in file_rows)
+            if folder != made:
+                system.create_dir(folder)
+            with system.open_output_stream(draft, compression=None) as stream:
+                stream.writelines(f"{text}\n".encode() for _, text in file_blocks)
             system.move(draft, f"{base}/{place}")
-            yield pa.record_batch({"place": [place]})
+            made, written = folder, written + 1
+        yield pa.record_batch({"files": [written]})
 
     parts = [lines(deliveries, name, False, F.lit(",".join(FILE_LAYOUTS[name]))) for name in tables]
     for name, records in tables.items():
         record = F.to_csv(F.struct(*FILE_LAYOUTS[name]), {key: str(value) for key, value in WRITE_OPTIONS.items()})
         parts.append(lines(records, name, True, F.regexp_replace(record, r"[\r\n]", " ")))
-    by_file = union_batches(parts).repartition("place").sortWithinPartitions("place", "is_record", "text")
-    by_file.mapInArrow(write, "place string").write.save(format="noop", mode="append")
+    by_delivery = union_batches(parts).repartition("league_id", "run_date")
+    by_file = by_delivery.sortWithinPartitions("league_id", "run_date", "name", "is_record", "text")
+    path = F.format_string("league_id=%d/run_date=%s/%s.csv", "league_id", F.col("run_date").cast("string"), "name")
+    files = by_file.select(path.alias("place"), "text").mapInArrow(write, "files bigint")
+    files.write.save(format="noop", mode="append")
+
+
+def _files_by_arrow(spark: SparkSession, uri: str) -> DataFrame:
+    """The executors list the leagues' folders now, and open a file whenever a query needs its content."""
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, found = FileSystem.from_uri(uri)[0], []
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            for entry in system.get_file_info(FileSelector(folder, allow_not_found=True, recursive=True)):
+                if entry.is_file:
+                    found.append({"path": entry.path[folder.rfind("/") + 1 :], "millis": entry.mtime_ns // 1_000_000})
+            if len(found) >= _FILES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(found)
+                found = []
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, base = FileSystem.from_uri(uri)
+        for paths in batches:
+            contents, size = [], 0
+            for path in paths.to_pylist():
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+                with system.open_input_file(f"{base}/{path}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+            yield pa.array(contents, pa.binary())
+
+    system, base = FileSystem.from_uri(uri)
+    entries = system.get_file_info(FileSelector(base))
+    folders = [e.path for e in entries if e.type == FileType.Directory and e.base_name.startswith("league_id=")]
+    if not folders:
+        return literal_rows(spark, [], _FILES)
+    leagues = spark.createDataFrame(pa.table({"folder": folders}))
+    leagues = leagues.repartition(min(len(folders), spark.sparkContext.defaultParallelism))
+    listed, path = leagues.mapInArrow(list_files, "path string, millis bigint"), F.col("path")
+    return materialize(listed.where(path.rlike(_IN_DELIVERY) & ~path.rlike(_HIDDEN))).select(
+        F.regexp_extract(path, _PLACE, 0).alias("place"),
+        F.regexp_extract(path, _IN_DELIVERY, 1).alias("league_id"),
+        F.regexp_extract(path, _IN_DELIVERY, 2).alias("run_date"),
+        "millis",
+        content(path).alias("content"),
+    )
+
+
+def _files_by_spark(spark: SparkSession, root: str) -> DataFrame:
+    files = spark.read.load([root] if storage.exists(spark, root) else [], "binaryFile")
+    if "run_date" not in files.columns:
+        return literal_rows(spark, [], _FILES)
+    place = F.regexp_extract("_metadata.file_path", _PLACE, 0).alias("place")
+    filled = files.select(place, "league_id", "run_date", F.unix_millis("modificationTime").alias("millis"), "content")
+    return _with_empty_files(filled)
 
 
 def _with_empty_files(filled: DataFrame) -> DataFrame:
@@ -101,5 +174,4 @@ def _with_empty_files(filled: DataFrame) -> DataFrame:
     for row in filled.select("place").toLocalIterator():
         empty.pop(row.place, None)
     rows = [(m[0], int(m[1]), m[2], storage.modified_millis(spark, m.string), "") for m in empty.values()]
-    layout = {"place": "string", "league_id": "bigint", "run_date": "date", "millis": "bigint", "content": "binary"}
-    return filled.unionByName(literal_rows(spark, rows, layout))
+    return filled.unionByName(literal_rows(spark, rows, _FILES))

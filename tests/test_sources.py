@@ -18,14 +18,14 @@ from statmart.ingest.load import load_deliveries
 from statmart.ingest.uploads import audit_uploads
 from statmart.schemas import FILE_LAYOUTS, LANDING_FILES, PLAYERS, TABLE_LAYOUTS
 from statmart.session import side_by_side
-from statmart.sources import storage
+from statmart.sources import landing_folder, storage
 from statmart.sources.csv_files import csv_export, csv_load, csv_select_files
 from statmart.sources.csv_records import parse_records, split_records
 from statmart.sources.fetch import RetryPolicy, fetch_per_key
 from statmart.sources.landing_folder import read_landing_folder, write_deliveries
 from statmart.sources.result_sets import decoded_rows, resultset_by_index, resultset_by_name
 from statmart.sources.scratch import materialize, materialize_step
-from tests.support import at, frame, payload, tuples, week
+from tests.support import at, frame, payload, settings, tuples, week
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 LAYOUT = {"id": "bigint", "name": "string", "score": "double"}
@@ -259,6 +259,52 @@ def test_deliveries_are_written_to_fixed_paths_that_the_load_reads(spark, wareho
     assert tuples(loaded.players, "player_id", "player_name") == [(0, names[0]), (1, "two  lines"), (2, names[2])]
 
 
+def upload(root: Path, league: int, name: str, content: bytes) -> None:
+    folder = root / f"league_id={league}" / f"run_date={week(0)}"
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(content)
+
+
+def test_many_small_uploads_are_read_by_few_tasks(spark, tmp_path):
+    for league in range(150):
+        for table in FILE_LAYOUTS:
+            upload(tmp_path, league, f"{table}.csv", f"{league} {table}".encode())
+    uploads, cores = read_landing_folder(spark, str(tmp_path)), spark.sparkContext.defaultParallelism
+    assert 1 < uploads.rdd.getNumPartitions() <= cores and len(uploads.inputFiles()) <= cores
+    assert tuples(uploads, "league_id", "file_name", "csv_text") == [
+        (league, f"{table}.csv", f"{league} {table}") for league in range(150) for table in sorted(FILE_LAYOUTS)
+    ]
+
+
+def test_uploads_are_the_same_on_a_file_system_that_arrow_cannot_open(spark, tmp_path, monkeypatch):
+    assert read_landing_folder(spark, str(tmp_path)).count() == 0
+    visible = {"a.csv": "é\r\n".encode(), "empty.csv": b"", "packed.csv.gz": b"\xff\x00", "b.csv": b"longer text"}
+    hidden = dict.fromkeys([".draft", "_SUCCESS", "c.csv._COPYING_"], b"unfinished")
+    for league in (-1, 7, 5_000_000_000):
+        for name, content in (visible | hidden).items():
+            upload(tmp_path, league, name, content)
+    monkeypatch.setattr(landing_folder, "_FILES_PER_BATCH", 2)
+    monkeypatch.setattr(landing_folder, "_BYTES_PER_BATCH", 3)
+
+    def uploads() -> list[tuple]:
+        return tuples(read_landing_folder(spark, str(tmp_path)).withColumn("csv_text", F.hex("csv_text")))
+
+    through_arrow = uploads()
+    monkeypatch.setattr(storage, "arrow_lists", lambda uri: False)
+    assert through_arrow == uploads() and len(through_arrow) == 3 * len(visible)
+
+
+def test_a_delivered_file_may_span_several_batches(spark, tmp_path):
+    players = spark.range(20).selectExpr("id % 2 AS league_id", f"date'{week(0)}' AS run_date", "id AS player_id")
+    players = players.selectExpr("*", "'A' AS player_name", "'B' AS nickname", "20D AS age")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        write_deliveries(str(tmp_path), players.select("league_id", "run_date").distinct(), {PLAYERS: players})
+    for league in range(2):
+        text = (tmp_path / f"league_id={league}" / f"run_date={week(0)}" / f"{PLAYERS}.csv").read_text()
+        records = sorted(f"{player},A,B,20.0\n" for player in range(league, 20, 2))
+        assert text == "".join(["player_id,player_name,nickname,age\n", *records])
+
+
 def test_fetch_retries_a_bounded_number_of_times(spark):
     def flaky(request, attempt):
         if attempt <= request["failures"]:
