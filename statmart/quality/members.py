@@ -3,20 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statmart.operators.joins import reduced_in_tasks, tasks_for
 from statmart.operators.rows import stack, union_batches
 from statmart.plans.lines import first_per_run
 from statmart.schemas import PLAYERS, TEAMS
 from statmart.sources.tables import RawTables
 
 
+def _rows_per_run(counted: DataFrame, *keys: str) -> DataFrame:
+    return counted.groupBy(*keys, "run_date").agg(F.sum("fact_rows").alias("fact_rows"))
+
+
 def missing_members(fact: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
     """Per run and id missing from the dimension: its fact rows, and the latest earlier listing with its label, if any.
 
     Both tables are first reduced to one row per id and run, which is all that the window over an id has to hold.
+    They are dealt out alike, so the window needs no shuffle of its own, and to more tasks as they grow.
     """
-    named = fact.where(F.isnotnull(key)).groupBy(key, "run_date").agg(F.count("*").alias("fact_rows"))
+    tasks = tasks_for(fact.sparkSession, fact.count() + dimension.count())
+    mentions = fact.where(F.isnotnull(key)).select(key, "run_date", F.lit(1).alias("fact_rows"))
+    entries = dimension.where(F.isnotnull(key)).select(key, "run_date", "line_id", label)
+    named = reduced_in_tasks(mentions, [key], _rows_per_run, tasks)
     listing = F.struct(F.col("run_date").alias("last_listed"), F.col(label).alias("last_label"))
-    listed = first_per_run(dimension, key).select(key, "run_date", listing.alias("listing"))
+    listed = reduced_in_tasks(entries, [key], first_per_run, tasks).select(key, "run_date", listing.alias("listing"))
     so_far = Window.partitionBy(key).orderBy("run_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = union_batches([named, listed]).withColumn("listing", F.last("listing", ignorenulls=True).over(so_far))
     missing = rows.where(F.isnull("listing") | (F.col("listing.last_listed") < F.col("run_date")))

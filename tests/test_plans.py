@@ -15,16 +15,17 @@ from statmart.models.marts import full_refresh_marts, mart_fanout_audit, player_
 from statmart.models.views import enriched_player_stats
 from statmart.operators import neighbours
 from statmart.operators import rows as row_operators
-from statmart.operators.joins import ROWS_PER_KEY_SETTING, lookup_join
+from statmart.operators.joins import ROWS_PER_KEY_SETTING, ROWS_PER_TASK_SETTING, lookup_join
 from statmart.plans.enrichment import merged_in_one_pass
 from statmart.plans.lines import current_lines, weekly_lines
 from statmart.plans.marts import per_minute_stats, player_team_shared, team_summary
 from statmart.quality.declared import check_not_null, source_freshness
+from statmart.quality.members import missing_members
 from statmart.quality.report import quality_report
 from statmart.schemas import FACT, LANDING_FILES, STAGED_MEASURES, STATS_RESPONSES, TEAM_NAMES
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import RawTables, read_table
-from tests.support import settings, week
+from tests.support import settings, tuples, week
 
 
 @pytest.fixture
@@ -56,6 +57,17 @@ def test_a_timeline_takes_one_shuffle_unless_a_key_is_hot(spark, season, plan):
         assert re.search(r"row_number\(\), 1, Partial.*?hashpartitioning\(", plan(increments(fact)), re.DOTALL)
 
 
+@pytest.mark.parametrize(("ids", "copies"), [(300, 0), (1_200, 0), (300, 600)])
+def test_a_task_gets_no_more_members_as_the_tables_grow(spark, plan, ids, copies):
+    rows = spark.range(ids + copies).selectExpr("id AS line_id", f"if(id < {ids}, id, 0) AS key", "string(id) AS name")
+    fact, dimension = (rows.withColumn("run_date", F.lit(week(run))) for run in (1, 0))
+    with settings(spark, {ROWS_PER_TASK_SETTING: "100", ROWS_PER_KEY_SETTING: "50"}):
+        missing = missing_members(fact, dimension, "key", "name")
+        assert missing.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 100
+        assert tuples(missing) == [(week(1), n, 1 if n else 1 + copies, week(0), str(n)) for n in range(ids)]
+        assert ("_salt" in plan(missing)) == bool(copies)
+
+
 def test_filters_reach_the_scans(spark, season, plan):
     assert plan(check_not_null(spark, season)).count("PushedFilters: [IsNull(") == 6
     text = plan(merged_in_one_pass(RawTables.read(spark, season).since(week(3))))
