@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from statmart.llm.line_dedup import LINE_DEDUP_SQL, line_dedup_report, remove_repeated_lines, without_repeated_lines
 from tests.llm.support import bag, documents, words
@@ -63,6 +64,13 @@ def test_hot_words_with_nothing_broadcast(spark, nothing_broadcast):
     assert_exact(spark, 3, "0.8")
 
 
+def test_lines_from_files_with_nothing_broadcast(spark, nothing_broadcast, tmp_path):
+    rows, folder = edited_lines(4), str(tmp_path / "documents")
+    documents(spark, rows).write.parquet(folder)
+    cleaned = remove_repeated_lines(spark.read.parquet(folder))
+    assert tuples(cleaned, "doc_id", "text", "removed_lines") == expected(rows, Fraction("0.8"))
+
+
 def test_odd_rows(odd):
     rows = odd.collect()
     assert bag(without_repeated_lines(odd)) == Counter(map(tuple, rows[:3] + rows[4:]))
@@ -83,6 +91,45 @@ def test_the_plans_share_the_large_shuffle_and_never_copy_the_rarity_table(spark
     assert not re.search(r"Subquery [^\n]*\] AS rarity|Python|Arrow|NestedLoop|Cartesian", plans)
 
 
+def test_only_prefixes_are_written_to_tables(spark, monkeypatch):
+    """Parquet encodes arrays element by element, which is too slow for every word of a corpus."""
+    write, n_elements = DataFrameWriter.parquet, []
+
+    def counted(writer, *arguments, **options):
+        stored = writer._df.drop("rarity").collect()
+        n_elements.extend(len(value) for row in stored for value in row if isinstance(value, list))
+        write(writer, *arguments, **options)
+
+    rows = [(doc_id, " ".join(f"d{doc_id}w{n}" for n in range(100))) for doc_id in range(30)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    remove_repeated_lines(documents(spark, rows))
+    assert 0 < sum(n_elements) < 30 * 100 / 3
+
+
+def test_no_cache_or_setting_is_left_behind(spark):
+    cached, settings = set(spark.sparkContext._jsc.getPersistentRDDs()), spark.conf.getAll
+    remove_repeated_lines(documents(spark, [(0, "a b"), (1, "b a")]))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert spark.conf.getAll == settings
+
+
+def test_words_with_the_same_hash_stay_different_words(spark):
+    vocabulary = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    groups = vocabulary.groupBy(F.hash("word")).agg(F.collect_list("word").alias("words"))
+    one, twin = groups.where("size(words) = 2").first()["words"]
+    texts = [one, twin, f"{one} {twin}", f"{one} {twin} a b", f"{twin} {one} a b c", f"{one} x y z", f"{twin} x y z"]
+    rows = list(enumerate(texts))
+    cleaned = tuples(remove_repeated_lines(documents(spark, rows)), "doc_id", "text", "removed_lines")
+    assert [doc_id for doc_id, _, removed in cleaned if removed] == [4]
+    assert cleaned == expected(rows, Fraction("0.8"))
+
+
+def test_each_kind_of_blank_parts_words_on_its_own(spark):
+    rows = [(doc_id, f"a{blank}b") for doc_id, blank in enumerate(" \t\v\f\r\N{NO-BREAK SPACE}")]
+    cleaned = tuples(remove_repeated_lines(documents(spark, rows)), "doc_id", "text", "removed_lines")
+    assert [doc_id for doc_id, _, removed in cleaned if removed] == [1, 2, 3, 4]
+
+
 def test_no_rows(empty):
     assert remove_repeated_lines(empty).collect() == []
 
