@@ -3,9 +3,15 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from statmart.models.incremental import incremental_null_keys_unmatched
+from statmart.models.incremental import (
+    INCREMENTAL,
+    incremental_null_keys_unmatched,
+    incremental_player_stats,
+    merge_runs,
+)
 from statmart.operators.joins import ROWS_PER_KEY_SETTING, HotKeys, KeySample
-from statmart.plans.enrichment import merge_candidates
+from statmart.plans.enrichment import merge_candidates, sample_keys
+from statmart.plans.runs import run_dates
 from statmart.schemas import COACHES, FACT, PLAYERS, TEAMS
 from statmart.sources.scratch import materialize
 from statmart.sources.tables import RawTables
@@ -52,6 +58,21 @@ def written_plans(capsys, monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def all_plans(spark, written_plans, capsys, monkeypatch) -> list[str]:
+    """`written_plans`, and those of the frames that the test collects."""
+    frame_type = type(spark.range(0))
+    collect = frame_type.collect
+
+    def recorded(df):
+        df.explain("formatted")
+        written_plans.append(capsys.readouterr().out)
+        return collect(df)
+
+    monkeypatch.setattr(frame_type, "collect", recorded)
+    return written_plans
+
+
 def fact_scans(plans: list[str]) -> int:
     return "".join(plans).count(f"/{FACT}.parquet]")
 
@@ -75,3 +96,44 @@ def test_odd_rows_pile_up_where_null_keys_never_match(spark, odd_rows, size):
     with settings(spark, size):
         merged = incremental_null_keys_unmatched(spark, odd_rows)
     assert_matches_sql(merged, odd_rows, "incremental_null_keys_unmatched")
+
+
+def test_a_merge_needs_no_scan_of_its_own_to_list_the_runs(spark, odd_rows, all_plans):
+    incremental_player_stats(spark, odd_rows)
+    assert fact_scans(all_plans) == 2
+
+
+def test_a_later_merge_scans_no_finished_run(spark, warehouse, odd_rows, all_plans):
+    table, raw = warehouse.table(INCREMENTAL), RawTables.read(spark, odd_rows)
+    merge_runs(table, raw, [week(0), week(1)])
+    all_plans.clear()
+    merged = merge_runs(table, raw)
+    filters = [scan.splitlines()[1] for scan in "".join(all_plans).split(f"/{FACT}.parquet]")[1:]]
+    assert len(filters) == 2 and all("GreaterThan" in pushed for pushed in filters)
+    assert_matches_sql(merged.drop("run_date"), odd_rows, "incremental_player_stats")
+
+
+def test_a_run_without_a_sampled_row_is_still_listed(spark, odd_rows):
+    with settings(spark, {ROWS_PER_KEY_SETTING: str(10**15)}):
+        sample = sample_keys(RawTables.read(spark, odd_rows).fact)
+    assert sample.rows.isEmpty()
+    assert run_dates(sample.batches) == [week(run) for run in range(4)]
+
+
+def test_copies_count_one_by_one_in_the_sample(spark):
+    with settings(spark, {ROWS_PER_KEY_SETTING: "10"}):
+        sample = KeySample.draw(spark.range(30).selectExpr("1 AS key", "0 AS run"), ["key"], batch=["run"])
+    assert tuples(HotKeys.find(sample.rows, ["key"], sample.limit).pieces) == [(1, 3)]
+
+
+@at_both_sizes
+def test_odd_rows_end_with_one_row_per_key(spark, odd_rows, size):
+    with settings(spark, size):
+        merged = incremental_player_stats(spark, odd_rows)
+    assert_matches_sql(merged, odd_rows, "incremental_player_stats")
+
+
+@pytest.mark.parametrize("query", [incremental_player_stats, incremental_null_keys_unmatched])
+def test_empty_tables_merge_into_an_empty_table(spark, tmp_path, query):
+    empty = write_tables(tmp_path / "empty")
+    assert_matches_sql(query(spark, empty), empty, query.__name__)
