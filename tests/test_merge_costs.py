@@ -1,14 +1,18 @@
 """What merging runs into the incremental table reads and shuffles, and that odd rows come through it unchanged."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from statmart.models.incremental import (
     INCREMENTAL,
+    catch_up,
     incremental_null_keys_unmatched,
     incremental_player_stats,
     merge_runs,
 )
+from statmart.models.marts import build_marts
 from statmart.operators.joins import ROWS_PER_KEY_SETTING, HotKeys, KeySample
 from statmart.plans.enrichment import merge_candidates, sample_keys
 from statmart.plans.runs import run_dates
@@ -17,11 +21,12 @@ from statmart.sources.scratch import materialize
 from statmart.sources.tables import RawTables
 from tests.support import AS_IF_LARGE, assert_matches_sql, at, settings, tuples, week, write_tables
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 at_both_sizes = pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
 
 
-@pytest.fixture(scope="module")
-def odd_rows(tmp_path_factory) -> str:
+def odd_tables() -> dict[str, list[dict]]:
     """Four runs with null keys, copies, a change of coach, a run without stamps and one without dimensions."""
     # All ids and names are made up for the test.
     lines = [*((player, 10) for player in range(8)), (1, 20), (None, 10), (2, None), (None, None)]
@@ -40,8 +45,16 @@ def odd_rows(tmp_path_factory) -> str:
     names = [(week(run), key, name) for run in range(3) for key in (0, 1, 10, None) for name in (f"N{run}", None)]
     players = [{"run_date": run, "player_id": key, "player_name": name} for run, key, name in names]
     teams = [{"run_date": run, "team_id": key, "team_abbreviation": name} for run, key, name in names]
-    tables = {FACT: fact, PLAYERS: players, TEAMS: teams, COACHES: coaches}
-    return write_tables(tmp_path_factory.mktemp("odd_rows"), **tables)
+    # One team has a coach but no team row, one the other way round, and one coach has no team.
+    coaches += [{**coaches[0], "run_date": week(1), "team_id": team} for team in (20, None)]
+    teams.append({"run_date": week(0), "team_id": 30, "team_abbreviation": "T30"})
+    fact.append({**fact[0], "team_id": 30})
+    return {FACT: fact, PLAYERS: players, TEAMS: teams, COACHES: coaches}
+
+
+@pytest.fixture(scope="module")
+def odd_rows(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd_rows"), **odd_tables())
 
 
 @pytest.fixture
@@ -137,3 +150,40 @@ def test_odd_rows_end_with_one_row_per_key(spark, odd_rows, size):
 def test_empty_tables_merge_into_an_empty_table(spark, tmp_path, query):
     empty = write_tables(tmp_path / "empty")
     assert_matches_sql(query(spark, empty), empty, query.__name__)
+
+
+# Made-up rows that crowd one team with different players, or with copies of one player.
+CROWDS = {
+    "none": [],
+    "players": [{"player_id": 100 + number // 2, "run_date": week(number % 2)} for number in range(60)],
+    "copies": [{"player_id": 1, "line_id": 1_000, "run_date": week(1)}] * 60,
+}
+
+
+@pytest.mark.parametrize(
+    ("crowd", "shuffled_by"),
+    [
+        ("none", ["team_id", "player_id run_date"]),
+        ("players", ["team_id _salt", "player_id run_date"]),
+        ("copies", ["team_id _salt", "player_id team_id coach_id", "player_id run_date _salt"]),
+    ],
+)
+def test_a_first_build_picks_the_winners_where_it_joins_the_coaches(
+    spark, warehouse, tmp_path, written_plans, crowd, shuffled_by
+):
+    tables = odd_tables()
+    tables[FACT] += [{**row, "team_id": 10, "loaded_at": at(row["run_date"])} for row in CROWDS[crowd]]
+    crowded = write_tables(tmp_path / "crowded", **tables)
+    with settings(spark, {**NO_BROADCASTS, ROWS_PER_KEY_SETTING: "640"}):
+        before = spark.conf.getAll
+        built = catch_up(warehouse.table(INCREMENTAL), RawTables.read(spark, crowded))
+        assert spark.conf.getAll == before
+    wide = re.findall(r"\) Exchange\nInput.*points#.*\nArguments: hashpartitioning\((.*)\)", written_plans[-1])
+    assert [" ".join(re.findall(r"(\w+)#", keys)) for keys in wide] == shuffled_by
+    assert_matches_sql(built.drop("run_date"), crowded, "incremental_player_stats")
+
+
+def test_the_mart_of_empty_tables_needs_no_broadcast(spark, tmp_path):
+    empty = write_tables(tmp_path / "empty")
+    with settings(spark, NO_BROADCASTS):
+        assert_matches_sql(build_marts(spark, empty).drop("loaded_at"), empty, "build_marts")
